@@ -1,0 +1,4 @@
+SELECT user_agent, clean_ua, count(*) AS event_estimate
+FROM ad_events
+GROUP BY user_agent, clean_ua
+HAVING event_estimate * 200 >= (SELECT count(*) FROM ad_events)
