@@ -16,22 +16,24 @@ from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 # Words that browsers of every family carry for the sake of old web servers.
-BOILERPLATE = ("Mozilla", "compatible", "AppleWebKit", "WebKit", "KHTML", "like", "Gecko", "Version", "Mobile")
+BOILERPLATE = "Mozilla compatible AppleWebKit WebKit KHTML like Gecko Version Mobile".split()
 SAME_FAMILY = Likeness(min_shared=2, min_jaccard=Fraction(1, 2))
+# A rule may use a word that is in this share of its family's events.
+MIN_WORD_SHARE = 0.8
 
 
 def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the unclassified agents by their words, and propose a rule for each family.
 
     ``os_text``, ``browser_text`` and ``agent_label`` fit the ``agent_rules`` table; a text is null
-    if the family has no word for it. ``covered_share`` is the part of the family's events that the
-    rule would match, and ``example_agent`` is its commonest string.
+    if no word is common to the family. ``covered_share`` is the part of the family's events that
+    the rule would match, and ``example_agent`` is its commonest string. The families with most
+    traffic come first; agents without any word form one that has no rule.
     """
     agents = (
         agent_traffic(read_log(spark, data_dir))
         .where(F.col("clean_ua") == OTHER)
         .withColumn("wording", F.array_join(F.sort_array(_words(F.col("user_agent"))), " "))
-        .where(F.col("wording") != "")
     )
     agents = materialize(agents, "agents")
     members = agents.select("wording", F.explode(F.split("wording", "[ -]")))
@@ -44,45 +46,56 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     def holds(text: str) -> Column:
         return F.col(text).isNull() | F.col("user_agent").contains(F.col(text))
 
-    covered_ct = F.when(holds("os_text") & holds("browser_text"), F.col("event_ct")).otherwise(0)
-    label = F.concat_ws("/", "os_text", "browser_text").alias("agent_label")
+    label = F.nullif(F.concat_ws("/", "os_text", "browser_text"), F.lit(""))
+    is_covered = label.isNotNull() & holds("os_text") & holds("browser_text")
+    covered_ct = F.sum(F.when(is_covered, F.col("event_ct")).otherwise(0))
     families = (
-        agents.join(_rules(agents), "family")
-        .groupBy("family", label, "os_text", "browser_text")
+        agents.join(_rules(agents), "family", "left")
+        .groupBy("family", label.alias("agent_label"), "os_text", "browser_text")
         .agg(
             F.min(F.struct(-F.col("event_ct"), "user_agent"))["user_agent"].alias("example_agent"),
-            (F.sum(covered_ct) / F.sum("event_ct")).alias("covered_share"),
+            (covered_ct / F.sum("event_ct")).alias("covered_share"),
             F.count("*").alias("agent_ct"),
             *sums("event_ct", *COUNTS),
         )
     )
-    return with_view_rate(families.drop("family"))
+    return with_view_rate(families.drop("family")).orderBy(F.desc("event_ct"), "example_agent")
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column, pattern: str = r"\p{L}{3,}+(?:-\p{L}++)*+") -> Column:
     """The distinct telling words of a text. Versions and language codes are not words."""
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}{3,}+(?:-\p{L}++)*+"), 0)
-    return F.array_except(words, F.lit(list(BOILERPLATE)))
+    telling = F.regexp_replace(text, rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b", " ")
+    return F.array_distinct(F.regexp_extract_all(telling, F.lit(pattern), 0))
 
 
 def _rules(agents: DataFrame) -> DataFrame:
     """Per family, its most telling word inside parentheses and outside them.
 
     Agents name their platform inside and their product outside. The best word is in the most of
-    the family's events and, among equals, in the fewest of all events.
+    the family's events; among equals it is in the fewest of all events, and then the longest.
     """
-    product_words = _words(F.regexp_replace("user_agent", r"\([^()]*+\)", " "))
+
+    def candidates(text: Column) -> Column:
+        capitalised_parts = _words(text, r"\p{Lu}\p{Ll}{2,}+")
+        return F.array_union(_words(text), capitalised_parts)
+
+    product = F.regexp_replace("user_agent", r"\([^()]*+", " ")
     uses = (
-        agents.withColumn("product_words", product_words)
-        .withColumn("word", F.explode(_words(F.col("user_agent"))))
-        .groupBy("family", "word", F.array_contains("product_words", F.col("word")).alias("outside"))
+        agents.withColumn("product_words", candidates(product))
+        .withColumn("word", F.explode(candidates(F.col("user_agent"))))
+        .withColumn("is_product", F.array_contains("product_words", F.col("word")))
+        .groupBy("family", "word", "is_product")
         .agg(*sums("event_ct"))
     )
-    everywhere = summarize(uses, "word", F.sum("event_ct").alias("all_event_ct"))
-    ranking = F.struct(-F.col("event_ct"), "all_event_ct", "word")
+    ranking = F.struct(-F.col("event_ct"), "all_ct", -F.length("word"), "word")
+    common = (
+        uses.join(summarize(uses, "word", F.sum("event_ct").alias("all_ct")), "word")
+        .join(summarize(agents, "family", F.sum("event_ct").alias("family_ct")), "family")
+        .where(F.col("event_ct") >= MIN_WORD_SHARE * F.col("family_ct"))
+    )
     return summarize(
-        uses.join(everywhere, "word"),
+        common,
         "family",
-        F.min(F.when(~F.col("outside"), ranking))["word"].alias("os_text"),
-        F.min(F.when(F.col("outside"), ranking))["word"].alias("browser_text"),
+        F.min(F.when(~F.col("is_product"), ranking))["word"].alias("os_text"),
+        F.min(F.when(F.col("is_product"), ranking))["word"].alias("browser_text"),
     )

@@ -8,21 +8,31 @@ out of all segments' counts, so that the next cause must explain something new.
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import browser_version
-from sightline.operators.counts import COUNTS, sums, tally
-from sightline.operators.events import timed_events
+from sightline.operators.counts import COUNTS, count_rows, sums, tally
+from sightline.operators.events import IMPRESSION, VIEW, only, timed_events
 from sightline.operators.lookup import read_lookup, sole_categories
 from sightline.sources.tables import read_log, read_table
 from sightline.sources.workspace import materialize
 
-DIMENSIONS = ("clean_ua", "version", "category", "placement", "campaign", "creative", "geo", "collector")
-# The log likelihood ratio that makes a day bad. Chance reaches it a few times in a million.
-MIN_EVIDENCE = 10.0
+DIMENSIONS = (
+    "clean_ua",
+    "version",
+    "category",
+    "placement",
+    "campaign",
+    "creative",
+    "geo",
+    "collector",
+)
+# The log likelihood ratio that makes a day bad. Chance reaches it less than once in a million.
+MIN_EVIDENCE = 12.0
 CAUSE_SCHEMA = (
     "rank_no int, segment string, first_day date, last_day date, day_ct bigint, view_ct bigint, "
     "imp_ct bigint, drop_rate double, usual_rate double, lost_views double, evidence double"
@@ -38,82 +48,91 @@ def view_rate_drop_causes(
     impressions. ``lost_views`` is how many more views the bad days would have had at the segment's
     ``usual_rate``. A log without a clear fall gives no rows.
     """
-    cells = materialize(_cells(spark, data_dir), "cells")
-    min_imps = min_share * (cells.agg(F.sum("imp_ct")).first()[0] or 0)
-    cells = _with_conditions(cells, min_imps)
+    events = materialize(_described_events(spark, data_dir), "events")
+    impressions = only(events, IMPRESSION)
+    min_imps = min_share * impressions.count()
+    space = _SegmentSpace(_frequent_values(impressions, min_imps), depth)
     is_large = F.sum("imp_ct").over(Window.partitionBy("segment")) >= min_imps
-    days = _segment_days(cells, depth).withColumn("is_large", is_large).where("is_large")
-    days = materialize(days.drop("is_large"), "segment-days")
+    days = space.daily_counts(events).withColumn("is_large", is_large).where("is_large")
+    remaining = days = materialize(days.drop("is_large"), "segment-days")
 
-    causes: list[Row] = []
+    causes: list[tuple] = []
     explained = F.lit(False)
-    while len(causes) < top:
-        taken = _segment_days(cells.where(explained), depth)
+    while len(causes) < top and (fall := _strongest_fall(remaining)):
+        conditions = space.conditions(fall.segment)
+        label = " & ".join(f"{name}={value}" for name, value in conditions)
+        causes.append((len(causes) + 1, label, *_figures(fall)))
+
+        is_affected = F.col("event_day").isin(fall.bad_days)
+        for name, value in conditions:
+            is_affected &= F.col(name) == value
+        explained |= is_affected
+        taken = space.daily_counts(events.where(explained))
         remaining = (
             days.union(taken.withColumns({name: -F.col(name) for name in COUNTS}))
             .groupBy("segment", "event_day")
             .agg(*sums(*COUNTS))
-            .where(F.col("imp_ct") > 0)
         )
-        cause = _falls(remaining).orderBy(F.desc("evidence"), F.size("segment"), "segment").first()
-        if cause is None:
-            break
-        causes.append(cause)
-        in_segment = F.size(F.array_except(F.lit(cause.segment), F.array(*DIMENSIONS))) == 0
-        explained |= F.col("event_day").isin(cause.bad_days) & in_segment
-    rows = [_describe(no, cause) for no, cause in enumerate(causes, start=1)]
-    return spark.createDataFrame(rows, CAUSE_SCHEMA)
-
-
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and impressions per day and combination of all dimensions."""
-    events = timed_events(read_log(spark, data_dir), "creative", "geo")
-    version = browser_version("user_agent").alias("version")
-    return (
-        tally(events, "event_day", "clean_ua", version, "placement", "creative", "geo", "collector")
-        .join(sole_categories(read_lookup(spark, data_dir)), "placement", "left")
-        .join(read_table(spark, data_dir, "creatives"), "creative", "left")
-        .select("event_day", *DIMENSIONS, *COUNTS)
-    )
+    return spark.createDataFrame(causes, CAUSE_SCHEMA)
 
 
-def _with_conditions(cells: DataFrame, min_imps: float) -> DataFrame:
-    """Write each value as ``dimension=value``, or as null if it is too rare for a large segment.
+class _SegmentSpace:
+    """Numbers every segment, so that the many groupings run on one integer key.
 
-    A dimension has at most ``1 / min_share`` frequent values, so they can be collected.
+    Each condition has a digit from 1 up, and a segment's number is its conditions' digits in a row.
+    A segment with fewer conditions therefore has a smaller number.
     """
-    conditions = {name: F.concat(F.lit(f"{name}="), name) for name in DIMENSIONS}
-    frequent = (
-        cells.select(F.posexplode(F.array(*conditions.values())).alias("no", "text"), "imp_ct")
-        .groupBy("no", "text")
-        .agg(*sums("imp_ct"))
-        .where((F.col("imp_ct") >= max(min_imps, 1)) & F.col("text").isNotNull())
-        .groupBy("no")
-        .agg(F.collect_list("text"))
-    )
-    texts = dict(frequent.collect())
-    return cells.withColumns(
-        {
-            name: F.when(condition.isin(texts.get(no, [])), condition)
-            for no, (name, condition) in enumerate(conditions.items())
-        }
-    )
-
 
-def _segment_days(cells: DataFrame, depth: int) -> DataFrame:
-    """Counts per day and ``segment``, an array of up to ``depth`` conditions."""
-    shapes = [names for size in range(depth) for names in combinations(DIMENSIONS, size + 1)]
-    segments = [F.when(F.concat(*names).isNotNull(), F.array(*names)) for names in shapes]
+    def __init__(self, frequent: dict[str, list[str]], depth: int):
+        self._conditions: list[tuple[str, str]] = []
+        self._digits = {}
+        for name, values in frequent.items():
+            listed = F.from_json(F.lit(json.dumps(values)), "array<string>")
+            position = F.nullifzero(F.array_position(listed, F.col(name)))
+            self._digits[name] = position + len(self._conditions)
+            self._conditions += [(name, value) for value in values]
+        self._base = len(self._conditions) + 1
+        numbers = [
+            " + ".join(f"{name} * {self._base**place}" for place, name in enumerate(names))
+            for size in range(1, depth + 1)
+            for names in combinations(frequent, size)
+        ]
+        self._segments = F.expr(f"explode(array({', '.join(numbers)})) AS segment")
+
+    def daily_counts(self, events: DataFrame) -> DataFrame:
+        """Views and impressions per ``segment`` and ``event_day``."""
+        members = events.withColumns(self._digits).select(self._segments, "event_day", "event_code")
+        return tally(members.where(F.col("segment").isNotNull()), "segment", "event_day")
+
+    def conditions(self, segment: int) -> list[tuple[str, str]]:
+        """The dimensions and values that a segment's number stands for."""
+        found = []
+        while segment:
+            segment, digit = divmod(segment, self._base)
+            found.append(self._conditions[digit - 1])
+        return found
+
+
+def _described_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        cells.select(F.explode(F.array(*segments)).alias("segment"), "event_day", *COUNTS)
-        .where(F.col("segment").isNotNull())
-        .groupBy("segment", "event_day")
-        .agg(*sums(*COUNTS))
+        only(timed_events(read_log(spark, data_dir), "creative", "geo"), VIEW, IMPRESSION)
+        .withColumn("version", browser_version("user_agent"))
+        .join(sole_categories(read_lookup(spark, data_dir)), "placement", "left")
+        .join(read_table(spark, data_dir, "creatives"), "creative", "left")
+        .select("event_day", "event_code", *DIMENSIONS)
     )
 
 
-def _falls(days: DataFrame) -> DataFrame:
-    """The segments that have bad days, with their counts on those days and overall."""
+def _frequent_values(impressions: DataFrame, min_imps: float) -> dict[str, list[str]]:
+    """The only values a large segment can have: at most ``1 / min_share`` per dimension."""
+    values = impressions.unpivot([], list(DIMENSIONS), "dimension", "value").dropna()
+    counts = count_rows(values, ["dimension", "value"], "imp_ct")
+    rows = sorted(counts.where(F.col("imp_ct") >= min_imps).collect())
+    return {name: [row.value for row in rows if row.dimension == name] for name in DIMENSIONS}
+
+
+def _strongest_fall(days: DataFrame) -> Row | None:
+    """The segment whose bad days hold the most evidence, with its counts on those and overall."""
     views, imps = F.col("view_ct"), F.col("imp_ct")
     all_views, all_imps = (F.sum(name).over(Window.partitionBy("segment")) for name in COUNTS)
     expected = all_views / all_imps * imps
@@ -124,7 +143,8 @@ def _falls(days: DataFrame) -> DataFrame:
     evidence = deviance(views, expected) + deviance(all_views - views, all_views - expected)
     is_bad = F.col("day_evidence") >= MIN_EVIDENCE
     return (
-        days.withColumn("day_evidence", F.when(views < expected, evidence))
+        days.where(imps > 0)
+        .withColumn("day_evidence", F.when(views < expected, evidence))
         .groupBy("segment")
         .agg(
             F.collect_list(F.when(is_bad, F.col("event_day"))).alias("bad_days"),
@@ -133,12 +153,13 @@ def _falls(days: DataFrame) -> DataFrame:
             *sums(*COUNTS),
         )
         .where(F.col("evidence").isNotNull())
+        .orderBy(F.desc("evidence"), "segment")
+        .first()
     )
 
 
-def _describe(rank_no: int, cause: Row) -> tuple:
-    views, imps, days = cause.bad_view_ct, cause.bad_imp_ct, cause.bad_days
-    usual_rate = (cause.view_ct - views) / (cause.imp_ct - imps)
+def _figures(fall: Row) -> tuple:
+    views, imps, days = fall.bad_view_ct, fall.bad_imp_ct, fall.bad_days
+    usual_rate = (fall.view_ct - views) / (fall.imp_ct - imps)
     rates = views / imps, usual_rate, usual_rate * imps - views
-    segment = " & ".join(cause.segment)
-    return rank_no, segment, min(days), max(days), len(days), views, imps, *rates, cause.evidence
+    return min(days), max(days), len(days), views, imps, *rates, fall.evidence

@@ -56,7 +56,8 @@ def _with_segment_no(placements: DataFrame, segment_ct: int) -> DataFrame:
     points = placements.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segment_ct, seed=seed, maxIter=50, tol=0.002).fit(points)
+        # Only the row solver copes with fewer different profiles than segments.
+        return KMeans(k=segment_ct, seed=seed, maxIter=50, tol=0.002, solver="row").fit(points)
 
     models = fit_each(placements.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -58,9 +58,15 @@ def parse_log(log: DataFrame, *fields: str) -> DataFrame:
     """Every line of the log with its ``line_status``, the required fields and ``fields``."""
     keys = {name: FIELDS[name].key for name in (*REQUIRED_FIELDS, *fields)}
     parsed = parse_key_values(log, keys)
-    return parsed.withColumns({name: FIELDS[name].read(F.col(name)) for name in fields})
+    return parsed.withColumns({name: _typed(name) for name in fields}) if fields else parsed
 
 
+@cache
+def _typed(name: str) -> Column:
+    return FIELDS[name].read(F.col(name))
+
+
+@cache
 def is_complete() -> Column:
     """Whether a parsed line has all the required fields, and so is an event."""
     return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_FIELDS))
@@ -87,6 +93,7 @@ def log_impressions(log: DataFrame, *fields: str) -> DataFrame:
     return only(log_events(possible, *fields), IMPRESSION)
 
 
+@cache
 def is_event(*codes: str) -> Column:
     """Whether ``event_code`` is exactly one of ``codes``."""
     return F.col("event_code").isin(*codes)

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     links = materialize(links.distinct(), "links")
     while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = materialize(_small_star(_large_star(links)), "links")
     return links
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,46 +38,57 @@ def parse_key_values(
     A value is null if its key is absent or the line is not ok. Each line is read once, by one
     regular expression that both validates it and picks out the wanted values.
     """
+    captures, columns = _parser(tuple(keys.items()), column, separator, assignment)
+    return lines.select("*", captures).withColumns(columns).drop("_captures")
+
+
+@lru_cache(maxsize=64)
+def _parser(
+    keys: tuple[tuple[str, str], ...], column: str, separator: str, assignment: str
+) -> tuple[Column, dict[str, Column]]:
+    """The expression that matches a line, and the columns that are read off its result."""
     if len(separator) != 1 or len(assignment) != 1 or separator == assignment:
         raise ValueError("separator and assignment must be two different single characters")
-    wanted = list(dict.fromkeys(keys.values()))
+    wanted = list(dict.fromkeys(key for _, key in keys))
     if any(separator in key or assignment in key for key in wanted):
         raise ValueError("a key cannot hold the separator or the assignment character")
 
-    line = F.col(column)
     pattern = _line_pattern(wanted, re.escape(separator), re.escape(assignment))
-    groups = re.escape(separator).join(f"${{g{no}}}" for no in range(len(wanted) + 1))
-    captures = F.split(F.regexp_replace(line, pattern, groups), re.escape(separator))
+    groups = ["${unread}", *(f"${{key{no}}}" for no in range(len(wanted)))]
+    packed = F.regexp_replace(column, pattern, re.escape(separator).join(groups))
     # Filters cannot move below a generator. Without one, each would get its own copy of the
     # expression and parse the line again.
-    parsed = lines.withColumn("_captures", F.explode(F.array(captures)))
+    captures = F.explode(F.array(F.split(packed, re.escape(separator)))).alias("_captures")
+    values = {name: _captured_value(1 + wanted.index(key), assignment) for name, key in keys}
+    return captures, {"line_status": _captured_status(column, separator), **values}
 
-    unread = F.get("_captures", len(wanted))
-    status = (
-        F.when((unread != "") | (line == ""), MALFORMED)
-        .when(line.startswith(separator), EMPTY)
-        .otherwise(OK)
-    )
-    columns = {"line_status": status}
-    for name, key in keys.items():
-        text = F.get("_captures", wanted.index(key))
-        value = F.when(text == assignment, "").otherwise(text)
-        columns[name] = F.when((unread == "") & (text != ""), value)
-    return parsed.withColumns(columns).drop("_captures")
+
+@lru_cache(maxsize=64)
+def _captured_status(column: str, separator: str) -> Column:
+    line = F.col(column)
+    is_malformed = (F.get("_captures", 0) != "") | (line == "")
+    return F.when(is_malformed, MALFORMED).when(line.startswith(separator), EMPTY).otherwise(OK)
+
+
+@lru_cache(maxsize=64)
+def _captured_value(position: int, assignment: str) -> Column:
+    text = F.get("_captures", position)
+    value = F.when(text == assignment, "").otherwise(text)
+    return F.when((F.get("_captures", 0) == "") & (text != ""), value)
 
 
 def _line_pattern(keys: Sequence[str], sep: str, eq: str) -> str:
-    """A pattern that matches every line, with a group per key and a last one for a fault.
+    """A pattern that matches every line, with a group per key and one for a fault.
 
     A key's group keeps its last value, and stays unset if the key is absent. For a value of no
     characters, as in ``p==x``, it holds the assignment character, which no real value can. The
-    last group holds the first character that is not part of a valid token.
+    group ``unread`` holds the first character that is not part of a valid token.
     """
     plain = f"[^{sep}{eq}]"
     value = f"{plain}+|{eq}(?={eq}*+{plain})"
-    wanted = [f"{re.escape(key)}{eq}(?<g{no}>{value})" for no, key in enumerate(keys)]
+    wanted = [f"{re.escape(key)}{eq}(?<key{no}>{value})" for no, key in enumerate(keys)]
     token = "|".join([*wanted, f"{plain}*+{eq}++{plain}"])
-    return rf"(?s)\A(?:(?:{token})[^{sep}]*{sep}?)*+{sep}*+(?<g{len(keys)}>.?).*"
+    return rf"(?s)\A(?:(?:{token})[^{sep}]*{sep}?)*+{sep}*+(?<unread>.?).*"
 
 
 def parse_all_keys(lines: DataFrame, column: str = "log_line") -> DataFrame:

@@ -36,10 +36,10 @@ def quarantine(
     return Screened(rows.where(reason.isNull()), rejects)
 
 
-def write_rejects(path: str, *rejects: DataFrame, mode: str = "errorifexists") -> None:
+def write_rejects(path: str, *rejects: DataFrame) -> None:
     """Store the rejects of several stages as Parquet, in a folder per stage."""
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rejects)
-    combined.write.mode(mode).partitionBy("stage").parquet(path)
+    combined.write.partitionBy("stage").parquet(path)
 
 
 def drop_incomplete(

@@ -35,23 +35,18 @@ def build_report(log: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def run_report(
-    spark: SparkSession,
-    log_path: str,
-    category_path: str,
-    report_path: str,
-    reject_path: str,
-    mode: str = "errorifexists",
+    spark: SparkSession, log_path: str, category_path: str, report_path: str, reject_path: str
 ) -> DataFrame:
     """Turn log and lookup text files into a tab-separated report, and return what was written.
 
-    Lines that cannot be read go to ``reject_path`` and the job carries on. ``mode`` is Spark's
-    save mode for both outputs.
+    Lines that cannot be read go to ``reject_path`` and the job carries on. Both outputs must
+    be new folders: an earlier report is never overwritten.
     """
     lookup = screen_lookup(read_lines(spark, category_path, "csv_line"), "source_file")
     with screened_log(read_lines(spark, log_path), origin=["source_file"]) as log:
-        write_rejects(reject_path, log.rejects, lookup.rejects, mode=mode)
+        write_rejects(reject_path, log.rejects, lookup.rejects)
         counts = tally_by_category(log.accepted, lookup.accepted, "clean_ua")
-        write_delimited(finish_report(counts), report_path, mode=mode)
+        write_delimited(finish_report(counts), report_path)
     return read_written(spark, report_path, REPORT_SCHEMA)
 
 

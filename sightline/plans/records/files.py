@@ -12,7 +12,13 @@ from sightline.operators.parsing import parse_key_values
 from sightline.operators.quality import write_rejects
 from sightline.plans.records.joins import join_counts
 from sightline.sources.tables import read_log, read_table
-from sightline.sources.text import read_lines, read_written, write_delimited, write_lines
+from sightline.sources.text import (
+    read_line_tree,
+    read_lines,
+    read_written,
+    write_delimited,
+    write_lines,
+)
 from sightline.sources.workspace import read_like, scratch_path
 
 
@@ -28,7 +34,7 @@ def scan_text_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def archive_inventory(spark: SparkSession, archive: str) -> DataFrame:
     """Lines and bytes in each ``collector=.../received_day=...`` folder of a text archive."""
-    lines = read_lines(spark, archive, partitions="collector string, received_day date")
+    lines = read_line_tree(spark, archive, "collector string, received_day date")
     size = F.octet_length("log_line").cast("bigint")
     # A collector is never null, but Spark reads a folder for the empty name back as null.
     collector = F.coalesce("collector", F.lit("")).alias("collector")

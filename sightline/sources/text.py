@@ -9,41 +9,67 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sightline.sources.folders import Folder
 
-def read_lines(
-    spark: SparkSession, path: str, column: str = "log_line", partitions: str | None = None
-) -> DataFrame:
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def read_lines(spark: SparkSession, path: str, column: str = "log_line") -> DataFrame:
     """One row per line, with its ``source_file``, from a file, a glob or a tree of files.
 
-    Compressed files are recognised by their suffix. For a tree of ``name=value`` folders,
-    ``partitions`` declares those columns, as in ``"collector string, received_day date"``.
+    Compressed files are recognised by their suffix.
     """
-    if partitions:
-        reader = spark.read.schema(f"{column} string, {partitions}")
-    else:
-        reader = spark.read.schema(f"{column} string").option("recursiveFileLookup", True)
-    return reader.format("text").load(path).withColumn("source_file", F.col("_metadata.file_path"))
+    lines = spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", column)
+    return with_source_file(lines)
 
 
-def write_lines(rows: DataFrame, column: str, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one column as UTF-8 lines, optionally in a tree of ``name=value`` folders."""
-    rows.select(column, *partition_by).write.partitionBy(*partition_by).text(path)
-
+def read_line_tree(
+    spark: SparkSession, path: str, folders: str, column: str = "log_line"
+) -> DataFrame:
+    """Like ``read_lines`` for a tree of ``name=value`` folders, which become columns.
 
-def write_delimited(
-    rows: DataFrame, path: str, delimiter: str = "\t", mode: str = "errorifexists"
-) -> None:
+    ``folders`` declares them, as in ``"collector string, received_day date"``. A filter on these
+    columns skips whole folders.
+    """
+    reader = spark.read.schema(f"{column} string, {folders}")
+    if not any("=" in name for name in Folder(spark, path).names()):
+        return spark.createDataFrame([], f"{column} string, {folders}, source_file string")
+    return with_source_file(reader.text(path))
+
+
+def with_source_file(lines: DataFrame) -> DataFrame:
+    """Add the path of the file that each row of a file source came from."""
+    return lines.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def write_lines(rows: DataFrame, column: str, path: str, folders: Sequence[str] = ()) -> None:
+    """Write one column as UTF-8 lines that read back unchanged, divided by ``folders`` columns."""
+    lines = rows.select(column, *folders)
+    is_marked = F.col(column).startswith(BYTE_ORDER_MARK)
+    seen = Observation()
+    observed = lines.observe(seen, F.count_if(is_marked).alias("marked_ct"))
+    observed.where(~is_marked).write.partitionBy(*folders).text(path)
+    if seen.get.get("marked_ct"):
+        # Readers drop a byte order mark at the start of a file. The rare lines that begin with
+        # one go to a file of their own, which opens with a spare mark.
+        is_first = F.row_number().over(Window.partitionBy(*folders).orderBy(column)) == 1
+        text = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), column)
+        marked = lines.where(is_marked).select(text, *folders)
+        marked.write.mode("append").partitionBy(*folders).text(path)
+
+
+def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
     """Write headerless delimited text, with null as an empty field.
 
     Values are written as they are. Only one that holds the delimiter or a line break is put in
     double quotes, with its own quotes doubled.
     """
     fields = [_field_text(rows[name].cast("string"), delimiter) for name in rows.columns]
-    rows.select(F.concat_ws(delimiter, *fields)).write.mode(mode).text(path)
+    rows.select(F.concat_ws(delimiter, *fields)).write.text(path)
 
 
 def read_written(spark: SparkSession, path: str, schema: str, delimiter: str = "\t") -> DataFrame:

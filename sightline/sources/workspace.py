@@ -63,8 +63,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size of the rows, so it broadcasts them only if they really are small.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return read_like(rows, path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,7 +48,8 @@ class RejectMonitor(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._upsert)
+        upsert = partial(self._upsert, self._table())
+        return windows.writeStream.outputMode("update").foreachBatch(upsert)
 
     def result(self) -> DataFrame:
         return self._table().read()
@@ -54,9 +57,8 @@ class RejectMonitor(StreamJob):
     def _table(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.output_dir}/windows", self.SCHEMA)
 
-    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
+    def _upsert(self, table: SnapshotTable, updates: DataFrame, batch_id: int) -> None:
         """Keep each window's fullest row, which makes a retried batch harmless."""
-        table = self._table()
         rows = updates.unionByName(table.read())
         table.commit(latest(rows, ["collector", "window_start"], ["line_ct"]), batch_id=batch_id)
 
@@ -83,13 +85,13 @@ class LowViewAlerts(StreamJob):
             is_event(VIEW).cast("bigint").alias("views"),
             is_event(IMPRESSION).cast("bigint").alias("imps"),
         )
-        return events.writeStream.foreachBatch(self._add_batch)
+        totals = SnapshotTable(self.spark, f"{self.output_dir}/totals", self.TOTALS_SCHEMA)
+        return events.writeStream.foreachBatch(partial(self._add_batch, totals))
 
     def result(self) -> DataFrame:
         return self.read_output("alerts", self.SCHEMA)
 
-    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = SnapshotTable(self.spark, f"{self.output_dir}/totals", self.TOTALS_SCHEMA)
+    def _add_batch(self, totals: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= totals.note.get("batch_id", -1):
             return
         # Earlier totals have no time of arrival, so they sort before their placement's events.

@@ -127,10 +127,8 @@ class ViewerSessions(StreamJob):
         state = self.read_state()
         if state is None:
             return closed
-        # The state holds the window, the cookie and the aggregates in order, but not their names.
-        layout = f"struct<span struct<start timestamp, end timestamp>, {self.SCHEMA}>"
-        still_open = state.select(F.col("value").cast(layout)).select("value.*")
-        return closed.union(still_open.drop("span"))
+        # The state holds the aggregates in their order, but not under their names.
+        return closed.union(state.select(F.inline(F.array("value"))).drop("session_window"))
 
 
 def stream_dedupe_events(

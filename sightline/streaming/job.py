@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -13,10 +14,12 @@ from sightline.session import session_settings
 from sightline.sources.folders import Folder
 from sightline.sources.stores import replace_partitions
 from sightline.sources.tables import SCHEMAS, read_log, read_table
-from sightline.sources.text import write_lines
+from sightline.sources.text import with_source_file, write_lines
 from sightline.sources.workspace import scratch_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The size of a micro-batch when a stored log is replayed.
+LINES_PER_CORE = 1_000_000
 
 
 class StreamJob(ABC):
@@ -46,8 +49,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if not self.reads_text:
             return reader.schema(SCHEMAS["ad_log"]).parquet(inbox)
-        lines = reader.schema("log_line string").text(inbox)
-        return lines.withColumn("source_file", F.col("_metadata.file_path"))
+        return with_source_file(reader.schema("log_line string").text(inbox))
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``log`` every ``interval``; without one, process what is there and stop."""
@@ -69,8 +71,11 @@ class StreamJob(ABC):
         """Process the files that have arrived under ``inbox`` since the last run."""
         self.start(self.watch(inbox)).awaitTermination()
 
-    def replay(self, data_dir: str, delivery_ct: int = 3) -> DataFrame:
-        """Feed a stored log to the job in order of arrival, restarting it for each delivery."""
+    def replay(self, data_dir: str, delivery_ct: int | None = None) -> DataFrame:
+        """Feed a stored log to the job in order of arrival, restarting it for each delivery.
+
+        By default the number of deliveries follows the size of the log, and is at least two.
+        """
         staging = Folder(self.spark, scratch_path(self.spark, "deliveries"))
         inbox = Folder(self.spark, scratch_path(self.spark, "inbox"))
         inbox.create()
@@ -103,9 +108,12 @@ class StreamJob(ABC):
         return self.spark.read.format("statestore").options(**options).load(self.checkpoint)
 
 
-def _with_delivery_no(spark: SparkSession, data_dir: str, delivery_ct: int) -> DataFrame:
+def _with_delivery_no(spark: SparkSession, data_dir: str, delivery_ct: int | None) -> DataFrame:
     """The log cut into equal spans of ``received_at``, named so that they sort in order."""
     received = F.unix_seconds("received_at")
-    first, last = read_table(spark, data_dir, "ad_log").agg(F.min(received), F.max(received)).first()
-    delivery_no = F.floor((received - first) * delivery_ct / (F.lit(last) - first + 1))
+    extent = read_table(spark, data_dir, "ad_log").agg(F.count("*"), F.min(received), F.max(received))
+    line_ct, first, last = (value or 0 for value in extent.first())
+    capacity = LINES_PER_CORE * spark.sparkContext.defaultParallelism
+    delivery_ct = delivery_ct or max(2, math.ceil(line_ct / capacity))
+    delivery_no = F.floor((received - first) * delivery_ct / (last - first + 1))
     return read_log(spark, data_dir).withColumn("delivery", F.format_string("%06d", delivery_no))

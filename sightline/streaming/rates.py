@@ -8,6 +8,8 @@ stream-static join in a stateful query would not, and no line is ever too late.
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,17 +38,26 @@ class CategoryCounts(StreamJob):
         self.lookup = screen_lookup(category_lines, *origin)
 
     @abstractmethod
-    def add_batch(self, log: DataFrame, batch_id: int) -> None:
-        """Write the batch's side output, then call ``add_events``."""
+    def batch_events(self, log: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
+        """Write the batch's side output, and provide the events that are to be counted."""
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         replace_partitions(self.lookup.rejects, f"{self.output_dir}/lookup_rejects", "stage")
+        table = self.table()
 
-        def add_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.table().note.get("batch_id", -1):
-                self.add_batch(batch, batch_id)
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= table.note.get("batch_id", -1):
+                return
+            with self.batch_events(batch, batch_id) as events:
+                totals = (
+                    tally_by_category(events, self.lookup.accepted, self.key)
+                    .unionByName(table.read().drop("view_rate"))
+                    .groupBy(self.key, "category")
+                    .agg(*sums(*COUNTS))
+                )
+                table.commit(with_view_rate(totals), batch_id=batch_id)
 
-        return log.writeStream.foreachBatch(add_once)
+        return log.writeStream.foreachBatch(add_batch)
 
     def table(self) -> SnapshotTable:
         """The stored rows, committed together with the number of the last batch in them."""
@@ -54,17 +65,6 @@ class CategoryCounts(StreamJob):
         schema = f"{self.key} {self.key_type}, {columns}"
         return SnapshotTable(self.spark, f"{self.output_dir}/rates", schema)
 
-    def add_events(self, events: DataFrame, batch_id: int) -> None:
-        """Add events to the stored counts and mark the batch as done."""
-        table = self.table()
-        totals = (
-            tally_by_category(events, self.lookup.accepted, self.key)
-            .unionByName(table.read().drop("view_rate"))
-            .groupBy(self.key, "category")
-            .agg(*sums(*COUNTS))
-        )
-        table.commit(with_view_rate(totals), batch_id=batch_id)
-
 
 class LiveReport(CategoryCounts):
     """The view rate report over text files as they arrive. Malformed lines go to ``rejects``."""
@@ -72,11 +72,12 @@ class LiveReport(CategoryCounts):
     reads_text = True
     key, key_type = "clean_ua", "string"
 
-    def add_batch(self, log: DataFrame, batch_id: int) -> None:
+    @contextmanager
+    def batch_events(self, log: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         origin = [name for name in log.columns if name != "log_line"]
         with screened_log(log, origin=origin) as lines:
             self.append_batch("rejects", lines.rejects, batch_id)
-            self.add_events(lines.accepted, batch_id)
+            yield lines.accepted
 
     def result(self) -> DataFrame:
         return finish_report(self.table().read())
@@ -87,14 +88,14 @@ class HourlyRates(CategoryCounts):
 
     key, key_type = "hour_start", "timestamp"
 
-    def add_batch(self, log: DataFrame, batch_id: int) -> None:
+    @contextmanager
+    def batch_events(self, log: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         slim = only(log_events(log, "event_ms"), VIEW, IMPRESSION).select(
             "log_offset", "collector", "received_at", "event_ms", "placement", "event_code"
         )
         with cached(slim) as events:
             self.append_batch("untimely", events.where(~is_timely()), batch_id)
-            timely = events.where(is_timely())
-            self.add_events(timely.withColumn(self.key, hour_of_millis(timely.event_ms)), batch_id)
+            yield events.where(is_timely()).withColumn(self.key, hour_of_millis(events.event_ms))
 
     def result(self) -> DataFrame:
         return self.table().read()
