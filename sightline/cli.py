@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder of text files for report, of Parquet for the others")
     stream.add_argument("output_dir", help="folder for the job's tables and checkpoint")
     stream.add_argument("--categories", help="file of placement,category lines")
-    stream.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     stream.set_defaults(handler=_stream)
     return parser
 

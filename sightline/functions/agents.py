@@ -43,18 +43,29 @@ def agent_class(
 ) -> Column:
     """Label of the first rule that a column matches, else ``default``; null stays null.
 
-    Neighbouring rules for one system share a single search for its text. The expression is
-    large, so it is built once per column name.
+    Neighbouring rules that pair several systems with the same browsers form a grid. Its first
+    match is the first system found with the first browser found, so each text is sought once.
     """
     agent = F.col(column)
-    by_system = [
-        F.when(
-            agent.contains(os_text),
-            F.coalesce(*(F.when(agent.contains(rule.browser_text), rule.label) for rule in run)),
-        )
-        for os_text, run in groupby(rules, key=lambda rule: rule.os_text)
-    ]
-    return F.when(agent.isNotNull(), F.coalesce(*by_system, F.lit(default)))
+
+    def first_found(texts: list[str]) -> Column:
+        position = F.when(agent.contains(texts[0]), 0)
+        for no, text in enumerate(texts[1:], start=1):
+            position = position.when(agent.contains(text), no)
+        return position
+
+    def first_label(grid: list[list[AgentRule]]) -> Column:
+        systems = [row[0].os_text for row in grid]
+        browsers = [rule.browser_text for rule in grid[0]]
+        labels = [rule.label for row in grid for rule in row]
+        if len(labels) == 1:
+            return F.when(agent.contains(systems[0]) & agent.contains(browsers[0]), labels[0])
+        return F.get(F.lit(labels), first_found(browsers) + first_found(systems) * len(browsers))
+
+    rows = [list(row) for _, row in groupby(rules, key=lambda rule: rule.os_text)]
+    grids = groupby(rows, key=lambda row: [rule.browser_text for rule in row])
+    matches = [first_label(list(grid)) for _, grid in grids]
+    return F.when(agent.isNotNull(), F.coalesce(*matches, F.lit(default)))
 
 
 def matching_classes(column: str, rules: tuple[AgentRule, ...] = BUILT_IN_RULES) -> Column:

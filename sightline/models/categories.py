@@ -37,13 +37,11 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
     # A placement's words are far from independent, so the posterior is tempered by their number.
     scores = _log_posteriors(words, placements)
     lead = F.col("score") - F.max("score").over(Window.partitionBy("placement"))
+    best = F.min(F.struct(-F.rint(F.col("score") * 1e6), "category"))["category"]
     predictions = (
         scores.withColumn("odds", F.exp(lead / F.sqrt("word_ct")))
         .groupBy("placement")
-        .agg(
-            F.min(F.struct(-F.round("score", 6), "category"))["category"].alias("predicted_category"),
-            (1 / F.sum("odds")).alias("confidence"),
-        )
+        .agg(best.alias("predicted_category"), (1 / F.sum("odds")).alias("confidence"))
     )
     return placements.drop("word_ct").join(predictions, "placement", "left")
 

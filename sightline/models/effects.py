@@ -30,12 +30,12 @@ MAX_STEPS = 200
 
 def placement_agent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each placement and each agent class multiplies the overall rate."""
-    cells = tally(log_events(read_log(spark, data_dir)), "placement", "clean_ua")
+    events = log_events(read_log(spark, data_dir))
+    cells = tally(events, "placement", "clean_ua").where(F.col("imp_ct") > 0)
     class_no = (F.array_position(F.lit(list(CLASSES)), F.col("clean_ua")) - 1).cast("int")
     # A placement has at most one cell per class.
     own_cells = F.collect_list(F.struct(class_no.alias("class_no"), *COUNTS)).alias("cells")
-    placements = cells.where(F.col("imp_ct") > 0).groupBy("placement").agg(*sums(*COUNTS), own_cells)
-    placements = materialize(placements, "cells")
+    placements = materialize(cells.groupBy("placement").agg(*sums(*COUNTS), own_cells), "cells")
     classes = placements.select(F.inline("cells")).groupBy("class_no").agg(*sums(*COUNTS))
 
     views, impressions = np.zeros((2, len(CLASSES)))

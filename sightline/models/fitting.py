@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Model = TypeVar("Model")
@@ -20,9 +22,25 @@ def fit_each(spark: SparkSession, fit: Callable[[int], Model], runs: Sequence[in
         return [future.result() for future in fits]
 
 
+def fit_log_odds(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float = 0.001
+) -> Column:
+    """Fit a logistic regression of a boolean on numeric columns; both outcomes must occur.
+
+    The model comes back as an expression for the log odds, so scoring is plain arithmetic.
+    """
+    examples = rows.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(examples)
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
 def logit(probability: Column) -> Column:
     """Log odds of a probability."""
-    return F.log(probability / (1 - probability))
+    return -F.log(1 / probability - 1)
 
 
 def logistic(log_odds: Column) -> Column:

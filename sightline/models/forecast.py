@@ -31,8 +31,9 @@ def category_impression_forecast(
     own. ``actual_ct`` is what the log holds for that day, to judge the forecast by.
     """
     day = F.col("day")
-    impressions = log_impressions(read_log(spark, data_dir)).withColumn("day", day_of("received_at"))
-    daily = materialize(tally_by_category(impressions, read_lookup(spark, data_dir), "day"), "days")
+    log = read_log(spark, data_dir).withColumn("day", day_of("received_at"))
+    daily = tally_by_category(log_impressions(log), read_lookup(spark, data_dir), "day")
+    daily = materialize(daily, "days")
     is_history = day <= last_history_day
 
     (first_day,) = read_table(spark, data_dir, "ad_log").agg(day_of(F.min("received_at"))).first()

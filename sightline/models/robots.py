@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_no
-from sightline.models.fitting import fit_each, logistic
+from sightline.models.fitting import fit_each, fit_log_odds, logistic
 from sightline.operators.counts import count_rows, tallies
 from sightline.operators.events import CLICK, is_event, log_events
 from sightline.operators.skew import latest
@@ -18,6 +16,8 @@ from sightline.sources.tables import read_log, read_table
 from sightline.sources.workspace import materialize
 
 FOLDS = 4
+# Audits are few and some are wrong, so the weights are held back firmly.
+PENALTY = 0.02
 NIGHT_ENDS_MS = 6 * HOUR_MS
 
 
@@ -29,38 +29,30 @@ def invalid_viewer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     audits = read_table(spark, data_dir, "viewer_audits").dropna(subset=["uid", "is_invalid"])
     verdicts = latest(audits, ["uid"], ["audited_at", "audit_id"]).select("uid", "is_invalid")
-    cookies = (
-        cookie_behaviour(read_log(spark, data_dir))
-        .join(verdicts, "uid", "left")
-        .withColumn("fold", F.pmod(F.hash("uid"), F.lit(FOLDS)))
-    )
+    behaviour = cookie_behaviour(read_log(spark, data_dir))
+    measures = behaviour.drop("uid", "event_ct").columns
+    fold_no = F.pmod(F.xxhash64("uid"), F.lit(FOLDS))
+    cookies = behaviour.join(verdicts, "uid", "left").withColumn("fold", fold_no)
     cookies = materialize(cookies, "cookies")
-    audited = cookies.where(F.col("is_invalid").isNotNull()).select(
-        "fold",
-        array_to_vector(F.col("behaviour")).alias("features"),
-        F.col("is_invalid").cast("double").alias("label"),
-    )
-    label_counts = count_rows(audited, ["fold", "label"], "uid_ct").collect()
+    audited = materialize(cookies.dropna(subset="is_invalid").hint("rebalance"), "audited")
+    verdict_counts = count_rows(audited, ["fold", "is_invalid"], "uid_ct").collect()
 
     def log_odds_without(fold: int) -> Column:
-        people, robots = (
-            sum(row.uid_ct for row in label_counts if row.fold != fold and row.label == label)
-            for label in (0, 1)
-        )
+        others = [row for row in verdict_counts if row.fold != fold]
+        robots = sum(row.uid_ct for row in others if row.is_invalid)
+        people = sum(row.uid_ct for row in others) - robots
         if not people or not robots:
             return F.lit(math.log((robots + 1) / (people + 1)))
-        regression = LogisticRegression(regParam=0.02, maxIter=15, tol=1e-3)
-        model = regression.fit(audited.where(F.col("fold") != fold))
-        terms = F.zip_with("behaviour", F.lit(model.coefficients.toArray()), lambda x, w: x * w)
-        return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        return fit_log_odds(audited.where(F.col("fold") != fold), measures, "is_invalid", PENALTY)
 
     models = fit_each(spark, log_odds_without, range(FOLDS))
     log_odds = F.coalesce(*(F.when(F.col("fold") == no, model) for no, model in enumerate(models)))
-    return cookies.select("uid", "event_ct", "is_invalid", logistic(log_odds).alias("invalid_score"))
+    score = logistic(log_odds).alias("invalid_score")
+    return cookies.select("uid", "event_ct", "is_invalid", score)
 
 
 def cookie_behaviour(log: DataFrame) -> DataFrame:
-    """Per ``uid``: ``event_ct``, and as ``behaviour`` measures of its pace, variety and responses."""
+    """Per ``uid``: ``event_ct``, and numeric measures of its pace, variety and responses."""
     events = log_events(log, "uid", "acct", "event_ms").where(F.col("uid").isNotNull())
     received_ms = F.unix_millis("received_at")
     minute = period_no(F.coalesce("event_ms", received_ms), MINUTE_MS).alias("minute")
@@ -73,16 +65,15 @@ def cookie_behaviour(log: DataFrame) -> DataFrame:
     )
     event_ct = F.sum("event_ct")
     view_share = F.least((F.sum("view_ct") + 1) / (F.sum("imp_ct") + 2), F.lit(1.0))
-    measures = {
-        "volume": F.log(event_ct),
-        "usual pace": F.log(F.avg("event_ct")),
-        "top pace": F.log1p(F.max("imp_ct")),
-        "variety": F.log(F.count_distinct("placement") / event_ct),
-        "views": view_share,
-        "all or no views": F.abs(view_share - 0.5),
-        "clicks": F.sum("click_ct") / (event_ct + 5),
-        "signed in": F.sum("signed_in_ct") / event_ct,
-        "at night": F.sum("night_ct") / event_ct,
-    }
-    behaviour = F.array(*measures.values()).alias("behaviour")
-    return spells.groupBy("uid").agg(event_ct.alias("event_ct"), behaviour)
+    return spells.groupBy("uid").agg(
+        event_ct.alias("event_ct"),
+        F.log(event_ct).alias("volume"),
+        F.log(F.avg("event_ct")).alias("usual_pace"),
+        F.log1p(F.max("imp_ct")).alias("top_pace"),
+        F.log(F.count_distinct("placement") / event_ct).alias("variety"),
+        view_share.alias("view_share"),
+        F.abs(view_share - 0.5).alias("all_or_no_views"),
+        (F.sum("click_ct") / (event_ct + 5)).alias("click_share"),
+        (F.sum("signed_in_ct") / event_ct).alias("signed_in_share"),
+        (F.sum("night_ct") / event_ct).alias("night_share"),
+    )

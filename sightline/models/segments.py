@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import CLASSES, class_system
 from sightline.models.fitting import fit_each
 from sightline.operators.counts import count_rows, sums
 from sightline.operators.events import log_impressions
-from sightline.operators.skew import summarize
 from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
@@ -38,22 +37,30 @@ def placement_audience_segments(
         .groupBy("placement")
         .agg(*sums("imp_ct"), F.array(*shares).alias("profile"))
     )
-    assigned = _with_segment_no(materialize(placements, "profiles"), segment_ct)
+    placements = materialize(placements, "profiles")
+    distances = F.transform(_fit_centres(placements, segment_ct), _distance_to)
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    assigned = placements.withColumn("distances", distances).withColumn("segment_no", nearest)
+    assigned = materialize(assigned.drop("distances"), "segments")
 
     means = [F.avg(F.get("profile", no)) for no in range(len(AUDIENCE_SYSTEMS))]
-    centres = summarize(assigned, "segment_no", F.array(*means).alias("centre"))
-    gaps = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    centres = assigned.groupBy("segment_no").agg(F.array(*means).alias("centre"))
     # There is one centre per segment, so they are safe to broadcast.
     return assigned.join(F.broadcast(centres), "segment_no").select(
-        "placement", "imp_ct", "segment_no", distance.alias("centre_distance")
+        "placement", "imp_ct", "segment_no", _distance_to(F.col("centre")).alias("centre_distance")
     )
 
 
-def _with_segment_no(placements: DataFrame, segment_ct: int) -> DataFrame:
+def _distance_to(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+
+def _fit_centres(placements: DataFrame, segment_ct: int) -> Column:
+    """The centres of the best k-means run, as a constant array of profiles."""
     if placements.isEmpty():
-        return placements.withColumn("segment_no", F.lit(1))
-    points = placements.withColumn("features", array_to_vector(F.col("profile")))
+        return F.array().cast("array<array<double>>")
+    points = placements.select(array_to_vector(F.col("profile")).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         # Only the row solver copes with fewer different profiles than segments.
@@ -61,5 +68,4 @@ def _with_segment_no(placements: DataFrame, segment_ct: int) -> DataFrame:
 
     models = fit_each(placements.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    segment_no = (F.col("prediction") + 1).alias("segment_no")
-    return best.transform(points).select(*placements.columns, segment_no)
+    return F.array(*map(F.lit, sorted(best.clusterCenters(), key=tuple)))

@@ -39,7 +39,8 @@ def fit_beta_prior(counts: DataFrame, hits: str, trials: str) -> tuple[float, fl
     """
     parts = F.array(hits, F.col(trials) - F.col(hits), trials)
     values = counts.select(F.posexplode(parts).alias("part", "value"))
-    rows = np.array(sorted(count_rows(values, ["part", "value"], "row_ct").collect())).reshape(-1, 3)
+    histograms = count_rows(values, ["part", "value"], "row_ct")
+    rows = np.array(sorted(histograms.collect())).reshape(-1, 3)
     hit, miss, trial = (_Histogram(rows[rows[:, 0] == part, 1:]) for part in range(3))
 
     def best_alpha(beta: float) -> float:

@@ -1,29 +1,30 @@
-"""The chance that an ad will be seen, judged from its impression alone."""
+"""The chance that an ad will be seen, judged from its impression alone.
+
+Each trait of a showing is replaced by the track record of its value: how far the past viewed
+share of, say, that placement lies from the overall share. A logistic regression weighs the track
+records. They are tables that are joined, so the model itself has one weight per trait, however
+many placements and creatives there are.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import start_of
-from sightline.models.fitting import logit
+from sightline.models.fitting import fit_log_odds, logistic, logit
 from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup, sole_categories
 from sightline.operators.showings import showing_events, showing_tallies, showings
-from sightline.operators.skew import summarize
 from sightline.sources.tables import read_log, read_table
 from sightline.sources.workspace import materialize
 
 FIRST_SCORED_DAY = date(2024, 4, 22)
-# Traits have few values and get a weight for each. Ids are too many for that, and are replaced by
-# their past viewed share, in which the overall share counts as this many showings.
-TRAITS = ("slot", "clean_ua", "ad_format", "category")
-IDS = ("placement", "creative")
+LOGGED_TRAITS = ("placement", "creative", "slot", "clean_ua")
+TRAITS = (*LOGGED_TRAITS, "ad_format", "category")
+# In a track record, the overall share counts as this many showings.
 PRIOR_SHOWINGS = 20
 MIN_PROBABILITY = 0.001
 
@@ -31,56 +32,57 @@ MIN_PROBABILITY = 0.001
 def view_probability_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Score the showings received from a given day on, by a logistic regression on earlier lines.
+    """Score the showings received from a given day on, by a model of the earlier lines.
 
     Training sees the log as it stood that midnight, so a view that arrived later is unknown to
     it. ``is_viewed`` in the result is the truth from the whole log, to check the model against.
     """
-    columns = ("received_at", "slot", "clean_ua", *IDS)
-    events = only(showing_events(read_log(spark, data_dir), *columns), VIEW, IMPRESSION)
+    is_past = F.col("is_past")
+    events = only(showing_events(read_log(spark, data_dir), *LOGGED_TRAITS), VIEW, IMPRESSION)
+    events = events.withColumn("is_past", F.col("received_at") < start_of(first_scored_day))
+    columns = ("is_past", *LOGGED_TRAITS)
     events = events.select("iid", "event_code", "event_ms", "log_offset", *columns)
     events = materialize(events, "events")
-    is_past = F.col("received_at") < start_of(first_scored_day)
-    formats = read_table(spark, data_dir, "creatives").select("creative", "ad_format")
     shown = (
         showings(events.where(is_past), *columns)
         .union(showings(events, *columns).where(~is_past))
-        .join(formats, "creative", "left")
+        .join(read_table(spark, data_dir, "creatives"), "creative", "left")
         .join(sole_categories(read_lookup(spark, data_dir)), "placement", "left")
-        .select("log_offset", "is_viewed", is_past.alias("is_past"), *TRAITS, *IDS)
+        .select("log_offset", "is_viewed", "is_past", *TRAITS)
+        .fillna("")
     )
-    return _score_later(materialize(shown, "showings"))
-
+    shown = materialize(shown, "showings")
 
-def _score_later(shown: DataFrame) -> DataFrame:
-    is_past = F.col("is_past")
     past_ct, viewed_ct = shown.where(is_past).agg(*showing_tallies()).first()
     overall_share = (viewed_ct + 1) / (past_ct + 2)
     probability = F.lit(overall_share)
     if 0 < viewed_ct < past_ct:
-        encoded = materialize(_with_track_records(shown, overall_share), "features")
-        hasher = FeatureHasher(inputCols=[*TRAITS, *IDS], outputCol="features", numFeatures=2**13)
-        features = hasher.transform(encoded).withColumn("label", F.col("is_viewed").cast("double"))
-        regression = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4)
-        shown = regression.fit(features.where(is_past)).transform(features)
-        probability = vector_to_array(F.col("probability"))[1]
+        shown = materialize(_with_track_records(shown, overall_share), "features")
+        probability = logistic(fit_log_odds(shown.where(is_past), TRAITS, "is_viewed"))
     bounded = F.least(F.greatest(probability, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    return shown.where(~is_past).select("log_offset", "is_viewed", bounded.alias("view_probability"))
+    later = shown.where(~is_past)
+    return later.select("log_offset", "is_viewed", bounded.alias("view_probability"))
 
 
 def _with_track_records(shown: DataFrame, overall_share: float) -> DataFrame:
-    """Replace each id by how far its past share is from the overall one, in log odds.
+    """Replace each trait by its value's track record, in log odds; 0 for a new value.
 
-    A past showing is left out of its own id's share, or the model would learn to trust it too much.
+    A past showing is left out of its own records, or the model would learn to trust them too much.
     """
+    records = (
+        shown.where("is_past")
+        .unpivot("is_viewed", list(TRAITS), "trait", "value")
+        .groupBy("trait", "value")
+        .agg(*showing_tallies())
+    )
+    records = materialize(records, "track-records")
+
     own_ct = F.col("is_past").cast("int")
-    trials = F.coalesce("showing_ct", F.lit(0)) - own_ct
-    hits = F.coalesce("viewed_ct", F.lit(0)) - own_ct * F.col("is_viewed").cast("int")
+    trials = F.col("showing_ct") - own_ct
+    hits = F.col("viewed_ct") - own_ct * F.col("is_viewed").cast("int")
     share = (hits + PRIOR_SHOWINGS * overall_share) / (trials + PRIOR_SHOWINGS)
-    encoded = shown
-    for name in IDS:
-        record = summarize(shown.where("is_past"), name, *showing_tallies())
-        lift = F.when(F.col(name).isNotNull(), logit(share) - logit(F.lit(overall_share)))
-        encoded = encoded.join(record, name, "left").withColumn(name, lift.otherwise(0.0))
-        encoded = encoded.select(*shown.columns)
-    return encoded
+    lift = F.coalesce(logit(share) - logit(F.lit(overall_share)), F.lit(0.0))
+    for name in TRAITS:
+        record = records.where(F.col("trait") == name).withColumnRenamed("value", name)
+        shown = shown.join(record, name, "left").withColumn(name, lift).select(*shown.columns)
+    return shown

@@ -6,19 +6,18 @@ line is another event.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache, reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import agent_class
 from sightline.functions.times import day_of_millis
-from sightline.functions.values import as_written, epoch_millis, optional_text, whole_number
-from sightline.operators.parsing import MALFORMED, parse_key_values
+from sightline.functions.values import epoch_millis, optional_text, whole_number
+from sightline.operators.parsing import MALFORMED, Field, parse_key_values
 from sightline.operators.quality import Screened, quarantine
 from sightline.sources.workspace import cached
 
@@ -27,18 +26,10 @@ VIEW = "view"
 IMPRESSION = "impression"
 CLICK = "click"
 
-
-class Field(NamedTuple):
-    """Where an event column comes from: its log key, and how the text is read."""
-
-    key: str
-    read: Callable[[Column], Column]
-
-
 FIELDS = {
-    "placement": Field("p", as_written),
-    "user_agent": Field("userAgent", as_written),
-    "event_code": Field("eventCode", as_written),
+    "placement": Field("p"),
+    "user_agent": Field("userAgent"),
+    "event_code": Field("eventCode"),
     "creative": Field("c", optional_text),
     "iid": Field("iid", optional_text),
     "uid": Field("uid", optional_text),
@@ -56,14 +47,7 @@ REQUIRED_FIELDS = ("placement", "user_agent", "event_code")
 
 def parse_log(log: DataFrame, *fields: str) -> DataFrame:
     """Every line of the log with its ``line_status``, the required fields and ``fields``."""
-    keys = {name: FIELDS[name].key for name in (*REQUIRED_FIELDS, *fields)}
-    parsed = parse_key_values(log, keys)
-    return parsed.withColumns({name: _typed(name) for name in fields}) if fields else parsed
-
-
-@cache
-def _typed(name: str) -> Column:
-    return FIELDS[name].read(F.col(name))
+    return parse_key_values(log, {name: FIELDS[name] for name in (*REQUIRED_FIELDS, *fields)})
 
 
 @cache

@@ -13,12 +13,14 @@ repeated key wins. Every line has one of three statuses:
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions.values import as_written
 from sightline.operators.quality import Screened, quarantine
 
 OK = "ok"
@@ -26,55 +28,65 @@ EMPTY = "empty"
 MALFORMED = "malformed"
 
 
+class Field(NamedTuple):
+    """Where a column comes from: its log key, and how the text is read."""
+
+    key: str
+    read: Callable[[Column], Column] = as_written
+
+
 def parse_key_values(
     lines: DataFrame,
-    keys: Mapping[str, str],
+    fields: Mapping[str, str | Field],
     column: str = "log_line",
     separator: str = ",",
     assignment: str = "=",
 ) -> DataFrame:
-    """Add ``line_status`` and one column for each entry of ``keys`` (column name to log key).
+    """Add ``line_status`` and one column for each entry of ``fields``: a log key or a ``Field``.
 
     A value is null if its key is absent or the line is not ok. Each line is read once, by one
     regular expression that both validates it and picks out the wanted values.
     """
-    captures, columns = _parser(tuple(keys.items()), column, separator, assignment)
-    return lines.select("*", captures).withColumns(columns).drop("_captures")
+    named = tuple((name, Field(f) if isinstance(f, str) else f) for name, f in fields.items())
+    captures, texts, record = _parser(named, column, separator, assignment)
+    return lines.select("*", captures).select("*", *texts).select(*lines.columns, record)
 
 
 @lru_cache(maxsize=64)
 def _parser(
-    keys: tuple[tuple[str, str], ...], column: str, separator: str, assignment: str
-) -> tuple[Column, dict[str, Column]]:
-    """The expression that matches a line, and the columns that are read off its result."""
+    fields: tuple[tuple[str, Field], ...], column: str, separator: str, assignment: str
+) -> tuple[Column, list[Column], Column]:
+    """The three steps from a line to its fields. They are slow to build, so they are kept."""
     if len(separator) != 1 or len(assignment) != 1 or separator == assignment:
         raise ValueError("separator and assignment must be two different single characters")
-    wanted = list(dict.fromkeys(key for _, key in keys))
-    if any(separator in key or assignment in key for key in wanted):
+    keys = list(dict.fromkeys(field.key for _, field in fields))
+    if any(separator in key or assignment in key for key in keys):
         raise ValueError("a key cannot hold the separator or the assignment character")
 
-    pattern = _line_pattern(wanted, re.escape(separator), re.escape(assignment))
-    groups = ["${unread}", *(f"${{key{no}}}" for no in range(len(wanted)))]
+    pattern = _line_pattern(keys, re.escape(separator), re.escape(assignment))
+    groups = ["${unread}", *(f"${{key{no}}}" for no in range(len(keys)))]
     packed = F.regexp_replace(column, pattern, re.escape(separator).join(groups))
-    # Filters cannot move below a generator. Without one, each would get its own copy of the
-    # expression and parse the line again.
-    captures = F.explode(F.array(F.split(packed, re.escape(separator)))).alias("_captures")
-    values = {name: _captured_value(1 + wanted.index(key), assignment) for name, key in keys}
-    return captures, {"line_status": _captured_status(column, separator), **values}
+    captures = F.split(packed, re.escape(separator)).alias("_captures")
+    texts = [_status(column, separator), *(_text(no, assignment) for no in range(len(keys)))]
+    values = [read(F.col(f"_text{keys.index(key)}")).alias(name) for name, (key, read) in fields]
+    # Filters cannot move below a generator. Without one, each would get its own copy of these
+    # expressions and parse the line again.
+    return captures, texts, F.inline(F.array(F.struct("line_status", *values)))
 
 
-@lru_cache(maxsize=64)
-def _captured_status(column: str, separator: str) -> Column:
+@cache
+def _status(column: str, separator: str) -> Column:
     line = F.col(column)
     is_malformed = (F.get("_captures", 0) != "") | (line == "")
-    return F.when(is_malformed, MALFORMED).when(line.startswith(separator), EMPTY).otherwise(OK)
+    status = F.when(is_malformed, MALFORMED).when(line.startswith(separator), EMPTY).otherwise(OK)
+    return status.alias("line_status")
 
 
-@lru_cache(maxsize=64)
-def _captured_value(position: int, assignment: str) -> Column:
-    text = F.get("_captures", position)
-    value = F.when(text == assignment, "").otherwise(text)
-    return F.when((F.get("_captures", 0) == "") & (text != ""), value)
+@cache
+def _text(no: int, assignment: str) -> Column:
+    text = F.get("_captures", no + 1)
+    is_absent = (F.get("_captures", 0) != "") | (text == "")
+    return F.when(is_absent, None).when(text == assignment, "").otherwise(text).alias(f"_text{no}")
 
 
 def _line_pattern(keys: Sequence[str], sep: str, eq: str) -> str:

@@ -46,10 +46,11 @@ def cluster_similar_sets(members: DataFrame, likeness: Likeness) -> DataFrame:
     partners = both_ways.join(leaders, "set_id")
     outer = summarize(partners, "leader", F.sum("twin_ct").alias("outer_link_ct"))
     roots = connected_components(links).withColumnRenamed("node", "leader")
+    cluster_id = F.coalesce("root", "leader").alias("cluster_id")
     link_ct = F.col("twin_link_ct") + F.coalesce("outer_link_ct", F.lit(0))
     return (
         twins.join(outer.join(roots, "leader", "left").hint("rebalance"), "leader", "left")
-        .select("set_id", F.coalesce("root", "leader").alias("cluster_id"), link_ct.alias("link_ct"))
+        .select("set_id", cluster_id, link_ct.alias("link_ct"))
         .where(F.col("link_ct") > 0)
     )
 

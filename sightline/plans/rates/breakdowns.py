@@ -142,8 +142,8 @@ def category_tree_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ancestor")
         .agg(*sums(*COUNTS))
     )
-    covered = count_rows(cover, ["ancestor"], "covered_ct")
-    return with_view_rate(covered.join(totals, "ancestor").withColumnRenamed("ancestor", "category"))
+    covered = count_rows(cover, ["ancestor"], "covered_ct").join(totals, "ancestor")
+    return with_view_rate(covered.withColumnRenamed("ancestor", "category"))
 
 
 def _per_lookup_row() -> list[Column]:

@@ -35,7 +35,7 @@ def view_rate_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's view rate before and after leaving out all events of bursty cookies."""
     events = only(log_events(read_log(spark, data_dir), "uid", "event_ms"), VIEW, IMPRESSION)
     events = materialize(events.select("placement", "event_code", "uid", "event_ms"), "events")
-    marked = events.join(bursty_viewers(events), "uid", "left")
+    marked = events.join(materialize(bursty_viewers(events), "bursty"), "uid", "left")
     net = tallies("net_", F.col("first_burst_ms").isNull())
     return tally_by_category(marked, read_lookup(spark, data_dir), also=net).select(
         "category",

@@ -17,6 +17,7 @@ from sightline.sources.text import (
     read_lines,
     read_written,
     write_delimited,
+    write_line_tree,
     write_lines,
 )
 from sightline.sources.workspace import read_like, scratch_path
@@ -28,7 +29,7 @@ def scan_text_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     folders = ["collector", "received_day"]
     log = read_table(spark, data_dir, "ad_log").withColumn("received_day", day_of("received_at"))
     # Rebalancing gathers small folders into few files and spreads large ones over many tasks.
-    write_lines(log.hint("rebalance", *folders), "log_line", archive, folders)
+    write_line_tree(log.hint("rebalance", *folders), "log_line", archive, folders)
     return archive_inventory(spark, archive)
 
 

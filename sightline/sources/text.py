@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,20 +46,24 @@ def with_source_file(lines: DataFrame) -> DataFrame:
     return lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def write_lines(rows: DataFrame, column: str, path: str, folders: Sequence[str] = ()) -> None:
-    """Write one column as UTF-8 lines that read back unchanged, divided by ``folders`` columns."""
+def write_lines(rows: DataFrame, column: str, path: str) -> None:
+    """Write one column as UTF-8 lines that read back unchanged."""
+    row_no_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    lines = rows.select(column, (row_no_in_task == 0).alias("opens_file"))
+    lines.select(_guarded(column, F.col("opens_file"))).write.text(path)
+
+
+def write_line_tree(rows: DataFrame, column: str, path: str, folders: Sequence[str]) -> None:
+    """Like ``write_lines``, into a tree of ``name=value`` folders for the ``folders`` columns."""
     lines = rows.select(column, *folders)
     is_marked = F.col(column).startswith(BYTE_ORDER_MARK)
-    seen = Observation()
-    observed = lines.observe(seen, F.count_if(is_marked).alias("marked_ct"))
-    observed.where(~is_marked).write.partitionBy(*folders).text(path)
-    if seen.get.get("marked_ct"):
-        # Readers drop a byte order mark at the start of a file. The rare lines that begin with
-        # one go to a file of their own, which opens with a spare mark.
-        is_first = F.row_number().over(Window.partitionBy(*folders).orderBy(column)) == 1
-        text = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), column)
-        marked = lines.where(is_marked).select(text, *folders)
-        marked.write.mode("append").partitionBy(*folders).text(path)
+    lines.where(~is_marked).write.partitionBy(*folders).text(path)
+    # Which line opens each file is not known above, so the rare ones at risk get their own.
+    marked = lines.where(is_marked)
+    if not marked.isEmpty():
+        opens_file = F.row_number().over(Window.partitionBy(*folders).orderBy(column)) == 1
+        guarded = marked.select(_guarded(column, opens_file), *folders)
+        guarded.write.mode("append").partitionBy(*folders).text(path)
 
 
 def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
@@ -87,6 +91,13 @@ def read_written(spark: SparkSession, path: str, schema: str, delimiter: str = "
     return read_lines(spark, path, "line").select(*columns)
 
 
+def _guarded(column: str, opens_file: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so a line that starts so gets a spare."""
+    line = F.col(column)
+    at_risk = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def _field_text(value: Column, delimiter: str) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)

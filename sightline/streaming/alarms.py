@@ -13,7 +13,7 @@ from sightline.operators.events import IMPRESSION, VIEW, is_event, log_events, o
 from sightline.operators.parsing import MALFORMED, parse_key_values
 from sightline.operators.skew import latest, running_totals
 from sightline.sources.stores import SnapshotTable
-from sightline.sources.workspace import cached, temporary_scratch
+from sightline.sources.workspace import cached, materialize, temporary_scratch
 from sightline.streaming.job import StreamJob
 
 
@@ -71,7 +71,9 @@ class LowViewAlerts(StreamJob):
     batch, carried between batches in the table ``totals``.
     """
 
-    SCHEMA = "placement string, log_offset bigint, received_at timestamp, view_ct bigint, imp_ct bigint"
+    SCHEMA = (
+        "placement string, log_offset bigint, received_at timestamp, view_ct bigint, imp_ct bigint"
+    )
     TOTALS_SCHEMA = "placement string, views bigint, imps bigint, is_alerted boolean"
     # Too low is fewer than one view in four impressions, once there are twenty of those.
     MIN_IMPRESSIONS = 20
@@ -96,27 +98,32 @@ class LowViewAlerts(StreamJob):
             return
         # Earlier totals have no time of arrival, so they sort before their placement's events.
         entries = batch.unionByName(totals.read(), allowMissingColumns=True)
+        earlier_views = F.when(F.col("received_at").isNull(), F.col("views")).otherwise(0)
+        updated = entries.groupBy("placement").agg(
+            *sums("views", "imps"),
+            F.coalesce(F.max("is_alerted"), F.lit(False)).alias("is_alerted"),
+            # The worst case is that all of the batch's impressions came before its views.
+            self._is_too_low(F.sum(earlier_views), F.sum("imps")).alias("is_at_risk"),
+        )
         with temporary_scratch(self.spark), cached(entries):
-            with cached(self._first_alerts(entries)) as alerts:
-                self.append_batch("alerts", alerts, batch_id)
-                raised = alerts.select("placement", F.lit(True).alias("is_alerted"))
-                updated = (
-                    entries.unionByName(raised, allowMissingColumns=True)
-                    .groupBy("placement")
-                    .agg(*sums("views", "imps"), F.max("is_alerted").alias("is_alerted"))
-                )
-                totals.commit(updated, batch_id=batch_id)
+            updated = materialize(updated, "totals")
+            at_risk = updated.where(F.col("is_at_risk") & ~F.col("is_alerted"))
+            alerts = self._first_alerts(entries.join(at_risk, "placement", "semi"))
+            raised = self.append_batch("alerts", alerts, batch_id)
+            is_alerted = (F.col("is_alerted") | F.col("log_offset").isNotNull()).alias("is_alerted")
+            flagged = updated.join(raised, "placement", "left").select(
+                "placement", "views", "imps", is_alerted
+            )
+            totals.commit(flagged, batch_id=batch_id)
 
     def _first_alerts(self, entries: DataFrame) -> DataFrame:
-        watched = entries.join(entries.where("is_alerted").select("placement"), "placement", "anti")
         order = ["received_at", "log_offset"]
-        running = running_totals(
-            watched, ["placement"], order, {"view_ct": "views", "imp_ct": "imps"}
-        )
+        counts = {"view_ct": "views", "imp_ct": "imps"}
         return (
-            running.where(self._is_too_low(F.col("view_ct"), F.col("imp_ct")))
+            running_totals(entries.drop("is_alerted"), ["placement"], order, counts)
+            .where(self._is_too_low(F.col("view_ct"), F.col("imp_ct")))
             .groupBy("placement")
-            .agg(F.min(F.struct(*order, "view_ct", "imp_ct")).alias("first"))
+            .agg(F.min(F.struct(*order, *counts)).alias("first"))
             .select("placement", "first.*")
         )
 

@@ -49,11 +49,20 @@ class ViewMatches(StreamJob):
 
     An impression that no view can reach any more is appended alone. The join key includes a time
     slot, so an ``iid`` that is used over and over is spread out and only compared locally.
+
+    Against floods of one impression within a slot, ``lanes`` deals each key's impressions over
+    that many tasks. Every view is then kept once per lane. It is fixed at the job's first start.
     """
 
-    SCHEMA = "impression_offset bigint, view_offset bigint, iid string, placement string, wait_ms bigint"
+    SCHEMA = (
+        "impression_offset bigint, view_offset bigint, iid string, placement string, wait_ms bigint"
+    )
     SLOT_MS = 4 * VIEW_WINDOW_MS
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, lanes: int = 1):
+        super().__init__(spark, output_dir)
+        self.lanes = lanes
+
     def writer(self, log: DataFrame) -> DataStreamWriter:
         events = timely_events(log, "iid").where(F.col("iid").isNotNull())
         own_slot = period_no(F.col("event_ms"), self.SLOT_MS)
@@ -61,6 +70,7 @@ class ViewMatches(StreamJob):
         impressions = only(events, IMPRESSION).select(
             "iid",
             own_slot.alias("slot"),
+            F.pmod(F.hash("log_offset"), F.lit(self.lanes)).alias("lane"),
             F.col("event_time").alias("shown_at"),
             F.col("log_offset").alias("impression_offset"),
             "placement",
@@ -68,11 +78,12 @@ class ViewMatches(StreamJob):
         views = only(events, VIEW).select(
             F.col("iid").alias("view_iid"),
             F.explode(F.sequence(earliest_slot, own_slot)).alias("view_slot"),
+            F.explode(F.lit(list(range(self.lanes)))).alias("view_lane"),
             F.col("event_time").alias("viewed_at"),
             F.col("log_offset").alias("view_offset"),
         )
         belongs = F.expr(
-            "iid = view_iid AND slot = view_slot AND viewed_at >= shown_at "
+            "iid = view_iid AND slot = view_slot AND lane = view_lane AND viewed_at >= shown_at "
             f"AND viewed_at <= shown_at + INTERVAL {VIEW_WINDOW_MS} MILLISECONDS"
         )
         wait_ms = (F.unix_millis("viewed_at") - F.unix_millis("shown_at")).alias("wait_ms")
@@ -139,10 +150,10 @@ def stream_dedupe_events(
 
 
 def stream_impression_view_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lanes: int = 1
 ) -> DataFrame:
     """Live impressions joined to their views, and the impressions that were never seen."""
-    return ViewMatches(spark, output_dir).replay(data_dir)
+    return ViewMatches(spark, output_dir, lanes).replay(data_dir)
 
 
 def stream_viewer_sessions(

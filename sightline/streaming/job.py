@@ -9,12 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from sightline.session import session_settings
 from sightline.sources.folders import Folder
 from sightline.sources.stores import replace_partitions
 from sightline.sources.tables import SCHEMAS, read_log, read_table
-from sightline.sources.text import with_source_file, write_lines
+from sightline.sources.text import with_source_file, write_line_tree
 from sightline.sources.workspace import scratch_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -81,7 +82,7 @@ class StreamJob(ABC):
         inbox.create()
         log = _with_delivery_no(self.spark, data_dir, delivery_ct)
         if self.reads_text:
-            write_lines(log, "log_line", staging.path, ["delivery"])
+            write_line_tree(log, "log_line", staging.path, ["delivery"])
         else:
             log.write.partitionBy("delivery").parquet(staging.path)
         for name in staging.names():
@@ -90,12 +91,13 @@ class StreamJob(ABC):
                 self.catch_up(inbox.path)
         return self.result()
 
-    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to a table. A batch that is retried replaces its own rows."""
-        labelled = rows.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(labelled, f"{self.output_dir}/{table}", "batch_id")
+    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows to a table and return them as stored. A retry replaces them."""
+        path = f"{self.output_dir}/{table}"
+        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+        return self.read_output(f"{table}/batch_id={batch_id}", rows.schema)
 
-    def read_output(self, table: str, schema: str) -> DataFrame:
+    def read_output(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows appended to a table so far."""
         path = f"{self.output_dir}/{table}"
         paths = [path] if Folder(self.spark, path).names() else []
@@ -111,7 +113,8 @@ class StreamJob(ABC):
 def _with_delivery_no(spark: SparkSession, data_dir: str, delivery_ct: int | None) -> DataFrame:
     """The log cut into equal spans of ``received_at``, named so that they sort in order."""
     received = F.unix_seconds("received_at")
-    extent = read_table(spark, data_dir, "ad_log").agg(F.count("*"), F.min(received), F.max(received))
+    stored = read_table(spark, data_dir, "ad_log")
+    extent = stored.agg(F.count("*"), F.min(received), F.max(received))
     line_ct, first, last = (value or 0 for value in extent.first())
     capacity = LINES_PER_CORE * spark.sparkContext.defaultParallelism
     delivery_ct = delivery_ct or max(2, math.ceil(line_ct / capacity))

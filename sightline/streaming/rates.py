@@ -32,7 +32,9 @@ class CategoryCounts(StreamJob):
     key: str
     key_type: str
 
-    def __init__(self, spark: SparkSession, category_lines: DataFrame, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, category_lines: DataFrame, output_dir: str | None = None
+    ):
         super().__init__(spark, output_dir)
         origin = [name for name in category_lines.columns if name != "csv_line"]
         self.lookup = screen_lookup(category_lines, *origin)

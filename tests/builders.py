@@ -59,7 +59,7 @@ def numbered(*texts: str) -> list[tuple]:
     return list(enumerate(texts))
 
 
-PLACEMENTS = ["1"] * 8 + ["01", " 1", "2", "3", "4", "5", "6", '"7"', "7 ", "8", "00", "-", "=x", "é"]
+PLACEMENTS = ["1"] * 8 + ["01", " 1", *"23456", '"7"', "7 ", "8", "00", "-", "=x", "é"]
 CATEGORIES = ["news", "sport", " news", '"quoted"', "a\\b", "tab\there", "null", "囲碁", "🙂", "～"]
 AGENTS = [
     "Windows NT 6.1 Chrome/30.0 Safari/537",
@@ -79,7 +79,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Small tables that are dense in nulls, ties, repeats, hot keys and boundary values."""
     rng = random.Random(seed)
     pick = rng.choice
-    instants = [None, *(at(day * DAY + hour * HOUR) for day in (-1, 0, 6, 7, 21) for hour in (0, 1))]
+    instants = [None, *(at(day * DAY + ms) for day in (-1, 0, 6, 7, 21) for ms in (0, HOUR))]
     changes = [
         (
             no,
@@ -93,7 +93,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     numbers = [None, "", "n/a", " 7 ", "7.0", "-1", "-0", "1,007", "1e1", ".5", "NaN", "７", "1e999"]
     numbers += ["0", "1", "2", "3", "32"] * 4
     days = [None, date(2024, 4, 1), date(2024, 4, 3), date(2024, 4, 8)]
-    lookup = [f"{p},{pick(CATEGORIES)}" for p in ["1", "1", "2", "3", "3", "4", "7", "é", "9", "10"]]
+    lookup = [f"{p},{pick(CATEGORIES)}" for p in [*"1123347é9", "10"]]
     lookup += ["1,news", "1,news", "2,", "5,", ",news", ",", "", "bad", "6,a,b", "\ufeff8,news"]
     return {
         "ad_log": _awkward_log(rng),
@@ -108,7 +108,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *[("c", "solo\t", "video", 2, 2), ("d", None, "box", 1, 1), ("e", "", "box", 1, 1)],
         ],
         "publisher_claims": [
-            (no, at(pick([0, 1])), pick(days), pick([None, *PLACEMENTS]), pick(numbers), pick(numbers))
+            (no, at(no % 2), pick(days), pick([None, *PLACEMENTS]), pick(numbers), pick(numbers))
             for no in range(200)
         ],
         "viewer_audits": [

@@ -52,11 +52,17 @@ def test_smoothed_rates_use_the_most_likely_prior(spark, data_dir):
 
 @pytest.mark.parametrize(
     "counts",
-    [[(5, 0), (9, 0)], [(4, 4), (6, 0)], [(100, 30)] * 3, [(1, 1)], [(900, 450)] * 2 + [(3, 0)] * 6],
-    ids=["never seen", "all or nothing", "all alike", "single", "two peaks"],
+    [
+        pytest.param([(5, 0), (9, 0)], id="never seen"),
+        pytest.param([(4, 4), (6, 0)], id="all or nothing"),
+        pytest.param([(100, 30)] * 3, id="all alike"),
+        pytest.param([(1, 1)], id="single"),
+        pytest.param([(900, 450)] * 2 + [(3, 0)] * 6, id="large against small"),
+    ],
 )
 def test_priors_for_extreme_counts(spark, counts):
-    assert_most_likely(counts, *fit_beta_prior(spark.createDataFrame(counts, "n int, k int"), "k", "n"))
+    frame = spark.createDataFrame(counts, "shown int, viewed int")
+    assert_most_likely(counts, *fit_beta_prior(frame, "viewed", "shown"))
 
 
 def test_effects_solve_their_equations(spark, data_dir):
@@ -74,7 +80,8 @@ def test_effects_solve_their_equations(spark, data_dir):
             totals[own] += views, imps, overall * imps * found[other][2]
     assert set(found) == set(totals)
     for name, (views, imps, expected) in totals.items():
-        assert found[name] == pytest.approx((views, imps, (views + 10) / (expected + 10)), rel=1e-10)
+        factor = (views + 10) / (expected + 10)
+        assert found[name] == pytest.approx((views, imps, factor), rel=1e-10)
 
 
 def test_view_probabilities_beat_the_overall_share(spark, medium_dir):
@@ -94,8 +101,9 @@ def test_view_probabilities_beat_the_overall_share(spark, medium_dir):
 
 def test_view_probabilities_ignore_later_views(spark, awkward_dir, tables):
     rows = awkward_tables(seed=7)
-    rows["ad_log"] = [row for row in rows["ad_log"] if row[2] < at(21 * DAY) or "=view" not in row[3]]
-    whole, blind = (rows_of(view_probability_model(spark, d)) for d in (awkward_dir, tables(**rows)))
+    log = [row for row in rows.pop("ad_log") if row[2] < at(21 * DAY) or "=view" not in row[3]]
+    whole = rows_of(view_probability_model(spark, awkward_dir))
+    blind = rows_of(view_probability_model(spark, tables(ad_log=log, **rows)))
     assert any(row[1] for row in whole) and all(0 < row[2] < 1 for row in whole)
     assert {row[0]: row[2] for row in blind} == pytest.approx({row[0]: row[2] for row in whole})
 
@@ -130,7 +138,8 @@ def test_a_placement_never_learns_from_its_own_label(spark, tables):
 
 def test_robots_score_higher_than_people(spark, medium_dir):
     rows = rows_of(invalid_viewer_model(spark, medium_dir))
-    robots, people = (np.array([r[3] for r in rows if r[2] is verdict]) for verdict in (True, False))
+    robots = np.array([score for *_, verdict, score in rows if verdict is True])
+    people = np.array([score for *_, verdict, score in rows if verdict is False])
     assert (np.sign(robots[:, None] - people).mean() + 1) / 2 >= 0.8
 
 
@@ -155,7 +164,8 @@ def test_segments_are_tight_and_placements_sit_in_the_nearest(spark, data_dir):
     rows = rows_of(placement_audience_segments(spark, data_dir))
     assert [row[:2] for row in rows] == [(placement, len(seen)) for placement, seen in audiences]
 
-    profiles = np.array([[s.count(name) / len(s) for name in AUDIENCE_SYSTEMS] for _, s in audiences])
+    counts = np.array([[seen.count(name) for name in AUDIENCE_SYSTEMS] for _, seen in audiences])
+    profiles = counts / counts.sum(axis=1, keepdims=True)
     segments, distances = np.array([row[2:] for row in rows]).T
     centres = {no: profiles[segments == no].mean(axis=0) for no in set(segments)}
     gaps = {no: np.linalg.norm(profiles - centre, axis=1) for no, centre in centres.items()}
@@ -196,7 +206,8 @@ def test_planted_falls_are_found_once_each(spark, tables):
     for _ in range(16_000):
         day, geo, creative = rng.randrange(8), rng.choice(["n", "s", None]), rng.choice("abcd")
         agent = rng.choice(["Windows Chrome/30", "Linux Chrome/30", "Windows Firefox/2"])
-        is_broken = (agent, geo, day // 2) == ("Linux Chrome/30", "n", 1) or (creative, day) == ("c", 6)
+        is_broken = (agent, geo, day // 2) == ("Linux Chrome/30", "n", 1)
+        is_broken |= (creative, day) == ("c", 6)
         codes = ["impression", "view"][: 1 + (rng.random() < (0.05 if is_broken else 0.6))]
         log += [line(code, agent=agent, ms=day * DAY, geo=geo, c=creative) for code in codes]
     causes = view_rate_drop_causes(spark, tables(ad_log=log_rows(*log, line("view"), "")))
@@ -210,7 +221,7 @@ def test_planted_falls_are_found_once_each(spark, tables):
 
 def test_agent_families_get_a_rule_each(spark, tables):
     makers = ["Alder", "Birch", "Cedar"]
-    agents = [f"Mozilla/5.0 (GladeOS {no}; {name}; en) Finch/{no}" for no, name in enumerate(makers)]
+    agents = [f"Mozilla/5.0 (GladeOS {no}; {name}; en) Finch/1" for no, name in enumerate(makers)]
     agents += [f"{name}Crawler/1.0 (+https://crawler.example)" for name in makers]
     agents += [f"Wren/2 (SMART-TV; {name})" for name in makers] + ["-", "Windows Chrome"]
     data_dir = tables(ad_log=log_rows(*(line("impression", agent=agent) for agent in agents)))

@@ -89,10 +89,11 @@ def test_stream_command(spark, paths):
 
 def test_run_command_passes_options_to_the_job(spark, small_dir, tmp_path):
     saved = tmp_path / "shapes"
-    main(["run", "unclassified_agent_shapes", small_dir, "top=3", f"--save={saved}", "--format=tsv"])
+    command = ["run", "unclassified_agent_shapes", small_dir]
+    main([*command, "top=3", f"--save={saved}", "--format=tsv"])
     assert [text[0] for text in written_lines(saved)] == ["1", "2", "3"]
     with pytest.raises(SystemExit, match="has no option 'bottom'"):
-        main(["run", "unclassified_agent_shapes", small_dir, "bottom=3"])
+        main([*command, "bottom=3"])
 
 
 def test_list_command_describes_every_job(capsys):

@@ -68,7 +68,8 @@ def test_working_tables_go_to_the_shared_folder(spark):
     kept = local_files(materialize(spark.range(3), "kept"))
     with temporary_scratch(spark):
         passing = local_files(materialize(spark.range(3), "passing"))
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in kept + passing)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(path.is_relative_to(shared) for path in kept + passing)
     assert kept and all(path.exists() for path in kept)
     assert passing and not any(path.exists() for path in passing)
 
