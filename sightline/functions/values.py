@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,8 @@ def decimal_number(text: Column) -> Column:
 def tidy_id(text: Column) -> Column:
     """An id without spaces, double quotes and leading zeros; null if nothing is left."""
     return F.nullif(F.regexp_replace(text, r'\A[ "0]+|[ "]', ""), F.lit(""))
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or record as one constant of the given type, even if it is long or empty."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

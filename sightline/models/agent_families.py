@@ -27,8 +27,8 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``os_text``, ``browser_text`` and ``agent_label`` fit the ``agent_rules`` table; a text is null
     if no word is common to the family. ``covered_share`` is the part of the family's events that
-    the rule would match, and ``example_agent`` is its commonest string. The families with most
-    traffic come first; agents without any word form one that has no rule.
+    the rule would match, and ``example_agent`` is its commonest string. Clusters that lead to the same
+    rule are one family, and those that lead to none share one row. Most traffic comes first.
     """
     agents = (
         agent_traffic(read_log(spark, data_dir))
@@ -51,7 +51,7 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     covered_ct = F.sum(F.when(is_covered, F.col("event_ct")).otherwise(0))
     families = (
         agents.join(_rules(agents), "family", "left")
-        .groupBy("family", label.alias("agent_label"), "os_text", "browser_text")
+        .groupBy(label.alias("agent_label"), "os_text", "browser_text")
         .agg(
             F.min(F.struct(-F.col("event_ct"), "user_agent"))["user_agent"].alias("example_agent"),
             (covered_ct / F.sum("event_ct")).alias("covered_share"),
@@ -59,7 +59,7 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
             *sums("event_ct", *COUNTS),
         )
     )
-    return with_view_rate(families.drop("family")).orderBy(F.desc("event_ct"), "example_agent")
+    return with_view_rate(families).orderBy(F.desc("event_ct"), "example_agent")
 
 
 def _words(text: Column, pattern: str = r"\p{L}{3,}+(?:-\p{L}++)*+") -> Column:

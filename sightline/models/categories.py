@@ -31,7 +31,9 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
         .distinct()
     )
     labels = sole_categories(read_lookup(spark, data_dir)).toDF("placement", "known_category")
-    words = materialize(words.join(labels, "placement", "left"), "words")
+    # With a placement's words side by side, its evidence is added up before any shuffle.
+    words = words.join(labels, "placement", "left").repartitionByRange("placement", "word")
+    words = materialize(words.sortWithinPartitions("placement"), "words")
     placements = count_rows(words, ["placement", "known_category"], "word_ct")
 
     # A placement's words are far from independent, so the posterior is tempered by their number.

@@ -8,13 +8,13 @@ out of all segments' counts, so that the next cause must explain something new.
 
 from __future__ import annotations
 
-import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import browser_version
+from sightline.functions.values import constant
 from sightline.operators.counts import COUNTS, count_rows, sums, tally
 from sightline.operators.events import IMPRESSION, VIEW, only, timed_events
 from sightline.operators.lookup import read_lookup, sole_categories
@@ -56,12 +56,12 @@ def view_rate_drop_causes(
     days = space.daily_counts(events).withColumn("is_large", is_large).where("is_large")
     remaining = days = materialize(days.drop("is_large"), "segment-days")
 
-    causes: list[tuple] = []
+    causes: list[dict] = []
     explained = F.lit(False)
     while len(causes) < top and (fall := _strongest_fall(remaining)):
         conditions = space.conditions(fall.segment)
         label = " & ".join(f"{name}={value}" for name, value in conditions)
-        causes.append((len(causes) + 1, label, *_figures(fall)))
+        causes.append({"rank_no": len(causes) + 1, "segment": label, **_figures(fall)})
 
         is_affected = F.col("event_day").isin(fall.bad_days)
         for name, value in conditions:
@@ -73,7 +73,7 @@ def view_rate_drop_causes(
             .groupBy("segment", "event_day")
             .agg(*sums(*COUNTS))
         )
-    return spark.createDataFrame(causes, CAUSE_SCHEMA)
+    return spark.tvf.inline(constant(causes, f"array<struct<{CAUSE_SCHEMA}>>"))
 
 
 class _SegmentSpace:
@@ -87,7 +87,7 @@ class _SegmentSpace:
         self._conditions: list[tuple[str, str]] = []
         self._digits = {}
         for name, values in frequent.items():
-            listed = F.from_json(F.lit(json.dumps(values)), "array<string>")
+            listed = constant(values, "array<string>")
             position = F.nullifzero(F.array_position(listed, F.col(name)))
             self._digits[name] = position + len(self._conditions)
             self._conditions += [(name, value) for value in values]
@@ -158,8 +158,17 @@ def _strongest_fall(days: DataFrame) -> Row | None:
     )
 
 
-def _figures(fall: Row) -> tuple:
-    views, imps, days = fall.bad_view_ct, fall.bad_imp_ct, fall.bad_days
+def _figures(fall: Row) -> dict:
+    views, imps = fall.bad_view_ct, fall.bad_imp_ct
     usual_rate = (fall.view_ct - views) / (fall.imp_ct - imps)
-    rates = views / imps, usual_rate, usual_rate * imps - views
-    return min(days), max(days), len(days), views, imps, *rates, fall.evidence
+    return {
+        "first_day": min(fall.bad_days),
+        "last_day": max(fall.bad_days),
+        "day_ct": len(fall.bad_days),
+        "view_ct": views,
+        "imp_ct": imps,
+        "drop_rate": views / imps,
+        "usual_rate": usual_rate,
+        "lost_views": usual_rate * imps - views,
+        "evidence": fall.evidence,
+    }

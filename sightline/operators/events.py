@@ -88,6 +88,11 @@ def only(events: DataFrame, *codes: str) -> DataFrame:
     return events.where(is_event(*codes))
 
 
+def line_digest() -> Column:
+    """A short stand-in for ``log_line`` that is equal exactly for copies of a line."""
+    return F.unhex(F.sha2("log_line", 256)).alias("digest")
+
+
 def has_split_agent() -> Column:
     """Whether a comma inside the agent string has cut ``log_line`` at the wrong place."""
     return F.col("log_line").rlike(r"(?<![^,])userAgent=[^,]*+,[^,=]++(?![^,])")
@@ -105,21 +110,21 @@ def log_rejects(parsed: DataFrame, *origin: Column | str) -> DataFrame:
 
 
 @contextmanager
-def screened_log(log: DataFrame, *fields: str, origin: Sequence[str]) -> Iterator[Screened]:
+def screened_log(log: DataFrame, *columns: str, origin: Sequence[str]) -> Iterator[Screened]:
     """The log's events and its rejects from a single reading, for a job that writes both.
 
-    Events have ``origin``, ``placement``, ``event_code``, ``clean_ua`` and ``fields``. Only these
-    and the text of malformed lines are cached, which is a small part of the log.
+    Events have ``placement``, ``event_code``, ``clean_ua`` and ``columns``, which may be fields or
+    columns of the log. Only these and the rejects are cached, a small part of the log's size.
     """
-    slim = parse_log(log, *fields).select(
-        *origin,
-        "placement",
-        "event_code",
+    kept = ["placement", "event_code", *columns]
+    is_malformed = F.col("line_status") == MALFORMED
+    for_rejects = [name for name in (*origin, "log_line") if name not in kept]
+    slim = parse_log(log, *(name for name in columns if name in FIELDS)).select(
+        *kept,
         agent_class("user_agent").alias("clean_ua"),
-        *fields,
         "line_status",
-        F.when(F.col("line_status") == MALFORMED, F.col("log_line")).alias("log_line"),
+        *(F.when(is_malformed, F.col(name)).alias(name) for name in for_rejects),
     )
     with cached(slim) as lines:
         events = lines.dropna(subset=["placement", "event_code", "clean_ua"])
-        yield Screened(events.drop("line_status", "log_line"), log_rejects(lines, *origin))
+        yield Screened(events.select(*kept, "clean_ua"), log_rejects(lines, *origin))

@@ -99,7 +99,7 @@ def _line_pattern(keys: Sequence[str], sep: str, eq: str) -> str:
     plain = f"[^{sep}{eq}]"
     value = f"{plain}+|{eq}(?={eq}*+{plain})"
     wanted = [f"{re.escape(key)}{eq}(?<key{no}>{value})" for no, key in enumerate(keys)]
-    token = "|".join([*wanted, f"{plain}*+{eq}++{plain}"])
+    token = "|".join([*wanted, f"{plain}*{eq}+{plain}"])
     return rf"(?s)\A(?:(?:{token})[^{sep}]*{sep}?)*+{sep}*+(?<unread>.?).*"
 
 

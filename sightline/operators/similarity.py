@@ -43,13 +43,18 @@ def cluster_similar_sets(members: DataFrame, likeness: Likeness) -> DataFrame:
     links = materialize(_links(members.join(leaders, "set_id", "semi"), likeness), "similar")
 
     both_ways = links.toDF("leader", "set_id").unionByName(links.toDF("set_id", "leader"))
-    partners = both_ways.join(leaders, "set_id")
-    outer = summarize(partners, "leader", F.sum("twin_ct").alias("outer_link_ct"))
+    partners = both_ways.join(leaders, "set_id").select("leader", "twin_ct")
     roots = connected_components(links).withColumnRenamed("node", "leader")
+    findings = summarize(
+        partners.unionByName(roots, allowMissingColumns=True),
+        "leader",
+        F.sum("twin_ct").alias("outer_link_ct"),
+        F.min("root").alias("root"),
+    )
     cluster_id = F.coalesce("root", "leader").alias("cluster_id")
     link_ct = F.col("twin_link_ct") + F.coalesce("outer_link_ct", F.lit(0))
     return (
-        twins.join(outer.join(roots, "leader", "left").hint("rebalance"), "leader", "left")
+        twins.join(findings, "leader", "left")
         .select("set_id", cluster_id, link_ct.alias("link_ct"))
         .where(F.col("link_ct") > 0)
     )

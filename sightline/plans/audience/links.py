@@ -7,43 +7,68 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.events import log_events, log_impressions
+from sightline.operators.counts import count_rows, sums
+from sightline.operators.events import IMPRESSION, is_event, log_events, log_impressions
 from sightline.operators.graph import connected_components
 from sightline.operators.similarity import Likeness, cluster_similar_sets
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log
+from sightline.sources.tables import read_log, read_table
 from sightline.sources.workspace import materialize
 
 SHARED_AUDIENCE = Likeness(min_shared=3, min_jaccard=Fraction(1, 4))
 
 
-def viewer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join cookies into viewers through chains of shared sign-ins, so that reach counts people.
+def link_cookies(events: DataFrame) -> DataFrame:
+    """Give each ``uid`` the smallest one that shared sign-ins connect it with, as ``cluster_uid``.
 
-    Each account is represented by its smallest cookie, and its other cookies link to that one.
-    An account used on many devices therefore adds one link per device, not one per pair.
+    Each account is represented by its smallest cookie, and its other cookies link to that one, so
+    an account used on many devices adds one link per device, not one per pair. ``own_ct`` is the
+    number of accounts that a cookie represents.
     """
-    events = log_events(read_log(spark, data_dir), "uid", "acct").where(F.col("uid").isNotNull())
-    seen = materialize(events.select("uid", "acct").distinct(), "cookies")
+    seen = materialize(events.select("uid", "acct").dropna(subset="uid").distinct(), "cookies")
     sign_ins = seen.where(F.col("acct").isNotNull())
     accounts = summarize(sign_ins, "acct", F.min("uid").alias("first_uid"))
     roots = connected_components(sign_ins.join(accounts, "acct").select("uid", "first_uid"))
-
     cookies = (
         seen.select("uid", F.lit(0).alias("own_ct"))
         .union(accounts.select("first_uid", F.lit(1)))
         .groupBy("uid")
-        .agg(F.sum("own_ct").alias("own_ct"))
+        .agg(*sums("own_ct"))
         .join(roots.withColumnRenamed("node", "uid"), "uid", "left")
         .select("uid", F.coalesce("root", "uid").alias("cluster_uid"), "own_ct")
     )
-    cookies = materialize(cookies, "clusters")
+    return materialize(cookies, "clusters")
+
+
+def viewer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join cookies into viewers through chains of shared sign-ins, with each viewer's size."""
+    cookies = link_cookies(log_events(read_log(spark, data_dir), "uid", "acct"))
     sizes = summarize(
         cookies, "cluster_uid", F.count("*").alias("uid_ct"), F.sum("own_ct").alias("acct_ct")
     )
     return cookies.join(sizes, "cluster_uid").select("uid", "cluster_uid", "uid_ct", "acct_ct")
 
 
+def campaign_viewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each campaign was served to, beside the larger number of their cookies."""
+    events = log_events(read_log(spark, data_dir), "uid", "acct", "creative").dropna(subset="uid")
+    served = F.when(is_event(IMPRESSION), F.col("creative")).alias("creative")
+    contacts = materialize(count_rows(events, ["uid", "acct", served], "imp_ct"), "contacts")
+    creatives = read_table(spark, data_dir, "creatives").dropna(subset="campaign")
+    return (
+        contacts.join(creatives, "creative")
+        .groupBy("campaign", "uid")
+        .agg(*sums("imp_ct"))
+        .join(link_cookies(contacts), "uid")
+        .groupBy("campaign")
+        .agg(
+            *sums("imp_ct"),
+            F.count("*").alias("cookie_reach"),
+            F.count_distinct("cluster_uid").alias("viewer_reach"),
+        )
+    )
+
+
 def placement_traffic_rings(
     spark: SparkSession, data_dir: str, likeness: Likeness = SHARED_AUDIENCE
 ) -> DataFrame:

@@ -1,21 +1,7 @@
-WITH RECURSIVE cookies AS (
-    SELECT DISTINCT uid, acct FROM ad_events WHERE uid IS NOT NULL
-),
-links AS (
-    SELECT DISTINCT a.uid, b.uid AS other FROM cookies a JOIN cookies b USING (acct)
-),
-reached(origin, uid) AS (
-    SELECT uid, uid FROM cookies
-    UNION
-    SELECT origin, other FROM reached JOIN links USING (uid) WHERE origin < other
-),
-clusters AS (
-    SELECT uid, min(origin) AS cluster_uid FROM reached GROUP BY uid
-),
-sizes AS (
+WITH sizes AS (
     SELECT cluster_uid, count(DISTINCT uid) AS uid_ct, count(DISTINCT acct) AS acct_ct
-    FROM clusters JOIN cookies USING (uid)
+    FROM viewers JOIN ad_events USING (uid)
     GROUP BY cluster_uid
 )
 SELECT uid, cluster_uid, uid_ct, acct_ct
-FROM clusters JOIN sizes USING (cluster_uid)
+FROM viewers JOIN sizes USING (cluster_uid)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import day_of
+from sightline.operators.counts import tally_by_category
 from sightline.operators.events import (
     FIELDS,
     REQUIRED_FIELDS,
@@ -13,8 +16,10 @@ from sightline.operators.events import (
     log_rejects,
     screened_log,
 )
+from sightline.operators.lookup import read_lookup
 from sightline.operators.parsing import parse_key_values, repair_key_values
 from sightline.operators.quality import write_rejects
+from sightline.plans.batch.report import finish_report
 from sightline.sources.stores import replace_partitions
 from sightline.sources.tables import read_log
 from sightline.sources.workspace import cached, read_like, scratch_path
@@ -30,7 +35,8 @@ def load_events(log: DataFrame, event_path: str, reject_path: str) -> DataFrame:
     """
     dated = log.withColumn("received_day", day_of("received_at"))
     origin = ["log_offset", "collector", "received_at", "received_day"]
-    with screened_log(dated, "event_ms", "event_day", *STORED_FIELDS, origin=origin) as lines:
+    columns = [*origin, "event_ms", "event_day", *STORED_FIELDS]
+    with screened_log(dated, *columns, origin=origin) as lines:
         events = lines.accepted.select(
             *origin,
             F.timestamp_millis("event_ms").alias("event_time"),
@@ -55,6 +61,27 @@ def ingest_log_events(
     return stored.drop("received_day")
 
 
+def report_received_days(
+    events: DataFrame, lookup: DataFrame, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """The view rate report from the event table, reading three columns of the chosen days only."""
+    chosen = events.where(F.col("received_day").between(str(first_day), str(last_day)))
+    return finish_report(tally_by_category(chosen, lookup, "clean_ua"))
+
+
+def event_table_view_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the log into the event table, and report on all the days that the table then holds.
+
+    Run daily on that day's log, this keeps a report of the whole history without parsing any line
+    twice, and always under the present lookup.
+    """
+    output_dir = output_dir or scratch_path(spark, "ingest")
+    stored = load_events(read_log(spark, data_dir), f"{output_dir}/events", f"{output_dir}/rejects")
+    return report_received_days(stored, read_lookup(spark, data_dir))
+
+
 def recover_events(rejects: DataFrame, event_path: str, reject_path: str) -> DataFrame:
     """Store and return the events that a lenient reading finds in rejected log lines.
 

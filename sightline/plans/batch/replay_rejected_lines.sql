@@ -1,28 +1 @@
-WITH pieces AS (
-    SELECT log_offset, piece, piece_no,
-           count(*) FILTER (contains(piece, '='))
-               OVER (PARTITION BY log_offset ORDER BY piece_no) AS token_no
-    FROM log_lines, unnest(string_split(log_line, ',')) WITH ORDINALITY AS cut(piece, piece_no)
-    WHERE line_status = 'malformed' AND piece <> ''
-),
-mended AS (
-    SELECT log_offset, token_no,
-           string_split(rtrim(string_agg(piece, ',' ORDER BY piece_no), '='), '=') AS token
-    FROM pieces
-    WHERE token_no > 0
-    GROUP BY log_offset, token_no
-),
-recovered AS (
-    SELECT log_offset,
-           arg_max(token[2], token_no) FILTER (token[1] = 'p') AS p,
-           arg_max(token[2], token_no) FILTER (token[1] = 'userAgent') AS user_agent,
-           arg_max(token[2], token_no) FILTER (token[1] = 'eventCode') AS event_code
-    FROM mended
-    WHERE len(token) >= 2
-    GROUP BY log_offset
-)
-SELECT log_offset, p, user_agent, event_code, coalesce(arg_min(label, rule_no), 'Other') AS clean_ua
-FROM recovered
-LEFT JOIN class_rules ON contains(user_agent, os) AND contains(user_agent, browser)
-WHERE p IS NOT NULL AND user_agent IS NOT NULL AND event_code IS NOT NULL
-GROUP BY log_offset, p, user_agent, event_code
+SELECT * FROM recovered_events

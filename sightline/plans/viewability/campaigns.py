@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.rates import Z_95, two_proportion_z
 from sightline.operators.counts import sums
+from sightline.operators.events import VIEW, log_events, only
 from sightline.operators.showings import (
     count_showings,
     log_showings,
@@ -20,6 +21,8 @@ from sightline.sources.workspace import materialize
 
 # Seeing a campaign this often is the usual threshold for it to take effect.
 EFFECTIVE_FREQUENCY = 3
+VIEWABLE_MS = 1000
+VIEWABLE_VIDEO_MS = 2000
 
 
 def ad_format_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,33 @@ def ad_format_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def screen_time_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long views lasted, and how many were long enough to bill, per ad format and page slot.
+
+    The industry counts an ad as viewable after one second on screen, and a video after two.
+    Views that report no duration are in ``view_ct`` only.
+    """
+    views = only(log_events(read_log(spark, data_dir), "creative", "slot", "view_ms"), VIEW)
+    per_creative = views.groupBy("creative", "slot").agg(
+        F.count("*").alias("view_ct"),
+        F.count("view_ms").alias("measured_ct"),
+        F.sum("view_ms").alias("total_ms"),
+        F.count_if(F.col("view_ms") >= VIEWABLE_MS).alias("as_display_ct"),
+        F.count_if(F.col("view_ms") >= VIEWABLE_VIDEO_MS).alias("as_video_ct"),
+    )
+    is_video = F.col("ad_format") == "video"
+    billable_ct = F.sum(F.when(is_video, F.col("as_video_ct")).otherwise(F.col("as_display_ct")))
+    return (
+        per_creative.join(read_table(spark, data_dir, "creatives"), "creative", "left")
+        .groupBy("ad_format", "slot")
+        .agg(
+            *sums("view_ct", "measured_ct"),
+            billable_ct.alias("billable_ct"),
+            F.try_divide(F.sum("total_ms"), F.sum("measured_ct")).alias("mean_ms"),
+        )
+    )
+
+
 def campaign_viewable_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each campaign paid, how much went to unseen ads, and the price of 1000 seen ones.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.functions.times import period_no
-from sightline.operators.events import IMPRESSION, VIEW, is_event, only
+from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, only
 from sightline.operators.showings import VIEW_WINDOW_MS
 from sightline.streaming.job import StreamJob
 from sightline.streaming.timeliness import timely_events
@@ -27,12 +27,11 @@ class UniqueEvents(StreamJob):
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         columns = ["event_time", "event_code", "placement", "clean_ua", "iid", "uid"]
-        digest = F.unhex(F.sha2("log_line", 256)).alias("digest")
         # In a stream the current time is that of the micro-batch, and a retried batch keeps it.
         sightings = (
             timely_events(log, "iid", "uid")
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(digest, *columns)
+            .groupBy(line_digest(), *columns)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
         new_events = sightings.where("is_new").select(*columns)

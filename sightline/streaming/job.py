@@ -19,8 +19,9 @@ from sightline.sources.text import with_source_file, write_line_tree
 from sightline.sources.workspace import scratch_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# The size of a micro-batch when a stored log is replayed.
+# When a stored log is replayed: the size of a micro-batch, and of the files that tasks share out.
 LINES_PER_CORE = 1_000_000
+LINES_PER_FILE = 125_000
 
 
 class StreamJob(ABC):
@@ -84,7 +85,8 @@ class StreamJob(ABC):
         if self.reads_text:
             write_line_tree(log, "log_line", staging.path, ["delivery"])
         else:
-            log.write.partitionBy("delivery").parquet(staging.path)
+            in_small_files = log.write.option("maxRecordsPerFile", LINES_PER_FILE)
+            in_small_files.partitionBy("delivery").parquet(staging.path)
         for name in staging.names():
             if name.startswith("delivery="):
                 staging.move(name, inbox)

@@ -100,4 +100,60 @@ first_impressions AS (
 ),
 showings AS (
     SELECT *, first_view_ms IS NOT NULL AS is_viewed FROM first_impressions
+),
+report AS (
+    SELECT clean_ua AS clean_ua_view, category AS category_view,
+           count(*) FILTER (is_view) AS view_ct,
+           count(*) FILTER (is_imp) AS imp_ct,
+           round(CAST(CAST(view_ct / nullif(imp_ct, 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)
+               || '%' AS view_rate
+    FROM pairs
+    GROUP BY clean_ua, category
+    HAVING view_ct > 0 AND imp_ct > 0
+),
+-- The events in malformed lines, once text without "=" is joined to the token before it.
+recovered_events AS (
+    WITH pieces AS (
+        SELECT log_offset, piece, piece_no,
+               count(*) FILTER (contains(piece, '='))
+                   OVER (PARTITION BY log_offset ORDER BY piece_no) AS token_no
+        FROM log_lines, unnest(string_split(log_line, ',')) WITH ORDINALITY AS cut(piece, piece_no)
+        WHERE line_status = 'malformed' AND piece <> ''
+    ),
+    mended AS (
+        SELECT log_offset, token_no,
+               string_split(rtrim(string_agg(piece, ',' ORDER BY piece_no), '='), '=') AS token
+        FROM pieces
+        WHERE token_no > 0
+        GROUP BY log_offset, token_no
+    ),
+    recovered AS (
+        SELECT log_offset,
+               arg_max(token[2], token_no) FILTER (token[1] = 'p') AS p,
+               arg_max(token[2], token_no) FILTER (token[1] = 'userAgent') AS user_agent,
+               arg_max(token[2], token_no) FILTER (token[1] = 'eventCode') AS event_code
+        FROM mended
+        WHERE len(token) >= 2
+        GROUP BY log_offset
+    )
+    SELECT log_offset, p, user_agent, event_code, coalesce(arg_min(label, rule_no), 'Other') AS clean_ua
+    FROM recovered
+    LEFT JOIN class_rules ON contains(user_agent, os) AND contains(user_agent, browser)
+    WHERE p IS NOT NULL AND user_agent IS NOT NULL AND event_code IS NOT NULL
+    GROUP BY log_offset, p, user_agent, event_code
+),
+-- Each cookie with the smallest one that a chain of shared accounts leads to.
+viewers AS (
+    WITH RECURSIVE cookies AS (
+        SELECT DISTINCT uid, acct FROM ad_events WHERE uid IS NOT NULL
+    ),
+    links AS (
+        SELECT DISTINCT a.uid, b.uid AS other FROM cookies a JOIN cookies b USING (acct)
+    ),
+    reached(origin, uid) AS (
+        SELECT uid, uid FROM cookies
+        UNION
+        SELECT origin, other FROM reached JOIN links USING (uid) WHERE origin < other
+    )
+    SELECT uid, min(origin) AS cluster_uid FROM reached GROUP BY uid
 )
