@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from sightline.catalog import all_jobs
-from sightline.operators.lookup import screen_lookup
-from sightline.plans.batch.report import build_report, run_report
+from sightline.functions.values import MISSING_MARKERS
+from sightline.operators.events import log_events
+from sightline.operators.lookup import read_lookup_file
+from sightline.plans.batch.report import report_of, run_report
 from sightline.session import build_session
 from sightline.sources.text import read_lines, write_delimited
 from sightline.streaming.alarms import LowViewAlerts, RejectMonitor
@@ -45,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("categories", help="file of placement,category lines")
     report.add_argument("output", help="folder for the tab-separated report")
     report.add_argument("rejects", help="folder for the lines that cannot be read")
+    report.add_argument("--drop-missing", action="store_true", help='take "" and "-" as absent')
+    report.add_argument("--single-file", action="store_true", help="write one sorted file")
     report.add_argument("--explain", action="store_true", help="print the plan first")
     report.set_defaults(handler=_report)
 
@@ -65,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir", help="folder for the job's tables and checkpoint")
     stream.add_argument("--categories", help="file of placement,category lines")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--batch-bytes", type=int, help="most input per micro-batch")
     stream.set_defaults(handler=_stream)
     return parser
 
@@ -72,9 +77,17 @@ def _parser() -> argparse.ArgumentParser:
 def _report(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     if arguments.explain:
-        lookup = screen_lookup(read_lines(spark, arguments.categories, "csv_line")).accepted
-        build_report(read_lines(spark, arguments.logs), lookup).explain("formatted")
-    run_report(spark, arguments.logs, arguments.categories, arguments.output, arguments.rejects)
+        lookup = read_lookup_file(spark, arguments.categories).accepted
+        report_of(log_events(read_lines(spark, arguments.logs)), lookup).explain("formatted")
+    run_report(
+        spark,
+        arguments.logs,
+        arguments.categories,
+        arguments.output,
+        arguments.rejects,
+        missing_markers=MISSING_MARKERS if arguments.drop_missing else (),
+        single_file=arguments.single_file,
+    )
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -118,4 +131,4 @@ def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     lookups = [read_lines(spark, arguments.categories, "csv_line")] if needs_lookup else []
     job = kind(spark, *lookups, output_dir=arguments.output_dir)
-    job.start(job.watch(arguments.inbox), arguments.every).awaitTermination()
+    job.start(job.watch(arguments.inbox, arguments.batch_bytes), arguments.every).awaitTermination()

@@ -27,8 +27,8 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``os_text``, ``browser_text`` and ``agent_label`` fit the ``agent_rules`` table; a text is null
     if no word is common to the family. ``covered_share`` is the part of the family's events that
-    the rule would match, and ``example_agent`` is its commonest string. Clusters that lead to the same
-    rule are one family, and those that lead to none share one row. Most traffic comes first.
+    the rule would match, and ``example_agent`` is its commonest string. Clusters with the same
+    rule are one family, and those that lead to no rule share one row. Most traffic comes first.
     """
     agents = (
         agent_traffic(read_log(spark, data_dir))

@@ -32,11 +32,16 @@ def placement_agent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each placement and each agent class multiplies the overall rate."""
     events = log_events(read_log(spark, data_dir))
     cells = tally(events, "placement", "clean_ua").where(F.col("imp_ct") > 0)
-    class_no = (F.array_position(F.lit(list(CLASSES)), F.col("clean_ua")) - 1).cast("int")
-    # A placement has at most one cell per class.
-    own_cells = F.collect_list(F.struct(class_no.alias("class_no"), *COUNTS)).alias("cells")
-    placements = materialize(cells.groupBy("placement").agg(*sums(*COUNTS), own_cells), "cells")
-    classes = placements.select(F.inline("cells")).groupBy("class_no").agg(*sums(*COUNTS))
+    placements = cells.groupBy("placement").agg(
+        *sums(*COUNTS), _per_class("view_ct").alias("views"), _per_class("imp_ct").alias("imps")
+    )
+    placements = materialize(placements, "placements")
+    classes = (
+        placements.select(F.posexplode("imps").alias("class_no", "imp_ct"), "views")
+        .where(F.col("imp_ct") > 0)
+        .groupBy("class_no")
+        .agg(F.sum(F.get("views", "class_no")).alias("view_ct"), *sums("imp_ct"))
+    )
 
     views, impressions = np.zeros((2, len(CLASSES)))
     for row in classes.collect():
@@ -55,11 +60,15 @@ def placement_agent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     ).union(as_factors(classes, "agent", class_name, F.get(F.lit(factors), "class_no")))
 
 
+def _per_class(count: str) -> Column:
+    """An aggregate that spreads a count over an array with one entry for each class."""
+    entries = (f"sum(if(clean_ua = '{label}', {count}, 0))" for label in CLASSES)
+    return F.array(*map(F.expr, entries))
+
+
 def _placement_factor(class_rates: np.ndarray) -> Column:
-    rates = F.lit(class_rates)
-    expected = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + cell.imp_ct * F.get(rates, cell.class_no)
-    )
+    cell_views = F.zip_with("imps", F.lit(class_rates), lambda imps, rate: imps * rate)
+    expected = F.aggregate(cell_views, F.lit(0.0), lambda total, views: total + views)
     return (F.col("view_ct") + PRIOR_VIEWS) / (expected + PRIOR_VIEWS)
 
 
@@ -83,16 +92,16 @@ def _solve_class_factors(
 
 def _class_sums(placements: DataFrame, class_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each class's impressions weighted by placement factor, and how placements tie classes."""
-    weighted = F.col("one.imp_ct") * F.col("factor")
-    tie = weighted * F.col("other.imp_ct") * F.col("factor") / (F.col("view_ct") + PRIOR_VIEWS)
-    entries = (
+    weighted = F.col("own_ct") * F.col("factor")
+    rows = (
         placements.withColumn("factor", _placement_factor(class_rates))
-        .withColumn("one", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .groupBy("one.class_no", "other.class_no")
-        .agg(F.sum(weighted), F.sum(tie))
+        .select("*", F.posexplode("imps").alias("class_no", "own_ct"))
+        .where(F.col("own_ct") > 0)
+        .withColumn("tie", weighted * F.col("factor") / (F.col("view_ct") + PRIOR_VIEWS))
+        .groupBy("class_no")
+        .agg(F.sum(weighted), *(F.expr(f"sum(tie * imps[{no}])") for no in range(len(CLASSES))))
     )
-    exposure, coupling = np.zeros((2, len(CLASSES), len(CLASSES)))
-    for one, other, weighted_sum, tie_sum in entries.collect():
-        exposure[one, other], coupling[one, other] = weighted_sum, tie_sum
-    return exposure.diagonal(), coupling
+    totals = np.zeros((len(CLASSES), 1 + len(CLASSES)))
+    for class_no, *values in rows.collect():
+        totals[class_no] = values
+    return totals[:, 0], totals[:, 1:]

@@ -116,7 +116,7 @@ def screened_log(log: DataFrame, *columns: str, origin: Sequence[str]) -> Iterat
     Events have ``placement``, ``event_code``, ``clean_ua`` and ``columns``, which may be fields or
     columns of the log. Only these and the rejects are cached, a small part of the log's size.
     """
-    kept = ["placement", "event_code", *columns]
+    kept = list(dict.fromkeys(["placement", "event_code", *columns]))
     is_malformed = F.col("line_status") == MALFORMED
     for_rejects = [name for name in (*origin, "log_line") if name not in kept]
     slim = parse_log(log, *(name for name in columns if name in FIELDS)).select(

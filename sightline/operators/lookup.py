@@ -14,6 +14,7 @@ from sightline.operators.parsing import split_delimited
 from sightline.operators.quality import Screened
 from sightline.operators.skew import summarize
 from sightline.sources.tables import read_table
+from sightline.sources.text import read_lines
 
 LOOKUP_COLUMNS = ("placement", "category")
 
@@ -28,6 +29,11 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_lookup(read_table(spark, data_dir, "category_lines")).accepted
 
 
+def read_lookup_file(spark: SparkSession, path: str) -> Screened:
+    """The rows and the rejects of a comma-separated lookup file."""
+    return screen_lookup(read_lines(spark, path, "csv_line"), "source_file")
+
+
 def listings(lookup: DataFrame) -> DataFrame:
     """One row per listed placement and category, with the number of its rows as ``row_ct``."""
     listed = lookup.where(F.col("placement").isNotNull())

@@ -64,11 +64,13 @@ def _parser(
         raise ValueError("a key cannot hold the separator or the assignment character")
 
     pattern = _line_pattern(keys, re.escape(separator), re.escape(assignment))
-    groups = ["${unread}", *(f"${{key{no}}}" for no in range(len(keys)))]
-    packed = F.regexp_replace(column, pattern, re.escape(separator).join(groups))
+    # The captures are the fault, then the keys' values. None of them can hold the separator.
+    positions = {key: no for no, key in enumerate(keys, start=1)}
+    groups = [f"${no}" for no in (len(keys) + 1, *positions.values())]
+    packed = F.regexp_replace(column, pattern, f"\\{separator}".join(groups))
     captures = F.split(packed, re.escape(separator)).alias("_captures")
-    texts = [_status(column, separator), *(_text(no, assignment) for no in range(len(keys)))]
-    values = [read(F.col(f"_text{keys.index(key)}")).alias(name) for name, (key, read) in fields]
+    texts = [_status(column, separator), *(_text(no, assignment) for no in positions.values())]
+    values = [read(F.col(f"_text{positions[key]}")).alias(name) for name, (key, read) in fields]
     # Filters cannot move below a generator. Without one, each would get its own copy of these
     # expressions and parse the line again.
     return captures, texts, F.inline(F.array(F.struct("line_status", *values)))
@@ -84,23 +86,23 @@ def _status(column: str, separator: str) -> Column:
 
 @cache
 def _text(no: int, assignment: str) -> Column:
-    text = F.get("_captures", no + 1)
+    text = F.get("_captures", no)
     is_absent = (F.get("_captures", 0) != "") | (text == "")
     return F.when(is_absent, None).when(text == assignment, "").otherwise(text).alias(f"_text{no}")
 
 
 def _line_pattern(keys: Sequence[str], sep: str, eq: str) -> str:
-    """A pattern that matches every line, with a group per key and one for a fault.
+    """A pattern that matches every line, with a group per key and a last one for a fault.
 
     A key's group keeps its last value, and stays unset if the key is absent. For a value of no
     characters, as in ``p==x``, it holds the assignment character, which no real value can. The
-    group ``unread`` holds the first character that is not part of a valid token.
+    fault is the first character that is not part of a valid token.
     """
     plain = f"[^{sep}{eq}]"
     value = f"{plain}+|{eq}(?={eq}*+{plain})"
-    wanted = [f"{re.escape(key)}{eq}(?<key{no}>{value})" for no, key in enumerate(keys)]
-    token = "|".join([*wanted, f"{plain}*{eq}+{plain}"])
-    return rf"(?s)\A(?:(?:{token})[^{sep}]*{sep}?)*+{sep}*+(?<unread>.?).*"
+    wanted = [f"{re.escape(key)}{eq}({value})[^{sep}]*" for key in keys]
+    token = "|".join([*wanted, f"{plain}*{eq}++[^{sep}]+"])
+    return rf"(?s)\A(?:(?:{token}){sep}?)*+{sep}*+(.?).*"
 
 
 def parse_all_keys(lines: DataFrame, column: str = "log_line") -> DataFrame:

@@ -13,6 +13,10 @@ from sightline.operators.graph import connected_components
 from sightline.operators.skew import summarize
 from sightline.sources.workspace import materialize
 
+# Sets that must meet on a frequent item are dealt over several lanes, each a task's worth.
+SETS_PER_LANE = 100
+MAX_LANES = 256
+
 
 class Likeness(NamedTuple):
     """Two sets are linked if they share ``min_shared`` items and ``min_jaccard`` of their union."""
@@ -102,14 +106,15 @@ def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
     promising = levels.where(likeness.is_met(F.col("rest"), F.col("size"), F.col("rest")))
     probes = materialize(shared.join(promising, ["set_id", "frequency"]), "probes")
 
-    def side(name: str) -> DataFrame:
-        identity = F.struct("size", "set_id").alias(name)
-        return probes.select("item", identity, F.col("rest").alias(f"{name}_rest"))
+    def side(name: str, lane: Column) -> DataFrame:
+        identity, rest = F.struct("size", "set_id").alias(name), F.col("rest").alias(f"{name}_rest")
+        return probes.select("item", lane.alias("lane"), identity, rest)
 
+    lane_ct = F.least(F.ceil(F.col("frequency") / SETS_PER_LANE), F.lit(MAX_LANES))
     sizes = F.col("small.size"), F.col("large.size")
     candidates = (
-        side("small")
-        .join(side("large"), "item")
+        side("small", F.pmod(F.xxhash64("set_id"), lane_ct))
+        .join(side("large", F.explode(F.sequence(F.lit(0), lane_ct - 1))), ["item", "lane"])
         .where(F.col("small") < F.col("large"))
         .where(likeness.is_met(F.least("small_rest", "large_rest"), *sizes))
         .select("small", "large")

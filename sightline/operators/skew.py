@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from sightline.sources.workspace import materialize
 
+# A key with this share of the rows is hot, and is dealt over this many lanes.
+HOT_SHARE = 0.01
+HOT_LANES = 256
+
 
 def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate per key, next to a join on the same key.
@@ -21,6 +25,19 @@ def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.select(f"_key.{key}", *grouped.columns[1:])
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+    """An inner or left join to a table too large to broadcast, with hot keys dealt over lanes.
+
+    A first pass over ``rows`` finds the frequent keys, of which there are at most
+    ``1 / HOT_SHARE``. Only their rows of ``table`` are copied to every lane.
+    """
+    (frequent,) = rows.freqItems([key], HOT_SHARE).first()
+    lane_ct = F.when(F.col(key).isNull() | F.col(key).isin(frequent), HOT_LANES).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(row_id), lane_ct))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_ct - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by ``order``. Tasks pass on one candidate per key."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

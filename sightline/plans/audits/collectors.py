@@ -43,9 +43,11 @@ def collector_silences(spark: SparkSession, data_dir: str, limit_ms: int = HOUR_
     # whole log. Exact instants matter only in the slots where a silence starts or ends.
     ends = silences.select(F.explode("end_slots").alias("slot"))
     end_slots = summarize(ends, "slot", F.count("*").alias("end_ct"))
-    instant = F.when(F.col("end_ct") > 0, F.col("received_at")).alias("instant")
-    arrivals = count_rows(log.join(end_slots, "slot", "left"), ["slot", instant], "line_ct")
-    growth = running_totals(arrivals, [], ["slot", "instant"], {"total_ct": "line_ct"})
+    slot_start = F.timestamp_millis(F.col("slot") * limit_ms)
+    instant = F.when(F.col("end_ct") > 0, F.col("received_at")).otherwise(slot_start)
+    lines = log.join(end_slots, "slot", "left").select(instant.alias("instant"))
+    arrivals = count_rows(lines, ["instant"], "line_ct")
+    growth = running_totals(arrivals, [], ["instant"], {"total_ct": "line_ct"})
     at_start = growth.select(F.col("instant").alias("silent_from"), "total_ct")
     before_end = growth.select(
         F.col("instant").alias("silent_until"),

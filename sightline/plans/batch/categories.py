@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sightline.operators.edits import DELETE, category_periods, screen_edits
 from sightline.operators.lookup import LOOKUP_COLUMNS, listings, screen_lookup
 from sightline.operators.skew import latest
-from sightline.sources.stores import SnapshotTable, replace_partitions
+from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import SCHEMAS, read_table
 from sightline.sources.workspace import scratch_path
 
 HISTORY_SCHEMA = "placement string, category string, valid_from timestamp, valid_to timestamp"
+REJECT_SCHEMA = "stage string, line_id bigint, record string, reason string"
 
 
 class StoredLookup:
@@ -75,5 +76,6 @@ def _valid_inputs(
     category_lines = read_table(spark, data_dir, "category_lines")
     lookup = screen_lookup(category_lines, F.col("line_no").alias("line_id"))
     edits = screen_edits(read_table(spark, data_dir, "category_changes"))
-    replace_partitions(lookup.rejects.unionByName(edits.rejects), reject_path, "stage")
+    rejects = lookup.rejects.unionByName(edits.rejects)
+    SnapshotTable(spark, reject_path, REJECT_SCHEMA).commit(rejects)
     return lookup.accepted, edits.accepted

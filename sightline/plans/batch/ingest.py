@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import day_of
-from sightline.operators.counts import tally_by_category
 from sightline.operators.events import (
     FIELDS,
     REQUIRED_FIELDS,
@@ -19,7 +18,7 @@ from sightline.operators.events import (
 from sightline.operators.lookup import read_lookup
 from sightline.operators.parsing import parse_key_values, repair_key_values
 from sightline.operators.quality import write_rejects
-from sightline.plans.batch.report import finish_report
+from sightline.plans.batch.report import report_of
 from sightline.sources.stores import replace_partitions
 from sightline.sources.tables import read_log
 from sightline.sources.workspace import cached, read_like, scratch_path
@@ -66,7 +65,7 @@ def report_received_days(
 ) -> DataFrame:
     """The view rate report from the event table, reading three columns of the chosen days only."""
     chosen = events.where(F.col("received_day").between(str(first_day), str(last_day)))
-    return finish_report(tally_by_category(chosen, lookup, "clean_ua"))
+    return report_of(chosen, lookup)
 
 
 def event_table_view_rate(

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import tally_by_category, with_both_counts, with_view_rate
-from sightline.operators.events import log_events, screened_log
-from sightline.operators.lookup import screen_lookup
-from sightline.operators.quality import write_rejects
+from sightline.operators.events import REQUIRED_FIELDS, screened_log
+from sightline.operators.lookup import read_lookup_file, screen_lookup
+from sightline.operators.quality import drop_incomplete, write_rejects
 from sightline.sources.tables import read_log, read_table
 from sightline.sources.text import read_lines, read_written, write_delimited, write_lines
-from sightline.sources.workspace import materialize, scratch_path
+from sightline.sources.workspace import materialize, scratch_path, temporary_scratch
 
-# The published report's names for its two keys, and its columns.
+# The published report's names for its two keys.
 REPORT_NAMES = {"clean_ua": "clean_ua_view", "category": "category_view"}
-REPORT_SCHEMA = (
-    "clean_ua_view string, category_view string, view_ct bigint, imp_ct bigint, view_rate string"
-)
 
 
 def finish_report(counts: DataFrame) -> DataFrame:
@@ -29,25 +28,37 @@ def finish_report(counts: DataFrame) -> DataFrame:
     return with_view_rate(with_both_counts(counts)).withColumnsRenamed(REPORT_NAMES)
 
 
-def build_report(log: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The report from raw ``log_line`` values and ``placement``, ``category`` rows."""
-    return finish_report(tally_by_category(log_events(log), lookup, "clean_ua"))
+def report_of(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The report from events and ``placement``, ``category`` rows."""
+    return finish_report(tally_by_category(events, lookup, "clean_ua"))
 
 
 def run_report(
-    spark: SparkSession, log_path: str, category_path: str, report_path: str, reject_path: str
+    spark: SparkSession,
+    log_path: str,
+    category_path: str,
+    report_path: str,
+    reject_path: str,
+    *,
+    missing_markers: Sequence[str] = (),
+    single_file: bool = False,
 ) -> DataFrame:
     """Turn log and lookup text files into a tab-separated report, and return what was written.
 
-    Lines that cannot be read go to ``reject_path`` and the job carries on. Both outputs must
-    be new folders: an earlier report is never overwritten.
+    Lines that cannot be read go to ``reject_path`` and the job carries on. Both outputs must be
+    new folders: an earlier report is never overwritten. Events whose placement, agent or code is
+    one of ``missing_markers`` are left out. ``single_file`` writes one sorted file only.
     """
-    lookup = screen_lookup(read_lines(spark, category_path, "csv_line"), "source_file")
-    with screened_log(read_lines(spark, log_path), origin=["source_file"]) as log:
+    lookup = read_lookup_file(spark, category_path)
+    checked = REQUIRED_FIELDS if missing_markers else ()
+    with screened_log(read_lines(spark, log_path), *checked, origin=["source_file"]) as log:
         write_rejects(reject_path, log.rejects, lookup.rejects)
-        counts = tally_by_category(log.accepted, lookup.accepted, "clean_ua")
-        write_delimited(finish_report(counts), report_path)
-    return read_written(spark, report_path, REPORT_SCHEMA)
+        events = drop_incomplete(log.accepted, checked, missing_markers)
+        report = report_of(events, lookup.accepted)
+        if single_file:
+            report = report.repartition(1).sortWithinPartitions(*REPORT_NAMES.values())
+        write_delimited(report, report_path)
+    return read_written(spark, report_path, report.schema)
 
 
 def view_rate_report(
@@ -55,12 +66,13 @@ def view_rate_report(
 ) -> DataFrame:
     """The whole report job, files to files, over a text export of the log and lookup tables."""
     output_dir = output_dir or scratch_path(spark, "report")
-    log_path, category_path = scratch_path(spark, "log"), scratch_path(spark, "categories")
-    write_lines(read_table(spark, data_dir, "ad_log"), "log_line", log_path)
-    write_lines(read_table(spark, data_dir, "category_lines"), "csv_line", category_path)
-    return run_report(
-        spark, log_path, category_path, f"{output_dir}/report", f"{output_dir}/rejects"
-    )
+    with temporary_scratch(spark):
+        log_path, category_path = scratch_path(spark, "log"), scratch_path(spark, "categories")
+        write_lines(read_table(spark, data_dir, "ad_log"), "log_line", log_path)
+        write_lines(read_table(spark, data_dir, "category_lines"), "csv_line", category_path)
+        return run_report(
+            spark, log_path, category_path, f"{output_dir}/report", f"{output_dir}/rejects"
+        )
 
 
 def creative_view_rate_report(

@@ -18,15 +18,20 @@ from sightline.sources.workspace import materialize
 def bursty_viewers(events: DataFrame, size: int = 10, span_ms: int = MINUTE_MS) -> DataFrame:
     """Each ``uid`` with ``size`` impressions within ``span_ms``, and its ``first_burst_ms``.
 
-    Time is cut into slots of that span. The first ``size`` impressions of a slot are already a
-    burst, so later ones cannot change the answer and are pruned before the shuffle.
+    Time is cut into overlapping blocks of twice that span, so every burst lies within one. A
+    block's first ``2 * size - 1`` impressions are sure to hold a burst, so any later ones cannot
+    change the answer and are pruned before the shuffle.
     """
-    impressions = only(events, IMPRESSION).select("uid", "event_ms").dropna()
-    in_slot = Window.partitionBy("uid", period_no(F.col("event_ms"), span_ms)).orderBy("event_ms")
-    decisive = impressions.withColumn("no", F.row_number().over(in_slot)).where(F.col("no") <= size)
-    burst_start = F.lag("event_ms", size - 1).over(Window.partitionBy("uid").orderBy("event_ms"))
-    bursts = decisive.withColumn("start_ms", burst_start).where(
-        F.col("event_ms") - F.col("start_ms") <= span_ms
+    slot = period_no(F.col("event_ms"), span_ms)
+    in_block = Window.partitionBy("uid", "block").orderBy("event_ms")
+    bursts = (
+        only(events, IMPRESSION)
+        .dropna(subset=["uid", "event_ms"])
+        .select("uid", "event_ms", F.explode(F.array(slot, slot + 1)).alias("block"))
+        .withColumn("no", F.row_number().over(in_block))
+        .where(F.col("no") < 2 * size)
+        .withColumn("start_ms", F.lag("event_ms", size - 1).over(in_block))
+        .where(F.col("event_ms") - F.col("start_ms") <= span_ms)
     )
     return summarize(bursts, "uid", F.min("start_ms").alias("first_burst_ms"))
 

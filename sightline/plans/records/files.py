@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import day_of
 from sightline.operators.events import IMPRESSION, VIEW, log_events, log_rejects, only
-from sightline.operators.lookup import LOOKUP_COLUMNS, screen_lookup
+from sightline.operators.lookup import LOOKUP_COLUMNS, read_lookup_file, screen_lookup
 from sightline.operators.parsing import parse_key_values
 from sightline.operators.quality import write_rejects
 from sightline.plans.records.joins import join_counts
 from sightline.sources.tables import read_log, read_table
 from sightline.sources.text import (
     read_line_tree,
-    read_lines,
     read_written,
     write_delimited,
     write_line_tree,
@@ -52,7 +51,7 @@ def scan_delimited(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_path(spark, "lookup")
     lookup_path = f"{output_dir}/categories"
     write_lines(read_table(spark, data_dir, "category_lines"), "csv_line", lookup_path)
-    lookup = screen_lookup(read_lines(spark, lookup_path, "csv_line"), "source_file")
+    lookup = read_lookup_file(spark, lookup_path)
     write_rejects(f"{output_dir}/rejects", lookup.rejects)
     return lookup.accepted.select(*LOOKUP_COLUMNS)
 
@@ -62,7 +61,7 @@ def sink_delimited(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_path(spark, "export")
     counts = join_counts(spark, data_dir)
     write_delimited(counts, output_dir)
-    return read_written(spark, output_dir, counts.schema.toDDL())
+    return read_written(spark, output_dir, counts.schema)
 
 
 def quarantine_rejects(

@@ -15,7 +15,7 @@ from sightline.operators.showings import (
     showing_events,
     showing_journeys,
 )
-from sightline.operators.skew import summarize
+from sightline.operators.skew import salted_join
 from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
@@ -41,7 +41,7 @@ def view_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     events = only(showing_events(read_log(spark, data_dir)), VIEW, IMPRESSION)
     events = materialize(events.select("event_code", "iid", "event_ms", "log_offset"), "events")
     earliest = F.min(F.struct("event_ms", "log_offset"))
-    shown = summarize(only(events, IMPRESSION).dropna(), "iid", earliest.alias("showing"))
+    shown = only(events, IMPRESSION).dropna().groupBy("iid").agg(earliest.alias("showing"))
 
     wait = F.col("event_ms") - F.col("showing.event_ms")
     fault = (
@@ -51,24 +51,23 @@ def view_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(wait < 0, "early")
         .when(wait > VIEW_WINDOW_MS, "late")
     )
-    views = (
-        only(events, VIEW)
-        .join(shown, "iid", "left")
-        .select(
-            "iid",
-            "event_ms",
-            "log_offset",
-            fault.alias("fault"),
-            F.col("showing.log_offset").alias("impression_offset"),
-        )
+    views = salted_join(only(events, VIEW), shown, "iid", "log_offset", "left").select(
+        "iid",
+        "event_ms",
+        "log_offset",
+        fault.alias("fault"),
+        F.col("showing.log_offset").alias("impression_offset"),
     )
     views = materialize(views, "views")
-    counted = summarize(views.where(F.col("fault").isNull()), "iid", earliest.alias("counted"))
-    is_counted = F.col("log_offset") == F.col("counted.log_offset")
-    outcome = F.coalesce("fault", F.when(is_counted, "counted").otherwise("repeat"))
-    return views.join(counted, "iid", "left").select(
-        "log_offset", outcome.alias("outcome"), "impression_offset"
+    counted = (
+        views.where(F.col("fault").isNull())
+        .groupBy("iid")
+        .agg(earliest["log_offset"].alias("log_offset"))
+        .select("log_offset", F.lit("counted").alias("merit"))
     )
+    outcome = F.coalesce("fault", "merit", F.lit("repeat")).alias("outcome")
+    judged = views.join(counted, "log_offset", "left")
+    return judged.select("log_offset", outcome, "impression_offset")
 
 
 def time_to_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._entry(name))
+
     def create(self) -> None:
         """Create the folder, with its parents, unless it exists."""
         self._fs.mkdirs(self._to_path(self.path))
@@ -36,17 +40,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if the name is taken."""
-        draft = self._entry(f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(draft, self._entry(name))
+        self.move(draft, self, name)
 
-    def move(self, name: str, target: Folder) -> None:
-        """Move an entry into another folder on the same file system."""
-        self._rename(self._entry(name), target._entry(name))
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Rename an entry into a folder of the same file system; fail if the name is taken."""
+        if target.has(new_name):
+            raise FileExistsError(f"{target.path}/{new_name}")
+        if not self._fs.rename(self._entry(name), target._entry(new_name)):
+            raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
     def new_subfolder(self, label: str) -> OwnFolder:
         """Reserve a subfolder under a name that nobody has used."""
@@ -56,12 +63,6 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def _rename(self, source, target) -> None:
-        if self._fs.exists(target):
-            raise FileExistsError(target.toString())
-        if not self._fs.rename(source, target):
-            raise OSError(f"cannot rename {source.toString()} to {target.toString()}")
-
 
 class OwnFolder:
     """A folder that this run named itself. No other kind can be removed."""

@@ -35,10 +35,10 @@ def read_line_tree(
     ``folders`` declares them, as in ``"collector string, received_day date"``. A filter on these
     columns skips whole folders.
     """
-    reader = spark.read.schema(f"{column} string, {folders}")
+    schema = f"{column} string, {folders}"
     if not any("=" in name for name in Folder(spark, path).names()):
-        return spark.createDataFrame([], f"{column} string, {folders}, source_file string")
-    return with_source_file(reader.text(path))
+        return spark.createDataFrame([], f"{schema}, source_file string")
+    return with_source_file(spark.read.schema(schema).text(path))
 
 
 def with_source_file(lines: DataFrame) -> DataFrame:
@@ -76,17 +76,18 @@ def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
     rows.select(F.concat_ws(delimiter, *fields)).write.text(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: str, delimiter: str = "\t") -> DataFrame:
+def read_written(
+    spark: SparkSession, path: str, schema: StructType, delimiter: str = "\t"
+) -> DataFrame:
     """Read back what ``write_delimited`` wrote, provided that no value held a line break."""
-    fields = StructType.fromDDL(schema).fields
     mark = re.escape(delimiter)
     quoted = f'"(?:[^"{mark}]|"")*+{mark}(?:[^"]|"")*+"'
-    record = r"\A" + mark.join([f"([^{mark}]*+|{quoted})"] * len(fields)) + r"\z"
+    record = r"\A" + mark.join([f"([^{mark}]*+|{quoted})"] * len(schema)) + r"\z"
     columns = [
         _field_value(F.regexp_extract("line", record, position), delimiter)
         .cast(field.dataType)
         .alias(field.name)
-        for position, field in enumerate(fields, start=1)
+        for position, field in enumerate(schema, start=1)
     ]
     return read_lines(spark, path, "line").select(*columns)
 

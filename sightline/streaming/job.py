@@ -9,14 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from sightline.session import session_settings
 from sightline.sources.folders import Folder
-from sightline.sources.stores import replace_partitions
 from sightline.sources.tables import SCHEMAS, read_log, read_table
 from sightline.sources.text import with_source_file, write_line_tree
-from sightline.sources.workspace import scratch_path
+from sightline.sources.workspace import read_like, scratch_path, temporary_scratch
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # When a stored log is replayed: the size of a micro-batch, and of the files that tasks share out.
@@ -46,9 +44,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result over everything processed so far."""
 
-    def watch(self, inbox: str) -> DataFrame:
-        """The files arriving under ``inbox``: text lines, or Parquet with the log's columns."""
+    def watch(self, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+        """The files arriving under ``inbox``: text lines, or Parquet with the log's columns.
+
+        With ``batch_bytes``, a backlog is worked off in batches of that size, oldest files first.
+        """
         reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if not self.reads_text:
             return reader.schema(SCHEMAS["ad_log"]).parquet(inbox)
         return with_source_file(reader.schema("log_line string").text(inbox))
@@ -78,28 +81,41 @@ class StreamJob(ABC):
 
         By default the number of deliveries follows the size of the log, and is at least two.
         """
-        staging = Folder(self.spark, scratch_path(self.spark, "deliveries"))
-        inbox = Folder(self.spark, scratch_path(self.spark, "inbox"))
-        inbox.create()
-        log = _with_delivery_no(self.spark, data_dir, delivery_ct)
-        if self.reads_text:
-            write_line_tree(log, "log_line", staging.path, ["delivery"])
-        else:
-            in_small_files = log.write.option("maxRecordsPerFile", LINES_PER_FILE)
-            in_small_files.partitionBy("delivery").parquet(staging.path)
-        for name in staging.names():
-            if name.startswith("delivery="):
-                staging.move(name, inbox)
-                self.catch_up(inbox.path)
+        if self.has_started():
+            raise FileExistsError(f"a replay needs a new folder, but {self.output_dir} is in use")
+        with temporary_scratch(self.spark):
+            staging = Folder(self.spark, scratch_path(self.spark, "deliveries"))
+            inbox = Folder(self.spark, scratch_path(self.spark, "inbox"))
+            inbox.create()
+            log = _with_delivery_no(self.spark, data_dir, delivery_ct)
+            if self.reads_text:
+                write_line_tree(log, "log_line", staging.path, ["delivery"])
+            else:
+                in_small_files = log.write.option("maxRecordsPerFile", LINES_PER_FILE)
+                in_small_files.partitionBy("delivery").parquet(staging.path)
+            for name in staging.names():
+                if name.startswith("delivery="):
+                    staging.move(name, inbox, name)
+                    self.catch_up(inbox.path)
         return self.result()
 
+    def has_started(self) -> bool:
+        """Whether the job has completed any batch."""
+        return bool(Folder(self.spark, f"{self.checkpoint}/commits").names())
+
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows to a table and return them as stored. A retry replaces them."""
-        path = f"{self.output_dir}/{table}"
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
-        return self.read_output(f"{table}/batch_id={batch_id}", rows.schema)
+        """Add a batch's rows to a table, unless an earlier try did, and return them as stored."""
+        folder, name = Folder(self.spark, f"{self.output_dir}/{table}"), f"batch_id={batch_id}"
+        # Even a retry computes its rows, because that is what brings the query's state up to date.
+        pending = folder.new_subfolder("_pending")
+        rows.write.parquet(pending.path)
+        if folder.has(name):
+            pending.remove()
+        else:
+            folder.move(pending.name, folder, name)
+        return read_like(rows, f"{folder.path}/{name}")
 
-    def read_output(self, table: str, schema: StructType | str) -> DataFrame:
+    def read_output(self, table: str, schema: str) -> DataFrame:
         """The rows appended to a table so far."""
         path = f"{self.output_dir}/{table}"
         paths = [path] if Folder(self.spark, path).names() else []
@@ -107,7 +123,7 @@ class StreamJob(ABC):
 
     def read_state(self, **options: str) -> DataFrame | None:
         """What the query still holds in its state, as ``value``; None before its first batch."""
-        if not Folder(self.spark, f"{self.checkpoint}/commits").names():
+        if not self.has_started():
             return None
         return self.spark.read.format("statestore").options(**options).load(self.checkpoint)
 

@@ -19,7 +19,7 @@ from sightline.operators.counts import COUNTS, sums, tally_by_category, with_vie
 from sightline.operators.events import IMPRESSION, VIEW, log_events, only, screened_log
 from sightline.operators.lookup import screen_lookup
 from sightline.plans.batch.report import finish_report
-from sightline.sources.stores import SnapshotTable, replace_partitions
+from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import read_table
 from sightline.sources.workspace import cached
 from sightline.streaming.job import StreamJob
@@ -44,8 +44,9 @@ class CategoryCounts(StreamJob):
         """Write the batch's side output, and provide the events that are to be counted."""
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        replace_partitions(self.lookup.rejects, f"{self.output_dir}/lookup_rejects", "stage")
         table = self.table()
+        if not table.exists:
+            self.append_batch("lookup_rejects", self.lookup.rejects, batch_id=0)
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= table.note.get("batch_id", -1):

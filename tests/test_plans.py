@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sightline.catalog import all_jobs
+from sightline.operators.skew import salted_join, summarize
 from sightline.session import session_settings
 from tests.builders import line, log_rows, numbered, write_tables
+from tests.compare import rows_of
 
 JOBS = all_jobs()
 # Makes test data behave like data too large to broadcast, with partitions large enough to split.
@@ -51,7 +54,7 @@ def skewed_dir(tmp_path_factory):
 def test_the_log_is_read_and_parsed_once_without_python(spark, small_dir, name):
     plan = executed_plan(JOBS[name](spark, small_dir))
     assert len(re.findall(r"FileScan parquet \[[^]]*log_line", plan)) == 1
-    assert plan.count("(?<unread>") == 1
+    assert plan.count("regexp_replace(log_line") == 1
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
@@ -60,13 +63,32 @@ def test_only_the_needed_column_of_the_log_is_read(spark, small_dir):
     assert re.search(r"ReadSchema: struct<(log_offset:bigint,)?log_line:string>", plan)
 
 
-@pytest.mark.parametrize("name", ["join_categories", "view_match_audit"])
+@pytest.mark.parametrize("name", ["join_categories", "view_rate_without_bursts"])
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, name):
     with session_settings(spark, AS_IF_LARGE):
         plan = executed_plan(JOBS[name](spark, skewed_dir))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_summary_can_be_joined_back_without_gathering_a_hot_key(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id < 600, id, -1) AS key")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = executed_plan(rows.join(summarize(rows, "key", F.max("id").alias("last")), "key"))
+    assert "skew=true" in plan
+
+
+def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", key)
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    plain_shuffle = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain_shuffle):
+        joined = salted_join(rows, table, "key", "id", "left")
+        assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+        task_sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in task_sizes) < 6000
+
+
 def test_rankings_are_pruned_before_the_shuffle(spark, small_dir):
     plan = executed_plan(JOBS["top_placements_per_category"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)

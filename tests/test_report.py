@@ -80,9 +80,16 @@ def test_report_command(spark, tmp_path, paths, capsys):
     assert len(written_lines(tmp_path / "report")) == len(REPORT)
 
 
+def test_report_command_can_drop_dashes_and_write_one_sorted_file(spark, tmp_path, paths):
+    main(["report", *paths, "--drop-missing", "--single-file"])
+    (part,) = (tmp_path / "report").glob("part-*")
+    keys = [text.split("\t")[:2] for text in part.read_text().splitlines()]
+    assert keys == [[agent, category or ""] for agent, category, *_ in REPORT if agent != "Other"]
+
+
 def test_stream_command(spark, paths):
     logs, categories, output, _ = paths
-    main(["stream", "report", logs, output, "--categories", categories])
+    main(["stream", "report", logs, output, "--categories", categories, "--batch-bytes", "100"])
     job = LiveReport(spark, read_lines(spark, categories, "csv_line"), output)
     assert rows_of(job.result()) == REPORT
 

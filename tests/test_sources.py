@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from sightline.sources.stores import SnapshotTable
-from sightline.sources.text import read_line_tree, read_written, write_delimited, write_lines
+from sightline.sources.text import read_line_tree, read_written, write_delimited, write_line_tree
 from sightline.sources.workspace import materialize, shared_folder, temporary_scratch
 from tests.compare import rows_of
 
@@ -22,18 +22,18 @@ def test_lines_survive_a_round_trip_through_a_tree(spark, tmp_path):
     rows = [(text, "01") for text in [*ODD_TEXTS, "", "", "\ufeffmarked"]]
     rows += [("\ufeff", "a/b"), ("\ufeff\ufeffx", "a/b")]
     path = str(tmp_path / "tree")
-    write_lines(spark.createDataFrame(rows, "text string, host string"), "text", path, ["host"])
+    write_line_tree(spark.createDataFrame(rows, "text string, host string"), "text", path, ["host"])
     read = read_line_tree(spark, path, "host string", "text")
     assert rows_of(read.drop("source_file")) == sorted(rows)
 
 
 @pytest.mark.parametrize("delimiter", ["\t", "|", "\\"])
 def test_delimited_values_survive_a_round_trip(spark, tmp_path, delimiter):
-    schema = "no int, text string, rate double"
     rows = [(no, text, 0.5) for no, text in enumerate([*ODD_TEXTS, None])]
     path = str(tmp_path / "values")
-    write_delimited(spark.createDataFrame(rows, schema), path, delimiter)
-    assert rows_of(read_written(spark, path, schema, delimiter)) == rows
+    frame = spark.createDataFrame(rows, "no int, text string, rate double")
+    write_delimited(frame, path, delimiter)
+    assert rows_of(read_written(spark, path, frame.schema, delimiter)) == rows
 
 
 def test_a_failed_commit_leaves_the_earlier_version(spark, tmp_path):

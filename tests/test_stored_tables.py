@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.edits import screen_edits
 from sightline.operators.lookup import read_lookup
-from sightline.plans.batch.categories import StoredLookup, category_lookup_upsert
+from sightline.plans.batch.categories import REJECT_SCHEMA, StoredLookup, category_lookup_upsert
 from sightline.plans.batch.daily import (
     DAILY_SCHEMA,
     incremental_daily_counts,
@@ -87,8 +87,9 @@ def test_edits_can_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path):
 def test_upserting_again_changes_neither_lookup_nor_quarantine(spark, awkward_dir, tmp_path):
     def run():
         lookup = rows_of(category_lookup_upsert(spark, awkward_dir, str(tmp_path)))
-        return lookup, rows_of(spark.read.parquet(str(tmp_path / "rejects")))
+        quarantine = SnapshotTable(spark, str(tmp_path / "rejects"), REJECT_SCHEMA)
+        return lookup, rows_of(quarantine.read())
 
     lookup, rejects = run()
-    assert {reject[-1] for reject in rejects} == {"category", "edit"}
+    assert {reject[0] for reject in rejects} == {"category", "edit"}
     assert run() == (lookup, rejects)

@@ -78,6 +78,18 @@ def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spa
     assert rows_of(job.read_state(joinSide="left").select("value.iid")) == [("recent",)]
 
 
+def test_lanes_do_not_change_the_matches(spark, awkward_dir):
+    job = events.stream_impression_view_match
+    assert_as_defined(job, job(spark, awkward_dir, lanes=3), awkward_dir)
+
+
+def test_a_log_is_not_replayed_into_a_used_folder(spark, tables, tmp_path):
+    data_dir = tables(ad_log=log_rows("garbage"))
+    alarms.stream_reject_monitor(spark, data_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        alarms.stream_reject_monitor(spark, data_dir, str(tmp_path))
+
+
 def test_untimely_events_are_set_aside(spark, tables, tmp_path):
     job = open_job(spark, rates.HourlyRates, tables(category_lines=numbered("1,news")), tmp_path)
     process(job, tmp_path, line("view", ms=0), line("view", ms=DAY), line("view"), line("click"))
@@ -97,5 +109,5 @@ def test_a_running_report_follows_the_folder_and_drops_old_versions(spark, table
         query.stop()
     assert rows_of(job.result()) == [("Windows/Chrome", "news", 1, 2, "50.00%")]
     assert rows_of(job.read_output("rejects", "record string")) == [("garbage",)]
-    assert rows_of(job.read_output("lookup_rejects", "record string")) == [("bad", "category")]
+    assert rows_of(job.read_output("lookup_rejects", "record string")) == [("bad",)]
     assert len(list(tmp_path.glob("out/rates/rows-*"))) == SnapshotTable.VERSIONS_KEPT
