@@ -71,10 +71,19 @@ def timed_events(log: DataFrame, *fields: str) -> DataFrame:
     return log_events(log, "event_ms", "event_day", *fields).where(F.col("event_ms").isNotNull())
 
 
+def lines_naming(log: DataFrame, code: str) -> DataFrame:
+    """The lines that could be events of one kind: a cheap search that spares parsing the rest."""
+    return log.where(F.col("log_line").contains(f"{FIELDS['event_code'].key}={code}"))
+
+
+def events_of(log: DataFrame, code: str, *fields: str) -> DataFrame:
+    """The log's events of one kind."""
+    return only(log_events(lines_naming(log, code), *fields), code)
+
+
 def log_impressions(log: DataFrame, *fields: str) -> DataFrame:
-    """The log's impressions. Lines that cannot be one are skipped before they are parsed."""
-    possible = log.where(F.col("log_line").contains(f"{FIELDS['event_code'].key}={IMPRESSION}"))
-    return only(log_events(possible, *fields), IMPRESSION)
+    """The log's impressions."""
+    return events_of(log, IMPRESSION, *fields)
 
 
 @cache

@@ -1,18 +1,21 @@
-"""How well the OS/browser rules fit the traffic.
-
-Events are counted per agent string first, so each string is examined once.
-"""
+"""How well the OS/browser rules fit the traffic."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.agents import OTHER, agent_shape, matching_classes
+from sightline.functions.agents import OTHER, agent_class, agent_shape, matching_classes
 from sightline.operators.agents import agent_traffic, label_by_rules
 from sightline.operators.counts import COUNTS, sums
+from sightline.operators.events import log_events
 from sightline.sources.tables import read_log, read_table
-from sightline.sources.workspace import materialize
+
+# A frequent-item sketch's counts are off by at most this share of all rows, divided by its size.
+SKETCH_ERROR = 3.5
+MERGE_GROUPS = 512
 
 
 def agent_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +54,30 @@ def agent_rules_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.groupBy("clean_ua", "new_label").agg(*sums("event_ct", *COUNTS))
 
 
-def approx_heavy_agents(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
-    """The single agent strings behind at least one event in 200.
+def approx_heavy_agents(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+    """The single agent strings behind at least half a percent of all events.
 
-    Agents repeat so much that counts combined inside each task cost no more than a sketch would,
-    so the estimate is in fact exact.
+    The counts come from frequent-item sketches of a fixed size, however many strings there are,
+    and are off by under a tenth of ``min_share``. The cut is that much lower, so none is missed.
     """
-    agents = materialize(agent_traffic(read_log(spark, data_dir)), "agents")
-    heavy = agents.where(F.col("event_ct") * one_in >= agents.select(F.sum("event_ct")).scalar())
-    return heavy.select("user_agent", "clean_ua", F.col("event_ct").alias("event_estimate"))
+    slack = min_share / 10
+    tracked, reported = math.ceil(SKETCH_ERROR / slack), math.ceil(2 / min_share)
+    # Merging in groups first spares the last task a sketch from every split of a large log.
+    parts = (
+        log_events(read_log(spark, data_dir))
+        .withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("part")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(user_agent, {tracked})").alias("sketch"),
+            F.count("*").alias("event_ct"),
+        )
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    # Without a grouping key, a task with no rows would have to emit an empty sketch, which fails.
+    return (
+        parts.groupBy(F.lit("all"))
+        .agg(top.alias("top"), *sums("event_ct"))
+        .select(F.inline("top").alias("user_agent", "event_estimate"), "event_ct")
+        .where(F.col("event_estimate") >= (min_share - slack) * F.col("event_ct"))
+        .select("user_agent", agent_class("user_agent").alias("clean_ua"), "event_estimate")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.rates import Z_95, two_proportion_z
 from sightline.operators.counts import sums
-from sightline.operators.events import VIEW, log_events, only
+from sightline.operators.events import VIEW, events_of
 from sightline.operators.showings import (
     count_showings,
     log_showings,
@@ -53,7 +53,7 @@ def screen_time_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     The industry counts an ad as viewable after one second on screen, and a video after two.
     Views that report no duration are in ``view_ct`` only.
     """
-    views = only(log_events(read_log(spark, data_dir), "creative", "slot", "view_ms"), VIEW)
+    views = events_of(read_log(spark, data_dir), VIEW, "creative", "slot", "view_ms")
     per_creative = views.groupBy("creative", "slot").agg(
         F.count("*").alias("view_ct"),
         F.count("view_ms").alias("measured_ct"),

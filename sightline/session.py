@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITIONS_PER_CORE = 16
 # Results never depend on these. A value given to spark-submit takes precedence.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +27,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Adaptive execution merges partitions that are too small, so start with plenty.
+        plenty = max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+        preferred["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(plenty)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

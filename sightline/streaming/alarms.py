@@ -38,7 +38,7 @@ class RejectMonitor(StreamJob):
         )
         windows = (
             parse_key_values(log, {})
-            .withWatermark("received_at", "1 hour")
+            .withWatermark("received_at", "1 day")
             .groupBy("collector", F.window("received_at", "6 hours", "1 hour"))
             .agg(
                 F.count("*").alias("line_ct"),

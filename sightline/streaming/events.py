@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.functions.times import period_no
-from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, only
+from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, lines_naming, only
 from sightline.operators.showings import VIEW_WINDOW_MS
+from sightline.sources.folders import Folder
 from sightline.streaming.job import StreamJob
 from sightline.streaming.timeliness import timely_events
 
@@ -34,25 +38,60 @@ class UniqueEvents(StreamJob):
             .groupBy(line_digest(), *columns)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        new_events = sightings.where("is_new").select(*columns)
-        return new_events.writeStream.outputMode("update").foreachBatch(
-            lambda rows, batch_id: self.append_batch("events", rows, batch_id)
-        )
+        new_events = sightings.where("is_new").select(*columns).writeStream.outputMode("update")
+        return new_events.foreachBatch(partial(self.append_batch, "events"))
 
     def result(self) -> DataFrame:
         return self.read_output("events", self.SCHEMA)
 
 
-class ViewMatches(StreamJob):
+class WaitingJob(StreamJob):
+    """A job that appends a row to ``TABLE`` only when no timely event can change it any more."""
+
+    TABLE: str
+    SCHEMA: str
+    CLOSING_BATCH = -1
+
+    @abstractmethod
+    def rows(self, log: DataFrame) -> DataFrame:
+        """The stream of finished rows."""
+
+    @abstractmethod
+    def waiting(self) -> DataFrame:
+        """The rows still held back, as they would be if no further line came."""
+
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        table = Folder(self.spark, f"{self.output_dir}/{self.TABLE}")
+        if table.has(f"batch_id={self.CLOSING_BATCH}"):
+            raise RuntimeError(f"the stream in {self.output_dir} has been closed")
+        return self.rows(log).writeStream.foreachBatch(partial(self.append_batch, self.TABLE))
+
+    def close(self) -> DataFrame:
+        if self.has_started():
+            self.append_batch(self.TABLE, self.waiting(), self.CLOSING_BATCH)
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.read_output(self.TABLE, self.SCHEMA)
+
+    def state(self, **options: str) -> DataFrame:
+        """The rows in the query's state after its last batch."""
+        stored = self.spark.read.format("statestore").options(**options).load(self.checkpoint)
+        # Unlike "value.*", this goes by position, so fields of the same name are kept apart.
+        return stored.select(F.inline(F.array("value")))
+
+
+class ViewMatches(WaitingJob):
     """Appends to ``matches`` each impression with each view of its ``iid`` within 30 minutes.
 
     An impression that no view can reach any more is appended alone. The join key includes a time
     slot, so an ``iid`` that is used over and over is spread out and only compared locally.
 
     Against floods of one impression within a slot, ``lanes`` deals each key's impressions over
-    that many tasks. Every view is then kept once per lane. It is fixed at the job's first start.
+    that many tasks. Every view is then kept once per lane, so it must not change between runs.
     """
 
+    TABLE = "matches"
     SCHEMA = (
         "impression_offset bigint, view_offset bigint, iid string, placement string, wait_ms bigint"
     )
@@ -62,19 +101,18 @@ class ViewMatches(StreamJob):
         super().__init__(spark, output_dir)
         self.lanes = lanes
 
-    def writer(self, log: DataFrame) -> DataStreamWriter:
-        events = timely_events(log, "iid").where(F.col("iid").isNotNull())
+    def rows(self, log: DataFrame) -> DataFrame:
         own_slot = period_no(F.col("event_ms"), self.SLOT_MS)
         earliest_slot = period_no(F.col("event_ms") - VIEW_WINDOW_MS, self.SLOT_MS)
-        impressions = only(events, IMPRESSION).select(
+        impressions = self._events(log, IMPRESSION).select(
             "iid",
             own_slot.alias("slot"),
-            F.pmod(F.hash("log_offset"), F.lit(self.lanes)).alias("lane"),
+            F.pmod(F.xxhash64("log_offset"), F.lit(self.lanes)).cast("int").alias("lane"),
             F.col("event_time").alias("shown_at"),
             F.col("log_offset").alias("impression_offset"),
             "placement",
         )
-        views = only(events, VIEW).select(
+        views = self._events(log, VIEW).select(
             F.col("iid").alias("view_iid"),
             F.explode(F.sequence(earliest_slot, own_slot)).alias("view_slot"),
             F.explode(F.lit(list(range(self.lanes)))).alias("view_lane"),
@@ -86,26 +124,25 @@ class ViewMatches(StreamJob):
             f"AND viewed_at <= shown_at + INTERVAL {VIEW_WINDOW_MS} MILLISECONDS"
         )
         wait_ms = (F.unix_millis("viewed_at") - F.unix_millis("shown_at")).alias("wait_ms")
-        matches = impressions.join(views, belongs, "left").select(
+        return impressions.join(views, belongs, "left").select(
             "impression_offset", "view_offset", "iid", "placement", wait_ms
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.output_dir}/matches")
 
-    def result(self) -> DataFrame:
-        """The appended rows, and the impressions that are still waiting for their first view."""
-        matches = self.read_output("matches", self.SCHEMA)
-        waiting = self.read_state(joinSide="left")
-        if waiting is None:
-            return matches
-        unseen = waiting.select("value.impression_offset", "value.iid", "value.placement").join(
-            matches, "impression_offset", "anti"
-        )
-        return matches.unionByName(unseen, allowMissingColumns=True)
+    def waiting(self) -> DataFrame:
+        matches = self.result()
+        unseen = self.state(joinSide="left").join(matches, "impression_offset", "anti")
+        no_view = dict.fromkeys(("view_offset", "wait_ms"), F.lit(None).cast("bigint"))
+        return unseen.withColumns(no_view).select(*matches.columns)
+
+    @staticmethod
+    def _events(log: DataFrame, code: str) -> DataFrame:
+        return only(timely_events(lines_naming(log, code), "iid"), code).dropna(subset="iid")
 
 
-class ViewerSessions(StreamJob):
+class ViewerSessions(WaitingJob):
     """Appends each cookie's visits to ``sessions``. A pause of over 30 minutes ends a visit."""
 
+    TABLE = "sessions"
     SCHEMA = (
         "uid string, started_at timestamp, ended_at timestamp, event_ct bigint, imp_ct bigint, "
         "view_ct bigint"
@@ -115,8 +152,8 @@ class ViewerSessions(StreamJob):
     # shuffled to one place.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def writer(self, log: DataFrame) -> DataStreamWriter:
-        sessions = (
+    def rows(self, log: DataFrame) -> DataFrame:
+        return (
             timely_events(log, "uid")
             .where(F.col("uid").isNotNull())
             .groupBy("uid", F.session_window("event_time", self.MAX_PAUSE))
@@ -129,16 +166,10 @@ class ViewerSessions(StreamJob):
             )
             .drop("session_window")
         )
-        return sessions.writeStream.format("parquet").option("path", f"{self.output_dir}/sessions")
 
-    def result(self) -> DataFrame:
-        """The closed sessions, and the open ones as they stand."""
-        closed = self.read_output("sessions", self.SCHEMA)
-        state = self.read_state()
-        if state is None:
-            return closed
+    def waiting(self) -> DataFrame:
         # The state holds the aggregates in their order, but not under their names.
-        return closed.union(state.select(F.inline(F.array("value"))).drop("session_window"))
+        return self.state().drop("session_window").toDF(*self.result().columns)
 
 
 def stream_dedupe_events(

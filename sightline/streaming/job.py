@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sightline.session import session_settings
+from sightline.session import SHUFFLE_PARTITIONS, session_settings
 from sightline.sources.folders import Folder
 from sightline.sources.tables import SCHEMAS, read_log, read_table
 from sightline.sources.text import with_source_file, write_line_tree
 from sightline.sources.workspace import read_like, scratch_path, temporary_scratch
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # When a stored log is replayed: the size of a micro-batch, and of the files that tasks share out.
 LINES_PER_CORE = 1_000_000
 LINES_PER_FILE = 125_000
@@ -42,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The result over everything processed so far."""
+        """What the job has stored so far."""
 
     def watch(self, inbox: str, batch_bytes: int | None = None) -> DataFrame:
         """The files arriving under ``inbox``: text lines, or Parquet with the log's columns.
@@ -97,6 +96,10 @@ class StreamJob(ABC):
                 if name.startswith("delivery="):
                     staging.move(name, inbox, name)
                     self.catch_up(inbox.path)
+        return self.close()
+
+    def close(self) -> DataFrame:
+        """Declare that no more lines will come: store what was held back and return the result."""
         return self.result()
 
     def has_started(self) -> bool:
@@ -121,12 +124,6 @@ class StreamJob(ABC):
         paths = [path] if Folder(self.spark, path).names() else []
         return self.spark.read.schema(schema).parquet(*paths).drop("batch_id")
 
-    def read_state(self, **options: str) -> DataFrame | None:
-        """What the query still holds in its state, as ``value``; None before its first batch."""
-        if not self.has_started():
-            return None
-        return self.spark.read.format("statestore").options(**options).load(self.checkpoint)
-
 
 def _with_delivery_no(spark: SparkSession, data_dir: str, delivery_ct: int | None) -> DataFrame:
     """The log cut into equal spans of ``received_at``, named so that they sort in order."""

@@ -10,6 +10,7 @@ from sightline.plans.audience.reach import (
     approx_rolling_reach,
     approx_segment_reach,
 )
+from sightline.plans.audits.agents import approx_heavy_agents
 from sightline.plans.audits.collectors import approx_arrival_delay_quantiles
 from sightline.plans.records.files import sample_whole_impressions
 from sightline.sources.tables import read_table
@@ -19,10 +20,14 @@ from tests.compare import rows_of, truth
 
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
-    """Made-up audiences that are too large for a sketch to hold exactly."""
+    """Made-up audiences and agents that are too many for a sketch to hold exactly."""
     audiences = {"1": range(90_000), "2": range(60_000, 110_000), "3": range(10)}
+
+    def agent(no):
+        return next((f"one in {n}" for n in (199, 260, 7) if no % n == 0), f"rare {no}")
+
     entries = [
-        (no * no % DAY, line("impression", p=placement, ms=no % 2 * 6 * DAY, uid=no))
+        (no * no % DAY, line("impression", placement, agent(no), ms=no % 2 * 6 * DAY, uid=no))
         for placement, audience in audiences.items()
         for no in audience
     ]
@@ -102,6 +107,17 @@ def test_delay_quantiles(spark, data_dir):
             assert bisect_right(delays, value) >= (share - 0.002) * len(delays)
 
 
+def test_heavy_agents(spark, data_dir):
+    exact = truth(data_dir, "SELECT user_agent, clean_ua, count(*) FROM ad_events GROUP BY ALL")
+    counts = {row[:2]: row[2] for row in exact}
+    total = sum(counts.values())
+    found = {row[:2]: row[2] for row in rows_of(approx_heavy_agents(spark, data_dir))}
+    assert {agent for agent, count in counts.items() if count >= 0.005 * total} <= set(found)
+    for agent, estimate in found.items():
+        assert counts[agent] >= 0.004 * total
+        assert estimate == pytest.approx(counts[agent], abs=0.0005 * total)
+
+
 def test_the_sample_holds_a_tenth_of_the_ads_whole_and_unchanged(spark, medium_dir, tmp_path):
     sample = rows_of(sample_whole_impressions(spark, medium_dir, str(tmp_path)))
     events = truth(medium_dir, "SELECT log_offset, iid, event_code, clean_ua FROM ad_events")

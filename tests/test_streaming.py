@@ -49,15 +49,17 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, awkward_dir, tmp_path
             # As if the job had died after writing its output but before recording the batch.
             for name in ("1", ".1.crc"):
                 Path(job.checkpoint, "commits", name).unlink()
-    assert_as_defined(STREAMS[kind], job.result(), awkward_dir)
+    assert_as_defined(STREAMS[kind], job.close(), awkward_dir)
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = events.ViewerSessions(spark, str(tmp_path / "out"))
     process(job, tmp_path, *((ms, line("impression", ms=ms, uid="u")) for ms in (0, HOUR)))
-    assert job.result().count() == 2
+    assert job.waiting().count() == 2
     process(job, tmp_path, (DAY + 30 * MINUTE, line("view", ms=30 * MINUTE, uid="u")))
-    assert rows_of(job.result().select("event_ct", "imp_ct", "view_ct")) == [(3, 2, 1)]
+    assert rows_of(job.close().select("event_ct", "imp_ct", "view_ct")) == [(3, 2, 1)]
+    with pytest.raises(RuntimeError, match="has been closed"):
+        process(job, tmp_path, line("view"))
 
 
 def test_the_latest_timely_event_survives_the_earliest(spark, tmp_path):
@@ -73,9 +75,8 @@ def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spa
     recent = [(3 * DAY, line(code, ms=3 * DAY, iid="recent")) for code in ("impression", "view")]
     process(job, tmp_path, (0, line("impression", ms=0, iid="old")), *recent)
     process(job, tmp_path, (3 * DAY, line("click")))
-    written = job.read_output("matches", job.SCHEMA)
-    assert rows_of(written.select("iid", "wait_ms")) == [("old", None), ("recent", 0)]
-    assert rows_of(job.read_state(joinSide="left").select("value.iid")) == [("recent",)]
+    assert rows_of(job.result().select("iid", "wait_ms")) == [("old", None), ("recent", 0)]
+    assert rows_of(job.state(joinSide="left").select("iid")) == [("recent",)]
 
 
 def test_lanes_do_not_change_the_matches(spark, awkward_dir):
