@@ -15,7 +15,7 @@ from sightline.plans.batch.report import report_of, run_report
 from sightline.session import build_session
 from sightline.sources.text import read_lines, write_delimited
 from sightline.streaming.alarms import LowViewAlerts, RejectMonitor
-from sightline.streaming.events import UniqueEvents, ViewerSessions, ViewMatches
+from sightline.streaming.events import UniqueEvents, ViewMatches, ViewerSessions
 from sightline.streaming.rates import CategoryCounts, HourlyRates, LiveReport
 
 STREAMS = {

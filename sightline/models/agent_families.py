@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import OTHER
 from sightline.operators.agents import agent_traffic
 from sightline.operators.counts import COUNTS, sums, with_view_rate
+from sightline.operators.event_table import read_events
 from sightline.operators.similarity import Likeness, cluster_similar_sets
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 # Words that browsers of every family carry for the sake of old web servers.
@@ -31,7 +31,7 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     rule are one family, and those that lead to no rule share one row. Most traffic comes first.
     """
     agents = (
-        agent_traffic(read_log(spark, data_dir))
+        agent_traffic(read_events(spark, data_dir))
         .where(F.col("clean_ua") == OTHER)
         .withColumn("wording", F.array_join(F.sort_array(_words(F.col("user_agent"))), " "))
     )

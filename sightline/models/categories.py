@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import count_rows
-from sightline.operators.events import log_impressions
+from sightline.operators.event_table import read_impressions
 from sightline.operators.lookup import read_lookup, sole_categories
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 # Added to every count, so that a word never seen in a category does not rule it out.
@@ -26,7 +25,7 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
     # The leading slash gives every placement the empty word, whose counts act as the prior.
     address = F.concat_ws("", F.lit("/"), F.lower("ref"))
     words = (
-        log_impressions(read_log(spark, data_dir), "ref")
+        read_impressions(spark, data_dir, "ref")
         .select("placement", F.explode(F.split(address, r"[^\p{L}]+")).alias("word"))
         .distinct()
     )

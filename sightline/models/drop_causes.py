@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import browser_version
 from sightline.functions.values import constant
 from sightline.operators.counts import COUNTS, count_rows, sums, tally
-from sightline.operators.events import IMPRESSION, VIEW, only, timed_events
+from sightline.operators.event_table import read_timed_events
+from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup, sole_categories
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 DIMENSIONS = (
@@ -115,7 +116,7 @@ class _SegmentSpace:
 
 def _described_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        only(timed_events(read_log(spark, data_dir), "creative", "geo"), VIEW, IMPRESSION)
+        only(read_timed_events(spark, data_dir, "creative", "geo"), VIEW, IMPRESSION)
         .withColumn("version", browser_version("user_agent"))
         .join(sole_categories(read_lookup(spark, data_dir)), "placement", "left")
         .join(read_table(spark, data_dir, "creatives"), "creative", "left")

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.agents import CLASSES
 from sightline.operators.counts import COUNTS, sums, tally
-from sightline.operators.events import log_events
-from sightline.sources.tables import read_log
+from sightline.operators.event_table import read_events
 from sightline.sources.workspace import materialize
 
 PRIOR_VIEWS = 10
@@ -30,7 +29,7 @@ MAX_STEPS = 200
 
 def placement_agent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each placement and each agent class multiplies the overall rate."""
-    events = log_events(read_log(spark, data_dir))
+    events = read_events(spark, data_dir)
     cells = tally(events, "placement", "clean_ua").where(F.col("imp_ct") > 0)
     placements = cells.groupBy("placement").agg(
         *sums(*COUNTS), _per_class("view_ct").alias("views"), _per_class("imp_ct").alias("imps")

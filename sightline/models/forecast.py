@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import DAYS_PER_WEEK, day_of
 from sightline.operators.counts import tally_by_category
-from sightline.operators.events import log_impressions
+from sightline.operators.event_table import read_impressions
 from sightline.operators.lookup import read_lookup
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 LAST_HISTORY_DAY = date(2024, 4, 21)
@@ -31,8 +31,8 @@ def category_impression_forecast(
     own. ``actual_ct`` is what the log holds for that day, to judge the forecast by.
     """
     day = F.col("day")
-    log = read_log(spark, data_dir).withColumn("day", day_of("received_at"))
-    daily = tally_by_category(log_impressions(log), read_lookup(spark, data_dir), "day")
+    impressions = read_impressions(spark, data_dir).withColumn("day", day_of("received_at"))
+    daily = tally_by_category(impressions, read_lookup(spark, data_dir), "day")
     daily = materialize(daily, "days")
     is_history = day <= last_history_day
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import CLASSES, class_system
 from sightline.models.fitting import fit_each
 from sightline.operators.counts import count_rows, sums
-from sightline.operators.events import log_impressions
-from sightline.sources.tables import read_log
+from sightline.operators.event_table import read_impressions
 from sightline.sources.workspace import materialize
 
 AUDIENCE_SYSTEMS = tuple(dict.fromkeys(label.partition("/")[0] for label in CLASSES))
@@ -26,7 +25,7 @@ def placement_audience_segments(
 
     Every placement weighs the same. ``centre_distance`` says how untypical it is of its segment.
     """
-    impressions = log_impressions(read_log(spark, data_dir))
+    impressions = read_impressions(spark, data_dir)
     cells = count_rows(impressions, ["placement", "clean_ua"], "imp_ct")
     shares = [
         F.sum(F.when(F.col("system") == system, F.col("imp_ct")).otherwise(0)) / F.sum("imp_ct")

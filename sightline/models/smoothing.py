@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sightline.operators.counts import count_rows
 from sightline.operators.showings import count_showings
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 PRIOR_BOUNDS = (0.01, 1000.0)
@@ -19,7 +18,7 @@ PRIOR_BOUNDS = (0.01, 1000.0)
 
 def smoothed_placement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A usable view rate for every placement, however little traffic it has."""
-    counts = materialize(count_showings(read_log(spark, data_dir), "placement"), "placements")
+    counts = materialize(count_showings(spark, data_dir, "placement"), "placements")
     alpha, beta = fit_beta_prior(counts, "viewed_ct", "showing_ct")
     return counts.withColumns(
         {

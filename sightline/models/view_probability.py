@@ -17,8 +17,8 @@ from sightline.functions.times import start_of
 from sightline.models.fitting import fit_log_odds, logistic, logit
 from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup, sole_categories
-from sightline.operators.showings import showing_events, showing_tallies, showings
-from sightline.sources.tables import read_log, read_table
+from sightline.operators.showings import read_showing_events, showing_tallies, showings
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 FIRST_SCORED_DAY = date(2024, 4, 22)
@@ -38,7 +38,7 @@ def view_probability_model(
     it. ``is_viewed`` in the result is the truth from the whole log, to check the model against.
     """
     is_past = F.col("is_past")
-    events = only(showing_events(read_log(spark, data_dir), *LOGGED_TRAITS), VIEW, IMPRESSION)
+    events = only(read_showing_events(spark, data_dir, *LOGGED_TRAITS), VIEW, IMPRESSION)
     events = events.withColumn("is_past", F.col("received_at") < start_of(first_scored_day))
     columns = ("is_past", *LOGGED_TRAITS)
     events = events.select("iid", "event_code", "event_ms", "log_offset", *columns)

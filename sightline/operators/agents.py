@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.agents import OTHER, AgentRule, agent_class
 from sightline.operators.counts import tallies
-from sightline.operators.events import log_events
 from sightline.sources.workspace import materialize
 
 # Up to this many rules are turned into one expression; more are joined.
@@ -15,9 +14,9 @@ MAX_INLINE_RULES = 200
 ANCHOR_LENGTH = 4
 
 
-def agent_traffic(log: DataFrame) -> DataFrame:
+def agent_traffic(events: DataFrame) -> DataFrame:
     """One row per ``user_agent``: ``event_ct``, ``view_ct``, ``imp_ct`` and ``clean_ua``."""
-    agents = log_events(log).groupBy("user_agent").agg(F.count("*").alias("event_ct"), *tallies())
+    agents = events.groupBy("user_agent").agg(F.count("*").alias("event_ct"), *tallies())
     return agents.withColumn("clean_ua", agent_class("user_agent"))
 
 

@@ -43,6 +43,8 @@ FIELDS = {
     "view_ms": Field("ms", whole_number),
 }
 REQUIRED_FIELDS = ("placement", "user_agent", "event_code")
+# The columns of the log table that say where a line came from.
+ORIGIN = ("log_offset", "collector", "received_at")
 
 
 def parse_log(log: DataFrame, *fields: str) -> DataFrame:
@@ -66,26 +68,11 @@ def log_events(log: DataFrame, *fields: str) -> DataFrame:
     return keep_events(parse_log(log, *fields))
 
 
-def timed_events(log: DataFrame, *fields: str) -> DataFrame:
-    """The events that have a time, with it as ``event_ms`` and ``event_day``."""
-    return log_events(log, "event_ms", "event_day", *fields).where(F.col("event_ms").isNotNull())
-
-
 def lines_naming(log: DataFrame, code: str) -> DataFrame:
     """The lines that could be events of one kind: a cheap search that spares parsing the rest."""
     return log.where(F.col("log_line").contains(f"{FIELDS['event_code'].key}={code}"))
 
 
-def events_of(log: DataFrame, code: str, *fields: str) -> DataFrame:
-    """The log's events of one kind."""
-    return only(log_events(lines_naming(log, code), *fields), code)
-
-
-def log_impressions(log: DataFrame, *fields: str) -> DataFrame:
-    """The log's impressions."""
-    return events_of(log, IMPRESSION, *fields)
-
-
 @cache
 def is_event(*codes: str) -> Column:
     """Whether ``event_code`` is exactly one of ``codes``."""

@@ -13,28 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.times import MINUTE_MS, period_no
-from sightline.operators.events import CLICK, FIELDS, IMPRESSION, VIEW, is_event, log_events, only
+from sightline.operators.event_table import read_events
+from sightline.operators.events import CLICK, IMPRESSION, VIEW, is_event, only
 
 VIEW_WINDOW_MS = 30 * MINUTE_MS
 
 
-def showing_events(log: DataFrame, *columns: str) -> DataFrame:
-    """The log's events with what is needed to find showings that carry ``columns``."""
-    return log_events(log, "iid", "event_ms", *(name for name in columns if name in FIELDS))
+def read_showing_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The events with what is needed to find showings that carry ``columns``."""
+    return read_events(spark, data_dir, "iid", "event_ms", *columns)
 
 
-def log_showings(log: DataFrame, *columns: str) -> DataFrame:
-    """``showings`` straight from the raw log."""
-    return showings(showing_events(log, *columns), *columns)
+def read_showings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``showings`` of all events."""
+    return showings(read_showing_events(spark, data_dir, *columns), *columns)
 
 
-def count_showings(log: DataFrame, *keys: str) -> DataFrame:
-    """``showing_ct`` and ``viewed_ct`` per group, straight from the raw log."""
-    return log_showings(log, *keys).groupBy(*keys).agg(*showing_tallies())
+def count_showings(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """``showing_ct`` and ``viewed_ct`` per group, over all events."""
+    return read_showings(spark, data_dir, *keys).groupBy(*keys).agg(*showing_tallies())
 
 
 def showings(events: DataFrame, *columns: str) -> DataFrame:

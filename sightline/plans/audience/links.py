@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import count_rows, sums
-from sightline.operators.events import IMPRESSION, is_event, log_events, log_impressions
+from sightline.operators.event_table import read_events, read_impressions
+from sightline.operators.events import IMPRESSION, is_event
 from sightline.operators.graph import connected_components
 from sightline.operators.similarity import Likeness, cluster_similar_sets
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 SHARED_AUDIENCE = Likeness(min_shared=3, min_jaccard=Fraction(1, 4))
@@ -42,7 +43,7 @@ def link_cookies(events: DataFrame) -> DataFrame:
 
 def viewer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join cookies into viewers through chains of shared sign-ins, with each viewer's size."""
-    cookies = link_cookies(log_events(read_log(spark, data_dir), "uid", "acct"))
+    cookies = link_cookies(read_events(spark, data_dir, "uid", "acct"))
     sizes = summarize(
         cookies, "cluster_uid", F.count("*").alias("uid_ct"), F.sum("own_ct").alias("acct_ct")
     )
@@ -51,7 +52,7 @@ def viewer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_viewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people each campaign was served to, beside the larger number of their cookies."""
-    events = log_events(read_log(spark, data_dir), "uid", "acct", "creative").dropna(subset="uid")
+    events = read_events(spark, data_dir, "uid", "acct", "creative").dropna(subset="uid")
     served = F.when(is_event(IMPRESSION), F.col("creative")).alias("creative")
     contacts = materialize(count_rows(events, ["uid", "acct", served], "imp_ct"), "contacts")
     creatives = read_table(spark, data_dir, "creatives").dropna(subset="campaign")
@@ -77,7 +78,7 @@ def placement_traffic_rings(
     Two placements are linked if they share at least three cookies and a quarter of their joint
     audience. A ring is everything connected by such links.
     """
-    visits = log_impressions(read_log(spark, data_dir), "uid").select("placement", "uid").dropna()
+    visits = read_impressions(spark, data_dir, "uid").select("placement", "uid").dropna()
     linked = cluster_similar_sets(visits, likeness).toDF("placement", "ring_placement", "link_ct")
     linked = materialize(linked, "rings")
     sizes = summarize(linked, "ring_placement", F.count("*").alias("ring_size"))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import DAYS_PER_WEEK
-from sightline.operators.events import IMPRESSION, VIEW, is_event, log_events, log_impressions, only
+from sightline.operators.event_table import read_events, read_impressions
+from sightline.operators.events import IMPRESSION, VIEW, is_event, only
 from sightline.operators.lookup import listings, read_lookup
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize, read_like, scratch_path
 
 # A sketch has two to this power entries, which gives a standard error of about 0.8%.
@@ -22,7 +22,7 @@ PAIR_BANDS = 4
 
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different cookies were served ads and saw ads, per agent class and category."""
-    events = only(log_events(read_log(spark, data_dir), "uid"), VIEW, IMPRESSION)
+    events = only(read_events(spark, data_dir, "uid"), VIEW, IMPRESSION)
 
     def reach(code: str) -> Column:
         viewers = F.hll_sketch_agg(F.when(is_event(code), F.col("uid")), SKETCH_BITS)
@@ -35,11 +35,10 @@ def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_audiences(log: DataFrame, lookup: DataFrame) -> DataFrame:
+def daily_audiences(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per category and event day: its impressions that have a cookie, and a sketch of those."""
-    impressions = log_impressions(log, "uid", "event_day").where(F.col("event_day").isNotNull())
     return (
-        _by_category(impressions, lookup)
+        _by_category(impressions.dropna(subset="event_day"), lookup)
         .groupBy("category", "event_day")
         .agg(F.sum("row_ct").alias("imp_ct"), F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch"))
     )
@@ -71,7 +70,8 @@ def approx_rolling_reach(
 ) -> DataFrame:
     """Store a sketch per category and day, and estimate daily and weekly reach from them."""
     output_dir = output_dir or scratch_path(spark, "audiences")
-    audiences = daily_audiences(read_log(spark, data_dir), read_lookup(spark, data_dir))
+    impressions = read_impressions(spark, data_dir, "uid", "event_day")
+    audiences = daily_audiences(impressions, read_lookup(spark, data_dir))
     audiences.write.parquet(output_dir)
     return rolling_reach(read_like(audiences, output_dir))
 
@@ -82,7 +82,7 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     The result is the upper half of a category-by-category table. It is filled tile by tile from
     one theta sketch per category, so cookies are never paired and no task needs every sketch.
     """
-    impressions = log_impressions(read_log(spark, data_dir), "uid")
+    impressions = read_impressions(spark, data_dir, "uid")
     audiences = (
         _by_category(impressions, read_lookup(spark, data_dir).dropna(subset="category"))
         .groupBy("category")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import OTHER, agent_class, agent_shape, matching_classes
 from sightline.operators.agents import agent_traffic, label_by_rules
 from sightline.operators.counts import COUNTS, sums
-from sightline.operators.events import log_events
-from sightline.sources.tables import read_log, read_table
+from sightline.operators.event_table import read_events
+from sightline.sources.tables import read_table
 
 # A frequent-item sketch's counts are off by at most this share of all rows, divided by its size.
 SKETCH_ERROR = 3.5
@@ -20,7 +20,7 @@ MERGE_GROUPS = 512
 
 def agent_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that also matches a later rule, and so owes its class to the rules' order."""
-    agents = agent_traffic(read_log(spark, data_dir))
+    agents = agent_traffic(read_events(spark, data_dir))
     matches = F.posexplode(matching_classes("user_agent")).alias("match_no", "shadowed_class")
     return (
         agents.select("clean_ua", "event_ct", matches)
@@ -33,7 +33,7 @@ def agent_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unclassified_agent_shapes(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The commonest kinds of agent that no rule matches, as candidates for new rules."""
     shapes = (
-        agent_traffic(read_log(spark, data_dir))
+        agent_traffic(read_events(spark, data_dir))
         .where(F.col("clean_ua") == OTHER)
         .groupBy(agent_shape("user_agent").alias("shape"))
         .agg(
@@ -49,7 +49,7 @@ def unclassified_agent_shapes(spark: SparkSession, data_dir: str, top: int = 50)
 
 def agent_rules_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How traffic would move from the built-in classes to the labels of the rule table."""
-    agents = agent_traffic(read_log(spark, data_dir))
+    agents = agent_traffic(read_events(spark, data_dir))
     labelled = label_by_rules(agents, read_table(spark, data_dir, "agent_rules"), "new_label")
     return labelled.groupBy("clean_ua", "new_label").agg(*sums("event_ct", *COUNTS))
 
@@ -64,7 +64,7 @@ def approx_heavy_agents(spark: SparkSession, data_dir: str, min_share: float = 0
     tracked, reported = math.ceil(SKETCH_ERROR / slack), math.ceil(2 / min_share)
     # Merging in groups first spares the last task a sketch from every split of a large log.
     parts = (
-        log_events(read_log(spark, data_dir))
+        read_events(spark, data_dir)
         .withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("part")
         .agg(

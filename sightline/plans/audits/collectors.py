@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import HOUR_MS, period_no
 from sightline.operators.counts import count_rows
-from sightline.operators.events import timed_events
+from sightline.operators.event_table import read_timed_events
 from sightline.operators.skew import running_totals, summarize
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -70,7 +70,7 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     delay = F.unix_millis("received_at") - F.col("event_ms")
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        timed_events(read_log(spark, data_dir))
+        read_timed_events(spark, data_dir)
         .groupBy("collector")
         .agg(
             F.count("*").alias("event_ct"),

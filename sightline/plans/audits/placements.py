@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sightline.functions.values import tidy_id, whole_number
 from sightline.operators.counts import COUNTS, count_rows, sums, tallies, tally
-from sightline.operators.events import IMPRESSION, VIEW, log_events, only, timed_events
+from sightline.operators.event_table import read_events, read_timed_events
+from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import listings, read_lookup
 from sightline.operators.skew import latest, summarize
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 
 # A claim agrees with the log if it is off by at most one part in this many.
 CLAIM_TOLERANCE = 10
@@ -32,7 +33,7 @@ def category_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(blank_rows).alias("null_row_ct"),
         )
     )
-    events = only(log_events(read_log(spark, data_dir)), VIEW, IMPRESSION)
+    events = only(read_events(spark, data_dir), VIEW, IMPRESSION)
     traffic = count_rows(events, ["placement"], "event_ct")
     finding = (
         F.when(F.col("category_ct") > 1, "conflicting")
@@ -54,7 +55,7 @@ def unmatched_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     ``likely_placement`` is a listed id that differs only in spaces, quotes or leading zeros.
     """
     traffic = (
-        log_events(read_log(spark, data_dir))
+        read_events(spark, data_dir)
         .groupBy("placement")
         .agg(
             F.count("*").alias("event_ct"),
@@ -81,7 +82,7 @@ def publisher_claim_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
         whole_number(F.col("claimed_views")).alias("claimed_view_ct"),
         whole_number(F.col("claimed_imps")).alias("claimed_imp_ct"),
     )
-    events = timed_events(read_log(spark, data_dir)).withColumnRenamed("event_day", "claim_day")
+    events = read_timed_events(spark, data_dir).withColumnRenamed("event_day", "claim_day")
 
     def agrees(count: str) -> Column:
         return F.abs(F.col(f"claimed_{count}") - F.col(count)) * CLAIM_TOLERANCE <= F.col(count)

@@ -18,7 +18,8 @@ from sightline.operators.counts import (
     tally_by_category,
     with_categories,
 )
-from sightline.operators.events import log_events, timed_events
+from sightline.operators.event_table import read_timed_events
+from sightline.operators.events import log_events
 from sightline.operators.lookup import read_lookup
 from sightline.sources.stores import SnapshotTable, replace_partitions
 from sightline.sources.tables import read_log, read_table
@@ -122,7 +123,7 @@ def restate_late_days(
     day_end_ms = (F.unix_date("event_day").cast("bigint") + 1) * DAY_MS
     in_time = F.unix_millis("received_at") < day_end_ms + PUBLICATION_DELAY_MS
     counts = tally_by_category(
-        timed_events(read_log(spark, data_dir)),
+        read_timed_events(spark, data_dir),
         read_lookup(spark, data_dir),
         "event_day",
         also=tallies("first_", in_time),

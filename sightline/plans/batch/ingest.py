@@ -7,57 +7,59 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.times import day_of
+from sightline.functions.times import day_of, day_of_millis
 from sightline.operators.events import (
     FIELDS,
+    ORIGIN,
     REQUIRED_FIELDS,
     keep_events,
+    log_events,
     log_rejects,
-    screened_log,
 )
 from sightline.operators.lookup import read_lookup
 from sightline.operators.parsing import parse_key_values, repair_key_values
 from sightline.operators.quality import write_rejects
 from sightline.plans.batch.report import report_of
 from sightline.sources.stores import replace_partitions
-from sightline.sources.tables import read_log
+from sightline.sources.tables import EVENT_TABLE, read_log, read_table, table_path
 from sightline.sources.workspace import cached, read_like, scratch_path
 
-STORED_FIELDS = ("creative", "iid", "uid", "cost", "view_ms")
+# What the event table holds besides each event's origin, time, placement, code and class.
+MEASURES = ("creative", "iid", "uid", "cost", "view_ms")
+CONTEXT = ("user_agent", "acct", "geo", "slot", "ref")
 
 
-def load_events(log: DataFrame, event_path: str, reject_path: str) -> DataFrame:
-    """Store the log's events and its malformed lines, both by received day; return the events.
+def load_events(log: DataFrame, output_dir: str) -> DataFrame:
+    """Add the log to the tables ``ad_events`` and ``ad_rejects``, and return all stored events.
 
     ``log`` must hold whole received days. Those days are replaced, so loading them again adds no
     copies. The received day is the partition because a device's clock can be off by years.
     """
     dated = log.withColumn("received_day", day_of("received_at"))
-    origin = ["log_offset", "collector", "received_at", "received_day"]
-    columns = [*origin, "event_ms", "event_day", *STORED_FIELDS]
-    with screened_log(dated, *columns, origin=origin) as lines:
-        events = lines.accepted.select(
-            *origin,
-            F.timestamp_millis("event_ms").alias("event_time"),
-            "event_day",
-            "placement",
-            "event_code",
-            "clean_ua",
-            *STORED_FIELDS,
-        )
-        replace_partitions(events, event_path, "received_day")
-        rejects = lines.rejects.hint("rebalance", "received_day")
-        replace_partitions(rejects, reject_path, "received_day")
-    return read_like(events, event_path)
+    events = (
+        log_events(dated, "event_ms", *MEASURES, *CONTEXT)
+        .withColumn("event_time", F.timestamp_millis("event_ms"))
+        .withColumn("event_day", day_of_millis(F.col("event_ms")))
+        .drop("log_line", "line_status", "event_ms")
+    )
+    replace_partitions(events, table_path(output_dir, EVENT_TABLE), "received_day")
+    # The events are nearly as large as the log, so checking it again costs less than caching them.
+    rejects = log_rejects(parse_key_values(dated, {}), *ORIGIN, "received_day")
+    in_few_files = rejects.hint("rebalance", "received_day")
+    replace_partitions(in_few_files, table_path(output_dir, "ad_rejects"), "received_day")
+    return read_table(log.sparkSession, output_dir, EVENT_TABLE)
 
 
 def ingest_log_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the log into a typed event table that later jobs can read without parsing."""
-    output_dir = output_dir or scratch_path(spark, "ingest")
-    stored = load_events(read_log(spark, data_dir), f"{output_dir}/events", f"{output_dir}/rejects")
-    return stored.drop("received_day")
+    """Load the log into a typed event table that later jobs can read without parsing.
+
+    Jobs whose ``data_dir`` is this ``output_dir`` use the table in place of the log. The result
+    lists its rows without the context columns.
+    """
+    stored = load_events(read_log(spark, data_dir), output_dir or scratch_path(spark, "ingest"))
+    return stored.drop("received_day", *CONTEXT)
 
 
 def report_received_days(
@@ -76,8 +78,7 @@ def event_table_view_rate(
     Run daily on that day's log, this keeps a report of the whole history without parsing any line
     twice, and always under the present lookup.
     """
-    output_dir = output_dir or scratch_path(spark, "ingest")
-    stored = load_events(read_log(spark, data_dir), f"{output_dir}/events", f"{output_dir}/rejects")
+    stored = load_events(read_log(spark, data_dir), output_dir or scratch_path(spark, "ingest"))
     return report_received_days(stored, read_lookup(spark, data_dir))
 
 

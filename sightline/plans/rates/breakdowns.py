@@ -16,17 +16,18 @@ from sightline.operators.counts import (
     with_view_rate,
 )
 from sightline.operators.edits import screen_edits, with_state_as_of
-from sightline.operators.events import IMPRESSION, VIEW, log_events, timed_events
+from sightline.operators.event_table import read_events, read_timed_events
+from sightline.operators.events import IMPRESSION, VIEW
 from sightline.operators.graph import transitive_closure
 from sightline.operators.lookup import listings, read_lookup
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 
 def coded_event_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report including old tags, whose numeric event codes are translated by a table."""
-    events = log_events(read_log(spark, data_dir))
+    events = read_events(spark, data_dir)
     pairs = (
         count_rows(events, ["placement", "clean_ua", "event_code"], "event_ct")
         .join(listings(read_lookup(spark, data_dir)), "placement")
@@ -48,7 +49,7 @@ def coded_event_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_rate_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report including unlisted placements and groups without views or impressions."""
-    counts = tally(log_events(read_log(spark, data_dir)), "placement", "clean_ua")
+    counts = tally(read_events(spark, data_dir), "placement", "clean_ua")
     paired = counts.join(listings(read_lookup(spark, data_dir)), "placement", "left")
     is_listed = F.col("row_ct").isNotNull().alias("is_listed")
     return with_view_rate(paired.groupBy("clean_ua", is_listed, "category").agg(*_per_lookup_row()))
@@ -67,7 +68,7 @@ def view_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.grouping("category").alias("all_categories"))
     )
     cells = (
-        tally(log_events(read_log(spark, data_dir)), "placement", "clean_ua")
+        tally(read_events(spark, data_dir), "placement", "clean_ua")
         .join(memberships, "placement")
         .groupBy("clean_ua", "category", "all_categories")
         .agg(*sums(*COUNTS))
@@ -85,7 +86,7 @@ def view_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_rate_as_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with each event under the category that its placement had at that moment."""
     edits = screen_edits(read_table(spark, data_dir, "category_changes")).accepted
-    moments = tally(timed_events(read_log(spark, data_dir)), "placement", "clean_ua", "event_ms")
+    moments = tally(read_timed_events(spark, data_dir), "placement", "clean_ua", "event_ms")
     counts = (
         with_state_as_of(moments, edits, F.timestamp_millis("event_ms"))
         .groupBy("placement", "clean_ua", "edited")
@@ -107,7 +108,7 @@ def agent_adjusted_category_rates(spark: SparkSession, data_dir: str) -> DataFra
 
     A ``view_index`` above 1 means that the category does better than its browsers explain.
     """
-    events = log_events(read_log(spark, data_dir))
+    events = read_events(spark, data_dir)
     cells = tally_by_category(events, read_lookup(spark, data_dir), "clean_ua")
     cells = materialize(cells, "cells")
     class_rate = F.try_divide(F.sum("view_ct"), F.sum("imp_ct")).alias("class_rate")
@@ -137,7 +138,7 @@ def category_tree_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     memberships = listed.join(cover, "category").select("placement", "ancestor").distinct()
     totals = (
-        tally(log_events(read_log(spark, data_dir)), "placement")
+        tally(read_events(spark, data_dir), "placement")
         .join(memberships, "placement")
         .groupBy("ancestor")
         .agg(*sums(*COUNTS))

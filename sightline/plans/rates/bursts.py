@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sightline.functions.rates import percent_text
 from sightline.functions.times import MINUTE_MS, period_no
 from sightline.operators.counts import COUNTS, tallies, tally_by_category
-from sightline.operators.events import IMPRESSION, VIEW, log_events, only
+from sightline.operators.event_table import read_events
+from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 
@@ -38,7 +38,7 @@ def bursty_viewers(events: DataFrame, size: int = 10, span_ms: int = MINUTE_MS)
 
 def view_rate_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's view rate before and after leaving out all events of bursty cookies."""
-    events = only(log_events(read_log(spark, data_dir), "uid", "event_ms"), VIEW, IMPRESSION)
+    events = only(read_events(spark, data_dir, "uid", "event_ms"), VIEW, IMPRESSION)
     events = materialize(events.select("placement", "event_code", "uid", "event_ms"), "events")
     marked = events.join(materialize(bursty_viewers(events), "bursty"), "uid", "left")
     net = tallies("net_", F.col("first_burst_ms").isNull())

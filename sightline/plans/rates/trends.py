@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import DAYS_PER_WEEK, week_of
 from sightline.operators.counts import COUNTS, tally, tally_by_category
-from sightline.operators.events import timed_events
+from sightline.operators.event_table import read_timed_events
 from sightline.operators.lookup import read_lookup
-from sightline.sources.tables import read_log
 
 # A day with fewer expected views than this is too small to raise an alert.
 MIN_EXPECTED_VIEWS = 10
@@ -21,7 +20,7 @@ MIN_EXPECTED_VIEWS = 10
 
 def daily_view_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily rate, beside its seven-day rate and its rate a week earlier."""
-    events = timed_events(read_log(spark, data_dir))
+    events = read_timed_events(spark, data_dir)
     days = tally_by_category(events, read_lookup(spark, data_dir), "event_day")
 
     def rate_over(first: int, last: int) -> Column:
@@ -40,7 +39,7 @@ def daily_view_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_rate_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a class got under half the views that its past week predicts."""
-    days = tally(timed_events(read_log(spark, data_dir)), "clean_ua", "event_day")
+    days = tally(read_timed_events(spark, data_dir), "clean_ua", "event_day")
     past_week = _days("clean_ua", -DAYS_PER_WEEK, -1)
     base = {f"base_{name}": F.coalesce(F.sum(name).over(past_week), F.lit(0)) for name in COUNTS}
 
@@ -67,7 +66,7 @@ def weekly_rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rate_effect`` its change in rate times its mean share. A class absent from one of the two
     weeks has a share of 0 there and keeps its rate from the other.
     """
-    events = timed_events(read_log(spark, data_dir))
+    events = read_timed_events(spark, data_dir)
     weeks = tally(events, "clean_ua", week_of("event_day").alias("week")).where(F.col("imp_ct") > 0)
     figures = F.struct(
         (F.col("imp_ct") / F.sum("imp_ct").over(Window.partitionBy("week"))).alias("share"),

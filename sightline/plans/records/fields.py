@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import agent_class
 from sightline.functions.rates import percent_text
 from sightline.functions.values import MISSING_MARKERS, decimal_number
-from sightline.operators.events import VIEW, events_of, log_events
+from sightline.operators.event_table import read_events
+from sightline.operators.events import VIEW
 from sightline.operators.parsing import OK, parse_key_values
 from sightline.operators.quality import drop_incomplete
 from sightline.sources.tables import read_log, read_table
@@ -38,13 +39,13 @@ def classify_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_event(spark: SparkSession, data_dir: str, code: str = VIEW) -> DataFrame:
     """The events of one kind. The code must match exactly: ``View`` and ``106`` are no views."""
-    events = events_of(read_log(spark, data_dir), code)
+    events = read_events(spark, data_dir, code=code)
     return events.select("log_offset", "placement", "user_agent", "event_code")
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event cut down to the fields that the report uses, with its class appended."""
-    events = log_events(read_log(spark, data_dir))
+    events = read_events(spark, data_dir)
     return events.select("log_offset", "placement", "user_agent", "event_code", "clean_ua")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import day_of
+from sightline.operators.event_table import read_events
 from sightline.operators.events import IMPRESSION, VIEW, log_events, log_rejects, only
 from sightline.operators.lookup import LOOKUP_COLUMNS, read_lookup_file, screen_lookup
 from sightline.operators.parsing import parse_key_values
@@ -80,7 +81,7 @@ def quarantine_rejects(
 def split_by_event(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write views and impressions to a folder each, in one pass over the log."""
     output_dir = output_dir or scratch_path(spark, "branches")
-    branches = only(log_events(read_log(spark, data_dir)), VIEW, IMPRESSION).select(
+    branches = only(read_events(spark, data_dir), VIEW, IMPRESSION).select(
         "log_offset",
         F.col("event_code").alias("branch"),
         F.col("placement").alias("p"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.counts import count_rows, tally, with_both_counts, with_categories
-from sightline.operators.events import VIEW, log_events, only
+from sightline.operators.event_table import read_events
+from sightline.operators.events import VIEW, only
 from sightline.operators.lookup import read_lookup
 from sightline.plans.batch.report import REPORT_NAMES
-from sightline.sources.tables import read_log
 
 
 def join_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def join_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A lookup too large to broadcast is shuffled, and adaptive execution splits hot placements.
     """
-    pairs = log_events(read_log(spark, data_dir)).join(read_lookup(spark, data_dir), "placement")
+    pairs = read_events(spark, data_dir).join(read_lookup(spark, data_dir), "placement")
     return pairs.select("log_offset", "line_no", "placement", "event_code", "clean_ua", "category")
 
 
@@ -32,7 +32,7 @@ def discard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of every kind per placement, agent class and event code."""
-    events = log_events(read_log(spark, data_dir))
+    events = read_events(spark, data_dir)
     return count_rows(events, ["placement", "clean_ua", "event_code"], "event_ct")
 
 
@@ -42,6 +42,6 @@ def join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting both kinds at once gives what an inner join of two counts would, null categories
     included, with one pass over the log and no join of two large sides.
     """
-    counts = tally(log_events(read_log(spark, data_dir)), "placement", "clean_ua")
+    counts = tally(read_events(spark, data_dir), "placement", "clean_ua")
     paired = with_categories(with_both_counts(counts), read_lookup(spark, data_dir))
     return paired.select("placement", "clean_ua", "category", "view_ct", "imp_ct")

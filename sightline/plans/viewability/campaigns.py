@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from sightline.functions.rates import Z_95, two_proportion_z
 from sightline.operators.counts import sums
-from sightline.operators.events import VIEW, events_of
+from sightline.operators.event_table import read_events
+from sightline.operators.events import VIEW
 from sightline.operators.showings import (
     count_showings,
-    log_showings,
-    showing_events,
+    read_showing_events,
+    read_showings,
     showing_journeys,
     showing_tallies,
 )
 from sightline.operators.skew import summarize
-from sightline.sources.tables import read_log, read_table
+from sightline.sources.tables import read_table
 from sightline.sources.workspace import materialize
 
 # Seeing a campaign this often is the usual threshold for it to take effect.
@@ -31,7 +32,7 @@ def ad_format_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     ``blind_click_ct`` counts showings that were clicked, but never after being viewed.
     """
     keys = ("creative", "slot")
-    journeys = showing_journeys(showing_events(read_log(spark, data_dir), *keys), *keys)
+    journeys = showing_journeys(read_showing_events(spark, data_dir, *keys), *keys)
     steps = {
         "showing_ct": F.count("*"),
         "viewed_ct": F.count("view_wait_ms"),
@@ -53,7 +54,7 @@ def screen_time_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     The industry counts an ad as viewable after one second on screen, and a video after two.
     Views that report no duration are in ``view_ct`` only.
     """
-    views = events_of(read_log(spark, data_dir), VIEW, "creative", "slot", "view_ms")
+    views = read_events(spark, data_dir, "creative", "slot", "view_ms", code=VIEW)
     per_creative = views.groupBy("creative", "slot").agg(
         F.count("*").alias("view_ct"),
         F.count("view_ms").alias("measured_ct"),
@@ -81,7 +82,7 @@ def campaign_viewable_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cost = F.coalesce("cost", F.lit(0))
     per_creative = (
-        log_showings(read_log(spark, data_dir), "creative", "cost")
+        read_showings(spark, data_dir, "creative", "cost")
         .groupBy("creative")
         .agg(
             *showing_tallies(),
@@ -140,7 +141,7 @@ def view_rate_by_frequency(spark: SparkSession, data_dir: str, last_no: int = 10
 
 def creative_rate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test at the 5% level whether a creative is seen more or less than its campaign's others."""
-    counts = count_showings(read_log(spark, data_dir), "creative")
+    counts = count_showings(spark, data_dir, "creative")
     creatives = _campaign_creatives(spark, data_dir).select("creative", "campaign")
     creatives = materialize(creatives.join(counts, "creative"), "creatives")
     names = ("showing_ct", "viewed_ct")
@@ -169,7 +170,7 @@ def _campaign_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def _viewer_showings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The showings that have both a cookie and a campaign."""
     return (
-        log_showings(read_log(spark, data_dir), "creative", "uid")
+        read_showings(spark, data_dir, "creative", "uid")
         .where(F.col("uid").isNotNull())
         .join(_campaign_creatives(spark, data_dir), "creative")
         .select("campaign", "ad_format", "uid", "event_ms", "log_offset", "is_viewed")

@@ -12,11 +12,10 @@ from sightline.operators.lookup import listings, read_lookup
 from sightline.operators.showings import (
     VIEW_WINDOW_MS,
     count_showings,
-    showing_events,
+    read_showing_events,
     showing_journeys,
 )
 from sightline.operators.skew import salted_join
-from sightline.sources.tables import read_log
 from sightline.sources.workspace import materialize
 
 WAIT_PERCENTILES = (50, 90, 99)
@@ -28,7 +27,7 @@ def matched_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the plain report it cannot exceed 100%, and repeated lines do not move it.
     """
     return (
-        count_showings(read_log(spark, data_dir), "placement", "clean_ua")
+        count_showings(spark, data_dir, "placement", "clean_ua")
         .join(listings(read_lookup(spark, data_dir)), "placement")
         .groupBy("clean_ua", "category")
         .agg(*sums("showing_ct", "viewed_ct"))
@@ -38,7 +37,7 @@ def matched_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every view whether it counts for a showing, and if not, why."""
-    events = only(showing_events(read_log(spark, data_dir)), VIEW, IMPRESSION)
+    events = only(read_showing_events(spark, data_dir), VIEW, IMPRESSION)
     events = materialize(events.select("event_code", "iid", "event_ms", "log_offset"), "events")
     earliest = F.min(F.struct("event_ms", "log_offset"))
     shown = only(events, IMPRESSION).dropna().groupBy("iid").agg(earliest.alias("showing"))
@@ -77,7 +76,7 @@ def time_to_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     a group's histogram has a fixed upper size whatever its traffic.
     """
     keys = ["clean_ua", "slot"]
-    journeys = showing_journeys(showing_events(read_log(spark, data_dir), *keys), *keys)
+    journeys = showing_journeys(read_showing_events(spark, data_dir, *keys), *keys)
     wait, count = F.col("view_wait_ms"), F.col("wait_ct")
     group = Window.partitionBy(*keys)
     histogram = count_rows(journeys.where(wait.isNotNull()), [*keys, wait], "wait_ct").withColumns(
@@ -108,7 +107,7 @@ def top_placements_per_category(spark: SparkSession, data_dir: str, top: int = 1
         F.desc("score"), F.desc("showing_ct"), "placement"
     )
     return (
-        count_showings(read_log(spark, data_dir), "placement")
+        count_showings(spark, data_dir, "placement")
         .withColumn("score", wilson_lower_bound(F.col("viewed_ct"), F.col("showing_ct")))
         .join(listings(read_lookup(spark, data_dir)).dropna(), "placement")
         .withColumn("rank_no", F.row_number().over(ranking))

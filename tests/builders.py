@@ -75,7 +75,7 @@ AGENTS = [
 BROKEN_LINES = ["", ",,,", "garbage", "=v", "=", " ", "p=1,eventCode=view", ",p=1", "\ufeffp=1"]
 
 
-def awkward_tables(seed: int) -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Small tables that are dense in nulls, ties, repeats, hot keys and boundary values."""
     rng = random.Random(seed)
     pick = rng.choice

@@ -50,7 +50,7 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -100,7 +100,7 @@ def test_view_probabilities_beat_the_overall_share(spark, medium_dir):
 
 
 def test_view_probabilities_ignore_later_views(spark, awkward_dir, tables):
-    rows = awkward_tables(seed=7)
+    rows = awkward_tables()
     log = [row for row in rows.pop("ad_log") if row[2] < at(21 * DAY) or "=view" not in row[3]]
     whole = rows_of(view_probability_model(spark, awkward_dir))
     blind = rows_of(view_probability_model(spark, tables(ad_log=log, **rows)))
@@ -152,7 +152,7 @@ def test_a_cookie_never_learns_from_its_own_verdict(spark, awkward_dir, tables):
     assert all(0 <= row[3] <= 1 for row in before)
 
     uid, event_ct, verdict, score = next(row for row in before if row[2] is not None)
-    rows = awkward_tables(seed=7)
+    rows = awkward_tables()
     rows["viewer_audits"].append((999, at(DAY), uid, not verdict))
     after = {row[0]: row[1:] for row in rows_of(invalid_viewer_model(spark, tables(**rows)))}
     assert after[uid] == (event_ct, not verdict, pytest.approx(score))

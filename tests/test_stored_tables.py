@@ -3,8 +3,10 @@
 import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from sightline.catalog import all_jobs
 from sightline.operators.edits import screen_edits
 from sightline.operators.lookup import read_lookup
 from sightline.plans.batch.categories import REJECT_SCHEMA, StoredLookup, category_lookup_upsert
@@ -15,11 +17,16 @@ from sightline.plans.batch.daily import (
     publish_days,
     restate_days,
 )
-from sightline.plans.batch.ingest import ingest_log_events, replay_rejected_lines
+from sightline.plans.batch.ingest import (
+    ingest_log_events,
+    load_events,
+    replay_rejected_lines,
+    report_received_days,
+)
 from sightline.plans.records.files import split_by_event
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import read_table
-from tests.builders import DAY, line, log_rows
+from tests.builders import DAY, awkward_tables, line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
 
 
@@ -30,8 +37,41 @@ def test_loading_a_day_again_replaces_it_and_keeps_the_others(spark, tables, tmp
     for _ in range(2):
         stored = ingest_log_events(spark, second_day, str(tmp_path))
         assert rows_of(stored.select("placement")) == [("a",), ("c",)]
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
-    assert (tmp_path / "events" / "received_day=2024-04-02").is_dir()
+    assert spark.read.parquet(str(tmp_path / "ad_rejects.parquet")).count() == 1
+    assert (tmp_path / "ad_events.parquet" / "received_day=2024-04-02").is_dir()
+
+
+@pytest.fixture(scope="module")
+def ingested_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward tables with their events ingested and the raw log gone."""
+    rows = awkward_tables() | {"ad_log": []}
+    folder = write_tables(tmp_path_factory.mktemp("ingested"), **rows)
+    ingest_log_events(spark, awkward_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "filter_event",
+        "daily_view_rate_trend",
+        "screen_time_by_format",
+        "campaign_viewable_cost",
+        "campaign_viewer_reach",
+    ],
+)
+def test_jobs_give_the_same_from_the_event_table(spark, awkward_dir, ingested_dir, name):
+    job = all_jobs()[name]
+    assert_as_defined(job, job(spark, ingested_dir), awkward_dir)
+
+
+def test_a_report_on_some_days_leaves_out_the_others(spark, tables, tmp_path):
+    log = [(day * DAY, line(code)) for day in range(4) for code in ("view", "impression")]
+    data_dir = tables(ad_log=log_rows(*log), category_lines=numbered("1,news"))
+    events = load_events(read_table(spark, data_dir, "ad_log"), str(tmp_path))
+    days = date(2024, 4, 2), date(2024, 4, 3)
+    report = report_received_days(events, read_lookup(spark, data_dir), *days)
+    assert rows_of(report) == [("Windows/Chrome", "news", 2, 2, "100.00%")]
 
 
 def test_unrecovered_lines_stay_in_quarantine_unchanged(spark, tables, tmp_path):

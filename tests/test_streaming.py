@@ -40,7 +40,7 @@ def process(job, folder, *entries):
 
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
 def test_a_batch_repeated_after_a_crash_counts_once(spark, awkward_dir, tmp_path, kind):
-    log = sorted(awkward_tables(seed=7)["ad_log"], key=lambda row: (row[2], row[0]))
+    log = sorted(awkward_tables()["ad_log"], key=lambda row: (row[2], row[0]))
     for no, rows in enumerate([log[:90], log[90:700], log[700:]]):
         job = open_job(spark, kind, awkward_dir, tmp_path)
         deliver(job, tmp_path, rows)
