@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.session import built_once
+
 OTHER = "Other"
 
 
@@ -37,7 +38,7 @@ BUILT_IN_RULES = tuple(
 CLASSES = (*(rule.label for rule in BUILT_IN_RULES), OTHER)
 
 
-@lru_cache(maxsize=16)
+@built_once
 def agent_class(
     column: str, rules: tuple[AgentRule, ...] = BUILT_IN_RULES, default: str = OTHER
 ) -> Column:

@@ -36,10 +36,11 @@ def category_impression_forecast(
     daily = materialize(daily, "days")
     is_history = day <= last_history_day
 
-    (first_day,) = read_table(spark, data_dir, "ad_log").agg(day_of(F.min("received_at"))).first()
-    day_ct = max((last_history_day - (first_day or last_history_day)).days + 1, 1)
-    totals = {last_history_day - timedelta(days=back): 0 for back in reversed(range(day_ct))}
-    totals.update(daily.where(is_history).groupBy(day).sum("imp_ct").collect())
+    recorded = dict(daily.where(is_history).groupBy(day).sum("imp_ct").collect())
+    (log_start,) = read_table(spark, data_dir, "ad_log").agg(day_of(F.min("received_at"))).first()
+    first_day = min(filter(None, [log_start, last_history_day, *recorded]))
+    day_ct = (last_history_day - first_day).days + 1
+    totals = {first_day + timedelta(days=no): 0 for no in range(day_ct)} | recorded
 
     def count(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("imp_ct")).otherwise(0))

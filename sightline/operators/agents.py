@@ -10,7 +10,7 @@ from sightline.operators.counts import tallies
 from sightline.sources.workspace import materialize
 
 # Up to this many rules are turned into one expression; more are joined.
-MAX_INLINE_RULES = 200
+MAX_INLINE_RULES = 100
 ANCHOR_LENGTH = 4
 
 

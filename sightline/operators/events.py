@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from sightline.functions.times import day_of_millis
 from sightline.functions.values import epoch_millis, optional_text, whole_number
 from sightline.operators.parsing import MALFORMED, Field, parse_key_values
 from sightline.operators.quality import Screened, quarantine
+from sightline.session import built_once
 from sightline.sources.workspace import cached
 
 # Values of the log's eventCode key.
@@ -52,7 +53,7 @@ def parse_log(log: DataFrame, *fields: str) -> DataFrame:
     return parse_key_values(log, {name: FIELDS[name] for name in (*REQUIRED_FIELDS, *fields)})
 
 
-@cache
+@built_once
 def is_complete() -> Column:
     """Whether a parsed line has all the required fields, and so is an event."""
     return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_FIELDS))
@@ -73,7 +74,7 @@ def lines_naming(log: DataFrame, code: str) -> DataFrame:
     return log.where(F.col("log_line").contains(f"{FIELDS['event_code'].key}={code}"))
 
 
-@cache
+@built_once
 def is_event(*codes: str) -> Column:
     """Whether ``event_code`` is exactly one of ``codes``."""
     return F.col("event_code").isin(*codes)

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.values import as_written
 from sightline.operators.quality import Screened, quarantine
+from sightline.session import built_once
 
 OK = "ok"
 EMPTY = "empty"
@@ -52,11 +52,11 @@ def parse_key_values(
     return lines.select("*", captures).select("*", *texts).select(*lines.columns, record)
 
 
-@lru_cache(maxsize=64)
+@built_once
 def _parser(
     fields: tuple[tuple[str, Field], ...], column: str, separator: str, assignment: str
 ) -> tuple[Column, list[Column], Column]:
-    """The three steps from a line to its fields. They are slow to build, so they are kept."""
+    """The three steps from a line to its fields."""
     if len(separator) != 1 or len(assignment) != 1 or separator == assignment:
         raise ValueError("separator and assignment must be two different single characters")
     keys = list(dict.fromkeys(field.key for _, field in fields))
@@ -76,7 +76,7 @@ def _parser(
     return captures, texts, F.inline(F.array(F.struct("line_status", *values)))
 
 
-@cache
+@built_once
 def _status(column: str, separator: str) -> Column:
     line = F.col(column)
     is_malformed = (F.get("_captures", 0) != "") | (line == "")
@@ -84,7 +84,7 @@ def _status(column: str, separator: str) -> Column:
     return status.alias("line_status")
 
 
-@cache
+@built_once
 def _text(no: int, assignment: str) -> Column:
     text = F.get("_captures", no)
     is_absent = (F.get("_captures", 0) != "") | (text == "")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PARTITIONS_PER_CORE = 16
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Results never depend on these. A value given to spark-submit takes precedence.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +34,9 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     preferred = dict(PREFERRED_SETTINGS)
+    if not is_local(spark):
+        # A day of a large log's stream state does not fit on the heap.
+        preferred["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         # Adaptive execution merges partitions that are too small, so start with plenty.
         plenty = max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -38,6 +47,28 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that a function builds for as long as their Spark context lives.
+
+    Every column operation is a call into the JVM, which adds up for large, much-used expressions.
+    """
+
+    @lru_cache(maxsize=256)
+    def in_context(context: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reuse(*args, **kwargs) -> Built:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reuse
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a ``with`` block and restore the caller's afterwards."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.functions.times import period_no
-from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, lines_naming, only
+from sightline.operators.events import (
+    IMPRESSION,
+    VIEW,
+    is_event,
+    line_digest,
+    lines_naming,
+    log_events,
+    only,
+)
 from sightline.operators.showings import VIEW_WINDOW_MS
+from sightline.operators.skew import HOT_SHARE
 from sightline.sources.folders import Folder
+from sightline.sources.tables import read_table
 from sightline.streaming.job import StreamJob
 from sightline.streaming.timeliness import timely_events
 
@@ -87,8 +98,8 @@ class ViewMatches(WaitingJob):
     An impression that no view can reach any more is appended alone. The join key includes a time
     slot, so an ``iid`` that is used over and over is spread out and only compared locally.
 
-    Against floods of one impression within a slot, ``lanes`` deals each key's impressions over
-    that many tasks. Every view is then kept once per lane, so it must not change between runs.
+    ``hot_iids`` are ids known to flood the log, as ``find_hot_iids`` gives them. Their impressions
+    are dealt over lanes and their views kept in each, so the list must not change between runs.
     """
 
     TABLE = "matches"
@@ -96,18 +107,22 @@ class ViewMatches(WaitingJob):
         "impression_offset bigint, view_offset bigint, iid string, placement string, wait_ms bigint"
     )
     SLOT_MS = 4 * VIEW_WINDOW_MS
+    LANES = 32
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, lanes: int = 1):
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, hot_iids: Sequence[str] = ()
+    ):
         super().__init__(spark, output_dir)
-        self.lanes = lanes
+        self.hot_iids = list(hot_iids)
 
     def rows(self, log: DataFrame) -> DataFrame:
         own_slot = period_no(F.col("event_ms"), self.SLOT_MS)
         earliest_slot = period_no(F.col("event_ms") - VIEW_WINDOW_MS, self.SLOT_MS)
+        lane_ct = F.when(F.col("iid").isin(self.hot_iids), self.LANES).otherwise(1)
         impressions = self._events(log, IMPRESSION).select(
             "iid",
             own_slot.alias("slot"),
-            F.pmod(F.xxhash64("log_offset"), F.lit(self.lanes)).cast("int").alias("lane"),
+            F.pmod(F.xxhash64("log_offset"), lane_ct).cast("int").alias("lane"),
             F.col("event_time").alias("shown_at"),
             F.col("log_offset").alias("impression_offset"),
             "placement",
@@ -115,7 +130,7 @@ class ViewMatches(WaitingJob):
         views = self._events(log, VIEW).select(
             F.col("iid").alias("view_iid"),
             F.explode(F.sequence(earliest_slot, own_slot)).alias("view_slot"),
-            F.explode(F.lit(list(range(self.lanes)))).alias("view_lane"),
+            F.explode(F.sequence(F.lit(0), lane_ct - 1)).alias("view_lane"),
             F.col("event_time").alias("viewed_at"),
             F.col("log_offset").alias("view_offset"),
         )
@@ -172,6 +187,18 @@ class ViewerSessions(WaitingJob):
         return self.state().drop("session_window").toDF(*self.result().columns)
 
 
+def find_hot_iids(log: DataFrame, sampled_share: float = 0.01, min_sampled: int = 20) -> list[str]:
+    """The ids that have a large share of the impressions in a stored stretch of the log.
+
+    A sample is enough, because the answer only decides how work is spread, never what is matched.
+    """
+    impressions = only(log_events(log.sample(sampled_share, seed=0), "iid"), IMPRESSION)
+    counts = impressions.dropna(subset="iid").rollup("iid").count()
+    leaders = dict(counts.orderBy(F.desc("count"), "iid").take(1 + round(1 / HOT_SHARE)))
+    threshold = max(HOT_SHARE * leaders.pop(None, 0), min_sampled)
+    return [iid for iid, count in leaders.items() if count >= threshold]
+
+
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -180,10 +207,11 @@ def stream_dedupe_events(
 
 
 def stream_impression_view_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lanes: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Live impressions joined to their views, and the impressions that were never seen."""
-    return ViewMatches(spark, output_dir, lanes).replay(data_dir)
+    hot_iids = find_hot_iids(read_table(spark, data_dir, "ad_log"))
+    return ViewMatches(spark, output_dir, hot_iids).replay(data_dir)
 
 
 def stream_viewer_sessions(

@@ -79,9 +79,11 @@ def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spa
     assert rows_of(job.state(joinSide="left").select("iid")) == [("recent",)]
 
 
-def test_lanes_do_not_change_the_matches(spark, awkward_dir):
-    job = events.stream_impression_view_match
-    assert_as_defined(job, job(spark, awkward_dir, lanes=3), awkward_dir)
+def test_salting_hot_ids_does_not_change_the_matches(spark, awkward_dir):
+    hot_iids = events.find_hot_iids(read_table(spark, awkward_dir, "ad_log"), sampled_share=0.9)
+    assert hot_iids == ["hot"]
+    matches = events.ViewMatches(spark, hot_iids=hot_iids).replay(awkward_dir)
+    assert_as_defined(events.stream_impression_view_match, matches, awkward_dir)
 
 
 def test_a_log_is_not_replayed_into_a_used_folder(spark, tables, tmp_path):
