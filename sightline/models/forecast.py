@@ -28,7 +28,7 @@ def category_impression_forecast(
 
     A forecast is the category's mean day, times a weekday factor, times the recent growth of all
     traffic. Small categories borrow the weekday pattern of all traffic and large ones follow their
-    own. ``actual_ct`` is what the log holds for that day, to judge the forecast by.
+    own. ``actual_ct`` is what the log holds for that day, to compare the forecast with.
     """
     day = F.col("day")
     impressions = read_impressions(spark, data_dir).withColumn("day", day_of("received_at"))

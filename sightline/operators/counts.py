@@ -1,9 +1,4 @@
-"""Counting views and impressions.
-
-Events are counted per placement before they meet the lookup. The count is combined inside each
-task, so a placement with a third of the traffic adds a handful of rows to the join, not a third
-of the log.
-"""
+"""Counting views and impressions, by themselves and through the placement lookup."""
 
 from __future__ import annotations
 
@@ -15,8 +10,12 @@ from pyspark.sql import functions as F
 from sightline.functions.rates import percent_text
 from sightline.operators.events import IMPRESSION, VIEW, is_event, only
 from sightline.operators.lookup import listings
+from sightline.sources.folders import is_stored_within
 
-COUNTS = ("view_ct", "imp_ct")
+COUNTED = {"view_ct": VIEW, "imp_ct": IMPRESSION}
+COUNTS = tuple(COUNTED)
+# A lookup is sent to every task only if its files are no larger than this.
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
@@ -24,11 +23,17 @@ def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> Data
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def tallies(prefix: str = "", where: Column | None = None) -> list[Column]:
-    """Aggregates ``<prefix>view_ct`` and ``<prefix>imp_ct``, optionally of some events only."""
+def tallies() -> list[Column]:
+    """Aggregates ``view_ct`` and ``imp_ct`` over events."""
+    return [F.count_if(is_event(code)).alias(name) for name, code in COUNTED.items()]
+
+
+def amounts(prefix: str = "", worth: Column | None = None) -> list[Column]:
+    """What one event adds to ``<prefix>view_ct`` and ``<prefix>imp_ct``: 1, or else ``worth``."""
+    worth = (F.lit(1) if worth is None else worth).cast("bigint")
     return [
-        F.count_if(is_event(code) if where is None else is_event(code) & where).alias(prefix + name)
-        for code, name in zip((VIEW, IMPRESSION), COUNTS)
+        F.when(is_event(code), worth).otherwise(0).alias(prefix + name)
+        for name, code in COUNTED.items()
     ]
 
 
@@ -42,25 +47,49 @@ def tally(events: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -
     return only(events, VIEW, IMPRESSION).groupBy(*keys).agg(*tallies(), *also)
 
 
-def with_categories(
-    counts: DataFrame, lookup: DataFrame, columns: Sequence[str] = COUNTS
+def unit_counts(events: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """Each view and impression as counts of one: ``placement``, ``keys``, counts and ``also``."""
+    return only(events, VIEW, IMPRESSION).select("placement", *keys, *amounts(), *also)
+
+
+def join_to_add_up(
+    rows: DataFrame, table: DataFrame, columns: Sequence[str] = COUNTS, how: str = "inner"
 ) -> DataFrame:
-    """Counts per placement under each of its categories, once for every row that lists it there.
+    """Join rows by placement to a summary of the lookup, in order to add up their ``columns``.
 
-    Unlisted placements drop out.
+    A lookup of a checked small size is broadcast, and the rows are not shuffled at all. For any
+    other, the rows are first added up per placement, starting inside each task, so a placement
+    with a third of the traffic brings a handful of rows to the join.
     """
-    weighted = {name: F.col(name) * F.col("row_ct") for name in columns}
+    if is_stored_within(table, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), "placement", how)
+    keys = [name for name in rows.columns if name not in columns]
+    return rows.groupBy(*keys).agg(*sums(*columns)).join(table, "placement", how)
+
+
+def sums_per_listing(*columns: str) -> list[Column]:
+    """Like ``sums``, but counting each row ``row_ct`` times, or once if it has no lookup row."""
+    times = F.coalesce("row_ct", F.lit(1))
+    return [F.sum(F.col(name) * times).alias(name) for name in columns]
+
+
+def with_categories(counts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Counts per placement under each of its categories, once for every row that lists it there."""
+    weighted = {name: F.col(name) * F.col("row_ct") for name in COUNTS}
     return counts.join(listings(lookup), "placement").withColumns(weighted).drop("row_ct")
 
 
 def tally_by_category(
     events: DataFrame, lookup: DataFrame, *keys: str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Views and impressions per ``keys`` and category. ``also`` adds further counts."""
-    per_placement = tally(events, "placement", *keys, also=also)
-    columns = per_placement.columns[1 + len(keys) :]
-    paired = with_categories(per_placement, lookup, columns)
-    return paired.groupBy(*keys, "category").agg(*sums(*columns))
+    """Views and impressions per ``keys`` and category. ``also`` adds further ``amounts``.
+
+    An event counts once for each lookup row of its placement, so unlisted placements drop out.
+    """
+    rows = unit_counts(events, *keys, also=also)
+    columns = rows.columns[1 + len(keys) :]
+    paired = join_to_add_up(rows, listings(lookup), columns)
+    return paired.groupBy(*keys, "category").agg(*sums_per_listing(*columns))
 
 
 def with_both_counts(counts: DataFrame) -> DataFrame:

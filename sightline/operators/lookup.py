@@ -1,8 +1,8 @@
 """The placement lookup: ``placement,category`` lines kept by hand.
 
 Placements match as text, so ``01`` is not ``1``. A placement can be listed several times, and a
-missing category is a category of its own. The lookup grows with the business, so no job forces
-it to be broadcast: Spark does that when its measured size allows, and shuffles it otherwise.
+missing category is a category of its own. The lookup grows with the business, so it is broadcast
+only when its measured size allows, and shuffled otherwise.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline.functions.agents import agent_class
 from sightline.functions.times import day_of
 from sightline.functions.values import MISSING_MARKERS
-from sightline.operators.counts import count_rows, sums
+from sightline.operators.counts import join_to_add_up, sums
 from sightline.operators.events import (
     IMPRESSION,
     VIEW,
@@ -37,16 +37,16 @@ def log_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_event(IMPRESSION), "imp")
         .otherwise("other_code")
     )
-    keys = [
+    lines = parse_log(read_log(spark, data_dir)).select(
         "collector",
         day_of("received_at").alias("received_day"),
         outcome.alias("outcome"),
         F.when(is_complete(), F.col("placement")).alias("placement"),
-    ]
-    lines = count_rows(parse_log(read_log(spark, data_dir)), keys, "line_ct")
+        F.lit(1).alias("line_ct"),
+    )
     listed = summarize(read_lookup(spark, data_dir), "placement", F.count("*").alias("row_ct"))
     unmatched = F.col("placement").isNotNull() & F.col("row_ct").isNull()
-    resolved = lines.join(listed, "placement", "left").withColumn(
+    resolved = join_to_add_up(lines, listed, ["line_ct"], "left").withColumn(
         "outcome", F.when(unmatched, "unmatched").otherwise(F.col("outcome"))
     )
 

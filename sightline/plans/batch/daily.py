@@ -12,8 +12,8 @@ from sightline.functions.rates import percent_text
 from sightline.functions.times import DAY_MS, HOUR_MS, day_of, start_of
 from sightline.operators.counts import (
     COUNTS,
+    amounts,
     sums,
-    tallies,
     tally,
     tally_by_category,
     with_categories,
@@ -126,7 +126,7 @@ def restate_late_days(
         read_timed_events(spark, data_dir),
         read_lookup(spark, data_dir),
         "event_day",
-        also=tallies("first_", in_time),
+        also=amounts("first_", in_time),
     )
     counts = materialize(counts, "day-counts")
     keys = ("event_day", "category")

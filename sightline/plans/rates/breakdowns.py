@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import class_browser, class_system
 from sightline.operators.counts import (
     COUNTS,
+    amounts,
     count_rows,
+    join_to_add_up,
     sums,
+    sums_per_listing,
     tally,
     tally_by_category,
+    unit_counts,
     with_both_counts,
     with_view_rate,
 )
 from sightline.operators.edits import screen_edits, with_state_as_of
 from sightline.operators.event_table import read_events, read_timed_events
-from sightline.operators.events import IMPRESSION, VIEW
 from sightline.operators.graph import transitive_closure
 from sightline.operators.lookup import listings, read_lookup
 from sightline.operators.skew import summarize
@@ -27,32 +30,35 @@ from sightline.sources.workspace import materialize
 
 def coded_event_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report including old tags, whose numeric event codes are translated by a table."""
-    events = read_events(spark, data_dir)
+    events = read_events(spark, data_dir).withColumn("event_ct", F.lit(1))
+    rows = events.select("placement", "clean_ua", "event_code", "event_ct")
     pairs = (
-        count_rows(events, ["placement", "clean_ua", "event_code"], "event_ct")
-        .join(listings(read_lookup(spark, data_dir)), "placement")
-        .join(read_table(spark, data_dir, "event_codes"), "event_code", "left")
+        join_to_add_up(rows, listings(read_lookup(spark, data_dir)), ["event_ct"])
+        .groupBy("clean_ua", "category", "event_code")
+        .agg(*sums_per_listing("event_ct"))
     )
-    name = F.coalesce("event_name", "event_code")
-
-    def pair_ct(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("event_ct") * F.col("row_ct")).otherwise(0))
-
-    counts = pairs.groupBy("clean_ua", "category").agg(
-        pair_ct(name == VIEW).alias("view_ct"),
-        pair_ct(name == IMPRESSION).alias("imp_ct"),
-        pair_ct(F.col("event_name") == VIEW).alias("coded_view_ct"),
-        pair_ct(F.col("event_name") == IMPRESSION).alias("coded_imp_ct"),
+    event_ct, is_coded = F.col("event_ct"), F.col("event_name").isNotNull()
+    translated = (
+        pairs.join(read_table(spark, data_dir, "event_codes"), "event_code", "left")
+        .withColumn("event_code", F.coalesce("event_name", "event_code"))
+        .select(
+            "clean_ua",
+            "category",
+            *amounts(worth=event_ct),
+            *amounts("coded_", event_ct * is_coded.cast("int")),
+        )
     )
+    counts = translated.groupBy("clean_ua", "category").agg(*sums(*translated.columns[2:]))
     return with_view_rate(with_both_counts(counts))
 
 
 def view_rate_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report including unlisted placements and groups without views or impressions."""
-    counts = tally(read_events(spark, data_dir), "placement", "clean_ua")
-    paired = counts.join(listings(read_lookup(spark, data_dir)), "placement", "left")
+    rows = unit_counts(read_events(spark, data_dir), "clean_ua")
+    paired = join_to_add_up(rows, listings(read_lookup(spark, data_dir)), how="left")
     is_listed = F.col("row_ct").isNotNull().alias("is_listed")
-    return with_view_rate(paired.groupBy("clean_ua", is_listed, "category").agg(*_per_lookup_row()))
+    counts = paired.groupBy("clean_ua", is_listed, "category").agg(*sums_per_listing(*COUNTS))
+    return with_view_rate(counts)
 
 
 def view_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +74,7 @@ def view_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.grouping("category").alias("all_categories"))
     )
     cells = (
-        tally(read_events(spark, data_dir), "placement", "clean_ua")
-        .join(memberships, "placement")
+        join_to_add_up(unit_counts(read_events(spark, data_dir), "clean_ua"), memberships)
         .groupBy("clean_ua", "category", "all_categories")
         .agg(*sums(*COUNTS))
         .withColumns({"os": class_system("clean_ua"), "browser": class_browser("clean_ua")})
@@ -87,18 +92,16 @@ def view_rate_as_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with each event under the category that its placement had at that moment."""
     edits = screen_edits(read_table(spark, data_dir, "category_changes")).accepted
     moments = tally(read_timed_events(spark, data_dir), "placement", "clean_ua", "event_ms")
-    counts = (
-        with_state_as_of(moments, edits, F.timestamp_millis("event_ms"))
-        .groupBy("placement", "clean_ua", "edited")
-        .agg(*sums(*COUNTS))
+    # Only events from before their placement's first edit still go by the lookup.
+    unedited = F.when(F.col("edited").isNull(), F.col("placement")).alias("placement")
+    rows = with_state_as_of(moments, edits, F.timestamp_millis("event_ms")).select(
+        unedited, "clean_ua", "edited", *COUNTS
     )
-    listed = listings(read_lookup(spark, data_dir)).withColumnRenamed("placement", "listed")
-    unedited = (F.col("placement") == F.col("listed")) & F.col("edited").isNull()
     totals = (
-        counts.join(listed, unedited, "left")
-        .where(F.col("edited.is_listed") | F.col("listed").isNotNull())
+        join_to_add_up(rows, listings(read_lookup(spark, data_dir)), how="left")
+        .where(F.col("edited.is_listed") | F.col("row_ct").isNotNull())
         .groupBy("clean_ua", F.coalesce("edited.category", "category").alias("category"))
-        .agg(*_per_lookup_row())
+        .agg(*sums_per_listing(*COUNTS))
     )
     return with_view_rate(with_both_counts(totals))
 
@@ -145,9 +148,3 @@ def category_tree_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     covered = count_rows(cover, ["ancestor"], "covered_ct").join(totals, "ancestor")
     return with_view_rate(covered.withColumnRenamed("ancestor", "category"))
-
-
-def _per_lookup_row() -> list[Column]:
-    """Sums of the counts, taken once per lookup row, or just once where there is none."""
-    times = F.coalesce("row_ct", F.lit(1))
-    return [F.sum(F.col(name) * times).alias(name) for name in COUNTS]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.rates import percent_text
 from sightline.functions.times import MINUTE_MS, period_no
-from sightline.operators.counts import COUNTS, tallies, tally_by_category
+from sightline.operators.counts import COUNTS, amounts, tally_by_category
 from sightline.operators.event_table import read_events
 from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup
@@ -41,7 +41,7 @@ def view_rate_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = only(read_events(spark, data_dir, "uid", "event_ms"), VIEW, IMPRESSION)
     events = materialize(events.select("placement", "event_code", "uid", "event_ms"), "events")
     marked = events.join(materialize(bursty_viewers(events), "bursty"), "uid", "left")
-    net = tallies("net_", F.col("first_burst_ms").isNull())
+    net = amounts("net_", F.col("first_burst_ms").isNull())
     return tally_by_category(marked, read_lookup(spark, data_dir), also=net).select(
         "category",
         *COUNTS,

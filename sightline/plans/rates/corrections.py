@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import (
-    COUNTS,
+    amounts,
     count_rows,
-    tallies,
     tally_by_category,
     with_both_counts,
     with_view_rate,
@@ -18,7 +17,6 @@ from sightline.operators.events import (
     IMPRESSION,
     REQUIRED_FIELDS,
     VIEW,
-    is_event,
     keep_events,
     line_digest,
     log_events,
@@ -42,7 +40,7 @@ def repaired_view_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {f"repaired_{name}": FIELDS[name].key for name in REQUIRED_FIELDS}
     either = {name: F.coalesce(name, f"repaired_{name}") for name in REQUIRED_FIELDS}
     events = keep_events(repair_key_values(lines, keys, "broken_line").withColumns(either))
-    recovered = tallies("recovered_", is_malformed)
+    recovered = amounts("recovered_", is_malformed)
     counts = tally_by_category(events, read_lookup(spark, data_dir), "clean_ua", also=recovered)
     return with_view_rate(with_both_counts(counts))
 
@@ -54,9 +52,6 @@ def view_rate_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = only(log_events(read_log(spark, data_dir)), VIEW, IMPRESSION)
     lines = count_rows(events, [line_digest(), "placement", "event_code", "clean_ua"], "copy_ct")
-    retried = [
-        F.sum(F.when(is_event(code), F.col("copy_ct") - 1).otherwise(0)).alias(f"retried_{name}")
-        for code, name in zip((VIEW, IMPRESSION), COUNTS)
-    ]
+    retried = amounts("retried_", F.col("copy_ct") - 1)
     counts = tally_by_category(lines, read_lookup(spark, data_dir), "clean_ua", also=retried)
     return with_view_rate(with_both_counts(counts))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.rates import percent_text, wilson_lower_bound
-from sightline.operators.counts import count_rows, sums
+from sightline.operators.counts import count_rows, join_to_add_up, sums
 from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import listings, read_lookup
 from sightline.operators.showings import (
     VIEW_WINDOW_MS,
     count_showings,
     read_showing_events,
+    read_showings,
     showing_journeys,
 )
 from sightline.operators.skew import salted_join
@@ -26,11 +27,13 @@ def matched_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the plain report it cannot exceed 100%, and repeated lines do not move it.
     """
+    counts = {"showing_ct": F.lit(1), "viewed_ct": F.col("is_viewed").cast("int")}
+    shown = read_showings(spark, data_dir, "placement", "clean_ua").withColumns(counts)
+    rows = shown.select("placement", "clean_ua", *counts)
     return (
-        count_showings(spark, data_dir, "placement", "clean_ua")
-        .join(listings(read_lookup(spark, data_dir)), "placement")
+        join_to_add_up(rows, listings(read_lookup(spark, data_dir)), list(counts))
         .groupBy("clean_ua", "category")
-        .agg(*sums("showing_ct", "viewed_ct"))
+        .agg(*sums(*counts))
         .withColumn("view_rate", percent_text("viewed_ct", "showing_ct"))
     )
 

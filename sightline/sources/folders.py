@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 64) -> bool:
+    """Whether rows are read from a few files whose sizes add up to at most ``max_bytes``."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return False
+    places = (unquote(uri).rpartition("/") for uri in files)
+    sizes = (Folder(rows.sparkSession, folder).size_of(name) for folder, _, name in places)
+    return sum(sizes) <= max_bytes
 
 
 class Folder:
@@ -26,6 +37,10 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._fs.exists(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        """A file's length in bytes."""
+        return self._fs.getFileStatus(self._entry(name)).getLen()
+
     def create(self) -> None:
         """Create the folder, with its parents, unless it exists."""
         self._fs.mkdirs(self._to_path(self.path))

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.catalog import all_jobs
+from sightline.operators.events import log_events
+from sightline.operators.lookup import read_lookup
 from sightline.operators.skew import salted_join, summarize
+from sightline.plans.batch.report import report_of
 from sightline.session import session_settings
+from sightline.sources.tables import read_table
 from tests.builders import line, log_rows, numbered, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_as_defined, rows_of
 
 JOBS = all_jobs()
 # Makes test data behave like data too large to broadcast, with partitions large enough to split.
@@ -70,6 +74,34 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, nam
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_small_lookup_is_broadcast_and_only_group_totals_are_shuffled(spark, small_dir):
+    events = log_events(read_table(spark, small_dir, "ad_log"))
+    plan = executed_plan(report_of(events, read_lookup(spark, small_dir)))
+    assert plan.count("BroadcastHashJoin") == 1
+    assert "hashpartitioning(clean_ua" in plan
+    assert not re.search(r"hashpartitioning\(placement#\d+, clean_ua", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "coded_event_view_rate",
+        "log_flow_audit",
+        "matched_view_rate",
+        "view_rate_all_groups",
+        "view_rate_as_of_category",
+        "view_rate_cube",
+        "view_rate_without_retries",
+    ],
+)
+def test_a_large_lookup_gives_the_same_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("sightline.operators.counts.MAX_BROADCAST_BYTES", 100)
+    with session_settings(spark, AS_IF_LARGE):
+        result = JOBS[name](spark, awkward_dir)
+        assert "Broadcast" not in executed_plan(result)
+        assert_as_defined(JOBS[name], result, awkward_dir)
+
+
 def test_a_summary_can_be_joined_back_without_gathering_a_hot_key(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id < 600, id, -1) AS key")
     with session_settings(spark, AS_IF_LARGE):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from sightline.sources.folders import is_stored_within
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.text import read_line_tree, read_written, write_delimited, write_line_tree
 from sightline.sources.workspace import materialize, shared_folder, temporary_scratch
@@ -36,6 +37,13 @@ def test_delimited_values_survive_a_round_trip(spark, tmp_path, delimiter):
     assert rows_of(read_written(spark, path, frame.schema, delimiter)) == rows
 
 
+def test_stored_size_is_measured_under_any_file_name(spark, tmp_path):
+    (tmp_path / "100% a+b é.csv").write_text("1,news")
+    lines = spark.read.text(str(tmp_path))
+    assert is_stored_within(lines, 6) and not is_stored_within(lines, 5)
+    assert not is_stored_within(spark.range(1), 1000)
+
+
 def test_a_failed_commit_leaves_the_earlier_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert not table.exists and table.read().count() == 0
