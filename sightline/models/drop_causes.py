@@ -1,9 +1,10 @@
 """Searching the traffic for the few segments that explain falls in the view rate.
 
 A segment is the traffic with given values in one or more dimensions, such as one agent class in
-one region. Every segment large enough to matter is tested on every day against its own rate on
-its other days. The one with the strongest evidence becomes a cause; its bad days are then taken
-out of all segments' counts, so that the next cause must explain something new.
+one region. For every segment large enough to matter, the search finds the days on which its rate
+falls furthest below that of its other days, be it one sharp dip or a long mild slump. The segment
+with the strongest evidence becomes a cause. Its bad days are then taken out of all segments'
+counts, so that the next cause must explain something new.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ DIMENSIONS = (
     "geo",
     "collector",
 )
-# The log likelihood ratio that makes a day bad. Chance reaches it less than once in a million.
-MIN_EVIDENCE = 12.0
+# Evidence is a log likelihood ratio, less a charge for each day that was picked to obtain it.
+CHARGE_PER_DAY = 2.0
+MIN_EVIDENCE = 10.0
 CAUSE_SCHEMA = (
     "rank_no int, segment string, first_day date, last_day date, day_ct bigint, view_ct bigint, "
     "imp_ct bigint, drop_rate double, usual_rate double, lost_views double, evidence double"
@@ -133,32 +135,39 @@ def _frequent_values(impressions: DataFrame, min_imps: float) -> dict[str, list[
 
 
 def _strongest_fall(days: DataFrame) -> Row | None:
-    """The segment whose bad days hold the most evidence, with its counts on those and overall."""
-    views, imps = F.col("view_ct"), F.col("imp_ct")
-    all_views, all_imps = (F.sum(name).over(Window.partitionBy("segment")) for name in COUNTS)
-    expected = all_views / all_imps * imps
+    """The segment and bad days with the most evidence, with the counts on those days and overall.
 
-    def deviance(seen: Column, due: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0)
+    A segment's days are ranked by how many standard errors their views fall short. The sets that
+    are tried are its worst day, its two worst days and so on.
+    """
+    all_days = Window.partitionBy("segment")
+    due = F.col("imp_ct") / F.sum("imp_ct").over(all_days) * F.sum("view_ct").over(all_days)
+    scored = days.where(F.col("imp_ct") > 0).withColumn(
+        "z_score", F.try_divide(F.col("view_ct") - due, F.sqrt(due))
+    )
+    worst_days = all_days.orderBy("z_score", "event_day")
+    candidates = scored.select(
+        "segment",
+        F.collect_list("event_day").over(worst_days).alias("bad_days"),
+        *(F.sum(name).over(worst_days).alias(f"bad_{name}") for name in COUNTS),
+        *(F.sum(name).over(all_days).alias(name) for name in COUNTS),
+    )
 
-    evidence = deviance(views, expected) + deviance(all_views - views, all_views - expected)
-    is_bad = F.col("day_evidence") >= MIN_EVIDENCE
+    views, all_views = F.col("bad_view_ct"), F.col("view_ct")
+    expected = all_views / F.col("imp_ct") * F.col("bad_imp_ct")
+    ratio = _deviance(views, expected) + _deviance(all_views - views, all_views - expected)
     return (
-        days.where(imps > 0)
-        .withColumn("day_evidence", F.when(views < expected, evidence))
-        .groupBy("segment")
-        .agg(
-            F.collect_list(F.when(is_bad, F.col("event_day"))).alias("bad_days"),
-            F.round(F.sum(F.when(is_bad, F.col("day_evidence"))), 6).alias("evidence"),
-            *(F.sum(F.when(is_bad, F.col(name))).alias(f"bad_{name}") for name in COUNTS),
-            *sums(*COUNTS),
-        )
-        .where(F.col("evidence").isNotNull())
+        candidates.withColumn("evidence", F.round(ratio - CHARGE_PER_DAY * F.size("bad_days"), 6))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "segment")
         .first()
     )
 
 
+def _deviance(seen: Column, due: Column) -> Column:
+    return F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0)
+
+
 def _figures(fall: Row) -> dict:
     views, imps = fall.bad_view_ct, fall.bad_imp_ct
     usual_rate = (fall.view_ct - views) / (fall.imp_ct - imps)

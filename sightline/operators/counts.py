@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from sightline.functions.rates import percent_text
 from sightline.operators.events import IMPRESSION, VIEW, is_event, only
 from sightline.operators.lookup import listings
+from sightline.session import broadcast_limit
 from sightline.sources.folders import is_stored_within
 
 COUNTED = {"view_ct": VIEW, "imp_ct": IMPRESSION}
 COUNTS = tuple(COUNTED)
-# A lookup is sent to every task only if its files are no larger than this.
-MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
@@ -57,11 +56,11 @@ def join_to_add_up(
 ) -> DataFrame:
     """Join rows by placement to a summary of the lookup, in order to add up their ``columns``.
 
-    A lookup of a checked small size is broadcast, and the rows are not shuffled at all. For any
-    other, the rows are first added up per placement, starting inside each task, so a placement
-    with a third of the traffic brings a handful of rows to the join.
+    A lookup whose files are within the session's broadcast limit is broadcast, and the rows are
+    not shuffled at all. For any other, the rows are first added up per placement, starting inside
+    each task, so a placement with a third of the traffic brings a handful of rows to the join.
     """
-    if is_stored_within(table, MAX_BROADCAST_BYTES):
+    if is_stored_within(table, broadcast_limit(rows.sparkSession)):
         return rows.join(F.broadcast(table), "placement", how)
     keys = [name for name in rows.columns if name not in columns]
     return rows.groupBy(*keys).agg(*sums(*columns)).join(table, "placement", how)

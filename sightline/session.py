@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import lru_cache, wraps
@@ -52,6 +53,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Keep the expressions that a function builds for as long as their Spark context lives.
 

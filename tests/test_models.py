@@ -219,6 +219,18 @@ def test_planted_falls_are_found_once_each(spark, tables):
         assert cause.lost_views == pytest.approx(0.55 * cause.imp_ct, rel=0.1)
 
 
+def test_a_long_mild_slump_is_found_though_no_day_stands_out(spark, tables):
+    log = []
+    for day in range(21):
+        for geo in "ns":
+            view_ct = 33 if geo == "s" and day >= 14 else 60
+            codes = ["impression"] * 100 + ["view"] * view_ct
+            log += [line(code, ms=day * DAY, geo=geo) for code in codes]
+    causes = view_rate_drop_causes(spark, tables(ad_log=log_rows(*log)))
+    found = causes.select("segment", "first_day", "day_ct", "drop_rate", "usual_rate")
+    assert rows_of(found) == [("geo=s", date(2024, 4, 15), 7, 0.33, 0.6)]
+
+
 def test_agent_families_get_a_rule_each(spark, tables):
     makers = ["Alder", "Birch", "Cedar"]
     agents = [f"Mozilla/5.0 (GladeOS {no}; {name}; en) Finch/1" for no, name in enumerate(makers)]

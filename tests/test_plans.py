@@ -94,8 +94,7 @@ def test_a_small_lookup_is_broadcast_and_only_group_totals_are_shuffled(spark, s
         "view_rate_without_retries",
     ],
 )
-def test_a_large_lookup_gives_the_same_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("sightline.operators.counts.MAX_BROADCAST_BYTES", 100)
+def test_a_large_lookup_gives_the_same_without_a_broadcast(spark, awkward_dir, name):
     with session_settings(spark, AS_IF_LARGE):
         result = JOBS[name](spark, awkward_dir)
         assert "Broadcast" not in executed_plan(result)
