@@ -87,24 +87,48 @@ def _twins(members: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every linked pair once, by prefix and position filtering (Xiao et al., WWW 2008).
+    """Every linked pair once: the candidates, checked by looking up the smaller set's items."""
+    items = members.where(F.col("frequency") > 1).select("set_id", "item")
+    common = (
+        _candidates(members, likeness)
+        .withColumn("set_id", F.col("small.set_id"))
+        .join(items, "set_id")
+        .withColumn("set_id", F.col("large.set_id"))
+        .join(items, ["set_id", "item"], "semi")
+    )
+    return (
+        count_rows(common, ["small", "large"], "shared")
+        .where(likeness.is_met(F.col("shared"), F.col("small.size"), F.col("large.size")))
+        .select(F.col("small.set_id").alias("one"), F.col("large.set_id").alias("other"))
+    )
+
+
+def _candidates(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs that include every link, by prefix and position filtering (Xiao et al., WWW 2008).
 
     An item's ``rest`` is the number of its set's items that are at least as frequent. Two sets
     share no more than the smaller ``rest`` of their rarest common item, so they need to meet
     only on items whose ``rest`` could still make a link. An item found in a great many sets comes
-    last in each and brings no pairs together, yet still counts when a pair is verified.
+    last in each and brings no pairs together, yet still counts when a pair is checked.
+
+    Sets that need more than the minimum in common also meet one item further on. If linked, they
+    then meet twice, which rules out the many pairs that share a single rare item by chance.
     """
-    levels = count_rows(members, ["set_id", "frequency"], "item_ct")
+
+    def is_worth_meeting(rest: Column, size: Column, other_size: Column) -> Column:
+        return (rest >= likeness.min_shared) & likeness.is_met(rest + 1, size, other_size)
+
     whole_set = Window.partitionBy("set_id")
-    levels = levels.select(
+    levels = count_rows(members, ["set_id", "frequency"], "item_ct").select(
         "set_id",
         "frequency",
         F.sum("item_ct").over(whole_set).alias("size"),
         F.sum("item_ct").over(whole_set.orderBy(F.desc("frequency"))).alias("rest"),
     )
-    shared = members.where(F.col("frequency") > 1)
-    promising = levels.where(likeness.is_met(F.col("rest"), F.col("size"), F.col("rest")))
-    probes = materialize(shared.join(promising, ["set_id", "frequency"]), "probes")
+    # No partner is more promising than one that consists of just these items.
+    promising = levels.where(is_worth_meeting(F.col("rest"), F.col("size"), F.col("rest")))
+    probes = members.where(F.col("frequency") > 1).join(promising, ["set_id", "frequency"])
+    probes = materialize(probes, "probes")
 
     def side(name: str, lane: Column) -> DataFrame:
         identity, rest = F.struct("size", "set_id").alias(name), F.col("rest").alias(f"{name}_rest")
@@ -112,21 +136,12 @@ def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     lane_ct = F.least(F.ceil(F.col("frequency") / SETS_PER_LANE), F.lit(MAX_LANES))
     sizes = F.col("small.size"), F.col("large.size")
-    candidates = (
+    meetings = (
         side("small", F.pmod(F.xxhash64("set_id"), lane_ct))
         .join(side("large", F.explode(F.sequence(F.lit(0), lane_ct - 1))), ["item", "lane"])
         .where(F.col("small") < F.col("large"))
-        .where(likeness.is_met(F.least("small_rest", "large_rest"), *sizes))
-        .select("small", "large")
-        .distinct()
-    )
-    items = shared.select("set_id", "item")
-    common = (
-        candidates.withColumn("set_id", F.col("small.set_id"))
-        .join(items, "set_id")
-        .withColumn("set_id", F.col("large.set_id"))
-        .join(items, ["set_id", "item"], "semi")
+        .where(is_worth_meeting(F.least("small_rest", "large_rest"), *sizes))
     )
-    overlaps = count_rows(common, ["small", "large"], "shared")
-    linked = overlaps.where(likeness.is_met(F.col("shared"), *sizes))
-    return linked.select(F.col("small.set_id").alias("one"), F.col("large.set_id").alias("other"))
+    minimum_suffices = likeness.is_met(F.lit(likeness.min_shared), *sizes)
+    pairs = count_rows(meetings, ["small", "large"], "meeting_ct")
+    return pairs.where(minimum_suffices | (F.col("meeting_ct") > 1)).drop("meeting_ct")

@@ -44,9 +44,12 @@ def daily_audiences(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def rolling_reach(audiences: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
-    """Each day's reach, and that of the ``days`` days ending on it, from daily sketches alone."""
-    window_ends = F.sequence("event_day", F.date_add("event_day", days - 1))
+def rolling_reach(audiences: DataFrame) -> DataFrame:
+    """Each day's reach, and that of the seven days ending on it, from daily sketches alone.
+
+    A day may have several rows, so the sketches of further batches can simply be appended.
+    """
+    window_ends = F.sequence("event_day", F.date_add("event_day", DAYS_PER_WEEK - 1))
     is_own_day = F.col("event_day") == F.col("window_end")
 
     def reach(sketch: Column) -> Column:
