@@ -15,6 +15,8 @@ from sightline.sources.folders import is_stored_within
 
 COUNTED = {"view_ct": VIEW, "imp_ct": IMPRESSION}
 COUNTS = tuple(COUNTED)
+# With more categories than this for one placement, its events are counted before they are joined.
+MAX_DIRECT_MATCHES = 8
 
 
 def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
@@ -56,16 +58,24 @@ def join_to_add_up(
 ) -> DataFrame:
     """Join rows by placement to a summary of the lookup, in order to add up their ``columns``.
 
-    A lookup whose files are within the session's broadcast limit is broadcast, and the rows are
-    not shuffled at all. For any other, the rows are first added up per placement, starting inside
-    each task, so a placement with a third of the traffic brings a handful of rows to the join.
+    A small lookup is broadcast, and the rows are not shuffled at all. For any other, the rows are
+    first added up per placement, starting inside each task, so a placement with a third of the
+    traffic brings a handful of rows to the join.
     """
-    if is_stored_within(table, broadcast_limit(rows.sparkSession)):
+    if _suits_single_rows(table):
         return rows.join(F.broadcast(table), "placement", how)
     keys = [name for name in rows.columns if name not in columns]
     return rows.groupBy(*keys).agg(*sums(*columns)).join(table, "placement", how)
 
 
+def _suits_single_rows(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit and would multiply no row many times over."""
+    if not is_stored_within(table, broadcast_limit(table.sparkSession)):
+        return False
+    matches = count_rows(table.coalesce(1).dropna(subset="placement"), ["placement"], "match_ct")
+    return matches.where(F.col("match_ct") > MAX_DIRECT_MATCHES).isEmpty()
+
+
 def sums_per_listing(*columns: str) -> list[Column]:
     """Like ``sums``, but counting each row ``row_ct`` times, or once if it has no lookup row."""
     times = F.coalesce("row_ct", F.lit(1))

@@ -1,6 +1,7 @@
 """Audience sizes, estimated from sketches of a fixed maximum size.
 
-Tasks exchange sketches, never cookies, so the shuffle does not grow with the audience.
+Cookies are sketched per placement inside each task, and the sketches are then merged by category.
+However many events or categories a placement has, it brings only its sketches to the lookup.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import DAYS_PER_WEEK
+from sightline.operators.counts import sums_per_listing
 from sightline.operators.event_table import read_events, read_impressions
 from sightline.operators.events import IMPRESSION, VIEW, is_event, only
 from sightline.operators.lookup import listings, read_lookup
@@ -23,24 +25,25 @@ PAIR_BANDS = 4
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different cookies were served ads and saw ads, per agent class and category."""
     events = only(read_events(spark, data_dir, "uid"), VIEW, IMPRESSION)
-
-    def reach(code: str) -> Column:
-        viewers = F.hll_sketch_agg(F.when(is_event(code), F.col("uid")), SKETCH_BITS)
-        return F.hll_sketch_estimate(viewers)
-
+    sketches = [
+        F.hll_sketch_agg(F.when(is_event(code), F.col("uid")), SKETCH_BITS).alias(code)
+        for code in (IMPRESSION, VIEW)
+    ]
     return (
-        _by_category(events, read_lookup(spark, data_dir))
+        _sketches_by_category(events, read_lookup(spark, data_dir), ["clean_ua"], *sketches)
         .groupBy("clean_ua", "category")
-        .agg(reach(IMPRESSION).alias("served_reach"), reach(VIEW).alias("viewed_reach"))
+        .agg(_reach(IMPRESSION).alias("served_reach"), _reach(VIEW).alias("viewed_reach"))
     )
 
 
 def daily_audiences(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per category and event day: its impressions that have a cookie, and a sketch of those."""
+    timed = impressions.dropna(subset="event_day")
+    summary = F.count("*").alias("imp_ct"), F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch")
     return (
-        _by_category(impressions.dropna(subset="event_day"), lookup)
+        _sketches_by_category(timed, lookup, ["event_day"], *summary)
         .groupBy("category", "event_day")
-        .agg(F.sum("row_ct").alias("imp_ct"), F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch"))
+        .agg(*sums_per_listing("imp_ct"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -51,17 +54,13 @@ def rolling_reach(audiences: DataFrame) -> DataFrame:
     """
     window_ends = F.sequence("event_day", F.date_add("event_day", DAYS_PER_WEEK - 1))
     is_own_day = F.col("event_day") == F.col("window_end")
-
-    def reach(sketch: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
-
     return (
         audiences.withColumn("window_end", F.explode(window_ends))
         .groupBy("category", "window_end")
         .agg(
             F.sum(F.when(is_own_day, F.col("imp_ct"))).alias("imp_ct"),
-            reach(F.when(is_own_day, F.col("sketch"))).alias("day_reach"),
-            reach(F.col("sketch")).alias("week_reach"),
+            _reach(F.when(is_own_day, F.col("sketch"))).alias("day_reach"),
+            _reach("sketch").alias("week_reach"),
         )
         .where(F.col("imp_ct").isNotNull())
         .withColumnRenamed("window_end", "event_day")
@@ -86,10 +85,12 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     one theta sketch per category, so cookies are never paired and no task needs every sketch.
     """
     impressions = read_impressions(spark, data_dir, "uid")
+    lookup = read_lookup(spark, data_dir).dropna(subset="category")
+    sketch = F.theta_sketch_agg("uid", SKETCH_BITS).alias("sketch")
     audiences = (
-        _by_category(impressions, read_lookup(spark, data_dir).dropna(subset="category"))
+        _sketches_by_category(impressions, lookup, [], sketch)
         .groupBy("category")
-        .agg(F.theta_sketch_agg("uid", SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     audiences = materialize(audiences, "audiences")
 
@@ -99,7 +100,7 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("sketch").alias(f"sketch_{own}"),
             F.pmod(F.hash("category"), F.lit(PAIR_BANDS)).alias(f"band_{own}"),
             F.explode(F.lit(list(range(PAIR_BANDS)))).alias(f"band_{other}"),
-        )
+        ).repartition(PAIR_BANDS**2, "band_a", "band_b")
 
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
@@ -113,6 +114,13 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_category(events: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The events that have a cookie, once for each distinct category of their placement."""
-    return events.where(F.col("uid").isNotNull()).join(listings(lookup), "placement")
+def _sketches_by_category(
+    events: DataFrame, lookup: DataFrame, keys: list[str], *sketches: Column
+) -> DataFrame:
+    """Aggregates of the events with a cookie, per placement and ``keys``, under each category."""
+    per_placement = events.dropna(subset="uid").groupBy("placement", *keys).agg(*sketches)
+    return per_placement.join(listings(lookup), "placement")
+
+
+def _reach(sketch: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.catalog import all_jobs
-from sightline.operators.events import log_events
+from sightline.operators.event_table import read_events
 from sightline.operators.lookup import read_lookup
 from sightline.operators.skew import salted_join, summarize
 from sightline.plans.batch.report import report_of
 from sightline.session import session_settings
-from sightline.sources.tables import read_table
 from tests.builders import line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
 
@@ -75,13 +74,21 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, nam
 
 
 def test_a_small_lookup_is_broadcast_and_only_group_totals_are_shuffled(spark, small_dir):
-    events = log_events(read_table(spark, small_dir, "ad_log"))
+    events = read_events(spark, small_dir)
     plan = executed_plan(report_of(events, read_lookup(spark, small_dir)))
     assert plan.count("BroadcastHashJoin") == 1
     assert "hashpartitioning(clean_ua" in plan
     assert not re.search(r"hashpartitioning\(placement#\d+, clean_ua", plan)
 
 
+def test_a_placement_with_many_categories_is_counted_before_the_join(spark, tables):
+    lookup = numbered(*(f"1,topic {no}" for no in range(50)))
+    data_dir = tables(ad_log=log_rows(line("view"), line("impression")), category_lines=lookup)
+    report = report_of(read_events(spark, data_dir), read_lookup(spark, data_dir))
+    assert re.search(r"hashpartitioning\(placement#\d+, clean_ua", executed_plan(report))
+    assert report.count() == 50
+
+
 @pytest.mark.parametrize(
     "name",
     [
