@@ -41,6 +41,10 @@ class Folder:
         """A file's length in bytes."""
         return self._fs.getFileStatus(self._entry(name)).getLen()
 
+    def uri_of(self, name: str) -> str:
+        """An entry's address, with its file system spelled out."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toString()
+
     def create(self) -> None:
         """Create the folder, with its parents, unless it exists."""
         self._fs.mkdirs(self._to_path(self.path))
@@ -54,11 +58,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Like ``publish`` for UTF-8 text."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; fail if the name is taken."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)

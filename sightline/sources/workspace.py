@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.session import is_local
+from sightline.session import is_local, session_settings
 from sightline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay on the executors until their plan is garbage-collected.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _run_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -63,8 +66,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the
     true size of the rows, so it broadcasts them only if they really are small.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store a step's result as ``materialize`` does, and remove its working tables at once.
+
+    The step's first argument must be the session or a DataFrame.
+    """
+
+    @wraps(step)
+    def run(first: SparkSession | DataFrame, /, *args, **kwargs) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = scratch_path(spark, step.__name__.strip("_"))
+        with temporary_scratch(spark):
+            return _store(step(first, *args, **kwargs), path)
+
+    return run
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
