@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +43,11 @@ def week_of(day: Column | str) -> Column:
 def start_of(day: date) -> Column:
     """Midnight UTC as a constant, so that comparisons with it reach the file scan."""
     return F.timestamp_millis(F.lit((day - date(1970, 1, 1)).days * DAY_MS))
+
+
+def is_on_days(timestamp: str, days: Sequence[date]) -> Column:
+    """Whether a timestamp falls on one of these UTC days. Their range reaches the file scan."""
+    if not days:
+        return F.lit(False)
+    start, end = start_of(min(days)), start_of(max(days) + timedelta(days=1))
+    return (F.col(timestamp) >= start) & (F.col(timestamp) < end) & day_of(timestamp).isin(*days)

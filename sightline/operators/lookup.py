@@ -14,7 +14,7 @@ from sightline.operators.parsing import split_delimited
 from sightline.operators.quality import Screened
 from sightline.operators.skew import summarize
 from sightline.sources.tables import read_table
-from sightline.sources.text import read_lines
+from sightline.sources.text import read_lines, with_block_start
 
 LOOKUP_COLUMNS = ("placement", "category")
 
@@ -31,7 +31,8 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookup_file(spark: SparkSession, path: str) -> Screened:
     """The rows and the rejects of a comma-separated lookup file."""
-    return screen_lookup(read_lines(spark, path, "csv_line"), "source_file")
+    lines = with_block_start(read_lines(spark, path, "csv_line"))
+    return screen_lookup(lines, "source_file", "block_start")
 
 
 def listings(lookup: DataFrame) -> DataFrame:

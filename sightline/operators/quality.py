@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,8 +38,31 @@ def quarantine(
 
 def write_rejects(path: str, *rejects: DataFrame) -> None:
     """Store the rejects of several stages as Parquet, in a folder per stage."""
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rejects)
-    combined.write.partitionBy("stage").parquet(path)
+    _combined(rejects).write.partitionBy("stage").parquet(path)
+
+
+def write_text_rejects(path: str, *rejects: DataFrame) -> None:
+    """Like ``write_rejects``, as tab-separated lines of origin, reason and record.
+
+    The record comes last and is not quoted, so it can be searched for as it stood.
+    """
+    rows = _combined(rejects)
+    names = [*rows.drop("stage", "record").columns, "record"]
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
+    rows.select("stage", F.concat_ws("\t", *fields)).write.partitionBy("stage").text(path)
+
+
+def read_text_rejects(spark: SparkSession, path: str, *origin: str) -> DataFrame:
+    """Read back what ``write_text_rejects`` wrote, with the ``origin`` columns as text."""
+    names = [*origin, "reason", "record"]
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    stage = F.regexp_extract("_metadata.file_path", r"/stage=([^/]*)/[^/]*\z", 1).alias("stage")
+    fields = F.split("value", "\t", len(names))
+    return lines.select(stage, *(fields[no].alias(name) for no, name in enumerate(names)))
+
+
+def _combined(rejects: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rejects)
 
 
 def drop_incomplete(

@@ -7,11 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.values import constant
 from sightline.sources.workspace import materialize
 
 # A key with this share of the rows is hot, and is dealt over this many lanes.
 HOT_SHARE = 0.01
 HOT_LANES = 256
+GRID_LANES = 32
 
 
 def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -38,6 +40,27 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: s
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may be flooded by one value of the first key.
+
+    A first pass finds each side's frequent values. Their rows are dealt over lanes, and the other
+    side's rows with that value are copied to each of those.
+    """
+    key, lane_cts = keys[0], []
+    for side in (left, right):
+        (frequent,) = side.freqItems([key], HOT_SHARE).first()
+        listed = constant(frequent, f"array<{side.schema[key].dataType.simpleString()}>")
+        lane_cts.append(F.when(F.array_contains(listed, F.col(key)), GRID_LANES).otherwise(1))
+
+    def dealt(rows: DataFrame, own: int) -> DataFrame:
+        lane = F.pmod(F.hash(*rows.columns), lane_cts[own]).alias(f"_lane{own}")
+        copy = F.explode(F.sequence(F.lit(0), lane_cts[1 - own] - 1)).alias(f"_lane{1 - own}")
+        return rows.select("*", lane, copy)
+
+    lanes = ["_lane0", "_lane1"]
+    return dealt(left, 0).join(dealt(right, 1), [*keys, *lanes]).drop(*lanes)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by ``order``. Tasks pass on one candidate per key."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

@@ -18,6 +18,13 @@ def is_stored_within(rows: DataFrame, max_bytes: int, max_files: int = 64) -> bo
     return sum(sizes) <= max_bytes
 
 
+def check_unused(spark: SparkSession, *paths: str) -> None:
+    """Refuse output paths that are taken, before any work is spent on them."""
+    for path in paths:
+        if Folder(spark, path).has(""):
+            raise FileExistsError(f"{path} already exists")
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop's client."""
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 from collections import deque
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sightline.sources.folders import Folder, OwnFolder
 
@@ -16,6 +19,45 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
+class DayTable:
+    """Rows in a folder per ``status`` and ``received_day``, of which whole days are replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, statuses: Sequence[str]):
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._schema = StructType.fromDDL(f"{schema}, status string")
+        self._statuses = statuses
+
+    def read(self, *statuses: str) -> DataFrame:
+        """The rows that have one of these statuses, by default any."""
+        paths = [self._root.path] if self._root.names() else []
+        rows = self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        return rows.where(rows["status"].isin(*(statuses or self._statuses)))
+
+    def replace(self, rows: DataFrame, days: Sequence[date], *statuses: str) -> None:
+        """Make ``rows`` all that there is for ``days`` under these statuses, by default all."""
+        if not days:
+            return
+        folders = ("status", "received_day")
+        earlier = {folder: folder.names() for folder in self._stored(days, statuses)}
+        rows = rows.select(*self._schema.names)
+        replace_partitions(rows.hint("rebalance", *folders), self._root.path, *folders)
+        # A folder whose files are still the same got no new rows.
+        nothing = self._spark.read.schema(self._schema).parquet().drop(*folders)
+        for folder, files in earlier.items():
+            if folder.names() == files:
+                nothing.write.mode("overwrite").parquet(folder.path)
+
+    def _stored(self, days: Sequence[date], statuses: Sequence[str]) -> list[Folder]:
+        wanted = {f"received_day={day}" for day in days}
+        parents = (f"{self._root.path}/status={status}" for status in statuses or self._statuses)
+        return [
+            Folder(self._spark, f"{parent}/{name}")
+            for parent in parents
+            for name in wanted.intersection(Folder(self._spark, parent).names())
+        ]
+
+
 class SnapshotTable:
     """A table that is rewritten as a whole, together with a note of the input it covers.
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.sources.folders import Folder
-
 SCHEMAS = {
     "ad_log": "log_offset bigint, collector string, received_at timestamp, log_line string",
     "category_lines": "line_no bigint, csv_line string",
@@ -23,7 +21,7 @@ SCHEMAS = {
     "agent_rules": "rule_no bigint, os_text string, browser_text string, agent_label string",
     "event_codes": "event_code string, event_name string",
 }
-# The optional table that ingesting the log produces, in a folder per received day.
+# The table that ingesting the log produces.
 EVENT_TABLE = "ad_events"
 EVENT_SCHEMA = (
     "log_offset bigint, collector string, received_at timestamp, event_time timestamp, "
@@ -38,15 +36,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a table is there."""
-    return Folder(spark, data_dir).has(f"{name}.parquet")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    schema = EVENT_SCHEMA if name == EVENT_TABLE else SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

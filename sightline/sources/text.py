@@ -46,6 +46,11 @@ def with_source_file(lines: DataFrame) -> DataFrame:
     return lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def with_block_start(lines: DataFrame) -> DataFrame:
+    """Add ``block_start``: the byte at which the block of the file that held each line begins."""
+    return lines.withColumn("block_start", F.col("_metadata.file_block_start"))
+
+
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
     """Write one column as UTF-8 lines that read back unchanged."""
     row_no_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
@@ -73,7 +78,7 @@ def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
     double quotes, with its own quotes doubled.
     """
     fields = [_field_text(rows[name].cast("string"), delimiter) for name in rows.columns]
-    rows.select(F.concat_ws(delimiter, *fields)).write.text(path)
+    write_lines(rows.select(F.concat_ws(delimiter, *fields).alias("line")), "line", path)
 
 
 def read_written(

@@ -69,6 +69,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a ``with`` block."""
+    folder = Folder(rows.sparkSession, _run_folder(rows.sparkSession)).new_subfolder(label)
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store a step's result as ``materialize`` does, and remove its working tables at once.
 
