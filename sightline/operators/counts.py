@@ -49,8 +49,12 @@ def tally(events: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -
 
 
 def unit_counts(events: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
-    """Each view and impression as counts of one: ``placement``, ``keys``, counts and ``also``."""
-    return only(events, VIEW, IMPRESSION).select("placement", *keys, *amounts(), *also)
+    """Each view and impression as counts: ``placement``, ``keys``, counts and ``also``.
+
+    A row counts once, or ``event_ct`` times if the events have been counted before.
+    """
+    worth = F.col("event_ct") if "event_ct" in events.columns else None
+    return only(events, VIEW, IMPRESSION).select("placement", *keys, *amounts(worth=worth), *also)
 
 
 def join_to_add_up(

@@ -20,7 +20,7 @@ from sightline.functions.values import epoch_millis, optional_text, whole_number
 from sightline.operators.parsing import MALFORMED, Field, parse_key_values
 from sightline.operators.quality import Screened, quarantine
 from sightline.session import built_once
-from sightline.sources.workspace import cached
+from sightline.sources.workspace import temporary_table
 
 # Values of the log's eventCode key.
 VIEW = "view"
@@ -107,21 +107,28 @@ def log_rejects(parsed: DataFrame, *origin: Column | str) -> DataFrame:
 
 
 @contextmanager
-def screened_log(log: DataFrame, *columns: str, origin: Sequence[str]) -> Iterator[Screened]:
-    """The log's events and its rejects from a single reading, for a job that writes both.
-
-    Events have ``placement``, ``event_code``, ``clean_ua`` and ``columns``, which may be fields or
-    columns of the log. Only these and the rejects are cached, a small part of the log's size.
+def counted_log(
+    log: DataFrame, *fields: str, origin: Sequence[str], missing_markers: Sequence[str] = ()
+) -> Iterator[Screened]:
+    """The log's views and impressions, counted, and its rejects, from a single reading.
+
+    Counts are an ``event_ct`` per ``placement``, ``event_code``, ``clean_ua`` and ``fields``. They
+    are taken while parsing, so what is kept does not grow with the traffic. Events with one of
+    ``missing_markers`` in a required field are not counted.
     """
-    kept = list(dict.fromkeys(["placement", "event_code", *columns]))
     is_malformed = F.col("line_status") == MALFORMED
-    for_rejects = [name for name in (*origin, "log_line") if name not in kept]
-    slim = parse_log(log, *(name for name in columns if name in FIELDS)).select(
-        *kept,
-        agent_class("user_agent").alias("clean_ua"),
-        "line_status",
-        *(F.when(is_malformed, F.col(name)).alias(name) for name in for_rejects),
+    is_counted = is_complete() & is_event(VIEW, IMPRESSION)
+    for name in REQUIRED_FIELDS if missing_markers else ():
+        is_counted &= ~F.col(name).isin(*missing_markers)
+    keys = ["placement", "event_code", *fields]
+    reject = (F.when(is_malformed, F.col(name)).alias(name) for name in (*origin, "log_line"))
+    groups = (
+        parse_log(log, *fields)
+        .where(is_counted | is_malformed)
+        .groupBy(*keys, agent_class("user_agent").alias("clean_ua"), "line_status", *reject)
+        .agg(F.count("*").alias("event_ct"))
     )
-    with cached(slim) as lines:
-        events = lines.dropna(subset=["placement", "event_code", "clean_ua"])
-        yield Screened(events.select(*kept, "clean_ua"), log_rejects(lines, *origin))
+    with temporary_table(groups, "counts") as stored:
+        counts = stored.where(~is_malformed).select(*keys, "clean_ua", "event_ct")
+        copies = stored.where(is_malformed).select("*", F.explode(F.sequence(F.lit(1), "event_ct")))
+        yield Screened(counts, log_rejects(copies, *origin))

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import tally_by_category, with_both_counts, with_view_rate
-from sightline.operators.events import REQUIRED_FIELDS, screened_log
+from sightline.operators.events import counted_log
 from sightline.operators.lookup import read_lookup_file, screen_lookup
-from sightline.operators.quality import drop_incomplete, write_rejects
+from sightline.operators.quality import write_rejects, write_text_rejects
+from sightline.sources.folders import check_unused
 from sightline.sources.tables import read_log, read_table
-from sightline.sources.text import read_lines, read_written, write_delimited, write_lines
+from sightline.sources.text import (
+    read_lines,
+    read_written,
+    with_block_start,
+    write_delimited,
+    write_lines,
+)
 from sightline.sources.workspace import materialize, scratch_path, temporary_scratch
 
 # The published report's names for its two keys.
@@ -42,19 +49,22 @@ def run_report(
     *,
     missing_markers: Sequence[str] = (),
     single_file: bool = False,
+    text_rejects: bool = False,
 ) -> DataFrame:
     """Turn log and lookup text files into a tab-separated report, and return what was written.
 
-    Lines that cannot be read go to ``reject_path`` and the job carries on. Both outputs must be
-    new folders: an earlier report is never overwritten. Events whose placement, agent or code is
-    one of ``missing_markers`` are left out. ``single_file`` writes one sorted file only.
+    Lines that cannot be read go to ``reject_path`` with their file and block, as Parquet or with
+    ``text_rejects`` as text, and the job carries on. Both outputs must be new folders: an earlier
+    report is never overwritten. Events whose placement, agent or code is one of
+    ``missing_markers`` are left out. ``single_file`` writes one sorted file only.
     """
+    check_unused(spark, report_path, reject_path)
     lookup = read_lookup_file(spark, category_path)
-    checked = REQUIRED_FIELDS if missing_markers else ()
-    with screened_log(read_lines(spark, log_path), *checked, origin=["source_file"]) as log:
-        write_rejects(reject_path, log.rejects, lookup.rejects)
-        events = drop_incomplete(log.accepted, checked, missing_markers)
-        report = report_of(events, lookup.accepted)
+    lines, origin = with_block_start(read_lines(spark, log_path)), ["source_file", "block_start"]
+    store_rejects = write_text_rejects if text_rejects else write_rejects
+    with counted_log(lines, origin=origin, missing_markers=missing_markers) as log:
+        store_rejects(reject_path, log.rejects, lookup.rejects)
+        report = report_of(log.accepted, lookup.accepted)
         if single_file:
             report = report.repartition(1).sortWithinPartitions(*REPORT_NAMES.values())
         write_delimited(report, report_path)
@@ -83,7 +93,8 @@ def creative_view_rate_report(
     lines = read_log(spark, data_dir).withColumnRenamed("log_offset", "line_id")
     category_lines = read_table(spark, data_dir, "category_lines")
     lookup = screen_lookup(category_lines, F.col("line_no").alias("line_id"))
-    with screened_log(lines, "creative", origin=["line_id"]) as log:
+    check_unused(spark, f"{output_dir}/report", f"{output_dir}/rejects")
+    with counted_log(lines, "creative", origin=["line_id"]) as log:
         write_rejects(f"{output_dir}/rejects", log.rejects, lookup.rejects)
         events = log.accepted.where(F.col("creative").isNotNull())
         counts = tally_by_category(events, lookup.accepted, "creative", "clean_ua")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.functions.times import hour_of_millis
 from sightline.operators.counts import COUNTS, sums, tally_by_category, with_view_rate
-from sightline.operators.events import IMPRESSION, VIEW, log_events, only, screened_log
+from sightline.operators.events import IMPRESSION, VIEW, counted_log, log_events, only
 from sightline.operators.lookup import screen_lookup
 from sightline.plans.batch.report import finish_report
 from sightline.sources.stores import SnapshotTable
@@ -78,7 +78,7 @@ class LiveReport(CategoryCounts):
     @contextmanager
     def batch_events(self, log: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         origin = [name for name in log.columns if name != "log_line"]
-        with screened_log(log, origin=origin) as lines:
+        with counted_log(log, origin=origin) as lines:
             self.append_batch("rejects", lines.rejects, batch_id)
             yield lines.accepted
 

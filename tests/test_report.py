@@ -3,10 +3,11 @@
 import gzip
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from sightline.cli import main
+from sightline.operators.events import counted_log
 from sightline.plans.batch.report import run_report
+from sightline.session import session_settings
 from sightline.sources.text import read_lines
 from sightline.streaming.rates import LiveReport
 from tests.builders import line
@@ -69,9 +70,29 @@ def test_a_second_copy_of_the_log_doubles_counts_and_keeps_rates(spark, tmp_path
 def test_an_earlier_report_is_not_overwritten(spark, tmp_path, paths):
     (tmp_path / "report").mkdir()
     (tmp_path / "report" / "part-0").write_text("keep me")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         run_report(spark, *paths)
     assert written_lines(tmp_path / "report") == ["keep me"]
+    assert not (tmp_path / "rejects").exists()
+
+
+def test_rejects_can_be_written_as_text_with_their_block(spark, tmp_path, paths):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        main(["report", *paths, "--text-rejects"])
+    (reject,) = written_lines(tmp_path / "rejects" / "stage=log")
+    source, block_start, *rest = reject.split("\t")
+    assert source.endswith("a.log") and rest == ["token without a value", "garbage"]
+    assert 0 < "\n".join(LOG).index("garbage") - int(block_start) <= 500
+
+
+def test_the_log_is_read_once_into_rows_that_do_not_grow_with_it(spark, tmp_path):
+    for copies in (1, 50):
+        (tmp_path / "a.log").write_text("\n".join(LOG * copies))
+        with counted_log(read_lines(spark, str(tmp_path)), origin=["source_file"]) as log:
+            (tmp_path / "a.log").write_text("")
+            assert spark.read.parquet(*log.accepted.inputFiles()).count() == len(TRAFFIC)
+            assert log.accepted.groupBy().sum("event_ct").first()[0] == 46 * copies
+            assert log.rejects.count() == copies
 
 
 def test_report_command(spark, tmp_path, paths, capsys):
