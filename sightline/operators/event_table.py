@@ -1,39 +1,109 @@
-"""Where jobs get their events: the stored event table if there is one, else the raw log.
-
-Parsing is most of what a job costs. Once the log is ingested into the table folder, every job
-that needs only events reads the few columns it uses from ``ad_events`` instead.
-"""
+"""Where jobs get their events: the raw log, or on request a table in which it is stored parsed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.times import day_of_millis
+from sightline.functions.agents import agent_class
+from sightline.functions.times import day_of, day_of_millis, is_on_days
 from sightline.operators.events import (
     FIELDS,
     IMPRESSION,
     ORIGIN,
     REQUIRED_FIELDS,
+    is_complete,
     lines_naming,
     log_events,
+    log_rejects,
     only,
+    parse_log,
 )
-from sightline.sources.tables import EVENT_TABLE, has_table, read_log, read_table
+from sightline.operators.parsing import MALFORMED
+from sightline.sources.stores import DayTable
+from sightline.sources.tables import EVENT_SCHEMA, EVENT_TABLE, read_log, table_path
+
+# The session setting that names a folder which the log has been ingested into.
+EVENT_TABLE_SETTING = "spark.sightline.eventTableDir"
+
+
+class EventTable:
+    """The parsed log by received day, with each line filed as an event, a reject or as skipped.
+
+    Every line leaves its hash here, so the table can tell exactly which days of a log it lacks.
+    The received day is the partition because a device's clock can be off by years.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = f"{EVENT_SCHEMA}, log_line string, line_hash bigint"
+        statuses = ("event", "reject", "skipped")
+        self._lines = DayTable(spark, table_path(folder, EVENT_TABLE), schema, statuses)
+
+    def events(self) -> DataFrame:
+        """All stored events."""
+        return self._lines.read("event").drop("status", "log_line", "line_hash")
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines, with the reason for each."""
+        malformed = self._lines.read("reject").withColumn("line_status", F.lit(MALFORMED))
+        return log_rejects(malformed, *ORIGIN, "received_day")
+
+    def load(self, log: DataFrame, days: Sequence[date] | None = None) -> None:
+        """Replace whole received days, by default all that ``log`` has, parsing each line once."""
+        if days is None:
+            days = [day for (day,) in log.select(day_of("received_at")).distinct().collect()]
+        is_malformed = F.col("line_status") == MALFORMED
+        fields = [name for name in FIELDS if name not in (*REQUIRED_FIELDS, "event_day")]
+        derived = {
+            "status": F.when(is_complete(), "event").when(is_malformed, "reject").otherwise("skipped"),
+            "received_day": day_of("received_at"),
+            "clean_ua": agent_class("user_agent"),
+            "event_time": F.timestamp_millis("event_ms"),
+            "event_day": day_of_millis(F.col("event_ms")),
+            "log_line": F.when(is_malformed, F.col("log_line")),
+            "line_hash": _line_hash(),
+        }
+        lines = parse_log(log.where(is_on_days("received_at", days)), *fields)
+        self._lines.replace(lines.withColumns(derived), days)
+
+    def stale_days(self, log: DataFrame) -> list[date]:
+        """The received days of ``log`` that are stored differently or not at all."""
+        stored = day_marks(self._lines.read(), F.col("line_hash"))
+        return [day for day, mark in day_marks(log, _line_hash()).items() if stored.get(day) != mark]
+
+
+def day_marks(lines: DataFrame, line_hash: Column) -> dict[date, list[int]]:
+    """For each received day, its number of lines and a checksum of them."""
+    marks = lines.groupBy(day_of("received_at")).agg(F.count("*"), F.bit_xor(line_hash))
+    return {day: mark for day, *mark in sorted(marks.collect())}
 
 
 def read_events(
     spark: SparkSession, data_dir: str, *fields: str, code: str | None = None
 ) -> DataFrame:
-    """All events or those with one ``code``: origin, required fields, ``clean_ua``, ``fields``."""
-    if has_table(spark, data_dir, EVENT_TABLE):
-        stored = read_table(spark, data_dir, EVENT_TABLE)
-        events = stored.withColumn("event_ms", F.unix_millis("event_time"))
+    """All events or those with one ``code``: origin, required fields, ``clean_ua``, ``fields``.
+
+    They are parsed from the log. Only if the session sets ``EVENT_TABLE_SETTING`` are they read
+    from that table, and then the days that it lacks or holds differently are still parsed.
+    """
+    columns = list(dict.fromkeys([*ORIGIN, *REQUIRED_FIELDS, "clean_ua", *fields]))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        lines = lines if code is None else lines_naming(lines, code)
+        return log_events(lines, *(name for name in fields if name in FIELDS)).select(*columns)
+
+    log = read_log(spark, data_dir)
+    if folder := spark.conf.get(EVENT_TABLE_SETTING, None):
+        table = EventTable(spark, folder)
+        stale = table.stale_days(log)
+        stored = table.events().where(~F.col("received_day").isin(stale))
+        stored = stored.withColumn("event_ms", F.unix_millis("event_time")).select(*columns)
+        events = stored.union(parse(log.where(is_on_days("received_at", stale))))
     else:
-        log = read_log(spark, data_dir)
-        wanted = (name for name in fields if name in FIELDS)
-        events = log_events(log if code is None else lines_naming(log, code), *wanted)
-    events = events.select(*dict.fromkeys([*ORIGIN, *REQUIRED_FIELDS, "clean_ua", *fields]))
+        events = parse(log)
     return events if code is None else only(events, code)
 
 
@@ -46,3 +116,7 @@ def read_timed_events(spark: SparkSession, data_dir: str, *fields: str) -> DataF
 def read_impressions(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The impressions."""
     return read_events(spark, data_dir, *fields, code=IMPRESSION)
+
+
+def _line_hash() -> Column:
+    return F.xxhash64(*ORIGIN, "log_line")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.rates import percent_text
-from sightline.functions.times import DAY_MS, HOUR_MS, day_of, start_of
+from sightline.functions.times import DAY_MS, HOUR_MS, day_of, is_on_days
 from sightline.operators.counts import (
     COUNTS,
     amounts,
@@ -18,16 +18,17 @@ from sightline.operators.counts import (
     tally_by_category,
     with_categories,
 )
-from sightline.operators.event_table import read_timed_events
+from sightline.operators.event_table import day_marks, read_timed_events
 from sightline.operators.events import log_events
 from sightline.operators.lookup import read_lookup
 from sightline.sources.stores import SnapshotTable, replace_partitions
 from sightline.sources.tables import read_log, read_table
 from sightline.sources.workspace import materialize, read_like, scratch_path
 
+# A row without a received day is the total over all of them.
 DAILY_SCHEMA = (
-    "event_day date, clean_ua string, category string, view_ct bigint, imp_ct bigint, "
-    "last_received_at timestamp"
+    "received_day date, event_day date, clean_ua string, category string, view_ct bigint, "
+    "imp_ct bigint, last_received_at timestamp"
 )
 # A day's counts are first published two hours after it ends.
 PUBLICATION_DELAY_MS = 2 * HOUR_MS
@@ -36,31 +37,30 @@ PUBLICATION_DELAY_MS = 2 * HOUR_MS
 def merge_received_days(
     table: SnapshotTable, log: DataFrame, lookup: DataFrame, days: Sequence[date]
 ) -> None:
-    """Add the lines received on ``days`` to the stored counts, skipping days already merged.
+    """Count those of the received ``days`` that are new, or whose lines have changed in number.
 
-    The list of merged days is committed together with the counts, so a batch counts exactly
+    The table keeps what each received day contributed, so a day that has grown is counted afresh.
+    A mark of each day's lines is committed together with the counts, so a line counts exactly
     once, however often it is offered and wherever the job stops.
     """
-    merged = table.note.get("received_days", [])
-    new_days = sorted({day for day in days if day.isoformat() not in merged})
-    if not new_days:
+    merged = table.note.get("received_days", {})
+    marks = day_marks(log.where(is_on_days("received_at", days)), F.xxhash64("log_offset"))
+    changed = [day for day, mark in marks.items() if merged.get(day.isoformat()) != mark]
+    if not changed:
         return
-    received = F.col("received_at")
-    batch = log.where(
-        (received >= start_of(new_days[0]))
-        & (received < start_of(new_days[-1] + timedelta(days=1)))
-        & day_of(received).isin(new_days)
-    )
-    keys = ("event_day", "clean_ua")
-    last_received = F.max(received).alias("last_received_at")
-    counts = tally(log_events(batch, "event_day"), "placement", *keys, also=[last_received])
-    totals = (
+    events = log_events(log.where(is_on_days("received_at", changed)), "event_day")
+    events = events.withColumn("received_day", day_of("received_at"))
+    last_received = F.max("received_at").alias("last_received_at")
+    counts = tally(events, "placement", "received_day", "event_day", "clean_ua", also=[last_received])
+    keys = ["event_day", "clean_ua", "category"]
+    rows = (
         table.read()
+        .where(F.col("received_day").isNotNull() & ~F.col("received_day").isin(changed))
         .unionByName(with_categories(counts, lookup).drop("placement"))
-        .groupBy(*keys, "category")
+        .groupingSets([["received_day", *keys], keys], "received_day", *keys)
         .agg(*sums(*COUNTS), F.max("last_received_at").alias("last_received_at"))
     )
-    table.commit(totals, received_days=sorted([*merged, *map(date.isoformat, new_days)]))
+    table.commit(rows, received_days=merged | {day.isoformat(): marks[day] for day in changed})
 
 
 def incremental_daily_counts(
@@ -77,7 +77,7 @@ def incremental_daily_counts(
     for no in range(batch_ct):
         batch = days[no * len(days) // batch_ct : (no + 1) * len(days) // batch_ct]
         merge_received_days(table, log, lookup, batch)
-    return table.read()
+    return table.read().where(F.col("received_day").isNull()).drop("received_day")
 
 
 def publish_days(counts: DataFrame, path: str) -> None:

@@ -7,59 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.times import day_of, day_of_millis
-from sightline.operators.events import (
-    FIELDS,
-    ORIGIN,
-    REQUIRED_FIELDS,
-    keep_events,
-    log_events,
-    log_rejects,
-)
+from sightline.operators.event_table import EventTable
+from sightline.operators.events import FIELDS, REQUIRED_FIELDS, keep_events, log_rejects
 from sightline.operators.lookup import read_lookup
 from sightline.operators.parsing import parse_key_values, repair_key_values
 from sightline.operators.quality import write_rejects
 from sightline.plans.batch.report import report_of
-from sightline.sources.stores import replace_partitions
-from sightline.sources.tables import EVENT_TABLE, read_log, read_table, table_path
+from sightline.sources.tables import read_log
 from sightline.sources.workspace import cached, read_like, scratch_path
 
-# What the event table holds besides each event's origin, time, placement, code and class.
-MEASURES = ("creative", "iid", "uid", "cost", "view_ms")
+# Columns that the event table holds for other jobs, but that its listing leaves out.
 CONTEXT = ("user_agent", "acct", "geo", "slot", "ref")
 
 
-def load_events(log: DataFrame, output_dir: str) -> DataFrame:
-    """Add the log to the tables ``ad_events`` and ``ad_rejects``, and return all stored events.
-
-    ``log`` must hold whole received days. Those days are replaced, so loading them again adds no
-    copies. The received day is the partition because a device's clock can be off by years.
-    """
-    dated = log.withColumn("received_day", day_of("received_at"))
-    events = (
-        log_events(dated, "event_ms", *MEASURES, *CONTEXT)
-        .withColumn("event_time", F.timestamp_millis("event_ms"))
-        .withColumn("event_day", day_of_millis(F.col("event_ms")))
-        .drop("log_line", "line_status", "event_ms")
-    )
-    replace_partitions(events, table_path(output_dir, EVENT_TABLE), "received_day")
-    # The events are nearly as large as the log, so checking it again costs less than caching them.
-    rejects = log_rejects(parse_key_values(dated, {}), *ORIGIN, "received_day")
-    in_few_files = rejects.hint("rebalance", "received_day")
-    replace_partitions(in_few_files, table_path(output_dir, "ad_rejects"), "received_day")
-    return read_table(log.sparkSession, output_dir, EVENT_TABLE)
-
-
 def ingest_log_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the log into a typed event table that later jobs can read without parsing.
 
-    Jobs whose ``data_dir`` is this ``output_dir`` use the table in place of the log. The result
-    lists its rows without the context columns.
+    The log must hold whole received days. Their events and rejects replace those stored before.
     """
-    stored = load_events(read_log(spark, data_dir), output_dir or scratch_path(spark, "ingest"))
-    return stored.drop("received_day", *CONTEXT)
+    table = EventTable(spark, output_dir or scratch_path(spark, "ingest"))
+    table.load(read_log(spark, data_dir))
+    return table.events().drop("received_day", *CONTEXT)
 
 
 def report_received_days(
@@ -73,13 +43,15 @@ def report_received_days(
 def event_table_view_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the log into the event table, and report on all the days that the table then holds.
+    """Bring the event table up to date, and report on all the days that it then holds.
 
-    Run daily on that day's log, this keeps a report of the whole history without parsing any line
-    twice, and always under the present lookup.
+    Only days that are new or have changed are parsed, so this keeps a report of the whole history
+    without parsing any line twice, and always under the present lookup.
     """
-    stored = load_events(read_log(spark, data_dir), output_dir or scratch_path(spark, "ingest"))
-    return report_received_days(stored, read_lookup(spark, data_dir))
+    table = EventTable(spark, output_dir or scratch_path(spark, "ingest"))
+    log = read_log(spark, data_dir)
+    table.load(log, table.stale_days(log))
+    return report_received_days(table.events(), read_lookup(spark, data_dir))
 
 
 def recover_events(rejects: DataFrame, event_path: str, reject_path: str) -> DataFrame:
