@@ -15,7 +15,8 @@ from sightline.plans.batch.report import report_of, run_report
 from sightline.session import build_session
 from sightline.sources.text import read_lines, write_delimited
 from sightline.streaming.alarms import LowViewAlerts, RejectMonitor
-from sightline.streaming.events import UniqueEvents, ViewMatches, ViewerSessions
+from sightline.streaming.events import UniqueEvents, ViewerSessions
+from sightline.streaming.matches import ViewMatches
 from sightline.streaming.rates import CategoryCounts, HourlyRates, LiveReport
 
 STREAMS = {
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("rejects", help="folder for the lines that cannot be read")
     report.add_argument("--drop-missing", action="store_true", help='take "" and "-" as absent')
     report.add_argument("--single-file", action="store_true", help="write one sorted file")
+    report.add_argument("--text-rejects", action="store_true", help="write rejects as plain text")
     report.add_argument("--explain", action="store_true", help="print the plan first")
     report.set_defaults(handler=_report)
 
@@ -87,6 +89,7 @@ def _report(arguments: argparse.Namespace) -> None:
         arguments.rejects,
         missing_markers=MISSING_MARKERS if arguments.drop_missing else (),
         single_file=arguments.single_file,
+        text_rejects=arguments.text_rejects,
     )
 
 

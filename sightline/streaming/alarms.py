@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sightline.functions.times import hour_of_millis
 from sightline.operators.counts import sums
 from sightline.operators.events import IMPRESSION, VIEW, is_event, log_events, only
 from sightline.operators.parsing import MALFORMED, parse_key_values
@@ -20,7 +21,8 @@ from sightline.streaming.job import StreamJob
 class RejectMonitor(StreamJob):
     """Keeps each collector's share of malformed lines in ``windows``: six hours, every hour.
 
-    A window's row is updated with every batch, so an alarm does not wait for the window to close.
+    Every batch adds its counts to the table, so an alarm does not wait for its window to close,
+    and a collector's backlog counts however old it is.
     """
 
     SCHEMA = (
@@ -32,24 +34,9 @@ class RejectMonitor(StreamJob):
     TOLERATED_ONE_IN = 10
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        malformed_ct = F.count_if(F.col("line_status") == MALFORMED)
-        is_alarm = (malformed_ct >= self.MIN_MALFORMED) & (
-            malformed_ct * self.TOLERATED_ONE_IN > F.count("*")
-        )
-        windows = (
-            parse_key_values(log, {})
-            .withWatermark("received_at", "1 day")
-            .groupBy("collector", F.window("received_at", "6 hours", "1 hour"))
-            .agg(
-                F.count("*").alias("line_ct"),
-                malformed_ct.alias("malformed_ct"),
-                is_alarm.alias("is_alarm"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
-        upsert = partial(self._upsert, self._table())
-        return windows.writeStream.outputMode("update").foreachBatch(upsert)
+        is_malformed = (F.col("line_status") == MALFORMED).alias("is_malformed")
+        lines = parse_key_values(log, {}).select("collector", "received_at", is_malformed)
+        return lines.writeStream.foreachBatch(partial(self._add_batch, self._table()))
 
     def result(self) -> DataFrame:
         return self._table().read()
@@ -57,10 +44,24 @@ class RejectMonitor(StreamJob):
     def _table(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.output_dir}/windows", self.SCHEMA)
 
-    def _upsert(self, table: SnapshotTable, updates: DataFrame, batch_id: int) -> None:
-        """Keep each window's fullest row, which makes a retried batch harmless."""
-        rows = updates.unionByName(table.read())
-        table.commit(latest(rows, ["collector", "window_start"], ["line_ct"]), batch_id=batch_id)
+    def _add_batch(self, table: SnapshotTable, lines: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.note.get("batch_id", -1):
+            return
+        hour = hour_of_millis(F.unix_millis("received_at")).alias("hour")
+        added = (
+            lines.groupBy("collector", hour)
+            .agg(F.count("*").alias("line_ct"), F.count_if("is_malformed").alias("malformed_ct"))
+            .withColumn("window_start", F.window("hour", "6 hours", "1 hour")["start"])
+        )
+        windows = (
+            added.unionByName(table.read(), allowMissingColumns=True)
+            .groupBy("collector", "window_start")
+            .agg(*sums("line_ct", "malformed_ct"))
+        )
+        is_alarm = (F.col("malformed_ct") >= self.MIN_MALFORMED) & (
+            F.col("malformed_ct") * self.TOLERATED_ONE_IN > F.col("line_ct")
+        )
+        table.commit(windows.withColumn("is_alarm", is_alarm), batch_id=batch_id)
 
 
 class LowViewAlerts(StreamJob):
@@ -68,7 +69,8 @@ class LowViewAlerts(StreamJob):
 
     Finding that event takes running counts in order of arrival. A stateful function would get all
     of a hot placement's events in one task, so the counts are a distributed running sum per
-    batch, carried between batches in the table ``totals``.
+    batch. A batch appends the new sums of its own placements to ``totals``. Every ``FULL_EVERY``
+    batches, all are written, and the folders before that are not read again.
     """
 
     SCHEMA = (
@@ -78,6 +80,7 @@ class LowViewAlerts(StreamJob):
     # Too low is fewer than one view in four impressions, once there are twenty of those.
     MIN_IMPRESSIONS = 20
     REQUIRED_ONE_IN = 4
+    FULL_EVERY = 32
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         events = only(log_events(log), VIEW, IMPRESSION).select(
@@ -87,25 +90,27 @@ class LowViewAlerts(StreamJob):
             is_event(VIEW).cast("bigint").alias("views"),
             is_event(IMPRESSION).cast("bigint").alias("imps"),
         )
-        totals = SnapshotTable(self.spark, f"{self.output_dir}/totals", self.TOTALS_SCHEMA)
-        return events.writeStream.foreachBatch(partial(self._add_batch, totals))
+        return events.writeStream.foreachBatch(self._add_batch)
 
     def result(self) -> DataFrame:
         return self.read_output("alerts", self.SCHEMA)
 
-    def _add_batch(self, totals: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= totals.note.get("batch_id", -1):
-            return
-        # Earlier totals have no time of arrival, so they sort before their placement's events.
-        entries = batch.unionByName(totals.read(), allowMissingColumns=True)
-        earlier_views = F.when(F.col("received_at").isNull(), F.col("views")).otherwise(0)
-        updated = entries.groupBy("placement").agg(
-            *sums("views", "imps"),
-            F.coalesce(F.max("is_alerted"), F.lit(False)).alias("is_alerted"),
-            # The worst case is that all of the batch's impressions came before its views.
-            self._is_too_low(F.sum(earlier_views), F.sum("imps")).alias("is_at_risk"),
-        )
-        with temporary_scratch(self.spark), cached(entries):
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        last_full = max(batch_id - 1, 0) // self.FULL_EVERY * self.FULL_EVERY
+        stored = self.read_batches("totals", self.TOTALS_SCHEMA, range(last_full, batch_id))
+        with temporary_scratch(self.spark), cached(batch):
+            if batch_id % self.FULL_EVERY:
+                stored = stored.join(batch.select("placement").distinct(), "placement", "semi")
+            earlier = materialize(latest(stored, ["placement"], ["views", "imps"]), "earlier")
+            # Earlier totals have no time of arrival, so they sort before their placement's events.
+            entries = batch.unionByName(earlier, allowMissingColumns=True)
+            earlier_views = F.when(F.col("received_at").isNull(), F.col("views")).otherwise(0)
+            updated = entries.groupBy("placement").agg(
+                *sums("views", "imps"),
+                F.coalesce(F.max("is_alerted"), F.lit(False)).alias("is_alerted"),
+                # The worst case is that all of the batch's impressions came before its views.
+                self._is_too_low(F.sum(earlier_views), F.sum("imps")).alias("is_at_risk"),
+            )
             updated = materialize(updated, "totals")
             at_risk = updated.where(F.col("is_at_risk") & ~F.col("is_alerted"))
             alerts = self._first_alerts(entries.join(at_risk, "placement", "semi"))
@@ -114,7 +119,7 @@ class LowViewAlerts(StreamJob):
             flagged = updated.join(raised, "placement", "left").select(
                 "placement", "views", "imps", is_alerted
             )
-            totals.commit(flagged, batch_id=batch_id)
+            self.append_batch("totals", flagged, batch_id)
 
     def _first_alerts(self, entries: DataFrame) -> DataFrame:
         order = ["received_at", "log_offset"]

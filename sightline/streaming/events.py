@@ -2,28 +2,13 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sightline.functions.times import period_no
-from sightline.operators.events import (
-    IMPRESSION,
-    VIEW,
-    is_event,
-    line_digest,
-    lines_naming,
-    log_events,
-    only,
-)
-from sightline.operators.showings import VIEW_WINDOW_MS
-from sightline.operators.skew import HOT_SHARE
-from sightline.sources.folders import Folder
-from sightline.sources.tables import read_table
+from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest
 from sightline.streaming.job import StreamJob
 from sightline.streaming.timeliness import timely_events
 
@@ -56,108 +41,12 @@ class UniqueEvents(StreamJob):
         return self.read_output("events", self.SCHEMA)
 
 
-class WaitingJob(StreamJob):
-    """A job that appends a row to ``TABLE`` only when no timely event can change it any more."""
+class ViewerSessions(StreamJob):
+    """Appends each cookie's visits to ``sessions``, once no timely event can change them.
 
-    TABLE: str
-    SCHEMA: str
-    CLOSING_BATCH = -1
-
-    @abstractmethod
-    def rows(self, log: DataFrame) -> DataFrame:
-        """The stream of finished rows."""
-
-    @abstractmethod
-    def waiting(self) -> DataFrame:
-        """The rows still held back, as they would be if no further line came."""
-
-    def writer(self, log: DataFrame) -> DataStreamWriter:
-        table = Folder(self.spark, f"{self.output_dir}/{self.TABLE}")
-        if table.has(f"batch_id={self.CLOSING_BATCH}"):
-            raise RuntimeError(f"the stream in {self.output_dir} has been closed")
-        return self.rows(log).writeStream.foreachBatch(partial(self.append_batch, self.TABLE))
-
-    def close(self) -> DataFrame:
-        if self.has_started():
-            self.append_batch(self.TABLE, self.waiting(), self.CLOSING_BATCH)
-        return self.result()
-
-    def result(self) -> DataFrame:
-        return self.read_output(self.TABLE, self.SCHEMA)
-
-    def state(self, **options: str) -> DataFrame:
-        """The rows in the query's state after its last batch."""
-        stored = self.spark.read.format("statestore").options(**options).load(self.checkpoint)
-        # Unlike "value.*", this goes by position, so fields of the same name are kept apart.
-        return stored.select(F.inline(F.array("value")))
-
-
-class ViewMatches(WaitingJob):
-    """Appends to ``matches`` each impression with each view of its ``iid`` within 30 minutes.
-
-    An impression that no view can reach any more is appended alone. The join key includes a time
-    slot, so an ``iid`` that is used over and over is spread out and only compared locally.
-
-    ``hot_iids`` are ids known to flood the log, as ``find_hot_iids`` gives them. Their impressions
-    are dealt over lanes and their views kept in each, so the list must not change between runs.
+    A pause of over 30 minutes ends a visit.
     """
 
-    TABLE = "matches"
-    SCHEMA = (
-        "impression_offset bigint, view_offset bigint, iid string, placement string, wait_ms bigint"
-    )
-    SLOT_MS = 4 * VIEW_WINDOW_MS
-    LANES = 32
-
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, hot_iids: Sequence[str] = ()
-    ):
-        super().__init__(spark, output_dir)
-        self.hot_iids = list(hot_iids)
-
-    def rows(self, log: DataFrame) -> DataFrame:
-        own_slot = period_no(F.col("event_ms"), self.SLOT_MS)
-        earliest_slot = period_no(F.col("event_ms") - VIEW_WINDOW_MS, self.SLOT_MS)
-        lane_ct = F.when(F.col("iid").isin(self.hot_iids), self.LANES).otherwise(1)
-        impressions = self._events(log, IMPRESSION).select(
-            "iid",
-            own_slot.alias("slot"),
-            F.pmod(F.xxhash64("log_offset"), lane_ct).cast("int").alias("lane"),
-            F.col("event_time").alias("shown_at"),
-            F.col("log_offset").alias("impression_offset"),
-            "placement",
-        )
-        views = self._events(log, VIEW).select(
-            F.col("iid").alias("view_iid"),
-            F.explode(F.sequence(earliest_slot, own_slot)).alias("view_slot"),
-            F.explode(F.sequence(F.lit(0), lane_ct - 1)).alias("view_lane"),
-            F.col("event_time").alias("viewed_at"),
-            F.col("log_offset").alias("view_offset"),
-        )
-        belongs = F.expr(
-            "iid = view_iid AND slot = view_slot AND lane = view_lane AND viewed_at >= shown_at "
-            f"AND viewed_at <= shown_at + INTERVAL {VIEW_WINDOW_MS} MILLISECONDS"
-        )
-        wait_ms = (F.unix_millis("viewed_at") - F.unix_millis("shown_at")).alias("wait_ms")
-        return impressions.join(views, belongs, "left").select(
-            "impression_offset", "view_offset", "iid", "placement", wait_ms
-        )
-
-    def waiting(self) -> DataFrame:
-        matches = self.result()
-        unseen = self.state(joinSide="left").join(matches, "impression_offset", "anti")
-        no_view = dict.fromkeys(("view_offset", "wait_ms"), F.lit(None).cast("bigint"))
-        return unseen.withColumns(no_view).select(*matches.columns)
-
-    @staticmethod
-    def _events(log: DataFrame, code: str) -> DataFrame:
-        return only(timely_events(lines_naming(log, code), "iid"), code).dropna(subset="iid")
-
-
-class ViewerSessions(WaitingJob):
-    """Appends each cookie's visits to ``sessions``. A pause of over 30 minutes ends a visit."""
-
-    TABLE = "sessions"
     SCHEMA = (
         "uid string, started_at timestamp, ended_at timestamp, event_ct bigint, imp_ct bigint, "
         "view_ct bigint"
@@ -167,8 +56,9 @@ class ViewerSessions(WaitingJob):
     # shuffled to one place.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def rows(self, log: DataFrame) -> DataFrame:
-        return (
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        self.check_open("sessions")
+        sessions = (
             timely_events(log, "uid")
             .where(F.col("uid").isNotNull())
             .groupBy("uid", F.session_window("event_time", self.MAX_PAUSE))
@@ -181,22 +71,22 @@ class ViewerSessions(WaitingJob):
             )
             .drop("session_window")
         )
+        return sessions.writeStream.foreachBatch(partial(self.append_batch, "sessions"))
 
     def waiting(self) -> DataFrame:
+        """The visits still held back, as they would be if no further line came."""
+        state = self.spark.read.format("statestore").load(self.checkpoint)
         # The state holds the aggregates in their order, but not under their names.
-        return self.state().drop("session_window").toDF(*self.result().columns)
-
+        values = state.select(F.inline(F.array("value"))).drop("session_window")
+        return values.toDF(*self.result().columns)
 
-def find_hot_iids(log: DataFrame, sampled_share: float = 0.01, min_sampled: int = 20) -> list[str]:
-    """The ids that have a large share of the impressions in a stored stretch of the log.
+    def close(self) -> DataFrame:
+        if self.has_started():
+            self.append_batch("sessions", self.waiting(), self.CLOSING_BATCH)
+        return self.result()
 
-    A sample is enough, because the answer only decides how work is spread, never what is matched.
-    """
-    impressions = only(log_events(log.sample(sampled_share, seed=0), "iid"), IMPRESSION)
-    counts = impressions.dropna(subset="iid").rollup("iid").count()
-    leaders = dict(counts.orderBy(F.desc("count"), "iid").take(1 + round(1 / HOT_SHARE)))
-    threshold = max(HOT_SHARE * leaders.pop(None, 0), min_sampled)
-    return [iid for iid, count in leaders.items() if count >= threshold]
+    def result(self) -> DataFrame:
+        return self.read_output("sessions", self.SCHEMA)
 
 
 def stream_dedupe_events(
@@ -206,14 +96,6 @@ def stream_dedupe_events(
     return UniqueEvents(spark, output_dir).replay(data_dir)
 
 
-def stream_impression_view_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Live impressions joined to their views, and the impressions that were never seen."""
-    hot_iids = find_hot_iids(read_table(spark, data_dir, "ad_log"))
-    return ViewMatches(spark, output_dir, hot_iids).replay(data_dir)
-
-
 def stream_viewer_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from sightline.sources.workspace import read_like, scratch_path, temporary_scrat
 # When a stored log is replayed: the size of a micro-batch, and of the files that tasks share out.
 LINES_PER_CORE = 1_000_000
 LINES_PER_FILE = 125_000
+ANY_AGE = "365000d"
 
 
 class StreamJob(ABC):
@@ -27,6 +28,7 @@ class StreamJob(ABC):
     Started again on the same folder, it goes on where it stopped and counts nothing twice.
     """
 
+    CLOSING_BATCH = -1
     reads_text = False
     settings: Mapping[str, str] = {}
 
@@ -48,7 +50,8 @@ class StreamJob(ABC):
 
         With ``batch_bytes``, a backlog is worked off in batches of that size, oldest files first.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark skips a file that is dated a week before the newest it has seen.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if not self.reads_text:
@@ -102,6 +105,11 @@ class StreamJob(ABC):
         """Declare that no more lines will come: store what was held back and return the result."""
         return self.result()
 
+    def check_open(self, table: str) -> None:
+        """Refuse to go on if ``close`` has added its last rows to a table."""
+        if Folder(self.spark, f"{self.output_dir}/{table}").has(f"batch_id={self.CLOSING_BATCH}"):
+            raise RuntimeError(f"the stream in {self.output_dir} has been closed")
+
     def has_started(self) -> bool:
         """Whether the job has completed any batch."""
         return bool(Folder(self.spark, f"{self.checkpoint}/commits").names())
@@ -118,6 +126,11 @@ class StreamJob(ABC):
             folder.move(pending.name, folder, name)
         return read_like(rows, f"{folder.path}/{name}")
 
+    def read_batches(self, table: str, schema: str, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows that some batches appended to a table, without listing the others."""
+        paths = [f"{self.output_dir}/{table}/batch_id={batch_id}" for batch_id in batch_ids]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_output(self, table: str, schema: str) -> DataFrame:
         """The rows appended to a table so far."""
         path = f"{self.output_dir}/{table}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sightline.catalog import all_jobs
 from sightline.operators.edits import screen_edits
+from sightline.operators.event_table import EVENT_TABLE_SETTING, EventTable
 from sightline.operators.lookup import read_lookup
 from sightline.plans.batch.categories import REJECT_SCHEMA, StoredLookup, category_lookup_upsert
 from sightline.plans.batch.daily import (
@@ -18,15 +19,17 @@ from sightline.plans.batch.daily import (
     restate_days,
 )
 from sightline.plans.batch.ingest import (
+    event_table_view_rate,
     ingest_log_events,
-    load_events,
     replay_rejected_lines,
     report_received_days,
 )
+from sightline.plans.batch.purge import purge_invalid_traffic
 from sightline.plans.records.files import split_by_event
+from sightline.session import session_settings
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import read_table
-from tests.builders import DAY, awkward_tables, line, log_rows, numbered, write_tables
+from tests.builders import DAY, at, awkward_tables, line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
 
 
@@ -37,8 +40,61 @@ def test_loading_a_day_again_replaces_it_and_keeps_the_others(spark, tables, tmp
     for _ in range(2):
         stored = ingest_log_events(spark, second_day, str(tmp_path))
         assert rows_of(stored.select("placement")) == [("a",), ("c",)]
-    assert spark.read.parquet(str(tmp_path / "ad_rejects.parquet")).count() == 1
-    assert (tmp_path / "ad_events.parquet" / "received_day=2024-04-02").is_dir()
+    assert rows_of(EventTable(spark, str(tmp_path)).rejects().select("record")) == [("garbage",)]
+    assert (tmp_path / "ad_events.parquet" / "status=event" / "received_day=2024-04-02").is_dir()
+
+
+def files_of_day(folder, day):
+    return sorted(folder.glob(f"**/received_day=2024-04-0{day}/*"))
+
+
+def test_a_reloaded_day_keeps_no_old_events_or_rejects(spark, tables, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    for text, counts in [("garbage", (0, 1)), (line("view"), (1, 0)), (",,", (0, 0))]:
+        ingest_log_events(spark, tables(ad_log=log_rows(text)), str(tmp_path))
+        assert (table.events().count(), table.rejects().count()) == counts
+
+
+def test_a_second_report_loads_only_new_and_changed_days(spark, tables, tmp_path):
+    def report(*codes):
+        log = log_rows(*((day * DAY, line(code)) for day, code in enumerate(codes)))
+        data_dir = tables(ad_log=log, category_lines=numbered("1,news"))
+        return event_table_view_rate(spark, data_dir, str(tmp_path)).select("view_ct", "imp_ct")
+
+    assert rows_of(report("view", "impression")) == [(1, 1)]
+    first_day = files_of_day(tmp_path, 1)
+    assert rows_of(report("view", "view", "impression")) == [(2, 1)]
+    assert files_of_day(tmp_path, 1) == first_day != []
+
+
+@pytest.mark.parametrize("ingested", [[], ["view"], ["click", "click"]])
+def test_an_outdated_event_table_hides_no_lines(spark, tables, ingested):
+    def log_of(codes):
+        return tables(ad_log=log_rows(*((day * DAY, line(code)) for day, code in enumerate(codes))))
+
+    data_dir = log_of(["view"] * 3)
+    ingest_log_events(spark, log_of(ingested), data_dir)
+    for settings in ({}, {EVENT_TABLE_SETTING: data_dir}):
+        with session_settings(spark, settings):
+            counts = all_jobs()["count_by_group"](spark, data_dir)
+        assert rows_of(counts) == [("1", "Windows/Chrome", "view", 3)]
+
+
+def test_a_purge_touches_only_its_days_and_can_be_reversed(spark, tables, tmp_path):
+    robot = (DAY, line("impression", uid="r", cost=70))
+    log = log_rows((0, line("view", uid="h")), robot, robot)
+
+    def purge(*verdicts):
+        audits = [(no, at(0), "r", verdict) for no, verdict in enumerate(verdicts)]
+        result = purge_invalid_traffic(spark, tables(ad_log=log, viewer_audits=audits), str(tmp_path))
+        return [row[2:] for row in rows_of(result)]
+
+    assert purge(True) == [(1, 0, 1, 0, 0), (0, 2, 0, 0, 70)]
+    files = [files_of_day(tmp_path, day) for day in (1, 2)]
+    purge(True, None)
+    assert files_of_day(tmp_path, 2) == files[1]
+    assert purge(True, False) == [(1, 0, 1, 0, 0), (2, 0, 0, 2, 0)]
+    assert files_of_day(tmp_path, 1) == files[0]
 
 
 @pytest.fixture(scope="module")
@@ -62,13 +118,15 @@ def ingested_dir(spark, awkward_dir, tmp_path_factory):
 )
 def test_jobs_give_the_same_from_the_event_table(spark, awkward_dir, ingested_dir, name):
     job = all_jobs()[name]
-    assert_as_defined(job, job(spark, ingested_dir), awkward_dir)
+    with session_settings(spark, {EVENT_TABLE_SETTING: ingested_dir}):
+        assert_as_defined(job, job(spark, ingested_dir), awkward_dir)
 
 
 def test_a_report_on_some_days_leaves_out_the_others(spark, tables, tmp_path):
     log = [(day * DAY, line(code)) for day in range(4) for code in ("view", "impression")]
     data_dir = tables(ad_log=log_rows(*log), category_lines=numbered("1,news"))
-    events = load_events(read_table(spark, data_dir, "ad_log"), str(tmp_path))
+    ingest_log_events(spark, data_dir, str(tmp_path))
+    events = EventTable(spark, str(tmp_path)).events()
     days = date(2024, 4, 2), date(2024, 4, 3)
     report = report_received_days(events, read_lookup(spark, data_dir), *days)
     assert rows_of(report) == [("Windows/Chrome", "news", 2, 2, "100.00%")]
@@ -94,11 +152,20 @@ def test_daily_counts_resume_and_ignore_days_offered_twice(spark, awkward_dir, t
     for days in ([1, 8], [8, 2], [8, 2]):
         table = SnapshotTable(spark, str(tmp_path), DAILY_SCHEMA)
         merge_received_days(table, log, lookup, [date(2024, 4, day) for day in days])
-    assert table.note == {"received_days": ["2024-04-01", "2024-04-02", "2024-04-08"]}
+    assert sorted(table.note["received_days"]) == ["2024-04-01", "2024-04-02", "2024-04-08"]
     result = incremental_daily_counts(spark, awkward_dir, str(tmp_path), batch_ct=2)
     assert_as_defined(incremental_daily_counts, result, awkward_dir)
 
 
+def test_a_day_that_grows_between_runs_is_counted_in_full(spark, tables, tmp_path):
+    for line_ct in (1, 6, 6):
+        log = log_rows(*[line("impression", ms=0)] * line_ct)
+        data_dir = tables(ad_log=log, category_lines=numbered("1,news"))
+        counts = incremental_daily_counts(spark, data_dir, str(tmp_path))
+        assert rows_of(counts.select("imp_ct")) == [(line_ct,)]
+    assert len(list(tmp_path.glob("commits/*.json"))) == 2
+
+
 def test_restating_rewrites_only_the_days_that_changed(spark, tmp_path):
     schema = "event_day date, category string, view_ct bigint, imp_ct bigint"
     quiet, late = date(2024, 4, 1), date(2024, 4, 2)

@@ -1,20 +1,27 @@
 """Streams under other batch cuts, crashes and late lines. All lines are made up."""
 
+import os
+import time
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from sightline.cli import main
+from sightline.session import session_settings
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import SCHEMAS, read_table
-from sightline.streaming import alarms, events, rates
+from sightline.streaming import alarms, events, matches, rates
 from tests.builders import DAY, HOUR, MINUTE, awkward_tables, line, log_rows, numbered
 from tests.compare import assert_as_defined, rows_of
 
+OFFSETS = count()
 STREAMS = {
     rates.LiveReport: rates.stream_view_rate_report,
     rates.HourlyRates: rates.stream_hourly_view_rate,
     events.UniqueEvents: events.stream_dedupe_events,
-    events.ViewMatches: events.stream_impression_view_match,
+    matches.ViewMatches: matches.stream_impression_view_match,
     events.ViewerSessions: events.stream_viewer_sessions,
     alarms.RejectMonitor: alarms.stream_reject_monitor,
     alarms.LowViewAlerts: alarms.stream_low_view_alerts,
@@ -34,7 +41,7 @@ def deliver(job, folder, rows):
 
 
 def process(job, folder, *entries):
-    deliver(job, folder, log_rows(*entries))
+    deliver(job, folder, [(next(OFFSETS), *row[1:]) for row in log_rows(*entries)])
     job.catch_up(str(folder / "inbox"))
 
 
@@ -71,19 +78,64 @@ def test_the_latest_timely_event_survives_the_earliest(spark, tmp_path):
 
 
 def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spark, tmp_path):
-    job = events.ViewMatches(spark, str(tmp_path / "out"))
+    job = matches.ViewMatches(spark, str(tmp_path / "out"))
     recent = [(3 * DAY, line(code, ms=3 * DAY, iid="recent")) for code in ("impression", "view")]
+    pending = (3 * DAY, line("impression", ms=3 * DAY, iid="pending"))
     process(job, tmp_path, (0, line("impression", ms=0, iid="old")), *recent)
     process(job, tmp_path, (3 * DAY, line("click")))
     assert rows_of(job.result().select("iid", "wait_ms")) == [("old", None), ("recent", 0)]
-    assert rows_of(job.state(joinSide="left").select("iid")) == [("recent",)]
+    process(job, tmp_path, pending)
+    assert rows_of(job.waiting().select("iid")) == [("pending",)]
 
 
-def test_salting_hot_ids_does_not_change_the_matches(spark, awkward_dir):
-    hot_iids = events.find_hot_iids(read_table(spark, awkward_dir, "ad_log"), sampled_share=0.9)
-    assert hot_iids == ["hot"]
-    matches = events.ViewMatches(spark, hot_iids=hot_iids).replay(awkward_dir)
-    assert_as_defined(events.stream_impression_view_match, matches, awkward_dir)
+def test_a_hot_id_is_still_matched_after_a_restart_from_the_command_line(spark, tmp_path):
+    job = matches.ViewMatches(spark, str(tmp_path / "out"))
+    process(job, tmp_path, *[line("impression", ms=0, iid="hot")] * 200)
+    deliver(job, tmp_path, log_rows(line("view", ms=5, iid="hot")))
+    main(["stream", "matches", str(tmp_path / "inbox"), job.output_dir])
+    assert rows_of(job.close().groupBy("wait_ms").count()) == [(5, 200)]
+
+
+@pytest.mark.parametrize("codes", [("impression", "view"), ("view", "impression")])
+def test_a_flood_of_one_id_is_spread_over_tasks(spark, codes):
+    code = f"if(id = 0, '{codes[0]}', '{codes[1]}') AS event_code"
+    others = "'hot' AS iid", "0L AS event_ms", "id AS log_offset", "'1' AS placement", "true AS is_new"
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, plain):
+        pairs = matches.pair_views(spark.range(9001).selectExpr(code, *others))
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 3000
+
+
+def test_a_view_from_a_backlog_withdraws_the_unseen_row(spark, tmp_path):
+    job = matches.ViewMatches(spark, str(tmp_path / "out"))
+    process(job, tmp_path, *((ms, line("impression", ms=ms, iid=ms)) for ms in (0, 5 * DAY)))
+    assert rows_of(job.result().select("iid", "wait_ms")) == [("0", None)]
+    process(job, tmp_path, (0, line("view", ms=7, iid=0)))
+    assert rows_of(job.result().select("iid", "wait_ms")) == [("0", 7)]
+
+
+def test_a_backlog_in_a_back_dated_file_is_counted(spark, tmp_path):
+    job = alarms.RejectMonitor(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        process(job, tmp_path, (9 * DAY, line("view")))
+    known = set((tmp_path / "inbox").iterdir())
+    deliver(job, tmp_path, log_rows(*["garbage"] * 3))
+    for file in set((tmp_path / "inbox").iterdir()) - known:
+        os.utime(file, (time.time() - 9 * DAY / 1000,) * 2)
+    job.catch_up(str(tmp_path / "inbox"))
+    windows = job.result().groupBy("line_ct", "is_alarm").count()
+    assert rows_of(windows) == [(2, False, 6), (3, True, 6)]
+
+
+def test_only_changed_totals_are_written_between_full_ones(spark, tmp_path):
+    job = alarms.LowViewAlerts(spark, str(tmp_path / "out"))
+    job.FULL_EVERY = 2
+    for placements in ("a" * 19 + "bc", "b", "d", "a"):
+        process(job, tmp_path, *(line("impression", p=name) for name in placements))
+    written = [job.read_batches("totals", job.TOTALS_SCHEMA, [no]).count() for no in range(4)]
+    assert written == [3, 1, 4, 1]
+    assert rows_of(job.result().select("placement", "imp_ct")) == [("a", 20)]
 
 
 def test_a_log_is_not_replayed_into_a_used_folder(spark, tables, tmp_path):
@@ -96,7 +148,8 @@ def test_a_log_is_not_replayed_into_a_used_folder(spark, tables, tmp_path):
 def test_untimely_events_are_set_aside(spark, tables, tmp_path):
     job = open_job(spark, rates.HourlyRates, tables(category_lines=numbered("1,news")), tmp_path)
     process(job, tmp_path, line("view", ms=0), line("view", ms=DAY), line("view"), line("click"))
-    assert rows_of(job.read_output("untimely", "log_offset bigint")) == [(1,), (2,)]
+    last = next(OFFSETS) - 1
+    assert rows_of(job.read_output("untimely", "log_offset bigint")) == [(last - 2,), (last - 1,)]
 
 
 def test_a_running_report_follows_the_folder_and_drops_old_versions(spark, tables, tmp_path):
