@@ -20,6 +20,9 @@ BOILERPLATE = "Mozilla compatible AppleWebKit WebKit KHTML like Gecko Version Mo
 SAME_FAMILY = Likeness(min_shared=2, min_jaccard=Fraction(1, 2))
 # A rule may use a word that is in this share of its family's events.
 MIN_WORD_SHARE = 0.8
+# A rule needs this many events of its family, and they must be this share of all that it matches.
+MIN_RULE_EVENTS = 3
+MIN_PRECISION = 0.5
 
 
 def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +30,9 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``os_text``, ``browser_text`` and ``agent_label`` fit the ``agent_rules`` table; a text is null
     if no word is common to the family. ``covered_share`` is the part of the family's events that
-    the rule would match, and ``example_agent`` is its commonest string. Clusters with the same
-    rule are one family, and those that lead to no rule share one row. Most traffic comes first.
+    the rule would match, ``precision`` the family's part of all unclassified events that it would
+    match, and ``example_agent`` the family's commonest string. Clusters with the same rule are one
+    family, and those that lead to no sound rule share one row. Most traffic comes first.
     """
     agents = (
         agent_traffic(read_events(spark, data_dir))
@@ -42,26 +46,43 @@ def agent_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("cluster_id", "wording").alias("family"), "user_agent", "event_ct", *COUNTS
     )
     agents = materialize(agents, "families")
-
-    def holds(text: str) -> Column:
-        return F.col(text).isNull() | F.col("user_agent").contains(F.col(text))
-
-    label = F.nullif(F.concat_ws("/", "os_text", "browser_text"), F.lit(""))
-    is_covered = label.isNotNull() & holds("os_text") & holds("browser_text")
-    covered_ct = F.sum(F.when(is_covered, F.col("event_ct")).otherwise(0))
-    families = (
-        agents.join(_rules(agents), "family", "left")
-        .groupBy(label.alias("agent_label"), "os_text", "browser_text")
-        .agg(
-            F.min(F.struct(-F.col("event_ct"), "user_agent"))["user_agent"].alias("example_agent"),
-            (covered_ct / F.sum("event_ct")).alias("covered_share"),
-            F.count("*").alias("agent_ct"),
-            *sums("event_ct", *COUNTS),
-        )
+    proposed = materialize(agents.join(_rules(agents), "family", "left"), "proposals")
+
+    judged = proposed.join(_sound_rules(proposed), "rule", "left")
+    judged = judged.withColumn("rule", F.when(F.col("precision").isNotNull(), F.col("rule")))
+    label = F.nullif(F.concat_ws("/", "rule.os_text", "rule.browser_text"), F.lit(""))
+    families = judged.groupBy(label.alias("agent_label"), "rule.os_text", "rule.browser_text").agg(
+        F.min(F.struct(-F.col("event_ct"), "user_agent"))["user_agent"].alias("example_agent"),
+        (_matched_events() / F.sum("event_ct")).alias("covered_share"),
+        F.max("precision").alias("precision"),
+        F.count("*").alias("agent_ct"),
+        *sums("event_ct", *COUNTS),
     )
     return with_view_rate(families).orderBy(F.desc("event_ct"), "example_agent")
 
 
+def _matched_events() -> Column:
+    """Aggregates the events of the agents that their row's ``rule`` matches."""
+    agent, texts = F.col("user_agent"), F.array_compact(F.array("rule.os_text", "rule.browser_text"))
+    matches = (F.size(texts) > 0) & F.forall(texts, lambda text: agent.contains(text))
+    return F.sum(F.when(matches, F.col("event_ct")).otherwise(0))
+
+
+def _sound_rules(proposed: DataFrame) -> DataFrame:
+    """Try each proposed ``rule`` on all agents, and keep those with support and ``precision``.
+
+    A rule meets only the agents that contain the first three letters of one of its texts.
+    """
+    rules = summarize(proposed, "rule", _matched_events().alias("own_ct"))
+    opening = F.substring(F.coalesce("rule.os_text", "rule.browser_text"), 1, 3)
+    rules = rules.where(F.col("own_ct") >= MIN_RULE_EVENTS).withColumn("letters", opening)
+    triples = F.regexp_extract_all("user_agent", F.lit(r"(?=(\p{L}{3}))"), 1)
+    agents = proposed.drop("rule").withColumn("letters", F.explode(F.array_distinct(triples)))
+    precision = (F.max("own_ct") / _matched_events()).alias("precision")
+    tried = summarize(agents.join(rules, "letters"), "rule", precision)
+    return tried.where(F.col("precision") >= MIN_PRECISION)
+
+
 def _words(text: Column, pattern: str = r"\p{L}{3,}+(?:-\p{L}++)*+") -> Column:
     """The distinct telling words of a text. Versions and language codes are not words."""
     telling = F.regexp_replace(text, rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b", " ")
@@ -93,9 +114,8 @@ def _rules(agents: DataFrame) -> DataFrame:
         .join(summarize(agents, "family", F.sum("event_ct").alias("family_ct")), "family")
         .where(F.col("event_ct") >= MIN_WORD_SHARE * F.col("family_ct"))
     )
-    return summarize(
-        common,
-        "family",
+    rule = F.struct(
         F.min(F.when(~F.col("is_product"), ranking))["word"].alias("os_text"),
         F.min(F.when(F.col("is_product"), ranking))["word"].alias("browser_text"),
     )
+    return summarize(common, "family", rule.alias("rule"))

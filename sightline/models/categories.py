@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import count_rows
@@ -13,6 +13,8 @@ from sightline.sources.workspace import materialize
 
 # Added to every count, so that a word never seen in a category does not rule it out.
 SMOOTHING = 0.05
+# A word is common if this share of the placements has it. This affects only the plan.
+COMMON_SHARE = 0.5
 
 
 def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,39 +35,77 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
     # With a placement's words side by side, its evidence is added up before any shuffle.
     words = words.join(labels, "placement", "left").repartitionByRange("placement", "word")
     words = materialize(words.sortWithinPartitions("placement"), "words")
-    placements = count_rows(words, ["placement", "known_category"], "word_ct")
-
-    # A placement's words are far from independent, so the posterior is tempered by their number.
-    scores = _log_posteriors(words, placements)
-    lead = F.col("score") - F.max("score").over(Window.partitionBy("placement"))
-    best = F.min(F.struct(-F.rint(F.col("score") * 1e6), "category"))["category"]
-    predictions = (
-        scores.withColumn("odds", F.exp(lead / F.sqrt("word_ct")))
-        .groupBy("placement")
-        .agg(best.alias("predicted_category"), (1 / F.sum("odds")).alias("confidence"))
-    )
-    return placements.drop("word_ct").join(predictions, "placement", "left")
-
-
-def _log_posteriors(words: DataFrame, placements: DataFrame) -> DataFrame:
-    """A ``score`` for each placement and each category that some other placement is known in."""
     labelled = words.select("word", F.col("known_category").alias("category")).dropna()
     model = materialize(count_rows(labelled, ["word", "category"], "use_ct"), "word-counts")
-    sizes = summarize(model, "category", F.sum("use_ct").alias("category_word_ct"))
-    vocabulary_ct = words.select(F.count_distinct("word")).scalar()
+    spread = materialize(count_rows(words, ["word"], "placement_ct"), "vocabulary")
+    vocabulary_ct, placement_ct = spread.agg(F.count("*"), F.max("placement_ct")).first()
+    common = spread.where(F.col("placement_ct") >= COMMON_SHARE * (placement_ct or 0))
+    words = words.join(materialize(common, "common"), "word", "left")
+    is_common = F.col("placement_ct").isNotNull()
+
+    # Common words bear on every category. They are scored once for all placements of one profile.
+    common_words = F.sort_array(F.collect_list(F.when(is_common, F.col("word")))).alias("words")
+    profile = F.struct("known_category", F.count("*").alias("word_ct"), common_words)
+    placements = words.groupBy("placement", "known_category").agg(profile.alias("profile"))
+    placements = materialize(placements, "placements")
+    priors = materialize(_priors(placements, model, vocabulary_ct), "priors")
+    by_profile = _best_and_odds(priors.withColumn("score", F.col("prior")), "profile", F.lit(1))
+
+    # A placement's other words raise a few categories, whose odds count beyond the prior's.
+    raised = (
+        _evidence(words.where(~is_common), model, "placement")
+        .join(placements, "placement")
+        .join(priors, ["profile", "category"])
+        .withColumn("score", F.col("prior") + F.col("evidence"))
+    )
+    by_placement = _best_and_odds(raised, "placement", 1 - _odds(-F.col("evidence")))
+    both = placements.join(by_profile, "profile", "left").join(by_placement, "placement", "left")
+    usual, own = F.col("of_profile"), F.col("of_placement")
+    top = F.greatest(usual["top"], own["top"])
+    added_odds = F.coalesce(own["odds"] * _odds(own["top"] - top), F.lit(0))
+    return both.select(
+        "placement",
+        "known_category",
+        F.least(usual["best"], own["best"])["category"].alias("predicted_category"),
+        F.round(1 / (usual["odds"] * _odds(usual["top"] - top) + added_odds), 12).alias("confidence"),
+    )
+
 
-    own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    others_ct = F.col("use_ct") - own
-    evidence = (
+def _evidence(words: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """What words say for each category in which some other placement has them."""
+    others_ct = F.col("use_ct") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
+    return (
         words.join(model, "word")
         .where(others_ct > 0)
-        .groupBy("placement", "category")
+        .groupBy(key, "category")
         .agg(F.sum(F.log1p(others_ct / SMOOTHING)).alias("evidence"))
     )
-    size = F.col("category_word_ct") - own * F.col("word_ct")
-    score = F.col("evidence") - F.col("word_ct") * F.log(size / SMOOTHING + vocabulary_ct)
-    return (
-        evidence.join(sizes, "category")
-        .join(placements, "placement")
-        .select("placement", "category", "word_ct", score.alias("score"))
+
+
+def _priors(placements: DataFrame, model: DataFrame, vocabulary_ct: int) -> DataFrame:
+    """The score of each category for a ``profile``, if none of its other words is known there."""
+    profiles = placements.select("profile", "known_category").distinct()
+    words = profiles.withColumn("word", F.explode("profile.words"))
+    sizes = summarize(model, "category", F.sum("use_ct").alias("category_word_ct"))
+    own = F.col("category").eqNullSafe(F.col("profile.known_category")).cast("int")
+    size = F.col("category_word_ct") - own * F.col("profile.word_ct")
+    prior = F.col("evidence") - F.col("profile.word_ct") * F.log(size / SMOOTHING + vocabulary_ct)
+    scored = _evidence(words, model, "profile").join(sizes, "category")
+    return scored.select("profile", "category", prior.alias("prior"))
+
+
+def _best_and_odds(scores: DataFrame, key: str, share: Column) -> DataFrame:
+    """Per key: the ``best`` category, its score ``top``, and ``share`` of all odds against it."""
+    ranking = F.struct((-F.rint(F.col("score") * 1e6)).alias("rank"), "category")
+    summary = F.struct(
+        F.min(ranking).alias("best"),
+        F.max("score").alias("top"),
+        F.sum(_odds(F.col("lead")) * share).alias("odds"),
     )
+    lead = F.col("score") - F.max("score").over(Window.partitionBy(key))
+    return summarize(scores.withColumn("lead", lead), key, summary.alias(f"of_{key}"))
+
+
+def _odds(lead: Column) -> Column:
+    """A placement's words are far from independent, so scores are tempered by their number."""
+    return F.exp(lead / F.sqrt("profile.word_ct"))

@@ -1,14 +1,17 @@
 """Searching the traffic for the few segments that explain falls in the view rate.
 
 A segment is the traffic with given values in one or more dimensions, such as one agent class in
-one region. For every segment large enough to matter, the search finds the days on which its rate
-falls furthest below that of its other days, be it one sharp dip or a long mild slump. The segment
-with the strongest evidence becomes a cause. Its bad days are then taken out of all segments'
-counts, so that the next cause must explain something new.
+one region. For every segment, the search finds the days on which its rate falls furthest below
+that of its other days, be it one sharp dip or a long mild slump. The segment with the strongest
+evidence becomes a cause. Its bad days are then taken out of all segments' counts, so that the next
+cause must explain something new.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -16,12 +19,12 @@ from pyspark.sql import functions as F
 
 from sightline.functions.agents import browser_version
 from sightline.functions.values import constant
-from sightline.operators.counts import COUNTS, count_rows, sums, tally
+from sightline.operators.counts import COUNTS, sums, tally
 from sightline.operators.event_table import read_timed_events
-from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup, sole_categories
+from sightline.operators.skew import salted_join
 from sightline.sources.tables import read_table
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import materialize, temporary_scratch
 
 DIMENSIONS = (
     "clean_ua",
@@ -33,7 +36,8 @@ DIMENSIONS = (
     "geo",
     "collector",
 )
-# Evidence is a log likelihood ratio, less a charge for each day that was picked to obtain it.
+# Evidence is a log likelihood ratio, less a charge for the choices made to obtain it: this much
+# for each day, and for each condition the logarithm of the number of values in its dimension.
 CHARGE_PER_DAY = 2.0
 MIN_EVIDENCE = 10.0
 CAUSE_SCHEMA = (
@@ -43,123 +47,136 @@ CAUSE_SCHEMA = (
 
 
 def view_rate_drop_causes(
-    spark: SparkSession, data_dir: str, top: int = 5, depth: int = 2, min_share: float = 0.005
+    spark: SparkSession, data_dir: str, top: int = 5, depth: int = 3
 ) -> DataFrame:
     """The segments, and their days, that best explain falls in the view rate, strongest first.
 
-    Segments combine up to ``depth`` dimensions and have at least ``min_share`` of all
-    impressions. ``lost_views`` is how many more views the bad days would have had at the segment's
+    Segments combine up to ``depth`` dimensions, and may be any part of the traffic, however small.
+    ``lost_views`` is how many more views the bad days would have had at the segment's
     ``usual_rate``. A log without a clear fall gives no rows.
     """
-    events = materialize(_described_events(spark, data_dir), "events")
-    impressions = only(events, IMPRESSION)
-    min_imps = min_share * impressions.count()
-    space = _SegmentSpace(_frequent_values(impressions, min_imps), depth)
-    is_large = F.sum("imp_ct").over(Window.partitionBy("segment")) >= min_imps
-    days = space.daily_counts(events).withColumn("is_large", is_large).where("is_large")
-    remaining = days = materialize(days.drop("is_large"), "segment-days")
-
     causes: list[dict] = []
-    explained = F.lit(False)
-    while len(causes) < top and (fall := _strongest_fall(remaining)):
-        conditions = space.conditions(fall.segment)
-        label = " & ".join(f"{name}={value}" for name, value in conditions)
-        causes.append({"rank_no": len(causes) + 1, "segment": label, **_figures(fall)})
-
-        is_affected = F.col("event_day").isin(fall.bad_days)
-        for name, value in conditions:
-            is_affected &= F.col(name) == value
-        explained |= is_affected
-        taken = space.daily_counts(events.where(explained))
-        remaining = (
-            days.union(taken.withColumns({name: -F.col(name) for name in COUNTS}))
-            .groupBy("segment", "event_day")
-            .agg(*sums(*COUNTS))
-        )
+    with temporary_scratch(spark):
+        cells = materialize(_described_counts(spark, data_dir), "cells")
+        space = _SegmentSpace(cells, depth)
+        remaining = days = _promising_days(cells, space)
+        explained = F.lit(False)
+        while len(causes) < top and (fall := _strongest_fall(remaining, space.charge)):
+            names = space.shapes[fall.shape]
+            in_segment = space.segment(fall.shape) == fall.segment
+            values = cells.where(in_segment).select(*names).first()
+            label = " & ".join(f"{name}={value}" for name, value in zip(names, values))
+            causes.append({"rank_no": len(causes) + 1, "segment": label, **_figures(fall)})
+
+            explained |= in_segment & F.col("event_day").isin(fall.bad_days)
+            taken = space.memberships(cells.where(explained), range(len(space.shapes)))
+            taken = taken.withColumns({name: -F.col(name) for name in COUNTS})
+            remaining = _daily_counts(days.unionByName(taken.select(*days.columns)))
     return spark.tvf.inline(constant(causes, f"array<struct<{CAUSE_SCHEMA}>>"))
 
 
 class _SegmentSpace:
-    """Numbers every segment, so that the many groupings run on one integer key.
+    """Names a segment by its ``shape``, the number of its set of dimensions, and a hash."""
+
+    def __init__(self, cells: DataFrame, depth: int):
+        value_cts = cells.agg(*(F.approx_count_distinct(n).alias(n) for n in DIMENSIONS)).first()
+        self.depth = depth
+        self.shapes = [s for size in range(1, depth + 1) for s in combinations(DIMENSIONS, size)]
+        charges = [sum(math.log(value_cts[name] or 1) for name in names) for names in self.shapes]
+        self.charge = constant(charges, "array<double>")[F.col("shape")]
+
+    def segment(self, shape: int) -> Column:
+        """A cell's segment of one shape; null if the cell lacks one of the values."""
+        return F.expr(self._hash(self.shapes[shape]))
+
+    def memberships(self, cells: DataFrame, shapes: Iterable[int]) -> DataFrame:
+        """Each cell under its ``segment`` of each shape, with the ``parent`` that it narrows."""
+        entries = ", ".join(
+            f"struct({no} AS shape, {self._hash(self.shapes[no])} AS segment, "
+            f"{self._hash(self.shapes[no][:-1])} AS parent)"
+            for no in shapes
+        )
+        return cells.selectExpr("event_day", *COUNTS, f"inline(array({entries}))").dropna()
 
-    Each condition has a digit from 1 up, and a segment's number is its conditions' digits in a row.
-    A segment with fewer conditions therefore has a smaller number.
-    """
+    @staticmethod
+    def _hash(names: tuple[str, ...]) -> str:
+        is_known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in names)])
+        salt = repr(" ".join(names))
+        return f"if({is_known}, xxhash64({', '.join([salt, *names])}), NULL)"
 
-    def __init__(self, frequent: dict[str, list[str]], depth: int):
-        self._conditions: list[tuple[str, str]] = []
-        self._digits = {}
-        for name, values in frequent.items():
-            listed = constant(values, "array<string>")
-            position = F.nullifzero(F.array_position(listed, F.col(name)))
-            self._digits[name] = position + len(self._conditions)
-            self._conditions += [(name, value) for value in values]
-        self._base = len(self._conditions) + 1
-        numbers = [
-            " + ".join(f"{name} * {self._base**place}" for place, name in enumerate(names))
-            for size in range(1, depth + 1)
-            for names in combinations(frequent, size)
-        ]
-        self._segments = F.expr(f"explode(array({', '.join(numbers)})) AS segment")
-
-    def daily_counts(self, events: DataFrame) -> DataFrame:
-        """Views and impressions per ``segment`` and ``event_day``."""
-        members = events.withColumns(self._digits).select(self._segments, "event_day", "event_code")
-        return tally(members.where(F.col("segment").isNotNull()), "segment", "event_day")
-
-    def conditions(self, segment: int) -> list[tuple[str, str]]:
-        """The dimensions and values that a segment's number stands for."""
-        found = []
-        while segment:
-            segment, digit = divmod(segment, self._base)
-            found.append(self._conditions[digit - 1])
-        return found
-
-
-def _described_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        only(read_timed_events(spark, data_dir, "creative", "geo"), VIEW, IMPRESSION)
-        .withColumn("version", browser_version("user_agent"))
-        .join(sole_categories(read_lookup(spark, data_dir)), "placement", "left")
-        .join(read_table(spark, data_dir, "creatives"), "creative", "left")
-        .select("event_day", "event_code", *DIMENSIONS)
-    )
 
+def _described_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and impressions per day and combination of all dimensions."""
+    events = read_timed_events(spark, data_dir, "creative", "geo")
+    logged = [name for name in DIMENSIONS if name not in ("category", "campaign")]
+    cells = tally(events.withColumn("version", browser_version("user_agent")), "event_day", *logged)
+    cells = materialize(cells.withColumn("cell", F.xxhash64("event_day", *logged)), "counts")
+    categories = sole_categories(read_lookup(spark, data_dir))
+    cells = materialize(salted_join(cells, categories, "placement", "cell", "left"), "counts")
+    campaigns = read_table(spark, data_dir, "creatives").select("creative", "campaign")
+    return salted_join(cells, campaigns, "creative", "cell", "left").drop("cell")
 
-def _frequent_values(impressions: DataFrame, min_imps: float) -> dict[str, list[str]]:
-    """The only values a large segment can have: at most ``1 / min_share`` per dimension."""
-    values = impressions.unpivot([], list(DIMENSIONS), "dimension", "value").dropna()
-    counts = count_rows(values, ["dimension", "value"], "imp_ct")
-    rows = sorted(counts.where(F.col("imp_ct") >= min_imps).collect())
-    return {name: [row.value for row in rows if row.dimension == name] for name in DIMENSIONS}
 
+def _promising_days(cells: DataFrame, space: _SegmentSpace) -> DataFrame:
+    """Daily counts of every segment that could ever be a cause, found one condition at a time.
 
-def _strongest_fall(days: DataFrame) -> Row | None:
+    No choice of days gives a ratio above views * log(impressions). That bound only falls, and the
+    charge only rises, when a segment is narrowed or days are taken out of it. So a segment that
+    misses ``MIN_EVIDENCE`` by it is dropped with all that narrow it, and no cause is lost.
+    """
+    views, impressions = (F.sum(name).over(Window.partitionBy("segment")) for name in COUNTS)
+    most_evidence = views * F.log(impressions) - CHARGE_PER_DAY - space.charge
+    levels: list[DataFrame] = []
+    for size in range(1, min(space.depth, len(DIMENSIONS)) + 1):
+        shapes = [no for no, names in enumerate(space.shapes) if len(names) == size]
+        members = space.memberships(cells, shapes)
+        if levels:
+            parents = levels[-1].select(F.col("segment").alias("parent")).distinct()
+            members = members.join(materialize(parents, "parents"), "parent", "semi")
+        days = _daily_counts(members).withColumn("is_promising", most_evidence >= MIN_EVIDENCE)
+        levels.append(materialize(days.where("is_promising").drop("is_promising"), "segment-days"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _daily_counts(members: DataFrame) -> DataFrame:
+    return members.groupBy("shape", "segment", "event_day").agg(*sums(*COUNTS))
+
+
+def _strongest_fall(days: DataFrame, charge: Column) -> Row | None:
     """The segment and bad days with the most evidence, with the counts on those days and overall.
 
     A segment's days are ranked by how many standard errors their views fall short. The sets that
-    are tried are its worst day, its two worst days and so on.
+    are tried are its worst day, its two worst days and so on. That is spared for a segment that
+    would lack evidence even if each of its days had a rate of its own.
     """
+    days = days.where(F.col("imp_ct") > 0)
+    view_ct, imp_ct = map(F.col, COUNTS)
+    most_ratio = F.sum(_deviance(view_ct, imp_ct)) - _deviance(F.sum(view_ct), F.sum(imp_ct))
+    bounds = days.groupBy("shape", "segment").agg(most_ratio.alias("most_ratio"))
+    uneven = bounds.where(F.col("most_ratio") - CHARGE_PER_DAY - charge >= MIN_EVIDENCE)
+
     all_days = Window.partitionBy("segment")
-    due = F.col("imp_ct") / F.sum("imp_ct").over(all_days) * F.sum("view_ct").over(all_days)
-    scored = days.where(F.col("imp_ct") > 0).withColumn(
-        "z_score", F.try_divide(F.col("view_ct") - due, F.sqrt(due))
+    due = imp_ct / F.sum(imp_ct).over(all_days) * F.sum(view_ct).over(all_days)
+    scored = days.join(uneven, "segment", "semi").withColumn(
+        "z_score", F.try_divide(view_ct - due, F.sqrt(due))
     )
     worst_days = all_days.orderBy("z_score", "event_day")
     candidates = scored.select(
+        "shape",
         "segment",
         F.collect_list("event_day").over(worst_days).alias("bad_days"),
         *(F.sum(name).over(worst_days).alias(f"bad_{name}") for name in COUNTS),
         *(F.sum(name).over(all_days).alias(name) for name in COUNTS),
     )
 
-    views, all_views = F.col("bad_view_ct"), F.col("view_ct")
-    expected = all_views / F.col("imp_ct") * F.col("bad_imp_ct")
-    ratio = _deviance(views, expected) + _deviance(all_views - views, all_views - expected)
+    views = F.col("bad_view_ct")
+    expected = view_ct / imp_ct * F.col("bad_imp_ct")
+    ratio = _deviance(views, expected) + _deviance(view_ct - views, view_ct - expected)
+    evidence = F.round(ratio - CHARGE_PER_DAY * F.size("bad_days") - charge, 6)
     return (
-        candidates.withColumn("evidence", F.round(ratio - CHARGE_PER_DAY * F.size("bad_days"), 6))
+        candidates.withColumn("evidence", evidence)
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "segment")
+        .orderBy(F.desc("evidence"), "shape", "segment")
         .first()
     )
 

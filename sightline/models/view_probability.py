@@ -19,7 +19,7 @@ from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup, sole_categories
 from sightline.operators.showings import read_showing_events, showing_tallies, showings
 from sightline.sources.tables import read_table
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import keeps_only_result, materialize
 
 FIRST_SCORED_DAY = date(2024, 4, 22)
 LOGGED_TRAITS = ("placement", "creative", "slot", "clean_ua")
@@ -29,6 +29,7 @@ PRIOR_SHOWINGS = 20
 MIN_PROBABILITY = 0.001
 
 
+@keeps_only_result
 def view_probability_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:

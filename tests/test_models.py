@@ -136,6 +136,24 @@ def test_a_placement_never_learns_from_its_own_label(spark, tables):
     assert predictions("1,pets") == {"1": (None, None), **dict.fromkeys("234", ("pets", 1.0))}
 
 
+def test_predictions_equal_plain_naive_bayes(spark, tables):
+    rng = random.Random(8)
+    pages = {str(no): {"", "www", *rng.sample("abcdefghijklmnop", 3)} for no in range(40)}
+    labels = {name: rng.choice("WXYZ") for name in list(pages)[:30]}
+    log = log_rows(*(line("impression", p=name, ref="/".join(page)) for name, page in pages.items()))
+    data_dir = tables(ad_log=log, category_lines=numbered(*map(",".join, labels.items())))
+    vocabulary_ct = len(set().union(*pages.values()))
+    for name, _, predicted, confidence in rows_of(placement_category_prediction(spark, data_dir)):
+        scores = []
+        for category in "WXYZ":
+            others = [other for other in labels if other != name and labels[other] == category]
+            uses = Counter(word for other in others for word in pages[other])
+            shares = [(uses[w] + 0.05) / (uses.total() + 0.05 * vocabulary_ct) for w in pages[name]]
+            scores.append(math.prod(shares) ** (len(shares) ** -0.5))
+        assert scores["WXYZ".index(predicted)] == pytest.approx(max(scores))
+        assert confidence == pytest.approx(max(scores) / sum(scores))
+
+
 def test_robots_score_higher_than_people(spark, medium_dir):
     rows = rows_of(invalid_viewer_model(spark, medium_dir))
     robots = np.array([score for *_, verdict, score in rows if verdict is True])
@@ -219,6 +237,27 @@ def test_planted_falls_are_found_once_each(spark, tables):
         assert cause.lost_views == pytest.approx(0.55 * cause.imp_ct, rel=0.1)
 
 
+@pytest.mark.parametrize(
+    "cause",
+    [{"placement": "7"}, {"creative": "small"}, {"clean_ua": "Other", "creative": "a", "geo": "n"}],
+    ids=["one of 250 placements", "a small creative", "three conditions"],
+)
+def test_narrow_falls_are_found(spark, tables, cause):
+    rng = random.Random(6)
+    log = []
+    for no in range(50_000):
+        day, agent = rng.randrange(8), rng.choice(["Other", "Linux/Opera"])
+        creative = "small" if no < 200 else rng.choice("abc")
+        values = {"placement": str(no % 250), "creative": creative, "geo": rng.choice("nsw")}
+        is_broken = day >= 4 and cause.items() <= (values | {"clean_ua": agent}).items()
+        keys = {"p": values["placement"], "geo": values["geo"], "c": creative}
+        codes = ["impression", "view"][: 1 + (not is_broken and rng.random() < 0.6)]
+        log += [line(code, agent=agent, ms=day * DAY, **keys) for code in codes]
+    causes = view_rate_drop_causes(spark, tables(ad_log=log_rows(*log)))
+    label = " & ".join(f"{name}={value}" for name, value in cause.items())
+    assert rows_of(causes.select("segment", "day_ct")) == [(label, 4)]
+
+
 def test_a_long_mild_slump_is_found_though_no_day_stands_out(spark, tables):
     log = []
     for day in range(21):
@@ -244,3 +283,10 @@ def test_agent_families_get_a_rule_each(spark, tables):
         ("SMART-TV/Wren", 3, 1.0),
         ("crawler/Crawler", 3, 1.0),
     ]
+
+
+def test_cut_off_agents_get_no_rule(spark, tables):
+    agents = ["Mozilla/5.0 (GladeOS 3) Finch/1"] * 20 + ["Mozi"] * 3 + ["Desk"]
+    data_dir = tables(ad_log=log_rows(*(line("impression", agent=agent) for agent in agents)))
+    families = agent_family_discovery(spark, data_dir).select("agent_label", "event_ct", "precision")
+    assert rows_of(families) == [(None, 4, None), ("GladeOS/Finch", 20, 1.0)]
