@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.skew import summarize
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node it is connected with.
 
@@ -51,6 +52,7 @@ def _is_stars(links: DataFrame) -> bool:
     return roles.where((F.col("points") == 1) & (F.col("link_ct") > 1)).isEmpty()
 
 
+@keeps_only_result
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs joined by a directed path of one or more edges. Cycles are allowed.
 

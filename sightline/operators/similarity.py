@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from sightline.operators.counts import count_rows
 from sightline.operators.graph import connected_components
 from sightline.operators.skew import summarize
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import keeps_only_result, materialize
 
 # Sets that must meet on a frequent item are dealt over several lanes, each a task's worth.
 SETS_PER_LANE = 100
 MAX_LANES = 256
+# An item is rare if at most this many sets have it.
+RARE_FREQUENCY = 32
 
 
 class Likeness(NamedTuple):
@@ -31,28 +33,36 @@ class Likeness(NamedTuple):
         return (shared >= self.min_shared) & large_share
 
 
+@keeps_only_result
 def cluster_similar_sets(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Join sets into clusters by chains of links.
 
     ``members`` has two columns, a set's id and one of its items; repeats do not matter. Every
     set with a link gets a row: ``set_id``, the smallest id in its cluster as ``cluster_id``, and
     its number of direct links as ``link_ct``.
+
+    Links are counted rather than listed wherever they could be many: among sets that are alike in
+    all shared items, and between sets that their frequent items alone suffice to link. A listed
+    pair of other sets needs a rare item, which pairs each of its sets with only a few.
     """
     members = materialize(members.toDF("set_id", "item").distinct(), "members")
     frequencies = summarize(members, "item", F.count("*").alias("frequency"))
     members = materialize(members.join(frequencies, "item"), "members")
 
-    twins = materialize(_twins(members, likeness), "twins")
-    leaders = twins.where(F.col("set_id") == F.col("leader")).select("set_id", "twin_ct")
-    links = materialize(_links(members.join(leaders, "set_id", "semi"), likeness), "similar")
+    twins = materialize(_twins(members.withColumn("weight", F.lit(1)), likeness), "twins")
+    leaders = _leaders(twins)
+    members = materialize(members.join(leaders, "set_id"), "members")
+    is_frequent = F.col("frequency") > RARE_FREQUENCY
+    pairs = materialize(_links(members.withColumn("is_frequent", is_frequent), likeness), "similar")
+    without_rare = members.withColumn("frequency", F.when(is_frequent, F.col("frequency")))
+    ties = _ties(pairs, leaders).unionByName(_family_ties(without_rare, likeness))
+    ties = materialize(ties.withColumnRenamed("set_id", "leader"), "ties")
 
-    both_ways = links.toDF("leader", "set_id").unionByName(links.toDF("set_id", "leader"))
-    partners = both_ways.join(leaders, "set_id").select("leader", "twin_ct")
-    roots = connected_components(links).withColumnRenamed("node", "leader")
+    roots = connected_components(ties.select("leader", "other")).withColumnRenamed("node", "leader")
     findings = summarize(
-        partners.unionByName(roots, allowMissingColumns=True),
+        ties.unionByName(roots, allowMissingColumns=True),
         "leader",
-        F.sum("twin_ct").alias("outer_link_ct"),
+        F.sum("link_ct").alias("outer_link_ct"),
         F.min("root").alias("root"),
     )
     cluster_id = F.coalesce("root", "leader").alias("cluster_id")
@@ -67,28 +77,61 @@ def cluster_similar_sets(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _twins(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Group sets that no other set can tell apart, so that one ``leader`` stands for them all.
 
-    Twins have the same size and the same items, not counting items that occur in one set only.
-    They are recognised by a 128-bit digest, and links among them are counted instead of listed.
-    Sets that share too little to have any link are left out.
+    Twins have the same size and the same items, counting only those with a ``frequency`` above
+    one. They are recognised by a 128-bit digest. A set stands for ``weight`` sets, and those that
+    share too little to have any link are left out.
     """
     shared_item = F.when(F.col("frequency") > 1, F.col("item"))
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), shared_item)).alias(seed) for seed in "ab"]
     signature = F.struct(F.count("*").alias("size"), F.count(shared_item).alias("shared"), *digests)
     size, shared = F.col("signature.size"), F.col("signature.shared")
-    sets = members.groupBy("set_id").agg(signature.alias("signature"))
+    sets = members.groupBy("set_id", "weight").agg(signature.alias("signature"))
     sets = sets.where(likeness.is_met(shared, size, shared))
     groups = summarize(
-        sets, "signature", F.min("set_id").alias("leader"), F.count("*").alias("twin_ct")
+        sets, "signature", F.min("set_id").alias("leader"), F.sum("weight").alias("twin_ct")
     )
-    twin_link_ct = F.when(likeness.is_met(shared, size, size), F.col("twin_ct") - 1).otherwise(0)
+    others = F.col("twin_ct") - F.col("weight")
+    twin_link_ct = F.when(likeness.is_met(shared, size, size), others).otherwise(0)
     return sets.join(groups, "signature").select(
         "set_id", "leader", "twin_ct", twin_link_ct.alias("twin_link_ct")
     )
 
 
+def _leaders(twins: DataFrame) -> DataFrame:
+    return twins.where("set_id = leader").select("set_id", F.col("twin_ct").alias("weight"))
+
+
+def _ties(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each pair from either end: ``set_id``, ``other``, and the ``link_ct`` that it stands for."""
+    both_ways = pairs.toDF("set_id", "other").unionByName(pairs.toDF("other", "set_id"))
+    return both_ways.join(leaders.toDF("other", "link_ct"), "other")
+
+
+def _family_ties(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links that frequent items make by themselves, as one tie per set to its family's leader.
+
+    A family is the sets of one size with the same frequent items. If two families are linked, so
+    is every set of one with every set of the other.
+    """
+    families = materialize(_twins(members, likeness), "families")
+    inner = families.select("set_id", "leader", "twin_link_ct").toDF("set_id", "other", "link_ct")
+    if families.isEmpty():
+        return inner
+    heads = _leaders(families)
+    of_heads = members.join(heads, "set_id", "semi").withColumn("is_frequent", F.lit(False))
+    between = _ties(materialize(_links(of_heads, likeness), "similar"), heads)
+    outer = summarize(between, "set_id", F.sum("link_ct")).toDF("other", "outer_ct")
+    link_ct = (F.col("link_ct") + F.coalesce("outer_ct", F.lit(0))).alias("link_ct")
+    ties = inner.join(outer, "other", "left").select("set_id", "other", link_ct)
+    return ties.where(F.col("link_ct") > 0).unionByName(between.withColumn("link_ct", F.lit(0)))
+
+
 def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every linked pair once: the candidates, checked by looking up the smaller set's items."""
-    items = members.where(F.col("frequency") > 1).select("set_id", "item")
+    """Every linked pair once, except those that the items marked ``is_frequent`` link alone.
+
+    Candidates are checked by looking up the smaller set's items.
+    """
+    items = members.where(F.col("frequency") > 1).select("set_id", "item", "is_frequent")
     common = (
         _candidates(members, likeness)
         .withColumn("set_id", F.col("small.set_id"))
@@ -96,9 +139,12 @@ def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("set_id", F.col("large.set_id"))
         .join(items, ["set_id", "item"], "semi")
     )
+    sizes = F.col("small.size"), F.col("large.size")
     return (
-        count_rows(common, ["small", "large"], "shared")
-        .where(likeness.is_met(F.col("shared"), F.col("small.size"), F.col("large.size")))
+        common.groupBy("small", "large")
+        .agg(F.count("*").alias("shared"), F.count_if("is_frequent").alias("frequent"))
+        .where(likeness.is_met(F.col("shared"), *sizes))
+        .where(~likeness.is_met(F.col("frequent"), *sizes))
         .select(F.col("small.set_id").alias("one"), F.col("large.set_id").alias("other"))
     )
 
@@ -113,25 +159,30 @@ def _candidates(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     Sets that need more than the minimum in common also meet one item further on. If linked, they
     then meet twice, which rules out the many pairs that share a single rare item by chance.
+    Sets never meet on items marked ``is_frequent``, so one meeting is enough where those could
+    supply all the rest.
     """
 
     def is_worth_meeting(rest: Column, size: Column, other_size: Column) -> Column:
         return (rest >= likeness.min_shared) & likeness.is_met(rest + 1, size, other_size)
 
     whole_set = Window.partitionBy("set_id")
-    levels = count_rows(members, ["set_id", "frequency"], "item_ct").select(
+    frequent_ct = F.sum(F.when(F.col("is_frequent"), F.col("item_ct")).otherwise(0))
+    levels = count_rows(members, ["set_id", "frequency", "is_frequent"], "item_ct").select(
         "set_id",
         "frequency",
+        frequent_ct.over(whole_set).alias("frequent_ct"),
         F.sum("item_ct").over(whole_set).alias("size"),
         F.sum("item_ct").over(whole_set.orderBy(F.desc("frequency"))).alias("rest"),
     )
     # No partner is more promising than one that consists of just these items.
     promising = levels.where(is_worth_meeting(F.col("rest"), F.col("size"), F.col("rest")))
-    probes = members.where(F.col("frequency") > 1).join(promising, ["set_id", "frequency"])
-    probes = materialize(probes, "probes")
+    probes = members.where((F.col("frequency") > 1) & ~F.col("is_frequent"))
+    probes = materialize(probes.join(promising, ["set_id", "frequency"]), "probes")
 
     def side(name: str, lane: Column) -> DataFrame:
-        identity, rest = F.struct("size", "set_id").alias(name), F.col("rest").alias(f"{name}_rest")
+        identity = F.struct("size", "set_id", "frequent_ct").alias(name)
+        rest = F.col("rest").alias(f"{name}_rest")
         return probes.select("item", lane.alias("lane"), identity, rest)
 
     lane_ct = F.least(F.ceil(F.col("frequency") / SETS_PER_LANE), F.lit(MAX_LANES))
@@ -142,6 +193,7 @@ def _candidates(members: DataFrame, likeness: Likeness) -> DataFrame:
         .where(F.col("small") < F.col("large"))
         .where(is_worth_meeting(F.least("small_rest", "large_rest"), *sizes))
     )
-    minimum_suffices = likeness.is_met(F.lit(likeness.min_shared), *sizes)
+    unmet = F.least("small.frequent_ct", "large.frequent_ct")
+    one_suffices = likeness.is_met(F.greatest(F.lit(likeness.min_shared), unmet + 1), *sizes)
     pairs = count_rows(meetings, ["small", "large"], "meeting_ct")
-    return pairs.where(minimum_suffices | (F.col("meeting_ct") > 1)).drop("meeting_ct")
+    return pairs.where(one_suffices | (F.col("meeting_ct") > 1)).drop("meeting_ct")

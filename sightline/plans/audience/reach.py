@@ -6,6 +6,8 @@ However many events or categories a placement has, it brings only its sketches t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from sightline.sources.workspace import materialize, read_like, scratch_path
 
 # A sketch has two to this power entries, which gives a standard error of about 0.8%.
 SKETCH_BITS = 14
-# The table of category pairs is computed in this many bands of rows and of columns.
-PAIR_BANDS = 4
+# The table of category pairs is computed in tiles of about this many rows and columns, a task each.
+CATEGORIES_PER_BAND = 100
 
 
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,19 +96,23 @@ def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     audiences = materialize(audiences, "audiences")
 
-    def in_tiles(own: str, other: str) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    band_ct = max(math.ceil(audiences.count() / CATEGORIES_PER_BAND), math.isqrt(cores))
+
+    def in_tiles(side: str, own_step: int, other_step: int) -> DataFrame:
+        first_tile = F.pmod(F.hash("category"), F.lit(band_ct)) * own_step
+        tiles = F.sequence(first_tile, first_tile + (band_ct - 1) * other_step, F.lit(other_step))
         return audiences.select(
-            F.col("category").alias(f"category_{own}"),
-            F.col("sketch").alias(f"sketch_{own}"),
-            F.pmod(F.hash("category"), F.lit(PAIR_BANDS)).alias(f"band_{own}"),
-            F.explode(F.lit(list(range(PAIR_BANDS)))).alias(f"band_{other}"),
-        ).repartition(PAIR_BANDS**2, "band_a", "band_b")
+            F.col("category").alias(f"category_{side}"),
+            F.col("sketch").alias(f"sketch_{side}"),
+            F.explode(tiles).alias("tile"),
+        ).repartitionById(band_ct**2, "tile")
 
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        in_tiles("a", "b")
-        .join(in_tiles("b", "a"), ["band_a", "band_b"])
+        in_tiles("a", band_ct, 1)
+        .join(in_tiles("b", 1, band_ct).hint("shuffle_hash"), "tile")
         .where(F.col("category_a") < F.col("category_b"))
         .select("category_a", "category_b", either.alias("either_reach"), shared.alias("shared"))
         .withColumn("shared_reach", F.least("shared", "either_reach"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import class_browser, class_system
+from sightline.functions.times import DAY_MS, day_of, period_no
 from sightline.operators.counts import (
     COUNTS,
     amounts,
@@ -89,12 +90,25 @@ def view_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_rate_as_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report with each event under the category that its placement had at that moment."""
+    """The report with each event under the category that its placement had at that moment.
+
+    Events are counted by day. Only on a day when their placement was edited are they told apart
+    further: before its first edit, after its last, and by their own time in between.
+    """
     edits = screen_edits(read_table(spark, data_dir, "category_changes")).accepted
-    moments = tally(read_timed_events(spark, data_dir), "placement", "clean_ua", "event_ms")
+    edit_days = edits.groupBy("placement", day_of("changed_at").alias("event_day")).agg(
+        F.min("changed_at").alias("first_edit"), F.max("changed_at").alias("last_edit")
+    )
+    time = F.timestamp_millis("event_ms")
+    midnight = F.timestamp_millis(period_no(F.col("event_ms"), DAY_MS) * DAY_MS)
+    moment = F.when(time >= F.col("first_edit"), F.least(time, "last_edit")).otherwise(midnight)
+    events = read_timed_events(spark, data_dir).join(
+        materialize(edit_days, "edit-days"), ["placement", "event_day"], "left"
+    )
+    moments = tally(events, "placement", "clean_ua", moment.alias("moment"))
     # Only events from before their placement's first edit still go by the lookup.
     unedited = F.when(F.col("edited").isNull(), F.col("placement")).alias("placement")
-    rows = with_state_as_of(moments, edits, F.timestamp_millis("event_ms")).select(
+    rows = with_state_as_of(moments, edits, F.col("moment")).select(
         unedited, "clean_ua", "edited", *COUNTS
     )
     totals = (

@@ -12,7 +12,7 @@ from sightline.operators.event_table import read_events
 from sightline.operators.events import IMPRESSION, VIEW, only
 from sightline.operators.lookup import read_lookup
 from sightline.operators.skew import summarize
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import keeps_only_result, materialize
 
 
 def bursty_viewers(events: DataFrame, size: int = 10, span_ms: int = MINUTE_MS) -> DataFrame:
@@ -36,6 +36,7 @@ def bursty_viewers(events: DataFrame, size: int = 10, span_ms: int = MINUTE_MS)
     return summarize(bursts, "uid", F.min("start_ms").alias("first_burst_ms"))
 
 
+@keeps_only_result
 def view_rate_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's view rate before and after leaving out all events of bursty cookies."""
     events = only(read_events(spark, data_dir, "uid", "event_ms"), VIEW, IMPRESSION)

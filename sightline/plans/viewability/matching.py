@@ -17,7 +17,7 @@ from sightline.operators.showings import (
     showing_journeys,
 )
 from sightline.operators.skew import salted_join
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import keeps_only_result, materialize
 
 WAIT_PERCENTILES = (50, 90, 99)
 
@@ -38,6 +38,7 @@ def matched_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def view_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every view whether it counts for a showing, and if not, why."""
     events = only(read_showing_events(spark, data_dir), VIEW, IMPRESSION)

@@ -1,6 +1,8 @@
 """The shape of the executed plans, which decides whether a job still works on a large log."""
 
 import re
+from inspect import unwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 from sightline.catalog import all_jobs
 from sightline.operators.event_table import read_events
 from sightline.operators.lookup import read_lookup
+from sightline.operators.similarity import cluster_similar_sets
 from sightline.operators.skew import salted_join, summarize
+from sightline.plans.audience.links import SHARED_AUDIENCE
 from sightline.plans.batch.report import report_of
 from sightline.session import session_settings
-from tests.builders import line, log_rows, numbered, write_tables
+from sightline.sources.workspace import scratch_path, temporary_scratch
+from tests.builders import at, line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
 
 JOBS = all_jobs()
@@ -69,7 +74,7 @@ def test_only_the_needed_column_of_the_log_is_read(spark, small_dir):
 @pytest.mark.parametrize("name", ["join_categories", "view_rate_without_bursts"])
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, name):
     with session_settings(spark, AS_IF_LARGE):
-        plan = executed_plan(JOBS[name](spark, skewed_dir))
+        plan = executed_plan(unwrap(JOBS[name])(spark, skewed_dir))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
@@ -130,3 +135,43 @@ def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark):
 def test_rankings_are_pruned_before_the_shuffle(spark, small_dir):
     plan = executed_plan(JOBS["top_placements_per_category"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def working_tables(spark) -> list[int]:
+    """The number of rows in each table of the current scratch folder."""
+    folder = Path(scratch_path(spark, "probe")).parent
+    return [spark.read.parquet(str(table)).count() for table in folder.iterdir()]
+
+
+def test_links_through_robot_cookies_are_counted_in_linear_space(spark):
+    size = 20_000
+    items = f"explode(array(-1, -2, -3, id, (id + 1) % {size})) AS item"
+    with temporary_scratch(spark):
+        members = spark.range(size).selectExpr("id", items)
+        clusters = unwrap(cluster_similar_sets)(members, SHARED_AUDIENCE)
+        assert rows_of(clusters.groupBy("cluster_id", "link_ct").count()) == [(0, size - 1, size)]
+        assert max(working_tables(spark)) <= 5 * size
+
+
+def test_events_are_counted_by_day_before_they_meet_the_edits(spark, tables):
+    log = log_rows(*(line(("view", "impression")[ms % 2], ms=ms) for ms in range(5000)))
+    edits = [(1, at(1000), "1", "set", "sport")]
+    data_dir = tables(ad_log=log, category_lines=numbered("1,news"), category_changes=edits)
+    with temporary_scratch(spark):
+        report = JOBS["view_rate_as_of_category"](spark, data_dir)
+        assert rows_of(report.select("category", "imp_ct")) == [("news", 500), ("sport", 2000)]
+        assert max(working_tables(spark)) == 3
+
+
+def test_a_job_leaves_only_its_result_behind(spark, skewed_dir):
+    with temporary_scratch(spark):
+        result = JOBS["view_rate_without_bursts"](spark, skewed_dir)
+        assert working_tables(spark) == [result.count()]
+
+
+def test_tiles_of_category_pairs_grow_in_number_and_get_a_task_each(spark, tables):
+    lookup = numbered(*(f"1,topic {no}" for no in range(450)))
+    data_dir = tables(ad_log=log_rows(line("impression", uid="u")), category_lines=lookup)
+    pairs = JOBS["approx_category_overlap"](spark, data_dir)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 25 and sum(sizes) == 450 * 449 / 2 and max(sizes) < 2 * min(sizes)
