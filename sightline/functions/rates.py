@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,26 @@ def percent_text(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(F.abs(percent) < float("inf"), F.format_string("%.2f%%", percent))
 
 
+def unbounded_percent_text(numerator: Column, denominator: Column) -> Column:
+    """``percent_text`` for any two doubles.
+
+    Java can print a huge double with more digits than it takes to identify it. Such a value gets
+    the fewest digits that do, and zeros for the rest.
+    """
+    percent = F.try_divide(numerator, denominator) * 100
+
+    def spelled_out(value: Column) -> Column:
+        forms = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
+        shortest = F.get(F.filter(F.array(*forms), lambda form: form.cast("double") == value), 0)
+        digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
+        width = F.substring_index(shortest, "e", -1).cast("int") + F.instr(shortest, ".") - 1
+        return F.concat(F.rpad(digits, width, F.lit("0")), F.lit(".00%"))
+
+    is_huge = F.abs(percent).between(1e16, sys.float_info.max)
+    text = F.transform(F.array(percent), spelled_out)[0]
+    return F.when(is_huge, text).otherwise(percent_text(numerator, denominator))
+
+
 def wilson_lower_bound(hits: Column, trials: Column, z: float = Z_95) -> Column:
     """Lower end of the Wilson score interval: a share discounted for having few trials."""
     spread = z * F.sqrt(hits / trials * (trials - hits) + z * z / 4)

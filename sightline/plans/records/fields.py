@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.agents import agent_class
-from sightline.functions.rates import percent_text
+from sightline.functions.rates import unbounded_percent_text
 from sightline.functions.values import MISSING_MARKERS, decimal_number
 from sightline.operators.event_table import read_events
 from sightline.operators.events import VIEW
@@ -53,4 +53,4 @@ def rate_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view rate that each publisher claim implies; null where its numbers cannot be read."""
     views, impressions = (decimal_number(F.col(name)) for name in ("claimed_views", "claimed_imps"))
     claims = read_table(spark, data_dir, "publisher_claims")
-    return claims.select("claim_id", percent_text(views, impressions).alias("view_rate"))
+    return claims.select("claim_id", unbounded_percent_text(views, impressions).alias("view_rate"))
