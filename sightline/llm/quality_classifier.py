@@ -21,7 +21,7 @@ _RIDGE = 1e-3
 _SCORE_BINS = 1000
 _PRIOR_ERROR_RATE = 0.1
 # The estimated prior errs upwards, and too high a prior hides that much bad text from the risk,
-# whereas too low a one only flattens the scores. So the estimate is shrunk by this factor.
+# whereas a slightly low one does little harm. So the estimate is shrunk by this factor.
 _PRIOR_SHRINKAGE = 0.98
 
 # From the logits of the positive and the unlabelled rows to the risk's derivative by each.
@@ -37,7 +37,7 @@ class QualityModel:
     prior: float = 0.5
 
     def score(self, text: Column) -> Column:
-        """The chance, from 0 to 1, that a whole text is good. Null is scored as empty."""
+        """From 0 to 1, how likely a whole text is to be good. Null is scored as empty."""
 
         def chances(texts: pa.Array) -> pa.Array:
             return pa.array(_sigmoid((text_features(texts) * self.weights).sum(axis=1) + self.bias))
@@ -82,7 +82,7 @@ def fit_quality(
 
 
 def non_negative_risk(prior: float) -> Slopes:
-    """The non-negative PU risk under logistic loss (Kiryo et al., 2017).
+    """The non-negative PU risk under the bounded sigmoid loss (Kiryo et al., 2017).
 
     The loss on bad text is that of calling the unlabelled text bad, less ``prior`` times that of
     calling the positives bad. The estimate is unbiased, but a model can overfit it below zero.
@@ -90,11 +90,12 @@ def non_negative_risk(prior: float) -> Slopes:
     """
 
     def slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        on_bad = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-        by_unlabelled = _sigmoid(unlabelled) / len(unlabelled)
-        if on_bad < 0:
-            return prior * _sigmoid(positive) / len(positive), -by_unlabelled
-        return np.full(len(positive), -prior / len(positive)), by_unlabelled
+        positive, unlabelled = _sigmoid(positive), _sigmoid(unlabelled)
+        by_positive = prior * positive * (1 - positive) / len(positive)
+        by_unlabelled = unlabelled * (1 - unlabelled) / len(unlabelled)
+        if unlabelled.mean() < prior * positive.mean():
+            return by_positive, -by_unlabelled
+        return -2 * by_positive, by_unlabelled
 
     return slopes
 

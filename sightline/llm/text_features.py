@@ -30,12 +30,14 @@ FEATURES = (
     "repeated_phrases",
 )
 _PHRASE_WORDS = 5
+_LARGE_BYTE_SHARE = 0.1
+_LARGE_WORD_SHARE = 0.25
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for each text; zeros for a null or empty one.
 
-    Shares are given as square roots, which tells small shares apart.
+    Shares level off once they are large, so that mild junk looks much like blatant junk.
     """
     data, words = bytes_of(texts), word_hashes(texts)
     histograms = np.array([np.bincount(row, minlength=256) for row in data.rows()])
@@ -53,9 +55,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     byte_ct, word_ct = np.maximum(data.lengths, 1), np.maximum(words.lengths, 1)
     return np.vstack(
         [
-            np.sqrt(byte_counts / byte_ct),
+            np.tanh(byte_counts / byte_ct / _LARGE_BYTE_SHARE),
             np.log([word_ct, byte_ct / word_ct]),
-            np.sqrt(word_counts / word_ct),
+            np.tanh(word_counts / word_ct / _LARGE_WORD_SHARE),
         ]
     ).T
 
