@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import run_starts
-from sightline.llm.joins import group_key
-from sightline.llm.tasks import Batches, map_batches
+from sightline.llm.joins import group_key, look_up
+from sightline.sources.workspace import materialize
+
+_DIGEST_RANGE = 2.0**64
 
 
 def distinct_sample(rows: DataFrame, groups: list[str], digest: Column, size: int) -> DataFrame:
     """Per group, a row for each of the ``size`` smallest values of ``digest``, with its ``draw``.
 
-    With a hash of the content as ``digest`` this is a uniform sample of the distinct contents:
-    copies get no extra weight, and partitioning does not matter. Each task passes on no more than
-    ``size`` rows per group.
+    With a 64-bit hash of the content as ``digest`` this is a uniform sample of the distinct
+    contents: copies get no extra weight, and partitioning does not matter. A first pass estimates
+    how small a digest has to be, with a wide margin, so only a few rows per group are shuffled.
     """
-
-    def keep_smallest(batches: Batches) -> Batches:
-        kept = []
-        for batch in batches:
-            pool = pa.concat_batches([*kept, batch])
-            group, value = pool["_group"].to_numpy(), pool["_digest"].to_numpy()
-            order = np.lexsort((value, group))
-            order = order[run_starts(group[order], value[order])]
-            place = np.arange(len(order)) - np.searchsorted(group[order], group[order])
-            kept = [pool.take(order[place < size])]
-        yield from kept
-
     keyed = rows.withColumns({"_group": group_key(*groups), "_digest": digest})
-    offered = map_batches(keyed, keep_smallest, keyed.schema).dropDuplicates(["_group", "_digest"])
+    share = (2 * size + 100) / F.approx_count_distinct("_digest")
+    cutoffs = keyed.groupBy("_group").agg(((share - 0.5) * _DIGEST_RANGE).alias("_cutoff"))
     draw = F.row_number().over(Window.partitionBy("_group").orderBy("_digest"))
-    return offered.withColumn("draw", draw).where(F.col("draw") <= size).drop("_group", "_digest")
+    return (
+        look_up(keyed, materialize(cutoffs, "cutoffs"), "_group", "_digest", "inner")
+        .where(F.col("_digest") <= F.col("_cutoff"))
+        .dropDuplicates(["_group", "_digest"])
+        .select(*rows.columns, draw.alias("draw"))
+        .where(F.col("draw") <= size)
+    )
