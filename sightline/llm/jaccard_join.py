@@ -116,10 +116,10 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
 
     Rows that repeat both id and text are kept once, even if they have no words.
     """
-    judged = documents.select(F.struct("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    identity = F.xxhash64("doc_id", "text").alias("identity")
+    judged = documents.select(F.struct("doc_id", identity).alias("doc_id"), "text")
     labels = jaccard_join(judged, words, threshold, count_links=False)
-    kept = labels.where("kept").select(F.col("doc_id").alias("identity"))
-    identity = F.struct("doc_id", F.xxhash64("text")).alias("identity")
+    kept = labels.where("kept").select("doc_id.identity")
     rows = documents.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(kept.hint("merge"), "identity", "semi").select("row.*")
 

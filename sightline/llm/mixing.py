@@ -178,7 +178,7 @@ def resample_documents(documents: DataFrame, cycle: Sequence[float], **limits) -
     Sources are weighted by ``cyclic_weights``, and ``limits`` go to ``source_targets``. The one
     document per source that the target cuts through is included if at least half of it is taken.
     """
-    identity = F.struct("doc_id", F.xxhash64("source", "text").alias("digest"))
+    identity = F.xxhash64("doc_id", "source", "text")
     sized = size_documents(documents.select(identity.alias("doc_id"), "source", "text"))
     spans = schedule_mix(sized, source_targets(sized, cyclic_weights(sized, cycle), **limits))
     middle = _quotient(F.col("size") - 1, 2) - F.col("start")
