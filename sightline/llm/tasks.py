@@ -24,11 +24,14 @@ Batches = Iterator[pa.RecordBatch]
 
 ADDENDS = "segment int, addend binary"
 _SEGMENT_LENGTH = 4096
+# A batch is held several times over outside the heap, and large ones are no faster here.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the rows of each task through ``function`` as Arrow batches."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -36,13 +39,13 @@ def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Pass each group through ``function``. The caller must have bounded the size of groups."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
     """Make a column function of one that maps a slice of texts to a value for each."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slice_bounds(texts)])
@@ -76,6 +79,13 @@ def add_up(addends: DataFrame, length: int) -> np.ndarray:
     return total
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has chosen their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Let executors import the library even if it is not installed there."""
