@@ -104,8 +104,7 @@ def jaccard_join(
     member_texts = materialize(member_texts.join(rows.select("node", "copies"), "node"), "texts")
     product = TileProduct(partial(arrays.word_shingles, width=words), bounds.threshold, part_rows)
     if count_links:
-        findings = materialize(product.all_links(members, member_texts), "findings")
-        return label_components(items, "doc_id", findings)
+        return label_components(items, "doc_id", product.all_links(members, member_texts))
     roots = product.components(members, member_texts)
     both_ends = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
     return label_components(items, "doc_id", both_ends.withColumn("links", F.lit(0))).drop("n_links")

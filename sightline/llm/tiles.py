@@ -141,7 +141,8 @@ class TileProduct:
             )
         )
         in_tiles = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_right")
-        return map_batches(in_tiles, self._findings, FINDINGS)
+        # Stored, because a second Python step in this stage would double the worker processes.
+        return materialize(map_batches(in_tiles, self._findings, FINDINGS), "findings")
 
     def _findings(self, batches: Batches) -> Batches:
         tiles = groupby(self._shingled_rows(batches), itemgetter(0, 1, 2))
