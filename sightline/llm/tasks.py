@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -32,7 +34,12 @@ _BATCH_BYTES = 4 << 20
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the rows of each task through ``function`` as Arrow batches."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -40,7 +47,13 @@ def map_groups(
 ) -> DataFrame:
     """Pass each group through ``function``. The caller must have bounded the size of groups."""
     _prepare(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        if group.nbytes > 4 * _BATCH_BYTES:
+            _release_memory()
+        return function(group)
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
@@ -79,6 +92,13 @@ def add_up(addends: DataFrame, length: int) -> np.ndarray:
     return total
 
 
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would each hold on to their highest demand."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code, and keep Arrow batches small unless the session has chosen their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
