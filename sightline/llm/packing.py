@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +99,11 @@ def pack_pieces(
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
-        sequences, offsets = best_fit(shard["length"].to_pylist(), capacity)
+        # Only the lengths are sorted. The wide rows go back uncopied, in the batches they came in.
+        order = pc.sort_indices(shard, [("length", "descending"), ("lot", "ascending")]).to_numpy()
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = best_fit(shard["length"].take(order).to_pylist(), capacity)
+        sequences, offsets = places
         ids = sequences * shard_ct + shard["shard"].to_numpy()
         return pa.table({"row": shard["row"], "sequence_id": ids, "offset": offsets})
 
