@@ -1,4 +1,4 @@
-"""Cleaned and connected events from the live log, using state that the watermark expires."""
+"""Cleaned and connected events from the live log."""
 
 from __future__ import annotations
 
@@ -8,38 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest
+from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, log_events
+from sightline.sources.stores import SnapshotTable
+from sightline.sources.workspace import temporary_table
 from sightline.streaming.job import StreamJob
-from sightline.streaming.timeliness import timely_events
+from sightline.streaming.timeliness import is_timely, timely_events
 
 
 class UniqueEvents(StreamJob):
     """Appends each timely line's event to ``events`` once, as soon as its first copy arrives.
 
-    Copies are merged by an aggregation, not by ``dropDuplicates``, because that starts inside each
-    task: a storm of retries sends one row per task to the state, not every copy.
+    Each event is stored with its line's ``digest``, and ``spans`` says which times each batch
+    covers. Copies have the same time, so a batch is compared only with those that overlap it, and
+    a backlog of any age is neither skipped nor repeated. Copies within a batch are first merged
+    inside each task, so a storm of retries shuffles one row per task.
     """
 
     SCHEMA = (
         "event_time timestamp, event_code string, placement string, clean_ua string, iid string, "
         "uid string"
     )
+    SPAN_SCHEMA = "batch_id bigint, first_ms bigint, last_ms bigint"
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        columns = ["event_time", "event_code", "placement", "clean_ua", "iid", "uid"]
-        # In a stream the current time is that of the micro-batch, and a retried batch keeps it.
-        sightings = (
-            timely_events(log, "iid", "uid")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(line_digest(), *columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        new_events = sightings.where("is_new").select(*columns).writeStream.outputMode("update")
-        return new_events.foreachBatch(partial(self.append_batch, "events"))
+        columns = ("event_ms", "event_code", "placement", "clean_ua", "iid", "uid")
+        events = log_events(log, "event_ms", "iid", "uid").where(is_timely())
+        spans = SnapshotTable(self.spark, f"{self.output_dir}/spans", self.SPAN_SCHEMA)
+        stream = events.select(line_digest(), *columns).writeStream
+        return stream.foreachBatch(partial(self._add_batch, spans))
 
     def result(self) -> DataFrame:
         return self.read_output("events", self.SCHEMA)
 
+    def _add_batch(self, spans: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= spans.note.get("batch_id", -1):
+            return
+        with temporary_table(batch.distinct(), "lines") as lines:
+            first_ms, last_ms = lines.agg(F.min("event_ms"), F.max("event_ms")).first()
+            if first_ms is None:
+                return
+            new = lines.join(self._digests(spans, first_ms, last_ms), "digest", "anti")
+            timed = new.withColumn("event_time", F.timestamp_millis("event_ms"))
+            self.append_batch("events", timed, batch_id)
+        span = self.spark.range(1, numPartitions=1).select(*map(F.lit, (batch_id, first_ms, last_ms)))
+        spans.commit(spans.read().union(span).coalesce(1), batch_id=batch_id)
+
+    def _digests(self, spans: SnapshotTable, first_ms: int, last_ms: int) -> DataFrame:
+        """The digests of the stored events between two times, both included."""
+        nearby = spans.read().where((F.col("last_ms") >= first_ms) & (F.col("first_ms") <= last_ms))
+        batch_ids = [row.batch_id for row in nearby.collect()]
+        stored = self.read_batches("events", "digest binary, event_ms bigint", batch_ids)
+        return stored.where(F.col("event_ms").between(first_ms, last_ms)).select("digest")
+
 
 class ViewerSessions(StreamJob):
     """Appends each cookie's visits to ``sessions``, once no timely event can change them.

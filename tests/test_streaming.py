@@ -77,6 +77,15 @@ def test_the_latest_timely_event_survives_the_earliest(spark, tmp_path):
     assert rows_of(job.result().select("event_code")) == [("ahead",), ("behind",)]
 
 
+def test_a_backlog_adds_its_new_lines_but_not_its_copies(spark, tmp_path):
+    job = events.UniqueEvents(spark, str(tmp_path / "out"))
+    known, recent = (0, line("known", ms=0)), (9 * DAY, line("recent", ms=9 * DAY))
+    process(job, tmp_path, known, recent)
+    process(job, tmp_path, recent)
+    process(job, tmp_path, known, *[(0, line("backlog", ms=0))] * 2)
+    assert rows_of(job.result().select("event_code")) == [("backlog",), ("known",), ("recent",)]
+
+
 def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spark, tmp_path):
     job = matches.ViewMatches(spark, str(tmp_path / "out"))
     recent = [(3 * DAY, line(code, ms=3 * DAY, iid="recent")) for code in ("impression", "view")]
