@@ -15,9 +15,10 @@ from sightline.plans.batch.report import report_of, run_report
 from sightline.session import build_session
 from sightline.sources.text import read_lines, write_delimited
 from sightline.streaming.alarms import LowViewAlerts, RejectMonitor
-from sightline.streaming.events import UniqueEvents, ViewerSessions
+from sightline.streaming.events import UniqueEvents
 from sightline.streaming.matches import ViewMatches
 from sightline.streaming.rates import CategoryCounts, HourlyRates, LiveReport
+from sightline.streaming.visits import ViewerSessions
 
 STREAMS = {
     "report": LiveReport,

@@ -15,7 +15,6 @@ Built = TypeVar("Built")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PARTITIONS_PER_CORE = 16
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Results never depend on these. A value given to spark-submit takes precedence.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,9 +34,6 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     preferred = dict(PREFERRED_SETTINGS)
-    if not is_local(spark):
-        # A day of a large log's stream state does not fit on the heap.
-        preferred["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         # Adaptive execution merges partitions that are too small, so start with plenty.
         plenty = max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)

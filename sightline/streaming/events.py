@@ -1,4 +1,4 @@
-"""Cleaned and connected events from the live log."""
+"""The live log's events without the copies that retries add."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sightline.operators.events import IMPRESSION, VIEW, is_event, line_digest, log_events
-from sightline.sources.stores import SnapshotTable
+from sightline.operators.events import line_digest, log_events
 from sightline.sources.workspace import temporary_table
 from sightline.streaming.job import StreamJob
-from sightline.streaming.timeliness import is_timely, timely_events
+from sightline.streaming.spans import BatchSpans
+from sightline.streaming.timeliness import is_timely
 
 
 class UniqueEvents(StreamJob):
@@ -28,20 +28,19 @@ class UniqueEvents(StreamJob):
         "event_time timestamp, event_code string, placement string, clean_ua string, iid string, "
         "uid string"
     )
-    SPAN_SCHEMA = "batch_id bigint, first_ms bigint, last_ms bigint"
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         columns = ("event_ms", "event_code", "placement", "clean_ua", "iid", "uid")
         events = log_events(log, "event_ms", "iid", "uid").where(is_timely())
-        spans = SnapshotTable(self.spark, f"{self.output_dir}/spans", self.SPAN_SCHEMA)
+        spans = BatchSpans(self.spark, self.output_dir)
         stream = events.select(line_digest(), *columns).writeStream
         return stream.foreachBatch(partial(self._add_batch, spans))
 
     def result(self) -> DataFrame:
         return self.read_output("events", self.SCHEMA)
 
-    def _add_batch(self, spans: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= spans.note.get("batch_id", -1):
+    def _add_batch(self, spans: BatchSpans, batch: DataFrame, batch_id: int) -> None:
+        if spans.has(batch_id):
             return
         with temporary_table(batch.distinct(), "lines") as lines:
             first_ms, last_ms = lines.agg(F.min("event_ms"), F.max("event_ms")).first()
@@ -50,74 +49,17 @@ class UniqueEvents(StreamJob):
             new = lines.join(self._digests(spans, first_ms, last_ms), "digest", "anti")
             timed = new.withColumn("event_time", F.timestamp_millis("event_ms"))
             self.append_batch("events", timed, batch_id)
-        span = self.spark.range(1, numPartitions=1).select(*map(F.lit, (batch_id, first_ms, last_ms)))
-        spans.commit(spans.read().union(span).coalesce(1), batch_id=batch_id)
+        spans.add(batch_id, first_ms, last_ms)
 
-    def _digests(self, spans: SnapshotTable, first_ms: int, last_ms: int) -> DataFrame:
+    def _digests(self, spans: BatchSpans, first_ms: int, last_ms: int) -> DataFrame:
         """The digests of the stored events between two times, both included."""
-        nearby = spans.read().where((F.col("last_ms") >= first_ms) & (F.col("first_ms") <= last_ms))
-        batch_ids = [row.batch_id for row in nearby.collect()]
+        batch_ids = spans.overlapping(first_ms, last_ms)
         stored = self.read_batches("events", "digest binary, event_ms bigint", batch_ids)
         return stored.where(F.col("event_ms").between(first_ms, last_ms)).select("digest")
 
 
-class ViewerSessions(StreamJob):
-    """Appends each cookie's visits to ``sessions``, once no timely event can change them.
-
-    A pause of over 30 minutes ends a visit.
-    """
-
-    SCHEMA = (
-        "uid string, started_at timestamp, ended_at timestamp, event_ct bigint, imp_ct bigint, "
-        "view_ct bigint"
-    )
-    MAX_PAUSE = "30 minutes"
-    # Merging inside each task keeps the events of a cookie shared by many devices from all being
-    # shuffled to one place.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def writer(self, log: DataFrame) -> DataStreamWriter:
-        self.check_open("sessions")
-        sessions = (
-            timely_events(log, "uid")
-            .where(F.col("uid").isNotNull())
-            .groupBy("uid", F.session_window("event_time", self.MAX_PAUSE))
-            .agg(
-                F.min("event_time").alias("started_at"),
-                F.max("event_time").alias("ended_at"),
-                F.count("*").alias("event_ct"),
-                F.count_if(is_event(IMPRESSION)).alias("imp_ct"),
-                F.count_if(is_event(VIEW)).alias("view_ct"),
-            )
-            .drop("session_window")
-        )
-        return sessions.writeStream.foreachBatch(partial(self.append_batch, "sessions"))
-
-    def waiting(self) -> DataFrame:
-        """The visits still held back, as they would be if no further line came."""
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        # The state holds the aggregates in their order, but not under their names.
-        values = state.select(F.inline(F.array("value"))).drop("session_window")
-        return values.toDF(*self.result().columns)
-
-    def close(self) -> DataFrame:
-        if self.has_started():
-            self.append_batch("sessions", self.waiting(), self.CLOSING_BATCH)
-        return self.result()
-
-    def result(self) -> DataFrame:
-        return self.read_output("sessions", self.SCHEMA)
-
-
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The live log's timely events without the copies that retries add."""
     return UniqueEvents(spark, output_dir).replay(data_dir)
-
-
-def stream_viewer_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Each cookie's live events grouped into visits, with the ads served and seen in each."""
-    return ViewerSessions(spark, output_dir).replay(data_dir)

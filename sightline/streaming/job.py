@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ class StreamJob(ABC):
 
     CLOSING_BATCH = -1
     reads_text = False
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
@@ -61,16 +60,14 @@ class StreamJob(ABC):
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``log`` every ``interval``; without one, process what is there and stop."""
         writer = self.writer(log).option("checkpointLocation", self.checkpoint)
-        settings = dict(self.settings)
+        settings = {}
         if self.spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-            # State partitions are never coalesced, so the default should fit the cluster.
+            # Batches are small, so one wave of tasks per shuffle is enough.
             settings[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         if interval:
             writer = writer.trigger(processingTime=interval)
         else:
             writer = writer.trigger(availableNow=True)
-            # Expired state can wait for the next run's first batch.
-            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         with session_settings(self.spark, settings):
             return writer.start()
 
@@ -105,9 +102,13 @@ class StreamJob(ABC):
         """Declare that no more lines will come: store what was held back and return the result."""
         return self.result()
 
+    def is_closed(self, table: str) -> bool:
+        """Whether ``close`` has added its last rows to a table."""
+        return Folder(self.spark, f"{self.output_dir}/{table}").has(f"batch_id={self.CLOSING_BATCH}")
+
     def check_open(self, table: str) -> None:
-        """Refuse to go on if ``close`` has added its last rows to a table."""
-        if Folder(self.spark, f"{self.output_dir}/{table}").has(f"batch_id={self.CLOSING_BATCH}"):
+        """Refuse to go on with a closed table."""
+        if self.is_closed(table):
             raise RuntimeError(f"the stream in {self.output_dir} has been closed")
 
     def has_started(self) -> bool:

@@ -13,8 +13,8 @@ from sightline.functions.times import period_no
 from sightline.operators.events import IMPRESSION, VIEW, log_events, only
 from sightline.operators.showings import VIEW_WINDOW_MS
 from sightline.operators.skew import grid_join
-from sightline.sources.stores import SnapshotTable
 from sightline.streaming.job import StreamJob
+from sightline.streaming.spans import BatchSpans
 from sightline.streaming.timeliness import MAX_DELAY_MS, is_timely
 
 SLOT_MS = 4 * VIEW_WINDOW_MS
@@ -63,7 +63,6 @@ class ViewMatches(StreamJob):
     EVENT_SCHEMA = (
         "iid string, event_code string, event_ms bigint, log_offset bigint, placement string"
     )
-    SPAN_SCHEMA = "batch_id bigint, first_ms bigint, last_ms bigint"
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         self.check_open("unseen")
@@ -76,7 +75,7 @@ class ViewMatches(StreamJob):
         """The impressions that have no view yet, but may still get one."""
         spans = self._spans()
         settled_ms = spans.note.get("settled_ms", 0)
-        batches = _batches_from(spans, settled_ms)
+        batches = spans.since(settled_ms)
         return self._without_view(self._events(batches).where(f"event_ms >= {settled_ms}"), batches)
 
     def close(self) -> DataFrame:
@@ -88,8 +87,8 @@ class ViewMatches(StreamJob):
         seen = matches.select("impression_offset").distinct()
         return matches.unionByName(unseen.join(seen, "impression_offset", "anti"))
 
-    def _add_batch(self, spans: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= spans.note.get("batch_id", -1):
+    def _add_batch(self, spans: BatchSpans, batch: DataFrame, batch_id: int) -> None:
+        if spans.has(batch_id):
             return
         new = self.append_batch("events", batch, batch_id)
         extent = new.agg(F.min("event_ms"), F.max("event_ms"), F.unix_millis(F.max("received_at")))
@@ -98,7 +97,7 @@ class ViewMatches(StreamJob):
             return
         was_settled_ms = spans.note.get("settled_ms", 0)
         settled_ms = max(was_settled_ms, received_ms - MAX_DELAY_MS - VIEW_WINDOW_MS)
-        earlier = _batches_from(spans, min(first_ms - VIEW_WINDOW_MS, was_settled_ms))
+        earlier = spans.since(min(first_ms - VIEW_WINDOW_MS, was_settled_ms))
         old, new, time = self._events(earlier), self._events([batch_id]), F.col("event_ms")
 
         nearby = old.where(time.between(first_ms - VIEW_WINDOW_MS, last_ms + VIEW_WINDOW_MS))
@@ -106,8 +105,7 @@ class ViewMatches(StreamJob):
         self.append_batch("matches", pair_views(pool), batch_id)
         due = old.where(time >= was_settled_ms).union(new).where(time < settled_ms)
         self.append_batch("unseen", self._without_view(due, [*earlier, batch_id]), batch_id)
-        span = self.spark.range(1, numPartitions=1).select(*map(F.lit, (batch_id, first_ms, last_ms)))
-        spans.commit(spans.read().union(span).coalesce(1), batch_id=batch_id, settled_ms=settled_ms)
+        spans.add(batch_id, first_ms, last_ms, settled_ms=settled_ms)
 
     def _without_view(self, events: DataFrame, batches: Sequence[int]) -> DataFrame:
         seen = self.read_batches("matches", self.SCHEMA, batches)
@@ -122,14 +120,8 @@ class ViewMatches(StreamJob):
     def _events(self, batches: Sequence[int]) -> DataFrame:
         return self.read_batches("events", self.EVENT_SCHEMA, batches)
 
-    def _spans(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.output_dir}/spans", self.SPAN_SCHEMA)
-
-
-def _batches_from(spans: SnapshotTable, time_ms: int) -> list[int]:
-    """The first batch with an event at or after a time, and all later batches."""
-    first = spans.read().where(F.col("last_ms") >= time_ms).select(F.min("batch_id")).scalar()
-    return [row.batch_id for row in spans.read().where(F.col("batch_id") >= first).collect()]
+    def _spans(self) -> BatchSpans:
+        return BatchSpans(self.spark, self.output_dir)
 
 
 def stream_impression_view_match(

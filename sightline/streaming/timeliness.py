@@ -1,32 +1,21 @@
 """Which event times a stream can trust.
 
-Device clocks can be off by years, and one such time would push the watermark past every honest
-event. An event is *timely* if its time is from 24 hours before to 5 minutes after its arrival.
+Device clocks can be off by years, and one such time would make every honest event look long
+past. An event is *timely* if its time is from 24 hours before to 5 minutes after its arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sightline.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
-from sightline.operators.events import log_events
+from sightline.functions.times import DAY_MS, MINUTE_MS
 
 MAX_DELAY_MS = DAY_MS
 MAX_LEAD_MS = 5 * MINUTE_MS
-# While lines come in order of arrival, no timely event trails the newest one by more than the two
-# limits together. The extra second keeps an event right at the limit above the watermark.
-WATERMARK = f"{MAX_DELAY_MS + MAX_LEAD_MS + SECOND_MS} milliseconds"
 
 
 def is_timely() -> Column:
     """Whether ``event_ms`` is plausible for ``received_at``; false for an event without a time."""
     delay_micros = F.unix_micros("received_at") - F.col("event_ms") * 1000
     return F.coalesce(delay_micros.between(-MAX_LEAD_MS * 1000, MAX_DELAY_MS * 1000), F.lit(False))
-
-
-def timely_events(log: DataFrame, *fields: str) -> DataFrame:
-    """The timely events, with ``event_time`` under a watermark that drops none of them."""
-    events = log_events(log, "event_ms", *fields).where(is_timely())
-    timed = events.withColumn("event_time", F.timestamp_millis("event_ms"))
-    return timed.withWatermark("event_time", WATERMARK)

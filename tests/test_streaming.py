@@ -12,7 +12,7 @@ from sightline.cli import main
 from sightline.session import session_settings
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import SCHEMAS, read_table
-from sightline.streaming import alarms, events, matches, rates
+from sightline.streaming import alarms, events, matches, rates, visits
 from tests.builders import DAY, HOUR, MINUTE, awkward_tables, line, log_rows, numbered
 from tests.compare import assert_as_defined, rows_of
 
@@ -22,7 +22,7 @@ STREAMS = {
     rates.HourlyRates: rates.stream_hourly_view_rate,
     events.UniqueEvents: events.stream_dedupe_events,
     matches.ViewMatches: matches.stream_impression_view_match,
-    events.ViewerSessions: events.stream_viewer_sessions,
+    visits.ViewerSessions: visits.stream_viewer_sessions,
     alarms.RejectMonitor: alarms.stream_reject_monitor,
     alarms.LowViewAlerts: alarms.stream_low_view_alerts,
 }
@@ -60,7 +60,7 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, awkward_dir, tmp_path
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
-    job = events.ViewerSessions(spark, str(tmp_path / "out"))
+    job = visits.ViewerSessions(spark, str(tmp_path / "out"))
     process(job, tmp_path, *((ms, line("impression", ms=ms, uid="u")) for ms in (0, HOUR)))
     assert job.waiting().count() == 2
     process(job, tmp_path, (DAY + 30 * MINUTE, line("view", ms=30 * MINUTE, uid="u")))
@@ -69,6 +69,29 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
         process(job, tmp_path, line("view"))
 
 
+def test_a_backlog_joins_and_extends_settled_sessions(spark, tmp_path):
+    def event(code, ms, uid):
+        return ms, line(code, ms=ms, uid=uid)
+
+    job = visits.ViewerSessions(spark, str(tmp_path / "out"))
+    process(job, tmp_path, *(event("impression", ms, uid) for ms in (0, HOUR) for uid in "uv"))
+    for _ in range(2):
+        process(job, tmp_path, event("click", 9 * DAY, "u"))
+    assert rows_of(job.result().select("uid")) == [("u",), ("u",), ("v",), ("v",)]
+    process(job, tmp_path, event("view", 30 * MINUTE, "u"), event("view", 90 * MINUTE + 1, "v"))
+    process(job, tmp_path, event("click", 90 * MINUTE, "u"))
+    counts = rows_of(job.result().select("uid", "event_ct", "imp_ct", "view_ct"))
+    assert counts == [("u", 4, 2, 1), ("v", 1, 0, 1), ("v", 1, 1, 0), ("v", 1, 1, 0)]
+    assert rows_of(job.waiting().select("uid", "event_ct")) == [("u", 2)]
+    last_written = job.read_batches("sessions", job.SCHEMA, [4])
+    assert rows_of(last_written.select("event_ct", "change")) == [(3, -1), (4, 1)]
+
+
+def test_a_shared_cookie_comes_down_to_a_row_per_half_hour(spark):
+    flood = spark.range(0, HOUR, 100).selectExpr("'0' AS uid", "id AS event_ms", "'view' AS event_code")
+    assert rows_of(visits.visit_pieces(flood).select("view_ct")) == [(18000,), (18000,)]
+
+
 def test_the_latest_timely_event_survives_the_earliest(spark, tmp_path):
     job = events.UniqueEvents(spark, str(tmp_path / "out"))
     for _ in range(2):
