@@ -15,6 +15,7 @@ from sightline.operators.skew import salted_join, summarize
 from sightline.plans.audience.links import SHARED_AUDIENCE
 from sightline.plans.batch.report import report_of
 from sightline.session import session_settings
+from sightline.sources import workspace
 from sightline.sources.workspace import scratch_path, temporary_scratch
 from tests.builders import at, line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
@@ -78,6 +79,45 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, nam
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """A made-up log in which most showings and cookies share a placement, creative and account."""
+    keys = [f"{no}" if no < 100 else "hot" for no in range(8000)]
+    log = [
+        line(code, p=key, ms=no, iid=no, uid=no, c=key, acct=key)
+        for no, key in enumerate(keys)
+        for code in ("impression", "view")[: 1 + no % 2]
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"),
+        ad_log=log_rows(*log),
+        category_lines=numbered(*(f"{key},news" for key in sorted(set(keys)))),
+        creatives=[(key, key, "box", 1, 1) for key in sorted(set(keys))],
+    )
+
+
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("campaign_reach_frequency", {"creative"}),
+        ("viewer_identity_clusters", {"acct", "cluster_uid"}),
+        ("view_probability_model", {"creative", "placement", "category"}),
+    ],
+)
+def test_hot_keys_are_split_in_the_stored_steps_too(spark, crowded_dir, monkeypatch, name, keys):
+    plans, store = [], workspace._store
+
+    def store_and_record(rows, path):
+        plans.append(executed_plan(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(workspace, "_store", store_and_record)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, AS_IF_LARGE | unmerged):
+        plans.append(executed_plan(JOBS[name](spark, crowded_dir)))
+    assert keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))
+
+
 def test_a_small_lookup_is_broadcast_and_only_group_totals_are_shuffled(spark, small_dir):
     events = read_events(spark, small_dir)
     plan = executed_plan(report_of(events, read_lookup(spark, small_dir)))
