@@ -40,20 +40,23 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
     spread = materialize(count_rows(words, ["word"], "placement_ct"), "vocabulary")
     vocabulary_ct, placement_ct = spread.agg(F.count("*"), F.max("placement_ct")).first()
     common = spread.where(F.col("placement_ct") >= COMMON_SHARE * (placement_ct or 0))
-    words = words.join(materialize(common, "common"), "word", "left")
+    common = materialize(common, "common")
+    marked = words.join(common, "word", "left")
     is_common = F.col("placement_ct").isNotNull()
 
     # Common words bear on every category. They are scored once for all placements of one profile.
     common_words = F.sort_array(F.collect_list(F.when(is_common, F.col("word")))).alias("words")
     profile = F.struct("known_category", F.count("*").alias("word_ct"), common_words)
-    placements = words.groupBy("placement", "known_category").agg(profile.alias("profile"))
+    placements = marked.groupBy("placement", "known_category").agg(profile.alias("profile"))
     placements = materialize(placements, "placements")
     priors = materialize(_priors(placements, model, vocabulary_ct), "priors")
     by_profile = _best_and_odds(priors.withColumn("score", F.col("prior")), "profile", F.lit(1))
 
     # A placement's other words raise a few categories, whose odds count beyond the prior's.
+    # They are picked out in the model: two joins on one shuffle could not split a frequent word.
+    uncommon = materialize(model.join(common, "word", "anti"), "uncommon-counts")
     raised = (
-        _evidence(words.where(~is_common), model, "placement")
+        _evidence(words, uncommon, "placement")
         .join(placements, "placement")
         .join(priors, ["profile", "category"])
         .withColumn("score", F.col("prior") + F.col("evidence"))

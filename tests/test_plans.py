@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.catalog import all_jobs
 from sightline.operators.event_table import read_events
+from sightline.operators.graph import connected_components
 from sightline.operators.lookup import read_lookup
 from sightline.operators.similarity import cluster_similar_sets
 from sightline.operators.skew import salted_join, summarize
@@ -35,6 +36,30 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def split_keys(plans: list[str]) -> set[str]:
+    """The first key of each join whose skewed partitions were split."""
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))
+
+
+@pytest.fixture
+def large_plans(spark, monkeypatch):
+    """Run a job as if on large data, and return the plans of its stored steps and its result."""
+    plans, store = [], workspace._store
+
+    def store_and_record(rows, path):
+        plans.append(executed_plan(rows))
+        return store(rows, path)
+
+    def run(job, *args, **kwargs):
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, AS_IF_LARGE | unmerged):
+            plans.append(executed_plan(job(*args, **kwargs)))
+        return plans
+
+    monkeypatch.setattr(workspace, "_store", store_and_record)
+    return run
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory):
     """A made-up log in which one placement, cookie, creative and ad id has most of the lines."""
@@ -104,18 +129,35 @@ def crowded_dir(tmp_path_factory):
         ("view_probability_model", {"creative", "placement", "category"}),
     ],
 )
-def test_hot_keys_are_split_in_the_stored_steps_too(spark, crowded_dir, monkeypatch, name, keys):
-    plans, store = [], workspace._store
+def test_hot_keys_are_split_in_the_stored_steps_too(spark, crowded_dir, large_plans, name, keys):
+    assert keys <= split_keys(large_plans(JOBS[name], spark, crowded_dir))
 
-    def store_and_record(rows, path):
-        plans.append(executed_plan(rows))
-        return store(rows, path)
 
-    monkeypatch.setattr(workspace, "_store", store_and_record)
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, AS_IF_LARGE | unmerged):
-        plans.append(executed_plan(JOBS[name](spark, crowded_dir)))
-    assert keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))
+def test_a_word_of_many_placements_is_split_where_it_meets_the_model(spark, tables, large_plans):
+    words = ["hot" if no % 5 < 2 else chr(0x4E00 + no // 50) for no in range(5000)]
+    pages = [(no, word) for no, word in enumerate(words) if word == "hot" or no < 500]
+    log = [line("impression", p=no, ref=word) for no, word in pages]
+    log += [line("impression", p=no) for no in range(len(words))]
+    lookup = numbered(*(f"{no},topic {no % 3}" for no, _ in pages))
+    data_dir = tables(ad_log=log_rows(*log), category_lines=lookup)
+    plan = large_plans(JOBS["placement_category_prediction"], spark, data_dir)[-1]
+    assert set(re.findall(r"Join(\S*) \[word#", plan)) == {"(skew=true)"}
+
+
+def test_the_hub_of_a_graph_is_split(spark, large_plans):
+    edges = spark.range(1, 30_000, 1, 8).selectExpr("id", "if(id = 1, 0L, 1L) AS hub")
+    assert "root" in split_keys(large_plans(connected_components, edges))
+
+
+def test_an_item_of_all_sets_is_split(spark, large_plans):
+    members = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id < 300, id, -1) AS item")
+    assert "item" in split_keys(large_plans(cluster_similar_sets, members, SHARED_AUDIENCE))
+
+
+def test_the_search_for_causes_salts_its_lookups(spark, crowded_dir, large_plans):
+    plans = large_plans(JOBS["view_rate_drop_causes"], spark, crowded_dir, depth=1)
+    salted = re.findall(r"Join\S* \[(\w+)#\d+, _lane#", "".join(plans))
+    assert set(salted) == {"placement", "creative"}
 
 
 def test_a_small_lookup_is_broadcast_and_only_group_totals_are_shuffled(spark, small_dir):
