@@ -36,8 +36,8 @@ DIMENSIONS = (
     "geo",
     "collector",
 )
-# Evidence is a log likelihood ratio, less a charge for the choices made to obtain it: this much
-# for each day, and for each condition the logarithm of the number of values in its dimension.
+# Evidence is a binomial log likelihood ratio, less a charge for the choices made to obtain it: this
+# much for each day named, and for each condition the logarithm of its dimension's number of values.
 CHARGE_PER_DAY = 2.0
 MIN_EVIDENCE = 10.0
 CAUSE_SCHEMA = (
@@ -120,12 +120,12 @@ def _described_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _promising_days(cells: DataFrame, space: _SegmentSpace) -> DataFrame:
     """Daily counts of every segment that could ever be a cause, found one condition at a time.
 
-    No choice of days gives a ratio above views * log(impressions). That bound only falls, and the
+    No choice of days gives a ratio above impressions * log(2). That bound only falls, and the
     charge only rises, when a segment is narrowed or days are taken out of it. So a segment that
     misses ``MIN_EVIDENCE`` by it is dropped with all that narrow it, and no cause is lost.
     """
-    views, impressions = (F.sum(name).over(Window.partitionBy("segment")) for name in COUNTS)
-    most_evidence = views * F.log(impressions) - CHARGE_PER_DAY - space.charge
+    impressions = F.sum("imp_ct").over(Window.partitionBy("segment"))
+    most_evidence = impressions * math.log(2) - CHARGE_PER_DAY - space.charge
     levels: list[DataFrame] = []
     for size in range(1, min(space.depth, len(DIMENSIONS)) + 1):
         shapes = [no for no, names in enumerate(space.shapes) if len(names) == size]
@@ -147,42 +147,83 @@ def _strongest_fall(days: DataFrame, charge: Column) -> Row | None:
 
     A segment's days are ranked by how many standard errors their views fall short. The sets that
     are tried are its worst day, its two worst days and so on. That is spared for a segment that
-    would lack evidence even if each of its days had a rate of its own.
+    would lack evidence even if each of its days had a rate of its own. Views beyond a day's
+    impressions are reported, but are no evidence.
     """
-    days = days.where(F.col("imp_ct") > 0)
-    view_ct, imp_ct = map(F.col, COUNTS)
-    most_ratio = F.sum(_deviance(view_ct, imp_ct)) - _deviance(F.sum(view_ct), F.sum(imp_ct))
+    days = days.where(F.col("imp_ct") > 0).withColumn("seen_ct", F.least(*COUNTS))
+    seen_ct, imp_ct, counts = F.col("seen_ct"), F.col("imp_ct"), [*COUNTS, "seen_ct"]
+    most_ratio = F.sum(_likelihood(seen_ct, imp_ct)) - _likelihood(F.sum(seen_ct), F.sum(imp_ct))
     bounds = days.groupBy("shape", "segment").agg(most_ratio.alias("most_ratio"))
     uneven = bounds.where(F.col("most_ratio") - CHARGE_PER_DAY - charge >= MIN_EVIDENCE)
 
     all_days = Window.partitionBy("segment")
-    due = imp_ct / F.sum(imp_ct).over(all_days) * F.sum(view_ct).over(all_days)
+    due = imp_ct / F.sum(imp_ct).over(all_days) * F.sum(seen_ct).over(all_days)
     scored = days.join(uneven, "segment", "semi").withColumn(
-        "z_score", F.try_divide(view_ct - due, F.sqrt(due))
+        "z_score", F.try_divide(seen_ct - due, F.sqrt(due))
     )
     worst_days = all_days.orderBy("z_score", "event_day")
+    to_best_day = worst_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_most_days = 2 * F.count("*").over(worst_days) > F.count("*").over(all_days)
+    best_day = F.last(F.struct(seen_ct, imp_ct)).over(to_best_day)
     candidates = scored.select(
         "shape",
         "segment",
         F.collect_list("event_day").over(worst_days).alias("bad_days"),
-        *(F.sum(name).over(worst_days).alias(f"bad_{name}") for name in COUNTS),
-        *(F.sum(name).over(all_days).alias(name) for name in COUNTS),
+        *(F.sum(name).over(worst_days).alias(f"bad_{name}") for name in counts),
+        *(F.sum(name).over(all_days).alias(name) for name in counts),
+        F.when(is_most_days, best_day).alias("doubtful"),
+        F.sum(_likelihood(seen_ct, imp_ct)).over(all_days).alias("day_by_day"),
+        F.count("*").over(all_days).alias("all_day_ct"),
     )
-
-    views = F.col("bad_view_ct")
-    expected = view_ct / imp_ct * F.col("bad_imp_ct")
-    ratio = _deviance(views, expected) + _deviance(view_ct - views, view_ct - expected)
-    evidence = F.round(ratio - CHARGE_PER_DAY * F.size("bad_days") - charge, 6)
+    ratio, charges = _ratio_of_fall(), charge + CHARGE_PER_DAY * _days_to_name(F.col("bad_days"))
     return (
-        candidates.withColumn("evidence", evidence)
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        candidates.where(ratio / _dispersion() - charges >= MIN_EVIDENCE)
+        .withColumn("evidence", F.round(ratio - charges, 6))
         .orderBy(F.desc("evidence"), "shape", "segment")
         .first()
     )
 
 
-def _deviance(seen: Column, due: Column) -> Column:
-    return F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0)
+def _ratio_of_fall() -> Column:
+    """The log likelihood ratio that the bad days have a lower rate than the others; else null.
+
+    Where most days are said to be bad, the best day is ``doubtful`` and left out, so that one
+    flood of views does not turn all ordinary days into a fall.
+    """
+    seen, shown = F.col("bad_seen_ct"), F.col("bad_imp_ct")
+    other_seen, other_shown = (
+        F.col(name) - F.col(f"bad_{name}") - F.coalesce(f"doubtful.{name}", F.lit(0))
+        for name in ("seen_ct", "imp_ct")
+    )
+    apart = _likelihood(seen, shown) + _likelihood(other_seen, other_shown)
+    is_fall = (other_shown > 0) & (seen / shown < F.try_divide(other_seen, other_shown))
+    return F.when(is_fall, apart - _likelihood(seen + other_seen, shown + other_shown))
+
+
+def _dispersion() -> Column:
+    """How many times more than by chance the days scatter, within the bad and the other ones.
+
+    Robots send their events in bursts, so a fall has to stand out from this scatter as well.
+    """
+    seen, shown = F.col("bad_seen_ct"), F.col("bad_imp_ct")
+    apart = _likelihood(seen, shown) + _likelihood(F.col("seen_ct") - seen, F.col("imp_ct") - shown)
+    deviance = 2 * (F.col("day_by_day") - apart)
+    return F.greatest(F.try_divide(deviance, F.col("all_day_ct") - 2), F.lit(1.0))
+
+
+def _likelihood(seen: Column, shown: Column) -> Column:
+    """The log likelihood that ``seen`` of ``shown`` ads are viewed, at just that rate."""
+
+    def term(count: Column) -> Column:
+        return F.when(count > 0, count * F.log(F.try_divide(count, shown))).otherwise(0.0)
+
+    return term(seen) + term(shown - seen)
+
+
+def _days_to_name(days: Column) -> Column:
+    """How many days it takes to describe a set of them: all, or the two ends of each run."""
+    run_ct = F.size(F.array_except(days, F.transform(days, lambda day: F.date_add(day, 1))))
+    return F.least(F.size(days), 2 * run_ct)
 
 
 def _figures(fall: Row) -> dict:

@@ -270,6 +270,18 @@ def test_a_long_mild_slump_is_found_though_no_day_stands_out(spark, tables):
     assert rows_of(found) == [("geo=s", date(2024, 4, 15), 7, 0.33, 0.6)]
 
 
+def test_a_week_without_views_is_a_fall_but_a_flood_of_views_is_none(spark, tables):
+    log = []
+    for day in range(14):
+        counts = {"small": (7, 0 if 4 <= day < 11 else 4), "flooded": (100, 400 if day == 5 else 50)}
+        for geo, (imp_ct, view_ct) in counts.items():
+            codes = ["impression"] * imp_ct + ["view"] * view_ct
+            log += [line(code, ms=day * DAY, geo=geo) for code in codes]
+    causes = view_rate_drop_causes(spark, tables(ad_log=log_rows(*log)))
+    found = causes.select("segment", "first_day", "day_ct")
+    assert rows_of(found) == [("geo=small", date(2024, 4, 5), 7)]
+
+
 def test_agent_families_get_a_rule_each(spark, tables):
     makers = ["Alder", "Birch", "Cedar"]
     agents = [f"Mozilla/5.0 (GladeOS {no}; {name}; en) Finch/1" for no, name in enumerate(makers)]
