@@ -14,6 +14,8 @@ _QUOTE_MARKS = r"\A[ \t>]*"
 _ATTRIBUTION = r"(?md)^(?=.*+\n\s*+>).*\bwrote:[ \t]*\n"
 # Passages are sentences, so that partial and rewrapped quotations still match.
 _PASSAGE_END = r"[.!?…][\"')\]]*+\s|[。！？]|\n[ \t]*+\n"
+# The extent of a passage: one sentence, or all the text of a quote level.
+_SENTENCE, _WHOLE = range(2)
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
@@ -22,10 +24,12 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     ``messages`` has ``role``, ``text`` and a ``message_id`` of any type that sorts in the order
     of sending, such as a struct of time and address. Each quoted sentence of ``min_chars`` or more
     letters and digits is hashed without case, spacing and punctuation, and traced to the latest
-    earlier message that wrote it. The parent is the message found at the shallowest quote level,
-    so a deeper level stands in for a lost message. Ties go to the one with the most quoted text,
-    then to the later one. A message's first reply continues its conversation; any other reply
-    opens a new one.
+    earlier message that wrote it. So is the whole text of each quote level, however short, to the
+    latest message that wrote just that; a text without letters and digits goes by its signs.
+
+    The parent is the message found at the shallowest quote level, so a deeper level stands in for
+    a lost message. Ties go to the one with the most quoted text, then to the later one. A
+    message's first reply continues its conversation; any other reply opens a new one.
 
     Returns ``conversation_id`` (the opening message's id), ``turn`` (gapless from 0),
     ``message_id``, ``reply_to``, the ``quote_level`` of that link, ``role`` and ``text``. Null text
@@ -78,21 +82,44 @@ def _lines() -> Column:
     return F.transform(F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n"), parse)
 
 
+def _text_at(level: Column) -> Column:
+    """The ``lines`` of one quote level in lower case, with the other lines left blank."""
+
+    def body(line: Column) -> Column:
+        return F.when(line["level"] == level, line["body"]).otherwise("")
+
+    return F.lower(F.array_join(F.transform("lines", body), "\n"))
+
+
+def _letters(text: Column) -> Column:
+    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
+
+
+def _whole(text: Column) -> Column:
+    """The letters and digits of a text, or its signs if it has none."""
+    signs = F.regexp_replace(text, r"(?U)\s+", "")
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), _letters(text)).otherwise(signs)
+
+
 def _passages(parsed: DataFrame, min_chars: int) -> DataFrame:
-    """The hash and length of each sentence of each message, with its quote level."""
+    """The hash and length of each quote level of each message, whole and by sentence."""
 
-    def body_at_level(line: Column) -> Column:
-        return F.when(line["level"] == F.col("level"), line["body"]).otherwise("")
+    def passage(extent: int, text: Column) -> Column:
+        return F.struct(
+            F.xxhash64(F.lit(extent), text).alias("passage"),
+            F.lit(extent).alias("extent"),
+            F.length(text).alias("chars"),
+        )
 
     by_level = parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    text = F.lower(F.array_join(F.transform("lines", body_at_level), "\n"))
-    normalised = F.transform(
-        F.split(text, _PASSAGE_END), lambda words: F.regexp_replace(words, r"[^\p{L}\p{N}]+", "")
+    texts = by_level.select("message", "level", _text_at(F.col("level")).alias("text"))
+    sentences = F.transform(
+        F.array_distinct(F.transform(F.split("text", _PASSAGE_END), _letters)),
+        lambda sentence: passage(_SENTENCE, sentence),
     )
-    sentences = by_level.select("message", "level", F.explode(F.array_distinct(normalised)))
-    return sentences.select(
-        F.xxhash64("col").alias("passage"), "message", "level", F.length("col").alias("chars")
-    ).where(F.col("chars") >= max(min_chars, 1))
+    passages = F.concat(sentences, F.array(passage(_WHOLE, _whole(F.col("text")))))
+    least_chars = F.when(F.col("extent") == _SENTENCE, max(min_chars, 1)).otherwise(1)
+    return texts.select("message", "level", F.inline(passages)).where(F.col("chars") >= least_chars)
 
 
 @keeps_only_result

@@ -76,5 +76,14 @@ def test_interleaved_threads_with_a_common_sentence_are_recovered(spark):
     assert {row.message_id: (row.conversation_id, row.turn, row.text) for row in found} == expected
 
 
+def test_messages_of_short_sentences_are_parents_when_quoted_whole(spark):
+    texts = [QUESTION, "Wait. Is it dry?\nOr wet?", "No.", "👍", "?!", "7", ANSWER]
+    quotes = ["", QUESTION, "wait is it\n> dry or wet", *texts[2:-1]]
+    rows = [(n, f"> {quote}\n{text}") for n, (quote, text) in enumerate(zip(quotes, texts))]
+    rows += [(7, ""), (8, ">\nAn empty quote."), (9, "> Is it dry?\nToo little to go by.")]
+    found = link_quotations(messages(spark, rows)).orderBy("message_id").collect()
+    assert [row.reply_to for row in found] == [None, *range(6), None, None, None]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(link_quotations(messages(spark, []))).collect() == []
