@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 EXCERPT_CHARS = 256
 _TYPICAL_BYTES = 2048
+# Further into a frame, a text's own matches displace the dictionary's, and at last the dictionary
+# is out of reach. So every chunk of this size gets a frame of its own.
+_CHUNK_BYTES = 8192
 _VERDICT = pa.struct({"best_lang": pa.string(), "score": pa.float64(), "margin": pa.int64()})
 
 
@@ -28,11 +32,13 @@ class LanguageModel:
     level: int = 5
 
     def compressed_sizes(self, texts: list[bytes]) -> np.ndarray:
-        """The size of each text (row) in each language (column)."""
+        """The size of each text (row) in each language (column), added up over its chunks."""
         sizes = np.zeros((len(texts), len(self.dictionaries)), np.int64)
         for column, content in enumerate(self.dictionaries.values()):
             compressor = self._compressor(content)
-            sizes[:, column] = [len(compressor.compress(text)) for text in texts]
+            sizes[:, column] = [
+                sum(len(compressor.compress(chunk)) for chunk in _chunks(text)) for text in texts
+            ]
         return sizes
 
     def judge(self, texts: pa.Array) -> pa.Array:
@@ -91,7 +97,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: i
 
     Adds ``best_lang``; its ``margin`` in bytes over the runner-up; a ``score`` from 0 to 1, by
     which each byte of margin doubles the odds; and ``detected_lang``, which is ``und`` where the
-    margin is under ``min_margin``. Case, digits and punctuation play no part.
+    margin is under ``min_margin``. Case, digits and punctuation play no part. A long text is
+    compressed in consecutive chunks, so its end counts as much as its opening.
 
     A null text or one without a letter is ``und`` with score 0, as is any text if the model knows
     no language. With one language the margin is null and nothing is rejected. Ties go to the more
@@ -109,6 +116,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: i
     return judged.select("row.*", "v.*", detected.alias("detected_lang"))
 
 
+def _chunks(text: bytes) -> Iterator[bytes]:
+    return (text[start : start + _CHUNK_BYTES] for start in range(0, len(text), _CHUNK_BYTES))
+
+
 def _normalise(text: Column) -> Column:
     """Lower-case words of letters between single spaces; null if there is no letter."""
     words = F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")

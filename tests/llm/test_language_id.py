@@ -51,6 +51,16 @@ def test_odd_texts_get_their_defined_verdicts(spark, model):
     assert judged.columns.count("score") == 1 and rows[0]["row"] == "extra"
 
 
+@pytest.mark.parametrize(("opening", "body"), [("greek", "latin"), ("latin", "greek")])
+def test_a_long_text_is_judged_by_all_of_it(spark, model, opening, body):
+    rng = random.Random(5)
+    start, rest = speech(rng, opening, 30_000), speech(rng, body, 150_000)
+    table = documents(spark, [(1, f"{start} {rest}"), (2, rest), (3, f"{rest} {rest}")])
+    mixed, once, twice = identify_languages(table, model).collect()
+    assert mixed.detected_lang == body
+    assert twice.margin == pytest.approx(2 * once.margin, rel=0.05)
+
+
 def test_models_of_no_language_and_of_one(spark, model):
     nothing, table = documents(spark, [], ", lang string"), documents(spark, [(1, "word")])
     assert identify_languages(nothing, model).collect() == []
