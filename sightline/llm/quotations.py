@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.skew import latest, previous_values
+from sightline.operators.skew import latest, previous_values, running_totals
 from sightline.sources.workspace import keeps_only_result, materialize
 
 # A line's quote level is the number of > in this prefix.
@@ -14,8 +14,8 @@ _QUOTE_MARKS = r"\A[ \t>]*"
 _ATTRIBUTION = r"(?md)^(?=.*+\n\s*+>).*\bwrote:[ \t]*\n"
 # Passages are sentences, so that partial and rewrapped quotations still match.
 _PASSAGE_END = r"[.!?…][\"')\]]*+\s|[。！？]|\n[ \t]*+\n"
-# The extent of a passage: one sentence, or all the text of a quote level.
-_SENTENCE, _WHOLE = range(2)
+# The extent of a passage: one sentence, all the text of a quote level, or that and what it quotes.
+_SENTENCE, _WHOLE, _EXCHANGE = range(3)
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
@@ -28,8 +28,11 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     latest message that wrote just that; a text without letters and digits goes by its signs.
 
     The parent is the message found at the shallowest quote level, so a deeper level stands in for
-    a lost message. Ties go to the one with the most quoted text, then to the later one. A
-    message's first reply continues its conversation; any other reply opens a new one.
+    a lost message. There, a match of the whole text with what that text quotes ranks first, then
+    one of the whole text, then that of the sentence with the fewest earlier writers. Ties go to
+    the one with the most quoted text, then to the later one. Of messages with the same whole text,
+    the latest unanswered one is taken if there is one. A message's first reply continues its
+    conversation; any other reply opens a new one.
 
     Returns ``conversation_id`` (the opening message's id), ``turn`` (gapless from 0),
     ``message_id``, ``reply_to``, the ``quote_level`` of that link, ``role`` and ``text``. Null text
@@ -102,24 +105,44 @@ def _whole(text: Column) -> Column:
 
 
 def _passages(parsed: DataFrame, min_chars: int) -> DataFrame:
-    """The hash and length of each quote level of each message, whole and by sentence."""
+    """The hash, extent and length of each passage of each message, with its quote level."""
 
-    def passage(extent: int, text: Column) -> Column:
+    def passage(extent: int, *texts: Column | str) -> Column:
         return F.struct(
-            F.xxhash64(F.lit(extent), text).alias("passage"),
+            F.xxhash64(F.lit(extent), *texts).alias("passage"),
             F.lit(extent).alias("extent"),
-            F.length(text).alias("chars"),
+            F.length(texts[-1]).alias("chars"),
         )
 
-    by_level = parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    texts = by_level.select("message", "level", _text_at(F.col("level")).alias("text"))
+    level = F.col("level")
+    texts = (
+        parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
+        .withColumns({"text": _text_at(level), "quoted": _text_at(level + 1)})
+        .withColumns({"whole": _whole(F.col("text")), "quoted": _whole(F.col("quoted"))})
+    )
     sentences = F.transform(
         F.array_distinct(F.transform(F.split("text", _PASSAGE_END), _letters)),
         lambda sentence: passage(_SENTENCE, sentence),
     )
-    passages = F.concat(sentences, F.array(passage(_WHOLE, _whole(F.col("text")))))
+    blocks = F.array(passage(_WHOLE, "whole"), passage(_EXCHANGE, "whole", "quoted"))
+    passages = texts.select("message", "level", F.inline(F.concat(sentences, blocks)))
     least_chars = F.when(F.col("extent") == _SENTENCE, max(min_chars, 1)).otherwise(1)
-    return texts.select("message", "level", F.inline(passages)).where(F.col("chars") >= least_chars)
+    return passages.where(F.col("chars") >= least_chars)
+
+
+@keeps_only_result
+def _count_writers(parsed: DataFrame, min_chars: int) -> DataFrame:
+    """The passages with their number of ``writers`` so far, and that less their direct quotes."""
+    passages = materialize(_passages(parsed, min_chars), "passages")
+    wrote, answered = ((F.col("level") == level).cast("int") for level in (0, 1))
+    steps = passages.withColumns({"wrote": wrote, "change": wrote - answered})
+    totals = {"writers": "wrote", "balance": "change"}
+    return running_totals(steps, ["passage"], _quotes_first(), totals).drop("wrote", "change")
+
+
+def _quotes_first() -> list[Column | str]:
+    """The order of sending, such that a message cannot be traced to itself."""
+    return ["message", F.desc("level")]
 
 
 @keeps_only_result
@@ -127,18 +150,25 @@ def _find_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """Join each quoted passage to its latest earlier writer, and let the passages vote.
 
     The join is a scan over the sorted passages, so a sentence that many messages write and quote
-    costs one row for each and is spread over tasks.
+    costs one row for each and is spread over tasks. Writers and replies of one whole text also
+    pair up like brackets: a reply finds the latest unanswered writer at the balance it undoes.
     """
-    passages = materialize(_passages(parsed, min_chars), "passages")
-    passages = passages.withColumn("writer", F.when(F.col("level") == 0, F.col("message")))
-    quotes_first = ["message", F.desc("level")]
-    traced = previous_values(passages, ["passage"], quotes_first, {"parent": "writer"})
+    level, balance = F.col("level"), F.col("balance")
+    passages = _count_writers(parsed, min_chars).withColumns(
+        {"writer": F.when(level == 0, F.col("message")), "paired": F.lit(False)}
+    )
+    brackets = passages.where((F.col("extent") != _SENTENCE) & (level <= 1)).withColumns(
+        {"passage": F.xxhash64("passage", balance + level), "paired": F.lit(True)}
+    )
+    candidates = passages.unionByName(brackets).drop("balance")
+    traced = previous_values(candidates, ["passage"], _quotes_first(), {"parent": "writer"})
+    evidence = F.struct("extent", "paired", (-F.col("writers")).alias("rarity"))
     votes = (
-        traced.where((F.col("level") > 0) & F.col("parent").isNotNull())
-        .groupBy("message", "parent", (-F.col("level")).alias("nearness"))
-        .agg(F.sum("chars").alias("chars"))
+        traced.where((level > 0) & F.col("parent").isNotNull())
+        .groupBy("message", "parent", (-level).alias("nearness"))
+        .agg(F.max(evidence).alias("evidence"), F.sum("chars").alias("chars"))
     )
-    winners = latest(votes, ["message"], ["nearness", "chars", "parent"])
+    winners = latest(votes, ["message"], ["nearness", "evidence", "chars", "parent"])
     return winners.select("message", "parent", (-F.col("nearness")).alias("quote_level"))
 
 

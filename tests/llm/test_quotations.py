@@ -85,5 +85,25 @@ def test_messages_of_short_sentences_are_parents_when_quoted_whole(spark):
     assert [row.reply_to for row in found] == [None, *range(6), None, None, None]
 
 
+def test_shared_text_does_not_draw_replies_from_other_threads(spark):
+    footer = "This message is meant only for the members of the fern society and their guests."
+    cases = [
+        (f"Is the soil too wet? It smells musty. {footer}", None),
+        (f"Why? {footer}", None),
+        (f"Which pots are best? {footer}", None),
+        (f"> Is the soil too wet? {footer}\nYes.", 0),
+        (f"> Why? {footer}\nYes.", 1),
+        (f">> Is the soil too wet? {footer}\n> Yes.\nI will drain it.", 3),
+        (QUESTION, None),
+        (QUESTION, None),
+        (f"> {QUESTION}\nIn spring.", 7),
+        (f"> {QUESTION}\nGently.", 6),
+        (f"> {QUESTION}\nNot at all.", 7),
+    ]
+    table = messages(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = link_quotations(table).orderBy("message_id").collect()
+    assert [row.reply_to for row in found] == [parent for _, parent in cases]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(link_quotations(messages(spark, []))).collect() == []
