@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.sampling import distinct_sample
-from sightline.llm.tasks import text_function
+from sightline.llm.tasks import Batches, map_batches, map_groups, text_function
 from sightline.llm.text_features import FEATURES, text_features
 from sightline.sources.workspace import materialize, temporary_scratch
 
 _STEPS = 600
 _RIDGE = 1e-3
+_BLOCK_ROWS = 1024
+# Multiples of this add up without rounding, so sums do not depend on the order of the tasks.
+_GRAIN = 2.0**-40
+# The fit has settled when a pass moves the logits by less than this mean square, in which each
+# text weighs as much as the slope of its score.
+_SETTLED = 1e-6
+_MAX_PASSES = 200
 _SCORE_BINS = 1000
 _PRIOR_ERROR_RATE = 0.1
 # The estimated prior errs upwards, and too high a prior hides that much bad text from the risk,
@@ -26,6 +34,9 @@ _PRIOR_SHRINKAGE = 0.98
 
 # From the logits of the positive and the unlabelled rows to the risk's derivative by each.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the positives' logits, the corpus's two moments and the weights' move since these were taken,
+# to the risk's derivative by each logit and the gradient of its unlabelled term.
+Risk = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -50,6 +61,32 @@ class QualityModel:
         return 1 / (1 + F.exp(-logit))
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The features of ``size`` unlabelled texts, stored as a matrix for each block of them."""
+
+    blocks: DataFrame
+    size: int
+
+    def moments(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The means of s x and s (1 - s) x xᵀ, for all texts' scores s and features x with a 1."""
+        size = self.size
+
+        def add(batches: Batches) -> Batches:
+            sums = np.zeros((len(weights) + 1, len(weights)))
+            for batch in batches:
+                for block in batch["features"].to_pylist():
+                    design = _with_ones(np.frombuffer(block))
+                    scores = _sigmoid(design @ weights)
+                    factors = np.vstack([scores, design.T * (scores * (1 - scores))])
+                    sums += np.rint(factors @ design / size / _GRAIN) * _GRAIN
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+        by_task = map_batches(self.blocks, add, "sums binary").collect()
+        sums = sum(np.frombuffer(row.sums) for row in by_task).reshape(-1, len(weights))
+        return sums[0], sums[1:]
+
+
 def fit_quality(
     documents: DataFrame, trusted: DataFrame, sample_size: int = 20_000, prior: float | None = None
 ) -> QualityModel:
@@ -57,8 +94,8 @@ def fit_quality(
 
     ``documents`` (``doc_id``, ``text``) is the unlabelled corpus, and ``trusted`` lists the
     ``doc_id`` of some that are known to be good. The weights are fitted on ``sample_size`` distinct
-    texts of either kind. Unless it is given, the ``prior`` share of good text is estimated from
-    all documents.
+    trusted texts and on all documents. The features' scales come from all documents too, and so
+    does the ``prior`` share of good text, unless it is given.
 
     Copies of a text count once. Null and empty texts are no evidence, a null id is never trusted,
     and other columns are ignored. Without a trusted text, every score is 0.5.
@@ -74,11 +111,13 @@ def fit_quality(
             described.withColumn("trusted", F.lit(False))
         )
         examples = materialize(examples.drop("doc_id").distinct(), "examples")
-        sample = distinct_sample(examples, ["trusted"], F.col("digest"), sample_size)
+        sample = distinct_sample(examples.where("trusted"), [], F.col("digest"), sample_size)
         sample = sample.toArrow().sort_by("digest")
+        even, odd = _store_halves(examples.where("NOT trusted"))
         if prior is None:
-            prior = _estimate_prior(examples, sample)
-    return _minimise(sample, non_negative_risk(prior), prior)
+            prior = _estimate_prior(examples, sample, [even, odd])
+        corpus = _Corpus(even.blocks.union(odd.blocks), even.size + odd.size)
+        return _minimise(sample, corpus, _over_corpus(non_negative_risk(prior)), prior)
 
 
 def non_negative_risk(prior: float) -> Slopes:
@@ -100,12 +139,45 @@ def non_negative_risk(prior: float) -> Slopes:
     return slopes
 
 
-def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _over_corpus(slopes: Slopes) -> Risk:
+    """A risk that needs only the corpus's mean score, for which a single logit can stand.
+
+    The second moment bounds the curvature of that mean, which keeps the weights' moves cautious.
+    """
+
+    def risk(
+        positive: np.ndarray, first: np.ndarray, second: np.ndarray, move: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        mean = np.clip(first[-1] + second[-1] @ move + move @ second @ move / 2, 1e-9, 1 - 1e-9)
+        by_positive, by_logit = slopes(positive, np.log([mean / (1 - mean)]))
+        return by_positive, by_logit / (mean * (1 - mean)) * (second[-1] + second @ move)
+
+    return risk
+
+
+def _telling_apart(
+    positive: np.ndarray, first: np.ndarray, second: np.ndarray, move: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The balanced logistic loss of positives against unlabelled rows."""
-    return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+    return -_sigmoid(-positive) / len(positive), first + second @ move
 
 
-def _estimate_prior(examples: DataFrame, sample: pa.Table) -> float:
+def _store_halves(unlabelled: DataFrame) -> list[_Corpus]:
+    """The texts of even and of odd digest, in blocks that do not depend on the order of rows."""
+    sizes = dict(unlabelled.groupBy(F.pmod("digest", F.lit(2))).count().collect())
+    block_ct = 2 * (sum(sizes.values()) // (2 * _BLOCK_ROWS) + 1)
+
+    def pack(block: pa.Table) -> pa.Table:
+        matrix = _features_of(block.sort_by("digest")).tobytes()
+        return pa.table({"block": block["block"][:1], "features": [matrix]})
+
+    dealt = unlabelled.withColumn("block", F.pmod("digest", F.lit(block_ct)))
+    blocks = map_groups(dealt, ["block"], pack, "block bigint, features binary")
+    blocks = materialize(blocks, "blocks")
+    return [_Corpus(blocks.where(f"block % 2 = {half}"), sizes.get(half, 0)) for half in (0, 1)]
+
+
+def _estimate_prior(examples: DataFrame, sample: pa.Table, halves: list[_Corpus]) -> float:
     """Best bin estimation (Garg et al., 2021) over all examples.
 
     Above a score that only good texts reach, the share of the unlabelled texts is the prior times
@@ -114,8 +186,8 @@ def _estimate_prior(examples: DataFrame, sample: pa.Table) -> float:
     """
     odd = sample["digest"].to_numpy() % 2 == 1
     from_even, from_odd = (
-        _minimise(sample.filter(half), _telling_apart, 0.5).score_features(F.col("features"))
-        for half in (~odd, odd)
+        _minimise(sample.filter(own), half, _telling_apart, 0.5).score_features(F.col("features"))
+        for own, half in zip((~odd, odd), halves)
     )
     score = F.when(F.col("digest") % 2 == 0, from_odd).otherwise(from_even)
     bins = examples.groupBy("trusted", F.floor((1 - score) * _SCORE_BINS)).count()
@@ -132,24 +204,56 @@ def _estimate_prior(examples: DataFrame, sample: pa.Table) -> float:
     return float(min(unlabelled[best] / positive[best], 1)) * _PRIOR_SHRINKAGE
 
 
-def _minimise(sample: pa.Table, slopes: Slopes, prior: float) -> QualityModel:
-    """Gradient descent with momentum on standardised features."""
-    trusted = sample["trusted"].to_numpy()
-    if trusted.all() or not trusted.any():
+def _minimise(sample: pa.Table, corpus: _Corpus, risk: Risk, prior: float) -> QualityModel:
+    """Fit standardised features, in passes over the corpus until the weights settle.
+
+    A pass gives the unlabelled term's exact value and gradient at the current weights, and the
+    curvature with which the descent goes on from there.
+    """
+    if not len(sample) or not corpus.size:
         return QualityModel(prior=prior)
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    centre, scale = features[~trusted].mean(axis=0), features[~trusted].std(axis=0).clip(min=0.05)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(features))])
-    positive, unlabelled = design[trusted], design[~trusted]
+    weights = np.zeros(len(FEATURES) + 1)
+    # Every score starts at a half, so the first pass also gives the means and the variances.
+    first, second = corpus.moments(weights)
+    centre = 2 * first[:-1]
+    scale = np.sqrt((4 * second.diagonal()[:-1] - centre**2).clip(min=0.05**2))
+    standardise = np.diag(np.append(1 / scale, 1))
+    standardise[-1, :-1] = -centre / scale
+    positive = _with_ones(_features_of(sample)) @ standardise
+    for _ in range(_MAX_PASSES):
+        first, second = first @ standardise, standardise.T @ second @ standardise
+        move = _descend(weights, positive, first, second, risk)
+        weights = weights + move
+        if move @ second @ move < _SETTLED:
+            break
+        first, second = corpus.moments(standardise @ weights)
+    else:
+        warnings.warn(f"the quality model did not settle in {_MAX_PASSES} passes", stacklevel=2)
+    *plain, bias = (standardise @ weights).tolist()
+    return QualityModel(tuple(plain), bias, prior)
+
+
+def _descend(
+    start: np.ndarray, positive: np.ndarray, first: np.ndarray, second: np.ndarray, risk: Risk
+) -> np.ndarray:
+    """The move from ``start`` that gradient descent with momentum makes."""
     ridge = np.append(np.full(len(FEATURES), _RIDGE), 0)
-    weights, velocity = np.zeros((2, design.shape[1]))
+    move, velocity = np.zeros((2, len(start)))
     for step in range(_STEPS):
-        by_positive, by_unlabelled = slopes(positive @ weights, unlabelled @ weights)
-        gradient = by_positive @ positive + by_unlabelled @ unlabelled + ridge * weights
-        velocity = 0.9 * velocity + gradient
-        weights -= 0.2 * (1 - step / _STEPS) * velocity
-    plain = weights[:-1] / scale
-    return QualityModel(tuple(plain.tolist()), float(weights[-1] - plain @ centre), prior)
+        weights = start + move
+        by_positive, unlabelled = risk(positive @ weights, first, second, move)
+        velocity = 0.9 * velocity + by_positive @ positive + unlabelled + ridge * weights
+        move -= 0.2 * (1 - step / _STEPS) * velocity
+    return move
+
+
+def _features_of(rows: pa.Table) -> np.ndarray:
+    return rows["features"].combine_chunks().flatten().to_numpy()
+
+
+def _with_ones(features: np.ndarray) -> np.ndarray:
+    rows = features.reshape(-1, len(FEATURES))
+    return np.column_stack([rows, np.ones(len(rows))])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -42,6 +42,12 @@ def test_odd_rows_change_nothing_and_get_scores(spark):
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
 
 
+def test_the_sample_size_bounds_only_the_trusted_texts(spark):
+    table, trusted = documents(spark, corpus(2000, 500)), ids(spark, range(100))
+    bounded, unbounded = (fit_quality(table, trusted, size, prior=0.78) for size in (100, 2500))
+    assert bounded == unbounded
+
+
 def test_a_negative_risk_is_pushed_back_up():
     slopes = non_negative_risk(prior=0.5)
     by_positive, by_unlabelled = slopes(np.array([0.0]), np.array([0.0]))
