@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 import ctypes
-import io
 import platform
-import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from importlib.resources import files
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.arrays import slice_bounds
-from sightline.sources.folders import Folder
-from sightline.sources.workspace import shared_folder
+from sightline.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -103,23 +96,4 @@ def _prepare(spark: SparkSession) -> None:
     """Ship the code, and keep Arrow batches small unless the session has chosen their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_library(spark.sparkContext)
-
-
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
-    """Let executors import the library even if it is not installed there."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as target:
-        pending = [(files("sightline"), "sightline")]
-        for entry, name in pending:
-            if entry.is_dir():
-                pending.extend((child, f"{name}/{child.name}") for child in entry.iterdir())
-            elif name.endswith(".py"):
-                target.writestr(name, entry.read_bytes())
-    spark = SparkSession.active()
-    own = Folder(spark, shared_folder(spark)).new_subfolder("sightline-code")
-    own.remove_at_exit()
-    folder, name = Folder(spark, own.path), f"sightline-{uuid4().hex}.zip"
-    folder.publish(name, archive.getvalue())
-    context.addPyFile(folder.uri_of(name))
+    ship_library(spark.sparkContext)

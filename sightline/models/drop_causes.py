@@ -5,13 +5,14 @@ one region. For every segment, the search finds the days on which its rate falls
 that of its other days, be it one sharp dip or a long mild slump. The segment with the strongest
 evidence becomes a cause. Its bad days are then taken out of all segments' counts, so that the next
 cause must explain something new.
+
+Segments made of frequent values are few, and are searched first. The others are counted only as
+far as they could match the best of those, so no cause is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -19,6 +20,14 @@ from pyspark.sql import functions as F
 
 from sightline.functions.agents import browser_version
 from sightline.functions.values import constant
+from sightline.models.segment_counts import (
+    Cause,
+    Shape,
+    Shapes,
+    pack_groups,
+    partial_days,
+    uneven_days,
+)
 from sightline.operators.counts import COUNTS, sums, tally
 from sightline.operators.event_table import read_timed_events
 from sightline.operators.lookup import read_lookup, sole_categories
@@ -40,6 +49,15 @@ DIMENSIONS = (
 # much for each day named, and for each condition the logarithm of its dimension's number of values.
 CHARGE_PER_DAY = 2.0
 MIN_EVIDENCE = 10.0
+# A value is frequent if it has more than this share of the cells, or more cells than a task should
+# take at once. These affect only the plan.
+FREQUENT_SHARE = 0.005
+GROUP_CELLS = 250_000
+# So many segments with the highest bounds are scored first, to rule out most of the others.
+LEADERS = 1000
+_BROADCAST_VALUES = 200_000
+# Keeps a segment that only rounding could put on either side of a bound.
+_MARGIN = 1e-3
 CAUSE_SCHEMA = (
     "rank_no int, segment string, first_day date, last_day date, day_ct bigint, view_ct bigint, "
     "imp_ct bigint, drop_rate double, usual_rate double, lost_views double, evidence double"
@@ -55,54 +73,131 @@ def view_rate_drop_causes(
     ``lost_views`` is how many more views the bad days would have had at the segment's
     ``usual_rate``. A log without a clear fall gives no rows.
     """
-    causes: list[dict] = []
+    causes: list[Cause] = []
+    rows: list[dict] = []
     with temporary_scratch(spark):
         cells = materialize(_described_counts(spark, data_dir), "cells")
         space = _SegmentSpace(cells, depth)
-        remaining = days = _promising_days(cells, space)
-        explained = F.lit(False)
-        while len(causes) < top and (fall := _strongest_fall(remaining, space.charge)):
+        days, rare, fall = _promising_days(cells, space), _RareSegments(cells, space), None
+        while len(causes) < top:
+            if fall:
+                explained = _is_explained(causes[-1])
+                event_ct = fall.bad_view_ct + fall.bad_imp_ct
+                days = _without(days, space.frequent_days(cells.where(explained), event_ct))
+                cells = cells.where(~explained)
+            fall = _strongest_fall(days, space.charge, None)
+            if rare.most_evidence >= _to_match(fall) - _MARGIN:
+                fall = _strongest_fall(rare.days(causes, _to_match(fall)), space.charge, fall)
+            if not fall:
+                break
             names = space.shapes[fall.shape]
-            in_segment = space.segment(fall.shape) == fall.segment
-            values = cells.where(in_segment).select(*names).first()
-            label = " & ".join(f"{name}={value}" for name, value in zip(names, values))
-            causes.append({"rank_no": len(causes) + 1, "segment": label, **_figures(fall)})
-
-            explained |= in_segment & F.col("event_day").isin(fall.bad_days)
-            taken = space.memberships(cells.where(explained), range(len(space.shapes)))
-            taken = taken.withColumns({name: -F.col(name) for name in COUNTS})
-            remaining = _daily_counts(days.unionByName(taken.select(*days.columns)))
-    return spark.tvf.inline(constant(causes, f"array<struct<{CAUSE_SCHEMA}>>"))
+            in_segment = space.segment(F.lit(fall.shape)) == fall.segment
+            values = cells.where(in_segment).select(*names).dropna().first().asDict()
+            causes.append(Cause(values, fall.bad_days))
+            label = " & ".join(f"{name}={value}" for name, value in values.items())
+            rows.append({"rank_no": len(causes), "segment": label, **_figures(fall)})
+    return spark.tvf.inline(constant(rows, f"array<struct<{CAUSE_SCHEMA}>>"))
 
 
 class _SegmentSpace:
     """Names a segment by its ``shape``, the number of its set of dimensions, and a hash."""
 
     def __init__(self, cells: DataFrame, depth: int):
-        value_cts = cells.agg(*(F.approx_count_distinct(n).alias(n) for n in DIMENSIONS)).first()
-        self.depth = depth
+        distinct = (F.approx_count_distinct(name).alias(name) for name in DIMENSIONS)
+        value_cts = cells.agg(*distinct, F.count("*").alias("cell_ct")).first()
+        self.cell_ct = value_cts.cell_ct
         self.shapes = [s for size in range(1, depth + 1) for s in combinations(DIMENSIONS, size)]
-        charges = [sum(math.log(value_cts[name] or 1) for name in names) for names in self.shapes]
-        self.charge = constant(charges, "array<double>")[F.col("shape")]
-
-    def segment(self, shape: int) -> Column:
-        """A cell's segment of one shape; null if the cell lacks one of the values."""
-        return F.expr(self._hash(self.shapes[shape]))
-
-    def memberships(self, cells: DataFrame, shapes: Iterable[int]) -> DataFrame:
-        """Each cell under its ``segment`` of each shape, with the ``parent`` that it narrows."""
-        entries = ", ".join(
-            f"struct({no} AS shape, {self._hash(self.shapes[no])} AS segment, "
-            f"{self._hash(self.shapes[no][:-1])} AS parent)"
-            for no in shapes
+        self.charges = [sum(math.log(value_cts[n] or 1) for n in names) for names in self.shapes]
+        self.charge = constant(self.charges, "array<double>")[F.col("shape")]
+        bits = [sum(1 << DIMENSIONS.index(name) for name in names) for names in self.shapes]
+        self.bits = constant(bits, "array<int>")
+        self.names = sorted(DIMENSIONS, key=lambda name: -value_cts[name])
+
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self.names))).alias("anchor", "value")
+        by_value = cells.select(hashes, "imp_ct").groupBy("anchor", "value")
+        values = materialize(by_value.agg(F.count("*").alias("cell_ct"), *sums("imp_ct")), "values")
+        is_frequent = F.col("cell_ct") > min(FREQUENT_SHARE * self.cell_ct, GROUP_CELLS)
+        frequent, self.rare_values = values.where(is_frequent).collect(), values.where(~is_frequent)
+        self.is_rare = {name: F.col(name).isNotNull() for name in self.names}
+        for no, name in enumerate(self.names):
+            if listed := ", ".join(f"{row.value}L" for row in frequent if row.anchor == no):
+                self.is_rare[name] &= F.expr(f"xxhash64({name}) NOT IN ({listed})")
+
+    def segment(self, shape: Column) -> Column:
+        """The segment of a cell that has all values of the shape. The hash passes over nulls."""
+        salt = constant([" ".join(names) for names in self.shapes], "array<string>")[shape]
+        values = (
+            F.when(F.bit_get(self.bits[shape], F.lit(no)) == 1, F.col(name))
+            for no, name in enumerate(DIMENSIONS)
         )
-        return cells.selectExpr("event_day", *COUNTS, f"inline(array({entries}))").dropna()
+        return F.xxhash64(salt, *values)
+
+    def named(self, days: DataFrame) -> DataFrame:
+        """Daily counts under their ``segment`` instead of its values."""
+        segment = self.segment(F.col("shape")).alias("segment")
+        return days.select("shape", segment, "event_day", *COUNTS)
+
+    def needing(self, evidence: float) -> Shapes:
+        """Each shape with the least ratio that could leave a segment this much evidence."""
+        return {
+            frozenset(names): Shape(no, evidence + CHARGE_PER_DAY + self.charges[no] - _MARGIN)
+            for no, names in enumerate(self.shapes)
+        }
+
+    def frequent_days(self, cells: DataFrame, cell_ct: int) -> DataFrame:
+        """Parts of the daily counts of the segments without a rare value, from so many cells."""
+        blurred = {name: F.when(~is_rare, F.col(name)) for name, is_rare in self.is_rare.items()}
+        cells = cells.withColumn("cell", F.hash(*DIMENSIONS)).withColumns(blurred)
+        # With like cells of one day in one task, most counts are added up there.
+        dealt = cells.repartitionByRange(_group_ct(cells, cell_ct), "event_day", *DIMENSIONS, "cell")
+        return self.named(partial_days(dealt, self.names, self.needing(-math.inf), 2 * GROUP_CELLS))
+
 
-    @staticmethod
-    def _hash(names: tuple[str, ...]) -> str:
-        is_known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in names)])
-        salt = repr(" ".join(names))
-        return f"if({is_known}, xxhash64({', '.join([salt, *names])}), NULL)"
+class _RareSegments:
+    """The segments with a rare value, each counted whole in the task that has that value's cells.
+
+    A value's cells are dealt only once it has impressions enough for the evidence to be matched.
+    """
+
+    def __init__(self, cells: DataFrame, space: _SegmentSpace):
+        self.cells, self.space = cells, space
+        most_evidence = F.col("imp_ct") * math.log(2) - CHARGE_PER_DAY
+        self.values = space.rare_values.withColumn("most_evidence", most_evidence)
+        self.most_evidence = self.values.agg(F.max("most_evidence")).first()[0] or 0.0
+        self.groups, self.dealt_for = None, math.inf
+
+    def days(self, causes: list[Cause], evidence: float) -> DataFrame:
+        """The daily counts, less the causes' cells, of those that may have this much evidence."""
+        if evidence < self.dealt_for:
+            # Later causes are weaker, and should mostly find their cells dealt already.
+            self._deal(evidence / 4)
+        days = uneven_days(self.groups, self.space.names, self.space.needing(evidence), causes)
+        return materialize(self.space.named(days), "uneven-days")
+
+    def _deal(self, evidence: float) -> None:
+        names, is_rare = self.space.names, self.space.is_rare
+        rare = sum(F.when(is_rare[name], 1 << no).otherwise(0) for no, name in enumerate(names))
+        hashes = F.posexplode(F.array(*map(F.xxhash64, names))).alias("anchor", "value")
+        dealt = self.cells.withColumn("rare", rare).select("*", hashes)
+        dealt = dealt.where(F.bit_get("rare", "anchor") == 1)
+        wanted = self.values.where(F.col("most_evidence") >= evidence - _MARGIN)
+        self.dealt_for = 0.0
+        if wanted.count() <= _BROADCAST_VALUES:
+            dealt = dealt.join(F.broadcast(wanted.select("value")), "value", "semi")
+            self.dealt_for = evidence
+        lane = F.pmod("value", F.lit(_group_ct(self.cells, self.space.cell_ct)))
+        self.groups = materialize(pack_groups(dealt.withColumn("lane", lane).drop("value")), "groups")
+
+
+def _group_ct(cells: DataFrame, cell_ct: int) -> int:
+    return max(math.ceil(cell_ct / GROUP_CELLS), cells.sparkSession.sparkContext.defaultParallelism)
+
+
+def _is_explained(cause: Cause) -> Column:
+    explained = F.col("event_day").isin(cause.days)
+    for name, value in cause.values.items():
+        explained &= F.col(name).eqNullSafe(value)
+    return explained
 
 
 def _described_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,49 +213,70 @@ def _described_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _promising_days(cells: DataFrame, space: _SegmentSpace) -> DataFrame:
-    """Daily counts of every segment that could ever be a cause, found one condition at a time.
+    """Daily counts of every segment of frequent values that could ever be a cause.
 
-    No choice of days gives a ratio above impressions * log(2). That bound only falls, and the
-    charge only rises, when a segment is narrowed or days are taken out of it. So a segment that
-    misses ``MIN_EVIDENCE`` by it is dropped with all that narrow it, and no cause is lost.
+    No choice of days gives a ratio above impressions * log(2). That bound only falls when days
+    are taken out, so a segment that misses ``MIN_EVIDENCE`` by it is dropped for good.
     """
     impressions = F.sum("imp_ct").over(Window.partitionBy("segment"))
     most_evidence = impressions * math.log(2) - CHARGE_PER_DAY - space.charge
-    levels: list[DataFrame] = []
-    for size in range(1, min(space.depth, len(DIMENSIONS)) + 1):
-        shapes = [no for no, names in enumerate(space.shapes) if len(names) == size]
-        members = space.memberships(cells, shapes)
-        if levels:
-            parents = levels[-1].select(F.col("segment").alias("parent")).distinct()
-            members = members.join(materialize(parents, "parents"), "parent", "semi")
-        days = _daily_counts(members).withColumn("is_promising", most_evidence >= MIN_EVIDENCE)
-        levels.append(materialize(days.where("is_promising").drop("is_promising"), "segment-days"))
-    return reduce(DataFrame.unionByName, levels)
+    days = _daily_counts(space.frequent_days(cells, space.cell_ct).repartition("segment"))
+    days = days.withColumn("is_promising", most_evidence >= MIN_EVIDENCE)
+    return materialize(days.where("is_promising").drop("is_promising"), "segment-days")
+
+
+def _without(days: DataFrame, taken: DataFrame) -> DataFrame:
+    """The daily counts less those ``taken``, as far as impressions are left."""
+    both = days.unionByName(taken.withColumns({name: -F.col(name) for name in COUNTS}))
+    left = _daily_counts(both.repartition("segment")).where(F.col("imp_ct") > 0)
+    return materialize(left, "segment-days")
 
 
 def _daily_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("shape", "segment", "event_day").agg(*sums(*COUNTS))
 
 
-def _strongest_fall(days: DataFrame, charge: Column) -> Row | None:
-    """The segment and bad days with the most evidence, with the counts on those days and overall.
+def _to_match(fall: Row | None) -> float:
+    """The evidence that it takes to rival a fall."""
+    return max(fall.evidence - _MARGIN, MIN_EVIDENCE) if fall else MIN_EVIDENCE
 
-    A segment's days are ranked by how many standard errors their views fall short. The sets that
-    are tried are its worst day, its two worst days and so on. That is spared for a segment that
-    would lack evidence even if each of its days had a rate of its own. Views beyond a day's
-    impressions are reported, but are no evidence.
+
+def _strongest_fall(days: DataFrame, charge: Column, rival: Row | None) -> Row | None:
+    """The fall with the most evidence, among ``rival`` and those of these segments.
+
+    A segment is not scored if it would fall short even if each of its days had a rate of its own.
+    Views beyond a day's impressions are reported, but are no evidence.
     """
     days = days.where(F.col("imp_ct") > 0).withColumn("seen_ct", F.least(*COUNTS))
-    seen_ct, imp_ct, counts = F.col("seen_ct"), F.col("imp_ct"), [*COUNTS, "seen_ct"]
+    seen_ct, imp_ct, most_evidence = F.col("seen_ct"), F.col("imp_ct"), F.col("most_evidence")
     most_ratio = F.sum(_likelihood(seen_ct, imp_ct)) - _likelihood(F.sum(seen_ct), F.sum(imp_ct))
-    bounds = days.groupBy("shape", "segment").agg(most_ratio.alias("most_ratio"))
-    uneven = bounds.where(F.col("most_ratio") - CHARGE_PER_DAY - charge >= MIN_EVIDENCE)
+    bounds = days.groupBy("shape", "segment").agg(
+        (most_ratio - CHARGE_PER_DAY - charge).alias("most_evidence")
+    )
+    bounds = materialize(bounds.where(most_evidence >= _to_match(rival)), "bounds")
+
+    def stronger(fall: Row | None, segments: DataFrame) -> Row | None:
+        falls = filter(None, [fall, _best_scored(days.join(segments, "segment", "semi"), charge)])
+        return min(falls, key=lambda row: (-row.evidence, row.shape, row.segment), default=None)
+
+    leaders = bounds.orderBy(most_evidence.desc(), "segment").limit(LEADERS)
+    leader_ct, lowest = leaders.agg(F.count("*"), F.min(most_evidence)).first()
+    fall = stronger(rival, F.broadcast(leaders)) if leader_ct else rival
+    if leader_ct == LEADERS and lowest >= _to_match(fall):
+        fall = stronger(fall, materialize(bounds.where(most_evidence >= _to_match(fall)), "bounds"))
+    return fall
+
 
+def _best_scored(days: DataFrame, charge: Column) -> Row | None:
+    """The segment and bad days with the most evidence, with the counts on those days and overall.
+
+    A segment's days are ranked by how many standard errors their views fall short. The sets that
+    are tried are its worst day, its two worst days and so on.
+    """
+    seen_ct, imp_ct, counts = F.col("seen_ct"), F.col("imp_ct"), [*COUNTS, "seen_ct"]
     all_days = Window.partitionBy("segment")
     due = imp_ct / F.sum(imp_ct).over(all_days) * F.sum(seen_ct).over(all_days)
-    scored = days.join(uneven, "segment", "semi").withColumn(
-        "z_score", F.try_divide(seen_ct - due, F.sqrt(due))
-    )
+    scored = days.withColumn("z_score", F.try_divide(seen_ct - due, F.sqrt(due)))
     worst_days = all_days.orderBy("z_score", "event_day")
     to_best_day = worst_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_most_days = 2 * F.count("*").over(worst_days) > F.count("*").over(all_days)

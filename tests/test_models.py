@@ -8,6 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from sightline.models import drop_causes
 from sightline.models.agent_families import agent_family_discovery
 from sightline.models.categories import placement_category_prediction
 from sightline.models.drop_causes import view_rate_drop_causes
@@ -19,6 +20,7 @@ from sightline.models.smoothing import PRIOR_BOUNDS, fit_beta_prior, smoothed_pl
 from sightline.models.view_probability import view_probability_model
 from tests.builders import DAY, at, awkward_tables, line, log_rows, numbered
 from tests.compare import rows_of, truth
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -258,6 +260,25 @@ def test_narrow_falls_are_found(spark, tables, cause):
     assert rows_of(causes.select("segment", "day_ct")) == [(label, 4)]
 
 
+def test_causes_are_found_without_shuffling_each_cell_for_each_shape(spark, tables, monkeypatch):
+    rng = random.Random(10)
+    log = []
+    for no in range(24_000):
+        day, geo, placement = rng.randrange(8), rng.choice("ns"), no % 60
+        is_broken = (day == 1 and geo == "s") or (day >= 4 and (placement, geo) == (7, "n"))
+        codes = ["impression", "view"][: 1 + (not is_broken and rng.random() < 0.7)]
+        log += [line(code, p=placement, ms=day * DAY, geo=geo, c=no) for code in codes]
+    data_dir = tables(ad_log=log_rows(*log))
+    with shuffled_rows(spark) as counts:
+        causes = rows_of(view_rate_drop_causes(spark, data_dir))
+    assert [(row[1], row[4]) for row in causes] == [("geo=s", 1), ("placement=7 & geo=n", 4)]
+    assert sum(counts) < 12 * 24_000
+
+    monkeypatch.setattr(drop_causes, "FREQUENT_SHARE", 0.6)
+    monkeypatch.setattr(drop_causes, "LEADERS", 1)
+    assert rows_of(view_rate_drop_causes(spark, data_dir)) == causes
+
+
 def test_a_long_mild_slump_is_found_though_no_day_stands_out(spark, tables):
     log = []
     for day in range(21):
