@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.counts import count_rows
 from sightline.operators.event_table import read_impressions
 from sightline.operators.lookup import read_lookup, sole_categories
-from sightline.operators.skew import summarize
 from sightline.sources.workspace import materialize
 
 # Added to every count, so that a word never seen in a category does not rule it out.
 SMOOTHING = 0.05
-# A word is common if this share of the placements has it. This affects only the plan.
-COMMON_SHARE = 0.5
+# A word is common if it is known in more categories than this. The counts of the most used common
+# words are sent to every task, as far as they fit in so many cells. These affect only the plan.
+FEW_CATEGORIES = 8
+SHARED_CELLS = 2_000_000
 
 
 def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,83 +36,93 @@ def placement_category_prediction(spark: SparkSession, data_dir: str) -> DataFra
         .distinct()
     )
     labels = sole_categories(read_lookup(spark, data_dir)).toDF("placement", "known_category")
-    # With a placement's words side by side, its evidence is added up before any shuffle.
+    # With a placement's words side by side, they are gathered before any shuffle.
     words = words.join(labels, "placement", "left").repartitionByRange("placement", "word")
     words = materialize(words.sortWithinPartitions("placement"), "words")
     labelled = words.select("word", F.col("known_category").alias("category")).dropna()
     model = materialize(count_rows(labelled, ["word", "category"], "use_ct"), "word-counts")
     spread = materialize(count_rows(words, ["word"], "placement_ct"), "vocabulary")
-    vocabulary_ct, placement_ct = spread.agg(F.count("*"), F.max("placement_ct")).first()
-    common = spread.where(F.col("placement_ct") >= COMMON_SHARE * (placement_ct or 0))
-    common = materialize(common, "common")
-    marked = words.join(common, "word", "left")
-    is_common = F.col("placement_ct").isNotNull()
-
-    # Common words bear on every category. They are scored once for all placements of one profile.
-    common_words = F.sort_array(F.collect_list(F.when(is_common, F.col("word")))).alias("words")
-    profile = F.struct("known_category", F.count("*").alias("word_ct"), common_words)
-    placements = marked.groupBy("placement", "known_category").agg(profile.alias("profile"))
+    sizes = dict(sorted(model.groupBy("category").agg(F.sum("use_ct")).collect()))
+    common = _common_words(model, spread, SHARED_CELLS // max(len(sizes), 1))
+
+    # Common words bear on most categories. A join would give a row per placement and category.
+    marked = words.join(F.broadcast(common.withColumn("is_common", F.lit(True))), "word", "left")
+    placements = marked.groupBy("placement", "known_category").agg(
+        F.count("*").alias("word_ct"),
+        F.sort_array(F.collect_list(F.when(F.col("is_common"), F.col("word")))).alias("words"),
+    )
     placements = materialize(placements, "placements")
-    priors = materialize(_priors(placements, model, vocabulary_ct), "priors")
-    by_profile = _best_and_odds(priors.withColumn("score", F.col("prior")), "profile", F.lit(1))
+    predict = _predictor(model.join(F.broadcast(common), "word"), sizes, spread.count())
 
-    # A placement's other words raise a few categories, whose odds count beyond the prior's.
+    # A placement's other words raise a few categories.
     # They are picked out in the model: two joins on one shuffle could not split a frequent word.
-    uncommon = materialize(model.join(common, "word", "anti"), "uncommon-counts")
-    raised = (
-        _evidence(words, uncommon, "placement")
-        .join(placements, "placement")
-        .join(priors, ["profile", "category"])
-        .withColumn("score", F.col("prior") + F.col("evidence"))
+    uncommon = materialize(model.join(F.broadcast(common), "word", "anti"), "uncommon-counts")
+    scored = placements.join(_evidence(words, uncommon), "placement", "left").withColumn(
+        "best", predict("known_category", "word_ct", "words", "raised")
     )
-    by_placement = _best_and_odds(raised, "placement", 1 - _odds(-F.col("evidence")))
-    both = placements.join(by_profile, "profile", "left").join(by_placement, "placement", "left")
-    usual, own = F.col("of_profile"), F.col("of_placement")
-    top = F.greatest(usual["top"], own["top"])
-    added_odds = F.coalesce(own["odds"] * _odds(own["top"] - top), F.lit(0))
-    return both.select(
+    return scored.select(
         "placement",
         "known_category",
-        F.least(usual["best"], own["best"])["category"].alias("predicted_category"),
-        F.round(1 / (usual["odds"] * _odds(usual["top"] - top) + added_odds), 12).alias("confidence"),
+        F.col("best.category").alias("predicted_category"),
+        F.round("best.confidence", 12).alias("confidence"),
     )
 
 
-def _evidence(words: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """What words say for each category in which some other placement has them."""
+def _common_words(model: DataFrame, spread: DataFrame, most: int) -> DataFrame:
+    """The common words that would give the most rows in a join of placements and model."""
+    wide = count_rows(model, ["word"], "category_ct").where(F.col("category_ct") > FEW_CATEGORIES)
+    joined_ct = F.col("category_ct") * F.col("placement_ct")
+    costliest = wide.join(spread, "word").orderBy(joined_ct.desc(), "word").limit(most)
+    return materialize(costliest.select("word"), "common")
+
+
+def _evidence(words: DataFrame, model: DataFrame) -> DataFrame:
+    """What a placement's words say for each category in which some other placement has them."""
     others_ct = F.col("use_ct") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     return (
         words.join(model, "word")
         .where(others_ct > 0)
-        .groupBy(key, "category")
+        .groupBy("placement", "category")
         .agg(F.sum(F.log1p(others_ct / SMOOTHING)).alias("evidence"))
+        .groupBy("placement")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "evidence"))).alias("raised"))
     )
 
 
-def _priors(placements: DataFrame, model: DataFrame, vocabulary_ct: int) -> DataFrame:
-    """The score of each category for a ``profile``, if none of its other words is known there."""
-    profiles = placements.select("profile", "known_category").distinct()
-    words = profiles.withColumn("word", F.explode("profile.words"))
-    sizes = summarize(model, "category", F.sum("use_ct").alias("category_word_ct"))
-    own = F.col("category").eqNullSafe(F.col("profile.known_category")).cast("int")
-    size = F.col("category_word_ct") - own * F.col("profile.word_ct")
-    prior = F.col("evidence") - F.col("profile.word_ct") * F.log(size / SMOOTHING + vocabulary_ct)
-    scored = _evidence(words, model, "profile").join(sizes, "category")
-    return scored.select("profile", "category", prior.alias("prior"))
-
-
-def _best_and_odds(scores: DataFrame, key: str, share: Column) -> DataFrame:
-    """Per key: the ``best`` category, its score ``top``, and ``share`` of all odds against it."""
-    ranking = F.struct((-F.rint(F.col("score") * 1e6)).alias("rank"), "category")
-    summary = F.struct(
-        F.min(ranking).alias("best"),
-        F.max("score").alias("top"),
-        F.sum(_odds(F.col("lead")) * share).alias("odds"),
-    )
-    lead = F.col("score") - F.max("score").over(Window.partitionBy(key))
-    return summarize(scores.withColumn("lead", lead), key, summary.alias(f"of_{key}"))
+def _predictor(common: DataFrame, sizes: dict[str, int], vocabulary_ct: int) -> Callable[..., Column]:
+    """A column function that scores all categories for a placement, and gives the best.
 
+    ``common`` has the counts of the common words. ``sizes`` has each category's number of words,
+    in the order that settles ties.
+    """
+    categories = list(sizes)
+    column_of = {category: no for no, category in enumerate(categories)}
+    lists = common.groupBy("word").agg(F.collect_list("category"), F.collect_list("use_ct")).collect()
+    row_of = {row.word: no for no, row in enumerate(lists)}
+    uses = np.zeros((len(lists), len(categories)))
+    for word, known_in, use_cts in lists:
+        uses[row_of[word], [column_of[category] for category in known_in]] = use_cts
+    word_cts = np.array(list(sizes.values()), float)
+    shared = common.sparkSession.sparkContext.broadcast(
+        (categories, column_of, row_of, uses, np.log1p(uses / SMOOTHING), word_cts)
+    )
 
-def _odds(lead: Column) -> Column:
-    """A placement's words are far from independent, so scores are tempered by their number."""
-    return F.exp(lead / F.sqrt("profile.word_ct"))
+    def predict(known: str | None, word_ct: int, words: list[str], raised: dict | None) -> tuple:
+        categories, column_of, row_of, uses, weights, word_cts = shared.value
+        rows = np.array([row_of[word] for word in words], int)
+        scores, size = weights[rows].sum(axis=0), word_cts.copy()
+        if known is not None:
+            own = column_of[known]
+            scores[own] = np.log1p((uses[rows, own] - 1) / SMOOTHING).sum()
+            size[own] -= word_ct
+        if not size.any():
+            return None, None
+        if raised:
+            scores[[column_of[category] for category in raised]] += list(raised.values())
+        scores -= word_ct * np.log(size / SMOOTHING + vocabulary_ct)
+        scores[size == 0] = -np.inf
+        # A placement's words are far from independent, so scores are tempered by their number.
+        odds = np.exp((scores - scores.max()) / word_ct**0.5)
+        return categories[np.rint(scores * 1e6).argmax()], float(1 / odds.sum())
+
+    return F.udf(predict, "category string, confidence double", useArrow=False)

@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from sightline.models import drop_causes
+from sightline.models import categories, drop_causes
 from sightline.models.agent_families import agent_family_discovery
 from sightline.models.categories import placement_category_prediction
 from sightline.models.drop_causes import view_rate_drop_causes
@@ -156,6 +156,24 @@ def test_predictions_equal_plain_naive_bayes(spark, tables):
         assert confidence == pytest.approx(max(scores) / sum(scores))
 
 
+def test_words_of_all_categories_shuffle_no_row_per_placement_and_category(
+    spark, tables, monkeypatch
+):
+    rng = random.Random(9)
+    pages = ["/".join(rng.sample("abcdefghijkl", 3)) for _ in range(2000)]
+    log = log_rows(*(line("impression", p=no, ref=page) for no, page in enumerate(pages)))
+    lookup = numbered(*(f"{no},topic {no % 200}" for no in range(1800)))
+    data_dir = tables(ad_log=log, category_lines=lookup)
+    with shuffled_rows(spark) as counts:
+        rows = rows_of(placement_category_prediction(spark, data_dir))
+    assert sum(counts) < 50 * len(pages)
+
+    monkeypatch.setattr(categories, "SHARED_CELLS", 5 * 200)
+    joined = rows_of(placement_category_prediction(spark, data_dir))
+    assert [row[:3] for row in joined] == [row[:3] for row in rows]
+    assert [row[3] for row in joined] == pytest.approx([row[3] for row in rows])
+
+
 def test_robots_score_higher_than_people(spark, medium_dir):
     rows = rows_of(invalid_viewer_model(spark, medium_dir))
     robots = np.array([score for *_, verdict, score in rows if verdict is True])
