@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from sightline.llm.arrays import Ragged, character_shingles, scramble
 from sightline.llm.joins import distinct_among, look_up
 from sightline.llm.postings import shared_postings
+from sightline.llm.screening import Screen
 from sightline.llm.tiles import TileProduct, as_fraction, pair_blocks
 from sightline.sources.workspace import keeps_only_result, materialize
 
 _EMPTY = np.uint32(2**32 - 1)
+# A sketch takes about a bit for each byte of text.
+_SKETCHES_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep one line of each group of alike lines in the corpus, and remove the others.
 
-    Lines end at ``\\n``. Those that share a MinHash band are compared exactly, and linked if the
-    Jaccard similarity of their character shingles is ``threshold`` or more. Union-find joins the
-    links into components. The line that comes first by ``doc_id`` and position stays. Lines are
-    told apart by a 64-bit hash.
+    Lines end at ``\\n``. Those that share a MinHash band are linked if the Jaccard similarity of
+    their character shingles is ``threshold`` or more: a ``Screen`` rules out the pairs that cannot
+    reach it, and the others are compared exactly. Union-find joins the links into components. The
+    line that comes first by ``doc_id`` and position stays. Lines are told apart by a 64-bit hash.
 
     Returns every input row with its ``text`` cleaned, ``n_lines`` (not counting blank ones) and
     ``n_removed``; these replace columns of the same names, and other columns pass through. Blank
@@ -114,13 +117,15 @@ def _surviving_lines(
 
     postings = shared_postings(lines, minhash.band_keys, places.count() * minhash.bands)
     postings = materialize(postings, "postings")
-    candidates = materialize(postings.select("node").distinct(), "candidates")
-    texts = distinct_among(lines.select("node", "text"), candidates, "node")
+    texts = _texts_of(postings, lines)
+    # Pairs that share a band by chance grow with the square of the corpus. They get no tiles.
+    shingles = partial(character_shingles, width=minhash.chars)
+    screen = Screen(shingles, as_fraction(threshold), _SKETCHES_PER_TEXT * part_rows)
+    postings = keeps_only_result(screen.narrow)(postings, texts)
     figures = {"size": F.octet_length("text"), "needed": F.lit(1), "copies": F.lit(1)}
-    texts = materialize(texts.withColumns(figures), "texts")
+    texts = _texts_of(postings, texts).withColumns(figures)
     sized = postings.join(texts.select("node", "size", "needed"), "node")
     members = pair_blocks(materialize(sized, "postings"))
-    shingles = partial(character_shingles, width=minhash.chars)
     roots = TileProduct(shingles, as_fraction(threshold), part_rows).components(members, texts)
 
     firsts = (
@@ -132,6 +137,12 @@ def _surviving_lines(
     return by_document.agg(F.collect_list("position").alias("kept"))
 
 
+def _texts_of(postings: DataFrame, lines: DataFrame) -> DataFrame:
+    """A stored table with the ``text`` of each ``node`` of the postings."""
+    candidates = materialize(postings.select("node").distinct(), "candidates")
+    return materialize(distinct_among(lines.select("node", "text"), candidates, "node"), "texts")
+
+
 def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 

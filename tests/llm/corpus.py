@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sightline.llm.tiles import TileProduct
 from sightline.llm.tokenizer import DEFAULT_FILE
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +41,25 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def unlike_lines(count: int) -> list[str]:
+    """Lines of so few different words that many share a MinHash band, though none are alike."""
+    rng = random.Random(0)
+    vocabulary = prose(rng, 40).split()
+    return [" ".join(rng.choices(vocabulary, k=60)) for _ in range(count)]
+
+
+def tiled_rows(monkeypatch) -> list[int]:
+    """Gains, for each exact comparison from now on, the number of texts that go to its tiles."""
+    counts, components = [], TileProduct.components
+
+    def counting(self, members, texts):
+        counts.append(members.count())
+        return components(self, members, texts)
+
+    monkeypatch.setattr(TileProduct, "components", counting)
+    return counts
+
+
 def documents(spark, rows: Iterable[tuple], more: str = "") -> DataFrame:
     """A table of (doc_id, text, ...) in three partitions, with columns of clashing names."""
     table = spark.createDataFrame(list(rows), f"doc_id bigint, text string{more}").coalesce(3)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sightline.llm.queries import read_corpus_table
 from sightline.sources.workspace import materialize
-from tests.llm.corpus import documents, library_ids, prose, stored, words_of
+from tests.llm.corpus import (
+    documents,
+    library_ids,
+    prose,
+    stored,
+    tiled_rows,
+    unlike_lines,
+    words_of,
+)
 
 MORE_COLUMNS = ", lang string, source string, n_chars bigint"
 
@@ -50,6 +58,13 @@ def test_no_line_is_left_twice_and_lengths_follow(stages):
     assert all(row.n_chars == len(row.text) for row in stages[1] if row.text)
 
 
+def test_unlike_lines_are_never_sent_to_be_compared(spark, monkeypatch):
+    rows, tiled = list(enumerate(unlike_lines(1000))), tiled_rows(monkeypatch)
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == rows
+    assert tiled == [0]
+
+
 def test_the_mix_keeps_the_size_of_the_corpus(stages):
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in stages[2:4])
     assert after == pytest.approx(before, rel=0.1)
