@@ -4,16 +4,20 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sightline.llm import screening
+from sightline.llm.arrays import character_shingles
 from sightline.llm.embedding_dedup import LEAF_ROWS, close_intervals, link_embeddings
 from sightline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from sightline.llm.line_dedup import MinHash, dedup_lines
 from sightline.llm.queries import similar_documents
+from sightline.llm.screening import Screen
 from sightline.llm.union_find import union_find
 from sightline.session import session_settings
 from tests.llm.corpus import (
@@ -23,6 +27,8 @@ from tests.llm.corpus import (
     prose,
     smallest_reachable,
     stored,
+    tiled_rows,
+    unlike_lines,
     words_of,
 )
 
@@ -121,6 +127,33 @@ def test_line_dedup_keeps_the_first_line_of_each_component(spark, settings):
     assert [(row.text, row.n_removed) for row in cleaned.orderBy("doc_id").collect()] == expected
 
 
+def test_lines_that_share_a_band_by_chance_get_no_tiles(spark, monkeypatch):
+    lines, tiled = unlike_lines(1500), tiled_rows(monkeypatch)
+    cleaned = dedup_lines(documents(spark, enumerate(lines + [f"{x} too" for x in lines[:300]])))
+    removed = [row.doc_id for row in cleaned.where("n_removed > 0").collect()]
+    assert sorted(removed) == list(range(1500, 1800))
+    assert tiled == [600]
+
+
+@pytest.mark.parametrize(("threshold", "part_rows"), [(0.8, 16), (0.5, 4096), (1.0, 4096)])
+def test_screening_parts_no_alike_texts(spark, monkeypatch, threshold, part_rows):
+    rng, texts = random.Random(7), ["a" * 9, "a" * 50, "é", "ok"]
+    for size in range(9, 700, 9):
+        source = prose(rng, size)
+        texts += [source[: size + 4], source[size // 9 : size + 4 + size // 9]]
+        source = prose(rng, size)
+        texts += [source[: size + 4], source[: math.ceil(size * threshold) + 4]]
+    table = spark.createDataFrame(enumerate(texts), "node long, text string")
+    screen = Screen(partial(character_shingles, width=5), Fraction(str(threshold)), part_rows)
+    monkeypatch.setattr(screening, "_WAVE_BYTES", 500_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        narrowed = screen.narrow(table.selectExpr("0L AS key", "node"), table).collect()
+    keys = {row.node: row.key for row in narrowed}
+    alike = similar_pairs({no: windows(text, 5) for no, text in enumerate(texts)}, threshold)
+    assert len(alike) > 70 and all(keys[a] == keys[b] for a, b in alike)
+    assert max(Counter(keys.values()).values()) == 2
+
+
 def test_line_dedup_of_odd_rows(spark):
     rows = [(None, "first"), (1, "first\nown\nown"), (1, "first\nown\nown"), (2, None), (3, "")]
     cleaned = dedup_lines(documents(spark, rows)).orderBy("doc_id").collect()
