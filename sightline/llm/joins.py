@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from sightline.operators.skew import salted_join
 from sightline.session import broadcast_limit
 
 BROADCAST_ROWS = 300_000
+# A Bloom filter with these 16 bits per key lets about one in a thousand other keys pass.
+_BLOCK_WORDS = 8
+_BLOCK_KEYS = 32
 
 
 def group_key(*columns: str) -> Column:
@@ -34,8 +39,31 @@ def look_up(
 
 
 def distinct_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """One of ``rows`` for each ``key`` in the stored table ``wanted``."""
+    """One of ``rows`` for each ``key`` in the stored table ``wanted``.
+
+    Unless the session allows no broadcasts, unwanted rows are dropped before they are shuffled.
+    """
     keys = wanted.select(key)
     if is_small(keys):
         return rows.join(F.broadcast(keys), key, "semi").dropDuplicates([key])
+    if broadcast_limit(rows.sparkSession) >= 0:
+        rows = _possibly_among(rows, keys, key)
     return rows.dropDuplicates([key]).join(keys.distinct(), key, "semi")
+
+
+def _possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows that have one of the keys, and a few others, by a blocked Bloom filter.
+
+    A key sets one bit in each 64-bit word of its block. There are at most ``BROADCAST_ROWS``
+    blocks, so from some ten million keys on, more of the other rows pass.
+    """
+    value = F.col(key).try_cast(rows.schema[key].dataType)
+    block_ct = min(math.ceil(keys.count() / _BLOCK_KEYS), BROADCAST_ROWS)
+    block = F.pmod(F.hash(value), F.lit(block_ct))
+    words, passes = [], block == F.col("_block")
+    for no in range(_BLOCK_WORDS):
+        place = F.shiftright(F.xxhash64(value), 6 * no).bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        words.append(F.bit_or(bit).alias(f"_word{no}"))
+        passes &= F.getbit(f"_word{no}", place) == 1
+    return rows.join(F.broadcast(keys.groupBy(block.alias("_block")).agg(*words)), passes, "semi")

@@ -15,7 +15,7 @@ from sightline.llm.joins import distinct_among, look_up
 from sightline.llm.postings import shared_postings
 from sightline.llm.screening import Screen
 from sightline.llm.tiles import TileProduct, as_fraction, pair_blocks
-from sightline.sources.workspace import keeps_only_result, materialize
+from sightline.sources.workspace import keeps_only_result, materialize, temporary_table
 
 _EMPTY = np.uint32(2**32 - 1)
 # A sketch takes about a bit for each byte of text.
@@ -117,13 +117,14 @@ def _surviving_lines(
 
     postings = shared_postings(lines, minhash.band_keys, places.count() * minhash.bands)
     postings = materialize(postings, "postings")
-    texts = _texts_of(postings, lines)
     # Pairs that share a band by chance grow with the square of the corpus. They get no tiles.
     shingles = partial(character_shingles, width=minhash.chars)
     screen = Screen(shingles, as_fraction(threshold), _SKETCHES_PER_TEXT * part_rows)
-    postings = keeps_only_result(screen.narrow)(postings, texts)
+    with temporary_table(_texts_of(postings, lines), "texts") as unscreened:
+        postings = keeps_only_result(screen.narrow)(postings, unscreened)
+        texts = materialize(_texts_of(postings, unscreened), "texts")
     figures = {"size": F.octet_length("text"), "needed": F.lit(1), "copies": F.lit(1)}
-    texts = _texts_of(postings, texts).withColumns(figures)
+    texts = texts.withColumns(figures)
     sized = postings.join(texts.select("node", "size", "needed"), "node")
     members = pair_blocks(materialize(sized, "postings"))
     roots = TileProduct(shingles, as_fraction(threshold), part_rows).components(members, texts)
@@ -138,9 +139,9 @@ def _surviving_lines(
 
 
 def _texts_of(postings: DataFrame, lines: DataFrame) -> DataFrame:
-    """A stored table with the ``text`` of each ``node`` of the postings."""
+    """The ``text`` of each ``node`` of the postings."""
     candidates = materialize(postings.select("node").distinct(), "candidates")
-    return materialize(distinct_among(lines.select("node", "text"), candidates, "node"), "texts")
+    return distinct_among(lines.select("node", "text"), candidates, "node")
 
 
 def _identity() -> Column:

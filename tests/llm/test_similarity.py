@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sightline.llm import screening
+from sightline.llm import joins, screening
 from sightline.llm.arrays import character_shingles
 from sightline.llm.embedding_dedup import LEAF_ROWS, close_intervals, link_embeddings
 from sightline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from sightline.llm.line_dedup import MinHash, dedup_lines
 from sightline.llm.queries import similar_documents
 from sightline.llm.screening import Screen
+from sightline.llm.tiles import TileProduct, pair_blocks
 from sightline.llm.union_find import union_find
 from sightline.session import session_settings
 from tests.llm.corpus import (
@@ -31,6 +32,7 @@ from tests.llm.corpus import (
     unlike_lines,
     words_of,
 )
+from tests.shuffles import shuffled_rows
 
 
 def windows(items, width):
@@ -154,6 +156,36 @@ def test_screening_parts_no_alike_texts(spark, monkeypatch, threshold, part_rows
     assert max(Counter(keys.values()).values()) == 2
 
 
+@pytest.mark.parametrize(("broadcast_rows", "most_shuffled"), [(100, 600), (1, 20_000)])
+def test_picking_rows_by_more_keys_than_can_be_broadcast(
+    spark, monkeypatch, broadcast_rows, most_shuffled
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(40_000).selectExpr("id div 2 - 9000 AS node", "string(id div 2) AS text")
+    wanted = spark.range(-9000, 11_400, 40).selectExpr("int(id) AS node")
+    only_hinted = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+    with session_settings(spark, only_hinted), shuffled_rows(spark) as shuffled:
+        picked = joins.distinct_among(rows, wanted, "node").collect()
+    assert sorted(picked) == [(no - 9000, str(no)) for no in range(0, 20_000, 40)]
+    assert max(shuffled) <= most_shuffled
+
+
+def test_the_tiles_of_a_large_family_are_shuffled_in_waves(spark):
+    rng = random.Random(9)
+    original = prose(rng, 40)
+    lines = [edited(rng, original, rng.randint(1, 4)) for _ in range(200)]
+    table = spark.createDataFrame(enumerate(lines), "node long, text string")
+    texts = table.selectExpr("node", "text", "1 AS copies")
+    members = pair_blocks(table.selectExpr("0L key", "node", "length(text) size", "1 needed"))
+    product = TileProduct(partial(character_shingles, width=5), Fraction(4, 5), part_size=1000)
+    with shuffled_rows(spark) as shuffled:
+        findings = product.all_links(members, texts)
+    links = similar_pairs({no: windows(line, 5) for no, line in enumerate(lines)}, 0.8)
+    degrees = Counter(end for link in links for end in link)
+    assert degrees and dict(findings.groupBy("node").sum("links").collect()) == degrees
+    assert max(shuffled) < sum(shuffled) / 3
+
+
 def test_line_dedup_of_odd_rows(spark):
     rows = [(None, "first"), (1, "first\nown\nown"), (1, "first\nown\nown"), (2, None), (3, "")]
     cleaned = dedup_lines(documents(spark, rows)).orderBy("doc_id").collect()
