@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.values import constant
@@ -40,15 +41,32 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: s
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def commonest(key: Column) -> Column:
+    """An aggregate of fixed size: a key's number of values, and estimates for the commonest."""
+    tracked = F.lit(round(10 / HOT_SHARE))
+    top = F.call_function("approx_top_k", key, tracked, tracked)
+    return F.struct(F.count(key).alias("value_ct"), top.alias("top"))
+
+
+def hot_values(parts: Sequence[Row]) -> list:
+    """The hot values of a key, from the results of ``commonest`` for each part of its rows."""
+    counts = Counter()
+    for part in parts:
+        counts.update(dict(part.top))
+    least = HOT_SHARE * sum(part.value_ct for part in parts)
+    return [value for value, count in counts.items() if value is not None and count >= least]
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[list]
+) -> DataFrame:
     """An inner join in which either side, or both, may be flooded by one value of the first key.
 
-    A first pass finds each side's frequent values. Their rows are dealt over lanes, and the other
-    side's rows with that value are copied to each of those.
+    ``hot`` has each side's ``hot_values``. Their rows are dealt over lanes, and the other side's
+    rows with that value are copied to each of those. The result does not depend on the lists.
     """
     key, lane_cts = keys[0], []
-    for side in (left, right):
-        (frequent,) = side.freqItems([key], HOT_SHARE).first()
+    for side, frequent in zip((left, right), hot):
         listed = constant(frequent, f"array<{side.schema[key].dataType.simpleString()}>")
         lane_cts.append(F.when(F.array_contains(listed, F.col(key)), GRID_LANES).otherwise(1))
 

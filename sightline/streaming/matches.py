@@ -2,48 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.functions.times import period_no
-from sightline.operators.events import IMPRESSION, VIEW, log_events, only
+from sightline.operators.events import IMPRESSION, VIEW, is_event, log_events, only
 from sightline.operators.showings import VIEW_WINDOW_MS
-from sightline.operators.skew import grid_join
+from sightline.operators.skew import commonest, grid_join, hot_values
 from sightline.streaming.job import StreamJob
 from sightline.streaming.spans import BatchSpans
 from sightline.streaming.timeliness import MAX_DELAY_MS, is_timely
 
 SLOT_MS = 4 * VIEW_WINDOW_MS
+CODES = (IMPRESSION, VIEW)
 
 
-def pair_views(events: DataFrame) -> DataFrame:
+def summary() -> list[Column]:
+    """Aggregates over events: the commonest ``iid``s by event code, and ``last_old_ms``."""
+    iids = (commonest(F.when(is_event(code), F.col("iid"))).alias(code) for code in CODES)
+    old_time = F.when(is_event(IMPRESSION) & ~F.col("is_new"), F.col("event_ms"))
+    return [*iids, F.coalesce(F.max(old_time), F.lit(0)).alias("last_old_ms")]
+
+
+def pair_views(events: DataFrame, summaries: Sequence[Mapping] = ()) -> DataFrame:
     """Each impression with each view of its ``iid`` within 30 minutes, if either ``is_new``.
 
     The join key includes a time slot, so an ``iid`` that is used over and over is only compared
     locally. One that floods these events, with impressions or with views, is spread over tasks.
+    Giving the ``summary`` of each part of the events spares a pass over them.
     """
-    own_slot = period_no(F.col("event_ms"), SLOT_MS)
-    slots = F.sequence(period_no(F.col("event_ms") - VIEW_WINDOW_MS, SLOT_MS), own_slot)
+    summaries = summaries or [events.agg(*summary()).first()]
+    hot = [hot_values([part[code] for part in summaries]) for code in CODES]
+    last_old_ms = max(part["last_old_ms"] for part in summaries)
+
+    time = F.col("event_ms")
+    own_slot = period_no(time, SLOT_MS)
+    slots = F.sequence(period_no(time - VIEW_WINDOW_MS, SLOT_MS), own_slot)
     impressions = only(events, IMPRESSION).select(
-        "iid", own_slot.alias("slot"), "is_new", F.struct("*").alias("shown")
+        "iid",
+        own_slot.alias("slot"),
+        "is_new",
+        F.col("log_offset").alias("impression_offset"),
+        "placement",
+        time.alias("shown_ms"),
     )
-    # New impressions meet all views, old ones only the new views.
+    # New impressions meet all views, old ones only the new views that are early enough.
+    meets_old = F.col("is_new") & (time <= last_old_ms + VIEW_WINDOW_MS)
     views = only(events, VIEW).select(
         "iid",
         F.explode(slots).alias("slot"),
-        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))).alias("is_new"),
-        F.struct("log_offset", "event_ms").alias("seen"),
+        F.explode(F.array_distinct(F.array(F.lit(True), ~meets_old))).alias("is_new"),
+        F.col("log_offset").alias("view_offset"),
+        time.alias("seen_ms"),
     )
-    pairs = grid_join(impressions, views, ["iid", "slot", "is_new"]).select(
-        F.col("shown.log_offset").alias("impression_offset"),
-        F.col("seen.log_offset").alias("view_offset"),
+    pairs = grid_join(impressions, views, ["iid", "slot", "is_new"], hot).select(
+        "impression_offset",
+        "view_offset",
         "iid",
-        "shown.placement",
-        (F.col("seen.event_ms") - F.col("shown.event_ms")).alias("wait_ms"),
+        "placement",
+        (F.col("seen_ms") - F.col("shown_ms")).alias("wait_ms"),
     )
     return pairs.where(F.col("wait_ms").between(0, VIEW_WINDOW_MS))
 
@@ -90,9 +111,8 @@ class ViewMatches(StreamJob):
     def _add_batch(self, spans: BatchSpans, batch: DataFrame, batch_id: int) -> None:
         if spans.has(batch_id):
             return
-        new = self.append_batch("events", batch, batch_id)
-        extent = new.agg(F.min("event_ms"), F.max("event_ms"), F.unix_millis(F.max("received_at")))
-        first_ms, last_ms, received_ms = extent.first()
+        arrived = self._store_events(batch, batch_id)
+        first_ms, last_ms, received_ms = map(arrived.get, ("first_ms", "last_ms", "received_ms"))
         if first_ms is None:
             return
         was_settled_ms = spans.note.get("settled_ms", 0)
@@ -101,12 +121,27 @@ class ViewMatches(StreamJob):
         old, new, time = self._events(earlier), self._events([batch_id]), F.col("event_ms")
 
         nearby = old.where(time.between(first_ms - VIEW_WINDOW_MS, last_ms + VIEW_WINDOW_MS))
-        pool = new.withColumn("is_new", F.lit(True)).union(nearby.withColumn("is_new", F.lit(False)))
-        self.append_batch("matches", pair_views(pool), batch_id)
+        nearby = nearby.withColumn("is_new", F.lit(False))
+        summaries = [arrived, nearby.agg(*summary()).first()] if earlier else [arrived]
+        pool = new.withColumn("is_new", F.lit(True)).union(nearby)
+        self.append_batch("matches", pair_views(pool, summaries), batch_id)
         due = old.where(time >= was_settled_ms).union(new).where(time < settled_ms)
         self.append_batch("unseen", self._without_view(due, [*earlier, batch_id]), batch_id)
         spans.add(batch_id, first_ms, last_ms, settled_ms=settled_ms)
 
+    def _store_events(self, batch: DataFrame, batch_id: int) -> dict:
+        """Append a batch to ``events``, taking its times and its ``summary`` on the way."""
+        arrived = Observation()
+        events = batch.withColumn("is_new", F.lit(True)).observe(
+            arrived,
+            F.min("event_ms").alias("first_ms"),
+            F.max("event_ms").alias("last_ms"),
+            F.unix_millis(F.max("received_at")).alias("received_ms"),
+            *summary(),
+        )
+        self.append_batch("events", events.drop("is_new"), batch_id)
+        return arrived.get
+
     def _without_view(self, events: DataFrame, batches: Sequence[int]) -> DataFrame:
         seen = self.read_batches("matches", self.SCHEMA, batches)
         no_view = dict.fromkeys(("view_offset", "wait_ms"), F.lit(None).cast("bigint"))

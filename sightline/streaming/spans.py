@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.sources.stores import SnapshotTable
@@ -31,5 +31,6 @@ class BatchSpans(SnapshotTable):
 
     def since(self, time_ms: int) -> list[int]:
         """The first batch with an event at or after a time, and all later batches."""
-        first = self.read().where(F.col("last_ms") >= time_ms).select(F.min("batch_id")).scalar()
-        return [row.batch_id for row in self.read().where(F.col("batch_id") >= first).collect()]
+        reached = F.max("last_ms").over(Window.orderBy("batch_id"))
+        spans = self.read().coalesce(1).withColumn("reached_ms", reached)
+        return [row.batch_id for row in spans.where(F.col("reached_ms") >= time_ms).collect()]

@@ -1,4 +1,4 @@
-"""Counting the rows that jobs send through shuffles."""
+"""Counting the rows that jobs read, or send through shuffles."""
 
 from __future__ import annotations
 
@@ -22,3 +22,19 @@ def shuffled_rows(spark) -> Iterator[list[int]]:
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
     assert any(counts)
+
+
+@contextmanager
+def scanned_rows(spark) -> Iterator[list[int]]:
+    """After the ``with`` block, the list has the rows that each of its stages read from files.
+
+    Stages are found by their numbers, because a stream runs its jobs in a group of its own.
+    """
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    assert any(counts)

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.cli import main
+from sightline.operators.skew import commonest, hot_values
 from sightline.session import session_settings
 from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import SCHEMAS, read_table
 from sightline.streaming import alarms, events, matches, rates, visits
 from tests.builders import DAY, HOUR, MINUTE, awkward_tables, line, log_rows, numbered
 from tests.compare import assert_as_defined, rows_of
+from tests.shuffles import scanned_rows, shuffled_rows
 
 OFFSETS = count()
 STREAMS = {
@@ -139,6 +141,47 @@ def test_a_flood_of_one_id_is_spread_over_tasks(spark, codes):
     assert sum(sizes) == 9000 and max(sizes) < 3000
 
 
+def test_hot_ids_are_judged_over_all_parts_of_the_events(spark):
+    def part(row_ct, iid):
+        return spark.range(row_ct).agg(commonest(F.expr(iid))).first()[0]
+
+    large = part(50_000, "CASE id % 50 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END")
+    parts = [large, part(5, "'rare'"), part(900, "'old flood'"), part(0, "'none'")]
+    assert sorted(hot_values(parts)) == ["hot", "old flood"]
+
+
+def test_matching_reads_a_batch_only_to_store_and_join_it(spark, tmp_path):
+    job = matches.ViewMatches(spark, str(tmp_path / "out"))
+    lines = [line(code, ms=0, iid=no) for no in range(50) for code in ("impression", "view")]
+    with scanned_rows(spark) as counts:
+        process(job, tmp_path, *lines)
+    assert counts.count(len(lines)) == 3
+    assert job.result().count() == 50
+
+
+def test_views_out_of_reach_of_old_impressions_are_shuffled_once(spark):
+    code = "if(id < 2, 'impression', 'view') AS event_code"
+    times = f"if(id = 0, 0L, {HOUR}L) AS event_ms", "id > 0 AS is_new"
+    pool = spark.range(1002).selectExpr(
+        "string(id) AS iid", code, "id AS log_offset", "'1' AS placement", *times
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_rows(spark) as counts:
+            assert matches.pair_views(pool).collect() == []
+    assert max(counts) < 1100
+
+
+def test_odd_lines_and_repeated_ids_are_matched_across_batches(spark, tmp_path):
+    job = matches.ViewMatches(spark, str(tmp_path / "out"))
+    shown = line("impression", ms=0, iid="a")
+    process(job, tmp_path, None, "", line("view", ms=0), line("impression", iid="a"))
+    process(job, tmp_path, shown, shown, line("impression", ms=0, iid="b"))
+    waits = 30 * MINUTE, 30 * MINUTE + 1
+    process(job, tmp_path, *((HOUR, line("view", ms=ms, iid="a")) for ms in waits))
+    result = job.close()
+    assert rows_of(result.select("iid", "wait_ms")) == [("a", waits[0])] * 2 + [("b", None)]
+
+
 def test_a_view_from_a_backlog_withdraws_the_unseen_row(spark, tmp_path):
     job = matches.ViewMatches(spark, str(tmp_path / "out"))
     process(job, tmp_path, *((ms, line("impression", ms=ms, iid=ms)) for ms in (0, 5 * DAY)))
