@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.operators.events import line_digest, log_events
-from sightline.sources.workspace import temporary_table
+from sightline.session import session_settings
+from sightline.sources.workspace import RELEASE_SHUFFLES, temporary_table
 from sightline.streaming.job import StreamJob
 from sightline.streaming.spans import BatchSpans
 from sightline.streaming.timeliness import is_timely
@@ -42,14 +43,25 @@ class UniqueEvents(StreamJob):
     def _add_batch(self, spans: BatchSpans, batch: DataFrame, batch_id: int) -> None:
         if spans.has(batch_id):
             return
-        with temporary_table(batch.distinct(), "lines") as lines:
-            first_ms, last_ms = lines.agg(F.min("event_ms"), F.max("event_ms")).first()
-            if first_ms is None:
-                return
-            new = lines.join(self._digests(spans, first_ms, last_ms), "digest", "anti")
-            timed = new.withColumn("event_time", F.timestamp_millis("event_ms"))
+        extent = Observation()
+        lines = batch.distinct().observe(extent, F.min("event_ms"), F.max("event_ms"))
+        if spans.exists:
+            with temporary_table(lines, "lines") as held:
+                first_ms, last_ms = extent.get.values()
+                if first_ms is not None:
+                    known = self._digests(spans, first_ms, last_ms)
+                    self._append(held.join(known, "digest", "anti"), batch_id)
+        else:
+            # There are no earlier events yet that these could be copies of.
+            self._append(lines, batch_id)
+            first_ms, last_ms = extent.get.values()
+        if first_ms is not None:
+            spans.add(batch_id, first_ms, last_ms)
+
+    def _append(self, lines: DataFrame, batch_id: int) -> None:
+        timed = lines.withColumn("event_time", F.timestamp_millis("event_ms"))
+        with session_settings(lines.sparkSession, RELEASE_SHUFFLES):
             self.append_batch("events", timed, batch_id)
-        spans.add(batch_id, first_ms, last_ms)
 
     def _digests(self, spans: BatchSpans, first_ms: int, last_ms: int) -> DataFrame:
         """The digests of the stored events between two times, both included."""

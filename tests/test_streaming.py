@@ -111,6 +111,24 @@ def test_a_backlog_adds_its_new_lines_but_not_its_copies(spark, tmp_path):
     assert rows_of(job.result().select("event_code")) == [("backlog",), ("known",), ("recent",)]
 
 
+def test_lines_are_read_again_only_to_be_compared_with_earlier_ones(spark, tmp_path):
+    job = events.UniqueEvents(spark, str(tmp_path / "out"))
+    for iids, scan_ct in [(range(50), 1), (range(30, 100), 2)]:
+        with scanned_rows(spark) as counts:
+            process(job, tmp_path, *(line("view", ms=0, iid=iid) for iid in iids))
+        assert counts.count(len(iids)) == scan_ct
+    assert job.result().count() == 100
+
+
+def test_batches_of_odd_lines_do_not_disturb_the_search_for_copies(spark, tmp_path):
+    job = events.UniqueEvents(spark, str(tmp_path / "out"))
+    bare = line("view", ms=0)
+    for _ in range(2):
+        process(job, tmp_path, None, "", line("view"))
+        process(job, tmp_path, bare, bare, f"{bare},")
+    assert rows_of(job.result().select("event_code", "iid", "uid")) == [("view", None, None)] * 2
+
+
 def test_an_unseen_impression_is_written_and_forgotten_once_no_view_can_come(spark, tmp_path):
     job = matches.ViewMatches(spark, str(tmp_path / "out"))
     recent = [(3 * DAY, line(code, ms=3 * DAY, iid="recent")) for code in ("impression", "view")]
