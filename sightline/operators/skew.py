@@ -28,17 +28,20 @@ def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.select(f"_key.{key}", *grouped.columns[1:])
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str, fits: bool = False
+) -> DataFrame:
     """An inner or left join to a table too large to broadcast, with hot keys dealt over lanes.
 
     A first pass over ``rows`` finds the frequent keys, of which there are at most
-    ``1 / HOT_SHARE``. Only their rows of ``table`` are copied to every lane.
+    ``1 / HOT_SHARE``. Only their rows of ``table`` are copied to every lane. If the caller knows
+    that the table ``fits`` a broadcast after all, no key is hot and that pass is spared.
     """
-    (frequent,) = rows.freqItems([key], HOT_SHARE).first()
+    frequent = [] if fits else rows.freqItems([key], HOT_SHARE).first()[0]
     lane_ct = F.when(F.col(key).isNull() | F.col(key).isin(frequent), HOT_LANES).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(row_id), lane_ct))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_ct - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return dealt.join(F.broadcast(copied) if fits else copied, [key, "_lane"], how).drop("_lane")
 
 
 def commonest(key: Column) -> Column:

@@ -34,6 +34,12 @@ class DayTable:
         rows = self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
         return rows.where(rows["status"].isin(*(statuses or self._statuses)))
 
+    def fill(self, rows: DataFrame) -> None:
+        """Store ``rows``, of whichever days they are, in a table that has no rows yet."""
+        folders = ("status", "received_day")
+        rows = rows.select(*self._schema.names).hint("rebalance", *folders)
+        replace_partitions(rows, self._root.path, *folders)
+
     def replace(self, rows: DataFrame, days: Sequence[date], *statuses: str) -> None:
         """Make ``rows`` all that there is for ``days`` under these statuses, by default all."""
         if not days:

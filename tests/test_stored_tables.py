@@ -31,6 +31,7 @@ from sightline.sources.stores import SnapshotTable
 from sightline.sources.tables import read_table
 from tests.builders import DAY, at, awkward_tables, line, log_rows, numbered, write_tables
 from tests.compare import assert_as_defined, rows_of
+from tests.shuffles import scanned_rows
 
 
 def test_loading_a_day_again_replaces_it_and_keeps_the_others(spark, tables, tmp_path):
@@ -97,6 +98,28 @@ def test_a_purge_touches_only_its_days_and_can_be_reversed(spark, tables, tmp_pa
     assert files_of_day(tmp_path, 1) == files[0]
 
 
+@pytest.mark.parametrize("broadcast_bytes, scan_ct", [("10m", 3), ("-1", 4)])
+def test_a_purge_reads_its_events_no_more_than_it_must(spark, tables, broadcast_bytes, scan_ct):
+    uids = ["r"] * 30 + ["h"] * 20 + [None] * 10
+    log = log_rows(*(line("impression", uid=uid, cost=70) for uid in uids))
+    verdicts = [("r", True), ("r", True), ("r", None), ("h", False), (None, True)]
+    audits = [(no, at(0), *verdict) for no, verdict in enumerate(verdicts)]
+    data_dir = tables(ad_log=log, viewer_audits=audits)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        with scanned_rows(spark) as counts:
+            result = purge_invalid_traffic(spark, data_dir)
+    assert counts.count(len(log)) == scan_ct
+    assert [row[2:] for row in rows_of(result)] == [(30, 30, 0, 30, 70)]
+
+
+def test_a_purge_goes_on_from_a_log_without_events(spark, tables, tmp_path):
+    entries = [None, "", (DAY, line("view", uid="r"))]
+    for line_ct, counts in [(0, []), (2, []), (3, [(0, 1)])]:
+        data_dir = tables(ad_log=log_rows(*entries[:line_ct]), viewer_audits=[(0, at(0), "r", True)])
+        result = purge_invalid_traffic(spark, data_dir, str(tmp_path))
+        assert rows_of(result.select("kept_ct", "purged_ct")) == counts
+
+
 @pytest.fixture(scope="module")
 def ingested_dir(spark, awkward_dir, tmp_path_factory):
     """The awkward tables with their events ingested and the raw log gone."""
